@@ -1,0 +1,65 @@
+"""Feed stored tables through a stream job, to backfill its store from history."""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from starmart.concurrency import side_by_side
+from starmart.filesystem import FileSystem
+from starmart.scratch import passing_folder
+from starmart.sources.staging import SOURCE_FILE
+
+BATCHES = 3
+
+# Given a table and a number of batches, says in which batch (from 0) each row arrives.
+Arrival = Callable[[DataFrame, int], Column]
+
+
+def scattered(rows: DataFrame, batches: int) -> Column:
+    """Batches of equal size in no particular order; even copies of a row arrive apart."""
+    return F.expr(f"pmod(hash({rows.columns[0]}, _metadata.row_index), {batches})")
+
+
+def by_export_month(rows: DataFrame, batches: int) -> Column:
+    """Batches of about equal size in the order of the exports, for jobs that follow a clock."""
+    month = F.expr(f"try_cast(regexp_replace({SOURCE_FILE}, '[^0-9]', '') AS bigint)")
+    shares = [number / batches for number in range(1, batches)]
+    borders = rows.agg(F.percentile_approx(month, shares)).first()[0] or []
+    return sum((F.when(month > border, 1).otherwise(0) for border in borders), F.lit(0))
+
+
+def replay(
+    job: Callable[..., DataStreamWriter],
+    tables: Sequence[DataFrame],
+    batches: int = BATCHES,
+    arrival: Arrival = scattered,
+) -> None:
+    """Deliver every row of the Parquet ``tables`` to ``job``, which takes one stream per table.
+
+    The job runs as a scheduled stream would: it starts, takes in what has arrived, stops, and resumes
+    from its checkpoint when the next batch of files is there.
+    """
+    spark = tables[0].sparkSession
+    with passing_folder(spark, "replay") as folder:
+        files = FileSystem(spark, folder)
+
+        def prepare(number: int, rows: DataFrame) -> DataFrame:
+            batched = rows.withColumn("_batch", arrival(rows, batches))
+            batched.write.parquet(f"{folder}/waiting/{number}", partitionBy="_batch")
+            files.make_folder(f"{folder}/inbox/{number}")
+            reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+            return reader.parquet(f"{folder}/inbox/{number}")
+
+        writer = job(*side_by_side(spark, [partial(prepare, *table) for table in enumerate(tables)]))
+        for batch in range(batches):
+            for number, rows in enumerate(tables):
+                waiting = f"{folder}/waiting/{number}/_batch={batch}"
+                arrived = f"{folder}/inbox/{number}/{batch}"
+                if files.exists(waiting):
+                    files.rename(waiting, arrived)
+                else:
+                    rows.limit(0).write.parquet(arrived)
+            writer.trigger(availableNow=True).start().awaitTermination()
