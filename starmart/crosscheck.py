@@ -17,6 +17,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def names() -> set[str]:
+    """The names of all statements, of queries and of the parts they share."""
+    return set(_files())
+
+
 def sql(name: str) -> str:
     """The complete statement of the file called ``name``."""
     return complete(_files()[name].read_text())

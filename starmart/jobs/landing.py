@@ -35,8 +35,8 @@ def write_records(load: Transaction, exports: DataFrame, replace: bool = False)
     routed = load.pin(files, partition_by="table_name")
     file_counts: dict[str, int] = {}
     header_names: dict[str, dict[str, None]] = {}
-    layouts = routed.groupBy("table_name", "header").count().collect()
-    for table, header, count in sorted(layouts, key=lambda layout: (-layout["count"], layout.header)):
+    layouts = routed.groupBy("table_name", "header").agg(*named(files="count(DISTINCT file_path)"))
+    for table, header, count in sorted(layouts.collect(), key=lambda row: (-row.files, row.header)):
         file_counts[table] = file_counts.get(table, 0) + count
         header_names.setdefault(table, {}).update(dict.fromkeys(header))
 

@@ -43,11 +43,10 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Hand a scan of few, costly rows (whole files) to all cores.
 
-    A scan that already has a partition per core is returned as it is, so large input is never
-    shuffled for this.
+    A scan that keeps most cores busy is returned as it is, so large input is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *by)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)

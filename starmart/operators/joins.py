@@ -26,7 +26,7 @@ def lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [f"{key} <=> {other}" for key, other in renamed.items()]
     if not nulls_match:
-        conditions += [f"{other} IS NOT NULL" for other in renamed.values()]
+        conditions += [f"{column} IS NOT NULL" for pair in renamed.items() for column in pair]
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 

@@ -13,12 +13,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import null_if_token, quoted
-from starmart.sources.files import read_files
+from starmart.functions.text import null_if_token
+from starmart.sources.files import read_csv_pieces, read_files
 from starmart.sources.staging import LANDED_PREFIX, SOURCE_FILE
 
 EXPORTS_TABLE = "export_files.parquet"
 EXPORTS_SCHEMA = "file_path string, content string"
+LARGE_FILE_BYTES = 16 * 2**20
 
 # Possessive quantifiers keep matching linear and off the stack, whatever the length of a field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
@@ -27,13 +28,21 @@ _TEXT = "IF(startswith(content, '\N{BYTE ORDER MARK}'), substr(content, 2), cont
 _STEM = r"regexp_replace(substring_index(file_path, '/', -1), r'(_dataset)?\.csv\z', '')"
 
 
-def read_exports(spark: SparkSession, location: str, stream: bool = False) -> DataFrame:
-    """The exports in a ``.parquet`` table of files, or in a folder tree of real files."""
-    reader = spark.readStream if stream else spark.read
+def read_exports(
+    spark: SparkSession, location: str, stream: bool = False, large_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """The exports in a ``.parquet`` table of files, or in a folder tree of real files.
+
+    A batch read gives several rows for a real file of ``large_bytes`` or more, each with the header.
+    """
     if location.rstrip("/").endswith(".parquet"):
-        return reader.schema(EXPORTS_SCHEMA).parquet(location)
+        return (spark.readStream if stream else spark.read).schema(EXPORTS_SCHEMA).parquet(location)
     files = read_files(spark, location, "*.csv", stream)
-    return files.selectExpr("file_path", "validate_utf8(string(content)) AS content")
+    as_text = ["file_path", "validate_utf8(string(content)) AS content"]
+    if stream:
+        return files.selectExpr(*as_text)
+    whole = files.where(f"size_bytes < {large_bytes}").selectExpr(*as_text)
+    return whole.union(read_csv_pieces(spark, location, large_bytes).selectExpr(*as_text))
 
 
 def exports_in(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,12 +113,3 @@ def records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
     values = [null_if_token(f"_values[{n}]").alias(name) for n, name in enumerate(columns.values())]
     return picked.select(*values, F.col("file_path").alias(SOURCE_FILE))
-
-
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Stream one CSV file through Spark's own reader, for files too large to hold as a value.
-
-    Gives the same all-text rows as :func:`records`, without the lineage column.
-    """
-    rows = spark.read.csv(path, header=True, multiLine=True, escape='"', encoding="UTF-8")
-    return rows.select(*(null_if_token(quoted(name)).alias(name) for name in rows.columns))

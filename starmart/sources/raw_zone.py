@@ -20,52 +20,70 @@ KEY_PREFIX = "raw/shop"
 LISTING_SCHEMA = "object_key string, size_bytes bigint"
 
 _RECEIPT_SCHEMA = "table_name string, object_key string, local_bytes bigint, stored_bytes bigint"
+_COPY_BUFFER_BYTES = 4 * 2**20
 
 
-def _objects(exports: DataFrame) -> DataFrame:
-    """Where each CSV export belongs and how many bytes it has."""
-    return (
-        csv_files(exports)
-        .withColumn("table_name", file_stem())
-        .selectExpr(
-            "table_name",
-            f"concat_ws('/', '{KEY_PREFIX}', table_name, file_path) AS object_key",
-            "bigint(octet_length(content)) AS local_bytes",
-            "content",
-        )
-    )
+def _objects(files: DataFrame, size: str = "bigint(octet_length(content))") -> DataFrame:
+    """Add where each CSV file belongs and how many bytes it has."""
+    key = f"concat_ws('/', '{KEY_PREFIX}', table_name, file_path)"
+    routed = csv_files(files).withColumn("table_name", file_stem())
+    return routed.selectExpr("*", f"{key} AS object_key", f"{size} AS local_bytes")
 
 
 def upload(exports: DataFrame, target: str | None) -> DataFrame:
-    """Copy every CSV export below ``target`` and return one verified receipt per object.
+    """Store every CSV file of a table of exports below ``target``; one verified receipt for each."""
+    return _put(_objects(exports), target)
 
-    Executors write the objects. Each is written under a hidden name and then renamed, so a task that
-    dies or runs twice leaves no cut-off object behind, and a second upload overwrites the first.
+
+def upload_folder(spark: SparkSession, folder: str, target: str | None) -> DataFrame:
+    """Like :func:`upload` for real files, which are streamed and so may have any size."""
+    listing = read_files(spark, folder, "*.csv").select("file_path", "size_bytes")
+    return _put(_objects(listing, size="size_bytes"), target, folder)
+
+
+def _uri(spark: SparkSession, location: str) -> str:
+    return quote(FileSystem(spark, location).qualified(location), safe=":/@").replace("s3a:", "s3:")
+
+
+def _put(objects: DataFrame, target: str | None, folder: str | None = None) -> DataFrame:
+    """Write the objects from executors, taking them from ``folder`` or else from their ``content``.
+
+    Each is written under a hidden name and then renamed, so a task that dies or runs twice leaves no
+    cut-off object behind, and a second upload overwrites the first.
     """
     if not target:
         raise SettingsError("the raw zone needs a target location")
-    root = FileSystem(exports.sparkSession, target).qualified(target)
+    target_uri = _uri(objects.sparkSession, target)
+    folder_uri = folder and _uri(objects.sparkSession, folder)
 
     # Defined here, and using only pyarrow, so that executors need no copy of this package.
-    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(quote(root, safe=":/@"))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(target_uri)
+        origin = folder_uri and fs.SubTreeFileSystem(*reversed(fs.FileSystem.from_uri(folder_uri)))
+
+        def copy(row: dict) -> int:
+            if ".." in row["object_key"].split("/"):
+                raise ValueError(f"{row['object_key']} would lie outside the raw zone")
+            path = f"{root}/{row['object_key']}"
+            parent = path.rpartition("/")[0]
+            pending = f"{parent}/.{uuid4().hex}"
+            store.create_dir(parent)
+            with store.open_output_stream(pending) as stored:
+                if origin:
+                    with origin.open_input_stream(row["file_path"]) as original:
+                        while chunk := original.read(_COPY_BUFFER_BYTES):
+                            stored.write(chunk)
+                else:
+                    stored.write(row["content"].encode())
+            store.move(pending, path)
+            return store.get_file_info(path).size
+
         for batch in batches:
-            sizes = []
-            for key, content in zip(batch["object_key"].to_pylist(), batch["content"], strict=True):
-                if ".." in key.split("/"):
-                    raise ValueError(f"{key} would lie outside the raw zone")
-                path = f"{base}/{key}"
-                folder = path.rpartition("/")[0]
-                pending = f"{folder}/.{uuid4().hex}"
-                store.create_dir(folder)
-                with store.open_output_stream(pending, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                store.move(pending, path)
-                sizes.append(store.get_file_info(path).size)
-            stored_bytes = pa.array(sizes, pa.int64())
-            yield batch.drop_columns("content").append_column("stored_bytes", stored_bytes)
-
-    return verified(materialize(spread(_objects(exports)).mapInArrow(put, _RECEIPT_SCHEMA)))
+            sizes = pa.array(map(copy, batch.to_pylist()), pa.int64())
+            receipts = batch.select(["table_name", "object_key", "local_bytes"])
+            yield receipts.append_column("stored_bytes", sizes)
+
+    return verified(materialize(spread(objects).mapInArrow(write, _RECEIPT_SCHEMA)))
 
 
 def verified(receipts: DataFrame) -> DataFrame:
@@ -90,7 +108,8 @@ def list_objects(spark: SparkSession, target: str) -> DataFrame:
 def reconcile(exports: DataFrame, listing: DataFrame) -> DataFrame:
     """One row per object that should be or is in the raw zone, with both sizes and a ``status``."""
     stored = listing.selectExpr("object_key", "size_bytes AS stored_bytes")
-    status = """CASE WHEN stored_bytes IS NULL THEN 'missing' WHEN local_bytes IS NULL THEN 'unexpected'
+    status = """CASE WHEN stored_bytes IS NULL THEN 'missing'
+        WHEN local_bytes IS NULL THEN 'unexpected'
         WHEN local_bytes = stored_bytes THEN 'ok' ELSE 'size_mismatch' END"""
     expected = _objects(exports).select("object_key", "local_bytes")
     return expected.join(stored, "object_key", "full").withColumn("status", F.expr(status))

@@ -19,6 +19,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.concurrency import side_by_side
@@ -30,6 +31,7 @@ from starmart.scratch import materialize, passing_folder, session_folder
 
 VERSIONS = "_versions"
 LOAD = "load="
+SMALL_FILE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -156,6 +158,14 @@ class Transaction(Snapshot):
         self._point(name, [*self.tables[name].paths, *loads])
         return Change(before, self._scan(name, loads[:1]))
 
+    def compact(self, name: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Rewrite the small files that many small loads leave behind. No row changes."""
+        rows = self.read(name)
+        is_small = F.col("_metadata.file_size") < small_bytes
+        large = rows.where(~is_small).select("_metadata.file_path").distinct().collect()
+        merged = self._write(name, rows.where(is_small).hint("rebalance"))
+        self._point(name, [*(_within_table(row.file_path) for row in large), merged])
+
     def _locate(self, name: str, keys: DataFrame) -> tuple[DataFrame, set[str]]:
         """Those ``keys`` that are stored, and the files that hold them."""
         if not self.tables[name].paths:

@@ -11,6 +11,8 @@ from starmart.operators.ranking import first_per_key
 from starmart.sources.staging import Source, precedence
 from starmart.sources.store import Change, TableStore, Transaction
 
+BATCHES_PER_COMPACTION = 50
+
 _QUERY_ID = "sql.streaming.queryId"
 
 
@@ -27,12 +29,15 @@ def into_store(
         spark = batch.sparkSession
         last_batch = f"last batch of {spark.sparkContext.getLocalProperty(_QUERY_ID)}"
         with TableStore(spark, store.root).transaction() as load:
-            if number > load.notes.get(last_batch, -1):
-                apply(load, batch)
-                load.notes[last_batch] = number
-            else:
+            if number <= load.notes.get(last_batch, -1):
                 # Stateful operators save their state only when the batch is consumed.
                 batch.write.format("noop").mode("append").save()
+                return
+            apply(load, batch)
+            load.notes[last_batch] = number
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in load.tables:
+                    load.compact(table)
 
     checkpoint = f"{store.root}/_checkpoints/{job}"
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
