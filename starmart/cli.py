@@ -1,4 +1,4 @@
-"""Command line: run a job on real files, or any query on a folder of tables."""
+"""Run a job on real files, or any query on a folder of tables."""
 
 import argparse
 import inspect
@@ -9,13 +9,15 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.jobs.incremental import run_increment, run_reload
+from starmart.jobs.landing import run_upload
 from starmart.jobs.models import run_models
-from starmart.jobs.runs import Run, Step, run_history, run_steps
+from starmart.jobs.runs import Run, run_history
 from starmart.jobs.warehouse import run_warehouse
 from starmart.jobs.weather import run_weather
 from starmart.session import build_session
 from starmart.settings import Settings
-from starmart.sources import raw_zone
+from starmart.streaming import live
 
 QUERY_PACKAGES = ("jobs", "plans", "quality", "reports", "learning", "streaming")
 SHOWN_ROWS = 50
@@ -40,15 +42,23 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def job(name: str, purpose: str) -> argparse.ArgumentParser:
-        return commands.add_parser(name, parents=[settings], help=purpose)
+        return commands.add_parser(name, parents=[settings], help=purpose, description=purpose)
 
     warehouse = job("warehouse", "land the exports, then create, load and validate the star")
     warehouse.add_argument("--start-at", choices=["land", "schema", "load", "validate"])
+    warehouse.add_argument("--audit", action="store_true", help="audit the facts before publishing")
     models = job("models", "land the exports, then build and test the models")
     models.add_argument("--start-at", choices=["land", "build"])
     weather = job("weather", "load each site's newest weather file")
     weather.add_argument("--all", action="store_true", help="load every file instead")
     job("upload", "copy the exports to the raw zone and verify their sizes")
+    increment = job("increment", "merge new exports into stored payments, customers and items")
+    increment.add_argument("--since", metavar="YYYY-MM", help="without it, write the tables anew")
+    reload = job("reload", "rebuild some purchase months of the item fact kept by `increment`")
+    reload.add_argument("months", nargs="+", type=int, metavar="YYYYMM")
+    stream = job("stream", "start or resume a stream job")
+    stream.add_argument("name", choices=live.JOBS)
+    stream.add_argument("--every", metavar="INTERVAL", help="without it, stop when caught up")
     job("history", "show the recorded runs")
 
     commands.add_parser("list", help="list the queries")
@@ -59,21 +69,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Run:
-    if args.command == "warehouse":
-        return run_warehouse(spark, settings, args.start_at)
-    if args.command == "models":
-        return run_models(spark, settings, args.start_at)
-    if args.command == "weather":
-        return run_weather(spark, settings, newest_only=not args.all)
-
-    def upload() -> DataFrame:
-        return raw_zone.upload_folder(spark, settings.location("exports"), settings.raw_zone)
-
-    return run_steps(spark, settings, "upload", [Step("upload", upload)])
+def _run_batch_job(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Run:
+    jobs = {
+        "warehouse": lambda: run_warehouse(spark, settings, args.start_at, args.audit),
+        "models": lambda: run_models(spark, settings, args.start_at),
+        "weather": lambda: run_weather(spark, settings, newest_only=not args.all),
+        "upload": lambda: run_upload(spark, settings),
+        "increment": lambda: run_increment(spark, settings, args.since),
+        "reload": lambda: run_reload(spark, settings, args.months),
+    }
+    return jobs[args.command]()
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Returns the exit code: 0, or 1 if the data failed a check."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
@@ -83,20 +91,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    spark = build_session()
-    if args.command == "query":
-        result = named_queries()[args.name](spark, args.folder)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(SHOWN_ROWS, truncate=False)
-        return 0
-
+    spark = spark or build_session()
     settings = Settings.from_session(spark, **vars(args))
-    if args.command == "history":
-        run_history(spark, settings).orderBy("started_at", ascending=False).show(SHOWN_ROWS, 80)
-        return 0
-    run = _run_job(spark, settings, args)
-    if run.report is not None:
-        run.report.show(SHOWN_ROWS, truncate=False)
-    return 0 if run.succeeded else 1
+    match args.command:
+        case "query" if args.output:
+            named_queries()[args.name](spark, args.folder).write.parquet(args.output)
+        case "query":
+            named_queries()[args.name](spark, args.folder).show(SHOWN_ROWS, truncate=False)
+        case "history":
+            run_history(spark, settings).orderBy("started_at", ascending=False).show(SHOWN_ROWS, 80)
+        case "stream":
+            live.start(spark, settings, args.name, args.every).awaitTermination()
+        case _:
+            run = _run_batch_job(spark, settings, args)
+            if run.report is not None:
+                run.report.show(SHOWN_ROWS, truncate=False)
+            return 0 if run.succeeded else 1
+    return 0

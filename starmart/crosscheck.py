@@ -1,8 +1,8 @@
 """Plain SQL statements of what the queries return, to check them on a second engine (DuckDB).
 
-Each statement is a file in the ``sql`` folder of the package that implements it, and reads the input
-tables under their own names. It is written for clarity, not speed. A line ``-- uses: a, b`` names
-other files that it builds on.
+Each statement is a file in the ``sql`` folder of the package that implements it, and reads the
+input tables under their own names. It is written for clarity, not speed. A line ``-- uses: a, b``
+names other files that it builds on.
 """
 
 import re

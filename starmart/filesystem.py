@@ -1,12 +1,20 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system (local, HDFS, object store) that holds ``location``."""
+    """The Hadoop file system (local, HDFS, object store) that holds ``location``.
+
+    The only folders that it ever removes are the working folders that it has just made.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
+        self._location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -48,9 +56,22 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def remove_scratch(self, folder: str, at_exit: bool = False) -> None:
-        """Remove a folder handed out by ``starmart.scratch``, now or when the application ends."""
-        if at_exit:
-            self._fs.deleteOnExit(self._path(folder))
-        else:
-            self._fs.delete(self._path(folder), True)
+    def folder_until_exit(self, label: str) -> str:
+        """Make a working folder below the location, to be removed when the application ends."""
+        made = self._new_folder(label)
+        self._fs.deleteOnExit(self._path(made))
+        return made
+
+    @contextmanager
+    def folder_for_block(self, label: str) -> Iterator[str]:
+        """Make a working folder below the location, to be removed when the ``with`` block ends."""
+        made = self._new_folder(label)
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._path(made), True)
+
+    def _new_folder(self, label: str) -> str:
+        folder = f"{self._location}/starmart-{label}-{uuid4().hex}"
+        self.make_folder(folder)
+        return folder

@@ -22,8 +22,17 @@ TIME_FORM = DATE_FORM + "(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 Reader = Callable[[str], Column]
 
 
+def _has_form(column: str, form: str) -> str:
+    return rf"{column} RLIKE r'^ *{form} *\z'"
+
+
 def _if_form(column: str, form: str, conversion: str) -> Column:
-    return F.expr(rf"CASE WHEN {column} RLIKE r'^ *{form} *\z' THEN {conversion} END")
+    return F.expr(f"CASE WHEN {_has_form(column, form)} THEN {conversion} END")
+
+
+def is_integer(column: str) -> Column:
+    """True where :func:`read_integer` gives a value, and so a plain cast cannot fail."""
+    return F.expr(_has_form(column, INTEGER_FORM))
 
 
 def read_integer(column: str) -> Column:

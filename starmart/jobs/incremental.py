@@ -5,19 +5,22 @@ updated or deleted, so consumers downstream need not compare versions.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key
+from starmart.functions.dates import date_key, month_key
+from starmart.jobs.runs import RETRIES, Run, Step, run_steps
 from starmart.operators.compare import classify_changes
 from starmart.operators.frames import named
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions
-from starmart.plans.conformed import current_lines
+from starmart.plans.conformed import current_lines, typed_orders
 from starmart.plans.facts import laid_out
 from starmart.plans.mart import StagedMart
 from starmart.plans.schema import DATE_ROLES, DIM_CUSTOMER, MONTH_KEY
+from starmart.settings import Settings
 from starmart.sources.staging import ITEMS, ORDERS, PAYMENTS, SOURCE_FILE, Staging
 from starmart.sources.store import Snapshot, TableStore, Transaction
 
@@ -26,6 +29,35 @@ ITEM_FACTS = "item_facts"
 MONTHLY_ITEM_FACTS = "item_facts_by_month"
 
 
+def run_increment(spark: SparkSession, settings: Settings, since: str | None = None) -> Run:
+    """Merge in the exports from ``since`` (YYYY-MM) on. Without it, write the tables anew."""
+    staging = Staging.open(spark, settings.location("staging"))
+    store = TableStore(spark, settings.location("increments"))
+    if since:
+        actions = {
+            "payments": partial(insert_payments, staging.since(since), store),
+            "customers": partial(merge_customers, staging, store),
+            "items": partial(merge_item_facts, staging, staging.since(since), store),
+        }
+    else:
+        actions = {
+            "payments": partial(start_payments, staging, store),
+            "customers": partial(start_customers, staging, store),
+            "items": partial(start_item_facts, staging, store),
+            "months": partial(start_months, staging, store),
+        }
+    steps = [Step(name, action, RETRIES) for name, action in actions.items()]
+    return run_steps(spark, settings, "increment", steps)
+
+
+def run_reload(spark: SparkSession, settings: Settings, months: Sequence[int]) -> Run:
+    """Rebuild some purchase months (YYYYMM) of the item fact that is stored by month."""
+    staging = Staging.open(spark, settings.location("staging"))
+    store = TableStore(spark, settings.location("increments"))
+    step = Step("months", partial(reload_months, staging, store, months), RETRIES)
+    return run_steps(spark, settings, "reload", [step])
+
+
 def _ledger_rows(staging: Staging, inserted: bool) -> DataFrame:
     return current_lines(staging, PAYMENTS).selectExpr(
         *PAYMENTS.key,
@@ -90,24 +122,22 @@ def merge_item_facts(staging: Staging, batch: Staging, store: TableStore) -> Non
     """Make the stored fact equal a rebuild from ``staging``, of which ``batch`` is the new part.
 
     Only orders that the batch mentions are rebuilt. That covers items that waited for their order,
-    stored items of changed orders, and facts that no longer qualify. Customers, products and sellers
-    are taken as unchanged.
+    stored items of changed orders, and facts that no longer qualify. Customers, products and
+    sellers are taken as unchanged.
     """
     with store.transaction() as load:
         mentioned = batch[ORDERS].select("order_id").union(batch[ITEMS].select("order_id"))
         touched = load.pin(mentioned.distinct())
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows, touched, "order_id", "left_semi")
-
-        rebuilt = item_facts_by_business_id(staging.narrowed(lambda _, rows: of_touched(rows)))
-        compared = classify_changes(of_touched(load.read(ITEM_FACTS)), rebuilt, ITEMS.key)
+        stored = lookup(load.read(ITEM_FACTS), touched, "order_id", "left_semi")
+        rebuilt = item_facts_by_business_id(staging.of_orders(touched))
+        compared = classify_changes(stored, rebuilt, ITEMS.key)
         _apply(load, ITEM_FACTS, compared.where("action <> 'unchanged'"), ITEMS.key)
 
 
 def _apply(load: Transaction, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
     logged = load.replace(f"{table}_changes", changes)
-    load.merge(table, logged.select(*keys), lambda _: logged.where("action <> 'deleted'"))
+    outdated = logged.where("action <> 'inserted'").select(*keys)
+    load.replace_keys(table, outdated, logged.where("action <> 'deleted'"))
 
 
 def with_last_action(stored: Snapshot, table: str, keys: Sequence[str]) -> DataFrame:
@@ -129,6 +159,13 @@ def start_months(staging: Staging, store: TableStore) -> None:
 
 
 def reload_months(staging: Staging, store: TableStore, months: Sequence[int]) -> None:
-    """Rebuild the given purchase months (YYYYMM). The files of all other months stay as they are."""
+    """Rebuild the given purchase months (YYYYMM). The files of other months stay as they are.
+
+    Only orders that some staged row places in these months are resolved and joined.
+    """
+    purchases = typed_orders(staging[ORDERS], ["purchase"])
+    dated = purchases.withColumn("purchase_date_key", date_key("purchase_date"))
+    candidates = dated.where(month_key("purchase_date_key").isin(*months)).select("order_id")
     with store.transaction() as load:
-        load.replace_partitions(MONTHLY_ITEM_FACTS, _by_month(staging), months)
+        rebuilt = _by_month(staging.of_orders(load.pin(candidates.distinct())))
+        load.replace_partitions(MONTHLY_ITEM_FACTS, rebuilt, months)

@@ -1,21 +1,51 @@
 """Land CSV exports as all-text staging tables, one per kind of file."""
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import partial
 from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import side_by_side
 from starmart.errors import SourceError
 from starmart.functions.text import quoted
+from starmart.jobs.runs import RETRIES, Run, Step, run_steps
 from starmart.operators.frames import named, union_all
-from starmart.sources.exports import csv_files, records, staging_table_name, with_header
+from starmart.settings import Settings
+from starmart.sources import raw_zone
+from starmart.sources.exports import (
+    csv_files,
+    read_exports,
+    records,
+    staging_table_name,
+    with_header,
+)
 from starmart.sources.staging import SOURCE_FILE
 from starmart.sources.store import TableStore, Transaction
 
 
+def run_upload(spark: SparkSession, settings: Settings) -> Run:
+    """Keep untouched copies of a folder of exports in the raw zone."""
+
+    def upload() -> DataFrame:
+        exports, target = settings.location("exports"), settings.location("raw_zone")
+        return raw_zone.summarise(raw_zone.upload_folder(spark, exports, target))
+
+    return run_steps(spark, settings, "upload", [Step("upload", upload, RETRIES)])
+
+
+def landing_step(spark: SparkSession, settings: Settings) -> Step:
+    """The first step of both builds of the star."""
+
+    def land_exports() -> DataFrame:
+        exports = read_exports(spark, settings.location("exports"))
+        return land(exports, TableStore(spark, settings.location("staging")))
+
+    return Step("land", land_exports, RETRIES)
+
+
 def land(exports: DataFrame, store: TableStore) -> DataFrame:
     """Replace the staging tables of all ``exports`` at once, and describe what was written."""
     with store.transaction() as load:
@@ -29,20 +59,15 @@ def write_records(load: Transaction, exports: DataFrame, replace: bool = False)
     """Add each file's records to its staging table and return the number of files per table.
 
     The exports are read once and sorted into a folder per table, so that each table's write scans
-    only its own files. Only the distinct headers are collected; they become the tables' schemas.
+    only its own files.
     """
     files = with_header(csv_files(exports)).withColumn("table_name", staging_table_name())
     routed = load.pin(files, partition_by="table_name")
-    file_counts: dict[str, int] = {}
-    header_names: dict[str, dict[str, None]] = {}
-    layouts = routed.groupBy("table_name", "header").agg(*named(files="count(DISTINCT file_path)"))
-    for table, header, count in sorted(layouts.collect(), key=lambda row: (-row.files, row.header)):
-        file_counts[table] = file_counts.get(table, 0) + count
-        header_names.setdefault(table, {}).update(dict.fromkeys(header))
+    file_counts, header_names = _layouts(routed)
 
     def write(table: str) -> None:
         stored = [] if replace or table not in load.tables else load.schema(table).names
-        columns = column_names(list(header_names[table]), stored)
+        columns = column_names(header_names[table], stored)
         rows = records(routed.where(routed.table_name == table), columns)
         if replace:
             load.replace(table, rows)
@@ -54,6 +79,24 @@ def write_records(load: Transaction, exports: DataFrame, replace: bool = False)
     return file_counts
 
 
+def _layouts(files: DataFrame) -> tuple[dict[str, int], dict[str, list[str]]]:
+    """Per table, its number of files and all their header names, in the order most usual.
+
+    One row per table and name is collected. A file is counted with the first name of its header.
+    """
+    names = (
+        files.selectExpr("table_name", "file_path", "posexplode_outer(header) AS (place, name)")
+        .groupBy("table_name", "name")
+        .agg(*named(place="avg(place)", files="count(DISTINCT IF(place > 0, NULL, file_path))"))
+    )
+    file_counts, header_names = Counter(), defaultdict(list)
+    for row in sorted(names.collect(), key=lambda row: (row.place or 0, row.name or "")):
+        file_counts[row.table_name] += row.files
+        if row.name is not None:
+            header_names[row.table_name].append(row.name)
+    return file_counts, header_names
+
+
 def column_names(header_names: Sequence[str], stored: Sequence[str] = ()) -> dict[str, str]:
     """The column for each header name, which is the name itself wherever Spark can tell it apart.
 
@@ -71,12 +114,13 @@ def column_names(header_names: Sequence[str], stored: Sequence[str] = ()) -> dic
 
 def _describe(table: str, rows: DataFrame, file_count: int) -> DataFrame:
     columns = [quoted(column) for column in rows.columns if column != SOURCE_FILE]
+    nulls = [f"count_if({column} IS NULL)" for column in columns]
     return rows.agg(
         *named(
             table_name=F.lit(table),
             file_count=f"{file_count}L",
             row_count="count(*)",
             column_count=str(len(columns)),
-            null_cells=" - ".join([f"count(*) * {len(columns)}", *(f"count({c})" for c in columns)]),
+            null_cells=" + ".join(["0L", *nulls]),
         )
     )

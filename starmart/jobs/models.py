@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.concurrency import side_by_side
 from starmart.errors import CheckFailed
+from starmart.jobs.landing import landing_step
 from starmart.jobs.runs import Run, Step, run_steps
-from starmart.jobs.warehouse import landing_step
 from starmart.operators.frames import literal_rows
 from starmart.plans.models import MODELS, Model
 from starmart.quality.assertions import Assertion, count_failures
@@ -24,7 +24,7 @@ _OUTCOME_SCHEMA = "model string, status string, row_count bigint, failed_tests i
 
 
 def run_models(spark: SparkSession, settings: Settings, start_at: str | None = None) -> Run:
-    """Run ``land`` and ``build``. The models go to their own store; the warehouse is not touched."""
+    """Run ``land`` and ``build``. The models have their own store, apart from the warehouse."""
 
     def build() -> DataFrame:
         staging = Staging.open(spark, settings.location("staging"))

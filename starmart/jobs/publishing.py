@@ -18,7 +18,7 @@ from starmart.plans.mart import StagedMart
 from starmart.plans.schema import DIM_CUSTOMER, FACT_PAYMENTS, Fact
 from starmart.scratch import materialize
 from starmart.sources.staging import PAYMENTS, Staging
-from starmart.sources.store import TableStore
+from starmart.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,20 @@ def qualifying_totals(staging: Staging, fact: Fact) -> Totals:
     return _totals(StagedMart(staging).facts(fact, [fact.measure]), fact)
 
 
+def require_totals(written: Totals, expected: Totals, fact: Fact) -> None:
+    """Raise unless the written fact has the expected rows and money."""
+    if written != expected:
+        raise CheckFailed(
+            f"{fact.name} holds {written.rows} rows worth {written.value}, "
+            f"but staging has {expected.rows} worth {expected.value}"
+        )
+
+
+def audit_fact(load: Snapshot, staging: Staging, fact: Fact) -> None:
+    """Raise unless ``fact`` as written holds exactly what qualifies in ``staging``."""
+    require_totals(_totals(load.read(fact.name), fact), qualifying_totals(staging, fact), fact)
+
+
 def payment_tables(staging: Staging) -> dict[str, DataFrame]:
     """The payment fact and the dimension whose keys it uses; they must be published together."""
     orders = materialize(placed_orders(staging, FACT_PAYMENTS.date_roles))
@@ -60,22 +74,27 @@ def payment_tables(staging: Staging) -> dict[str, DataFrame]:
 
 
 def publish_audited(
-    store: TableStore, run_number: int, tables: Mapping[str, DataFrame], fact: Fact, expected: Totals
+    store: TableStore,
+    run_number: int,
+    tables: Mapping[str, DataFrame],
+    fact: Fact,
+    expected: Totals,
 ) -> Attempt:
-    """Write ``tables`` as a new version and publish it only if the written ``fact`` has the totals."""
+    """Write ``tables`` as a new version; publish it only if the written ``fact`` has the totals."""
     try:
         with store.transaction() as load:
             side_by_side(store.spark, [partial(load.replace, *table) for table in tables.items()])
             written = _totals(load.read(fact.name), fact)
-            if written != expected:
-                raise CheckFailed(f"{fact.name} holds {written}, but staging has {expected}")
+            require_totals(written, expected, fact)
             load.notes["run_number"] = run_number
     except CheckFailed as failed:
         log.error("run %d is not published: %s", run_number, failed)
     published = store.snapshot()
     rows = published.read(fact.name).count() if fact.name in published.tables else None
-    return Attempt(run_number, *written, written == expected, published.notes.get("run_number"), rows)
+    published_run = published.notes.get("run_number")
+    return Attempt(run_number, *written, written == expected, published_run, rows)
 
 
 def attempts_table(spark: SparkSession, attempts: Sequence[Attempt]) -> DataFrame:
+    """One row per attempt."""
     return literal_rows(spark, attempts, _ATTEMPT_SCHEMA)

@@ -13,8 +13,8 @@ from starmart.functions.measures import total
 from starmart.jobs import incremental, landing, models, warehouse, weather
 from starmart.jobs.runs import Step, run_steps
 from starmart.operators.frames import named
-from starmart.plans.mart import StagedMart
-from starmart.plans.schema import DIM_CUSTOMER, FACTS, MONTH_KEY
+from starmart.plans.mart import open_mart
+from starmart.plans.schema import DIM_CUSTOMER, MONTH_KEY
 from starmart.quality.assertions import enforce, evaluate
 from starmart.quality.suites import MODEL_TESTS, WAREHOUSE_CONSTRAINTS
 from starmart.scratch import session_folder
@@ -33,21 +33,16 @@ def land_csv_exports(spark: SparkSession, folder: str, target: str | None = None
 
 def land_review_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the review exports, with its free text exactly as it was written."""
-    files = exports.csv_files(exports_in(spark, folder)).where(exports.source_name() == REVIEWS.name)
-    rows = exports.records(exports.with_header(files), {name: name for name in REVIEWS.columns})
+    files = exports.csv_files(exports_in(spark, folder))
+    reviews = exports.with_header(files.where(exports.source_name() == REVIEWS.name))
+    rows = exports.records(reviews, {name: name for name in REVIEWS.columns})
     return rows.withColumnRenamed(SOURCE_FILE, "source_file")
 
 
 def raw_zone_upload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Copy all CSV exports to the raw zone; one row per table with its verified objects and bytes."""
+    """Copy all CSV exports to the raw zone; per table, its verified objects and their bytes."""
     receipts = raw_zone.upload(exports_in(spark, folder), target or session_folder(spark, "raw"))
-    return receipts.groupBy("table_name").agg(
-        *named(
-            object_count="count(*)",
-            total_bytes="sum(stored_bytes)",
-            verified_count="count_if(stored_bytes = local_bytes)",
-        )
-    )
+    return raw_zone.summarise(receipts)
 
 
 def warehouse_full_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -62,14 +57,15 @@ def warehouse_rebuild(spark: SparkSession, folder: str, target: str | None = Non
     return warehouse.describe(warehouse.rebuild(staging, open_store(spark, target)))
 
 
-def warehouse_validation_gate(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The five hard checks on the facts that staging yields, recorded as a run.
+def warehouse_validation_gate(
+    spark: SparkSession, folder: str, loaded: str | None = None, target: str | None = None
+) -> DataFrame:
+    """The five hard checks of staging against its facts, recorded as a run that fails with them.
 
-    To check a loaded warehouse instead, restart ``run_warehouse`` at its ``validate`` step.
+    The facts are those of the warehouse at ``loaded``, or else those that a load would give.
     """
-    staging = Staging.open(spark, folder)
-    items, payments = (StagedMart(staging).facts(fact, [fact.measure]) for fact in FACTS)
-    step = Step("validate", lambda: warehouse.validate(staging, items, payments))
+    staging, mart = Staging.open(spark, folder), open_mart(spark, loaded or folder)
+    step = Step("validate", lambda: warehouse.validate(staging, mart))
     return run_steps(spark, Settings.attended(spark, target), "validation", [step]).report
 
 
@@ -112,7 +108,9 @@ def weather_hourly_load(spark: SparkSession, folder: str, target: str | None = N
     return weather.load_all(deliveries_in(spark, folder), open_store(spark, target))
 
 
-def weather_load_newest_file(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def weather_load_newest_file(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Load each site's newest weather file; the hourly rows of those files."""
     return weather.load_newest(deliveries_in(spark, folder), open_store(spark, target))
 

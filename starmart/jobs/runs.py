@@ -16,6 +16,9 @@ from starmart.settings import Settings
 
 log = logging.getLogger(__name__)
 
+# How often a step is tried again unless its job says otherwise.
+RETRIES = 2
+
 RECORD_SCHEMA = """job string, started_at timestamp, status string, failure string,
     attempts array<struct<step: string, error: string>>"""
 
@@ -53,8 +56,8 @@ def run_steps(
 ) -> Run:
     """Run ``steps``, from the one called ``start_at`` if given, and record the run.
 
-    A failed check is an outcome: it is never retried, and the failed run is returned with its report.
-    Any other error is raised once the step's retries are used up.
+    A failed check is an outcome: it is never retried, and the failed run is returned with its
+    report. Any other error is raised once the step's retries are used up.
     """
     names = [step.name for step in steps]
     if start_at is not None and start_at not in names:

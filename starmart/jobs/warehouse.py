@@ -1,8 +1,7 @@
 """The warehouse job: land the exports, create the star, load it and validate it."""
 
 import logging
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,14 @@ from pyspark.sql import functions as F
 from starmart.concurrency import side_by_side
 from starmart.functions.casts import is_unreadable
 from starmart.functions.measures import AMOUNT, total
-from starmart.jobs.landing import land
-from starmart.jobs.runs import Run, Step, run_steps
+from starmart.jobs.landing import landing_step
+from starmart.jobs.publishing import audit_fact
+from starmart.jobs.runs import RETRIES, Run, Step, run_steps
 from starmart.operators.frames import literal_rows, named, union_all
 from starmart.operators.series import calendar
 from starmart.plans import dimensions, facts
 from starmart.plans.conformed import current_lines, placed_orders
+from starmart.plans.mart import Mart, StoredMart
 from starmart.plans.schema import (
     CALENDAR,
     DIM_CUSTOMER,
@@ -35,13 +36,11 @@ from starmart.quality.profiles import column_statistics, row_counts
 from starmart.quality.reconciliation import gate
 from starmart.settings import Settings
 from starmart.sources.catalog import register
-from starmart.sources.exports import read_exports
 from starmart.sources.staging import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, Staging
 from starmart.sources.store import Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
-RETRIES = 2
 LOAD_REPORT = "load_report"
 STATISTICS = "column_statistics"
 
@@ -56,7 +55,9 @@ _TARGETS = {
 }
 
 
-def run_warehouse(spark: SparkSession, settings: Settings, start_at: str | None = None) -> Run:
+def run_warehouse(
+    spark: SparkSession, settings: Settings, start_at: str | None = None, audit: bool = False
+) -> Run:
     """Run ``land``, ``schema``, ``load`` and ``validate``, or restart at one of them.
 
     Steps hand over nothing but published tables, so each can start in a new application.
@@ -64,14 +65,14 @@ def run_warehouse(spark: SparkSession, settings: Settings, start_at: str | None
     store = TableStore(spark, settings.location("warehouse"))
 
     def load() -> DataFrame:
-        star = rebuild(Staging.open(spark, settings.location("staging"), verify=True), store)
+        star = rebuild(Staging.open(spark, settings.location("staging"), verify=True), store, audit)
         if settings.catalog_database:
             register(star, settings.catalog_database, [t.name for t in (*DIMENSIONS, *FACTS)])
         return describe(star)
 
     def validate_published() -> DataFrame:
-        star, staging = store.snapshot(), Staging.open(spark, settings.location("staging"))
-        return validate(staging, star.read(FACT_ITEMS.name), star.read(FACT_PAYMENTS.name))
+        staging = Staging.open(spark, settings.location("staging"))
+        return validate(staging, StoredMart(store.snapshot()))
 
     steps = [
         landing_step(spark, settings),
@@ -82,16 +83,6 @@ def run_warehouse(spark: SparkSession, settings: Settings, start_at: str | None
     return run_steps(spark, settings, "warehouse", steps, start_at)
 
 
-def landing_step(spark: SparkSession, settings: Settings) -> Step:
-    """The first step of both builds."""
-
-    def land_exports() -> DataFrame:
-        exports = read_exports(spark, settings.location("exports"))
-        return land(exports, TableStore(spark, settings.location("staging")))
-
-    return Step("land", land_exports, RETRIES)
-
-
 def create_schema(store: TableStore) -> None:
     """Create those of the six tables that do not exist yet, empty and with their declared types."""
     with store.transaction() as load:
@@ -101,8 +92,11 @@ def create_schema(store: TableStore) -> None:
             load.create(fact.name, fact.schema, MONTH_KEY)
 
 
-def rebuild(staging: Staging, store: TableStore) -> Snapshot:
-    """Replace the six tables together, with a load report and fresh statistics of the facts."""
+def rebuild(staging: Staging, store: TableStore, audit: bool = False) -> Snapshot:
+    """Replace the six tables together, with a load report and fresh statistics of the facts.
+
+    With ``audit``, the written facts must match staging before readers get to see them.
+    """
     spark = staging.spark
     create_schema(store)
     with store.transaction() as load:
@@ -123,9 +117,10 @@ def rebuild(staging: Staging, store: TableStore) -> Snapshot:
             ],
         )
         side_by_side(spark, [partial(_load_fact, load, fact, staging, orders) for fact in FACTS])
-        side_by_side(
-            spark, [partial(_refresh_statistics, load), partial(_report, load, staged, orders)]
-        )
+        closing = [partial(_refresh_statistics, load), partial(_report, load, staged, orders)]
+        if audit:
+            closing += [partial(audit_fact, load, staging, fact) for fact in FACTS]
+        side_by_side(spark, closing)
     return store.snapshot(load.version)
 
 
@@ -151,11 +146,8 @@ def _staged_figures(staging: Staging) -> list[Row]:
     figures = []
     for source in (ORDERS, *_TARGETS):
         unreadable = (F.count_if(is_unreadable(read, c)) for c, read in source.readers.items())
-        figures.append(
-            staging[source].agg(
-                *named(name=F.lit(source.name), rows="count(*)", bad=reduce(add, unreadable, F.lit(0)))
-            )
-        )
+        counts = named(rows="count(*)", unreadable=sum(unreadable, F.lit(0)))
+        figures.append(staging[source].agg(*named(name=F.lit(source.name)), *counts))
     return union_all(figures).collect()
 
 
@@ -169,14 +161,14 @@ def _report(load: Transaction, staged: list[Row], orders: DataFrame) -> None:
     load.replace(LOAD_REPORT, literal_rows(load.spark, report, _LOAD_REPORT_SCHEMA))
 
 
-def validate(staging: Staging, item_fact: DataFrame, payment_fact: DataFrame) -> DataFrame:
+def validate(staging: Staging, mart: Mart) -> DataFrame:
     """Run the hard checks now. Returns their figures, or raises with them if one fails."""
-    checks = gate(staging, item_fact, payment_fact)
+    checks = gate(staging, mart)
     return enforce(literal_rows(staging.spark, checks.collect(), checks.schema))
 
 
 def describe(star: Snapshot) -> DataFrame:
-    """Per table of a star: its rows, a dimension's greatest key and the total of a fact's measure."""
+    """Per table of a star: its rows, a dimension's greatest key and a fact's total amount."""
 
     def line(name: str, max_key: str, measure_total: Column | str) -> DataFrame:
         return star.read(name).agg(

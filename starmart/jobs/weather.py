@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 from starmart.concurrency import side_by_side
 from starmart.errors import SourceError
 from starmart.jobs.runs import Run, Step, run_steps
-from starmart.operators.frames import named
+from starmart.operators.frames import named, spread
 from starmart.operators.joins import lookup
 from starmart.quality.profiles import null_counts
-from starmart.scratch import materialize
+from starmart.scratch import cached, materialize
 from starmart.settings import Settings
 from starmart.sources import weather as feed
 from starmart.sources.store import TableStore, Transaction
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 RETRIES = 3
 HOURLY = "weather_hourly"
+LOADS = "weather_loads"
 SET_ASIDE = "weather_set_aside"
 STALE_SITES = "weather_stale_sites"
 
@@ -27,6 +28,9 @@ HOURLY_SCHEMA = """source_file string, entry_index int, site string, observed_at
     temperature_c double, humidity_pct double, precipitation_mm double, latitude double,
     longitude double, loaded_at timestamp_ntz"""
 
+# One row per delivery that was loaded; ``replaces`` is when the one that it replaced was received.
+LOADS_SCHEMA = "file_name string, received_at timestamp_ntz, replaces timestamp_ntz"
+
 
 def run_weather(spark: SparkSession, settings: Settings, newest_only: bool = True) -> Run:
     """The daily job, or with ``newest_only=False`` a load of every file there is."""
@@ -40,38 +44,42 @@ def run_weather(spark: SparkSession, settings: Settings, newest_only: bool = Tru
 
 
 def write_deliveries(load: Transaction, deliveries: DataFrame) -> None:
-    """Let each file's last sound delivery replace its stored rows, and set unsound ones aside whole.
+    """Let each file's last sound delivery replace its stored rows; set unsound ones aside whole.
 
     A delivery that is no newer than the stored one changes nothing, so neither the order of loads
     nor repeating one matters.
     """
-    checked = load.pin(
-        feed.documents(deliveries).selectExpr(
-            "* EXCEPT (body)", f"IF(verdict = '{feed.SOUND}', NULL, body) AS body"
+    unsound_body = f"IF(verdict = '{feed.SOUND}', NULL, body) AS body"
+    with cached(feed.documents(deliveries).selectExpr("* EXCEPT (body)", unsound_body)) as checked:
+        side_by_side(
+            load.spark,
+            [lambda: _replace_files(load, feed.sound(checked)), lambda: _set_aside(load, checked)],
         )
-    )
-    side_by_side(load.spark, [lambda: _replace_files(load, checked), lambda: _set_aside(load, checked)])
 
 
-def _replace_files(load: Transaction, checked: DataFrame) -> None:
+def _replace_files(load: Transaction, sound: DataFrame) -> None:
+    """The log of loads says which files are known, so new files never search the hourly table."""
     load.create(HOURLY, StructType.fromDDL(HOURLY_SCHEMA))
-    stored = load.read(HOURLY).select("source_file", "loaded_at").distinct()
-    arrived = feed.last_received(feed.sound(checked))
-    outdated = (arrived.file_name == stored.source_file) & (arrived.received_at <= stored.loaded_at)
-    newer = arrived.join(stored, outdated, "left_anti")
-    load.merge(HOURLY, newer.selectExpr("file_name AS source_file"), lambda _: feed.hourly_rows(newer))
+    load.create(LOADS, StructType.fromDDL(LOADS_SCHEMA))
+    arrived = sound.groupBy("file_name").agg(*named(received_at="max(received_at)"))
+    known = load.read(LOADS).groupBy("file_name").agg(*named(replaces="max(received_at)"))
+    compared = arrived.join(known, "file_name", "left")
+    accepted = load.append(LOADS, compared.where("replaces IS NULL OR replaces < received_at"))
+    outdated = accepted.where("replaces IS NOT NULL").selectExpr("file_name AS source_file")
+    documents = feed.last_received(sound).join(accepted.select("file_name"), "file_name")
+    load.replace_keys(HOURLY, outdated, feed.hourly_rows(documents))
 
 
 def _set_aside(load: Transaction, checked: DataFrame) -> None:
     unsound = checked.where(f"verdict <> '{feed.SOUND}'")
-    whole = unsound.select("file_name", "received_at", "verdict", "body").distinct()
-    load.insert_absent(SET_ASIDE, whole, ["file_name", "received_at"])
+    whole = unsound.select(*feed.DELIVERY_KEY, "verdict", "body").distinct()
+    load.insert_absent(SET_ASIDE, whole, feed.DELIVERY_KEY)
 
 
 def load_all(deliveries: DataFrame, store: TableStore) -> DataFrame:
     """Load every delivery and return the hourly table."""
     with store.transaction() as load:
-        write_deliveries(load, deliveries)
+        write_deliveries(load, spread(deliveries))
     return load.read(HOURLY)
 
 

@@ -35,7 +35,7 @@ _LEAST_SPREAD = 0.01
 
 
 def _orders_with_features(mart: Mart, scored_from: date) -> DataFrame:
-    """One row per delivered order. It arrives with its last parcel, so the slowest seller counts."""
+    """One row per delivered order. It arrives with its last parcel: the slowest seller counts."""
     days = ["purchase_date", "actual_days", "promised_days"]
     parcels = mart.purchased_in(CALENDAR).items_per_order(
         "seller_id",
@@ -46,7 +46,8 @@ def _orders_with_features(mart: Mart, scored_from: date) -> DataFrame:
         "estimated_delivery_date",
         freight="max(freight_value)",
     )
-    learnable = f"purchase_date < DATE '{scored_from}' AND actual_days BETWEEN 0 AND {PLAUSIBLE_DAYS}"
+    plausible = f"actual_days BETWEEN 0 AND {PLAUSIBLE_DAYS}"
+    learnable = f"purchase_date < DATE '{scored_from}' AND {plausible}"
     labelled = parcels.where("delivered_date IS NOT NULL").selectExpr(
         "* EXCEPT (delivered_date, estimated_delivery_date)",
         "seller_state || '>' || delivery_state AS route",

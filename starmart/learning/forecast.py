@@ -19,19 +19,19 @@ from starmart.scratch import materialize
 HISTORY = Span(date(2017, 1, 1), date(2018, 5, 31))
 HORIZON = Span(date(2018, 6, 1), date(2018, 8, 31))
 
-# A month's shares count this much as much as those of the month after it.
+# The weight of a month's shares, relative to those of the month after it.
 SHARE_DECAY = 0.9
 
 
 def robust_trend(totals: Mapping[int, float]) -> tuple[float, float]:
-    """Level at 0 and slope of the Theil–Sen line, which a peak or an empty month does not bend."""
+    """Level at 0 and slope of the Theil-Sen line, which one peak month does not bend."""
     slopes = [(totals[b] - totals[a]) / (b - a) for a, b in combinations(totals, 2)]
     slope = median(slopes or [0.0])
     return median([value - slope * step for step, value in totals.items()] or [0.0]), slope
 
 
 def forecast(mart: Mart, history: Span = HISTORY, horizon: Span = HORIZON) -> DataFrame:
-    """For each category sold in ``history`` and each month of ``horizon``: forecast and actual sales."""
+    """Forecast and actual sales per category sold in ``history`` and month of ``horizon``."""
     items = mart.sold().purchased_in(Span(history.first, horizon.last))
     step = months_apart(f"DATE '{history.last}'", "month")
     monthly = materialize(
@@ -43,6 +43,7 @@ def forecast(mart: Mart, history: Span = HISTORY, horizon: Span = HORIZON) -> Da
         "category", *named(step=step, sales="greatest(double(actual_sales), 0)")
     )
     shop = past.groupBy("step").agg(*named(shop_sales="sum(sales)"))
+    # One row per month of the history, whatever the size of the shop.
     totals = {row.step: row.shop_sales for row in shop.collect() if row.shop_sales}
     level, slope = robust_trend(totals)
     weight = f"pow({SHARE_DECAY}, -step) / {sum(SHARE_DECAY**-step for step in totals) or 1}D"

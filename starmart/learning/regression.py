@@ -45,8 +45,9 @@ def with_group_effects(
 ) -> DataFrame:
     """Add ``<group>_effect``: how far the labels of the row's group lie from the overall mean.
 
-    This turns ids of any cardinality into one feature each. Small groups are shrunk towards 0, and a
-    row's own label is left out. Rows with the same ``case`` share a label, which counts once per group.
+    This turns ids of any cardinality into one feature each. Small groups are shrunk towards 0, and
+    a row's own label is left out. Rows with the same ``case`` share a label, which counts once per
+    group.
     """
     mean = rows.selectExpr("coalesce(avg(label), 0D)").first()[0]
     residual = f"(label - {mean}D)"

@@ -23,11 +23,8 @@ def _buyers(mart: Mart) -> DataFrame:
             "customer_unique_id", "purchase_date", paid="sum(price) FILTER (WHERE price > 0)"
         )
     )
-    return (
-        orders.where("paid IS NOT NULL")
-        .groupBy("customer_unique_id")
-        .agg(*named(last_purchase="max(purchase_date)", order_count="count(*)", sales=total("paid")))
-    )
+    habits = named(last_purchase="max(purchase_date)", order_count="count(*)", sales=total("paid"))
+    return orders.where("paid IS NOT NULL").groupBy("customer_unique_id").agg(*habits)
 
 
 def segment(mart: Mart, segments: int = 5, seed: int = 1) -> DataFrame:

@@ -36,7 +36,7 @@ def impute(staging: Staging) -> DataFrame:
             "product_id",
             "product_category_name AS category",
             "IF(grams > 0, grams, NULL) AS known_weight_g",
-            f"known_weight_g IS NOT NULL AND right(product_id, 1) IN {HELD_OUT_ENDINGS} AS held_out",
+            f"(grams > 0) IS TRUE AND right(product_id, 1) IN {HELD_OUT_ENDINGS} AS held_out",
             "IF(held_out, NULL, ln(known_weight_g)) AS label",
         )
         .join(charges, "product_id", "left")

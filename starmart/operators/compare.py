@@ -45,8 +45,8 @@ def one_sided_rows(
 def classify_changes(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What turns ``stored`` into ``wanted``, which both have one row per key.
 
-    Returns the wanted rows and an ``action``: inserted, updated, unchanged, or deleted for keys that
-    are only stored. Columns that only ``stored`` has, such as a surrogate key, are carried along.
+    Returns the wanted rows and an ``action``: inserted, updated, unchanged, or deleted for keys
+    that are only stored. Columns that only ``stored`` has, such as a surrogate key, are kept.
     """
     compared = f"struct({', '.join(column for column in wanted.columns if column not in keys)})"
     carried = [column for column in stored.columns if column not in wanted.columns]

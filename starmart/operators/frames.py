@@ -18,6 +18,15 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
+def computed_once(rows: DataFrame, **expressions: Column | str) -> DataFrame:
+    """Add costly columns so that filters on them use the value instead of computing it again.
+
+    The optimiser copies an ordinary column's expression into every condition that mentions it. It
+    does not look into a generator, and this one gives exactly one row per row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*named(**expressions)))))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)

@@ -68,7 +68,7 @@ def _chain_days(steps: DataFrame, key: str) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"sum(_started) OVER ({by_day} ROWS UNBOUNDED PRECEDING) - _started AS _versions_before",
+            f"sum(_started) OVER ({by_day}) - _started AS _versions_before",
             f"lead(_first_start) IGNORE NULLS OVER ({by_day}) AS _next_later",
         )
     )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.casts import read_date, read_time
-from starmart.operators.frames import named
+from starmart.functions.casts import read_time
+from starmart.operators.frames import computed_once
 from starmart.operators.joins import lookup
 from starmart.plans.schema import DATE_ROLES
 from starmart.sources.staging import CUSTOMERS, ORDER_TIMES, ORDERS, Source, Staging
@@ -26,17 +26,21 @@ def typed(rows: DataFrame, source: Source) -> DataFrame:
     return rows.withColumns({c: read(c) for c, read in source.readers.items() if c in text})
 
 
-def current_lines(staging: Staging, source: Source) -> DataFrame:
+def current_lines(
+    staging: Staging, source: Source, needed: Sequence[str] | None = None
+) -> DataFrame:
     """The current items, payments or reviews, typed; unreadable values are null."""
-    return typed(staging.current(source), source)
+    return typed(staging.current(source, needed), source)
 
 
 def typed_orders(rows: DataFrame, roles: Sequence[str] = DATE_ROLES) -> DataFrame:
     """Order rows with a ``<role>_date`` per role, and the purchase also as ``purchased_at``."""
-    times = {f"{role}_date": read_date(ORDER_TIMES[role]) for role in roles}
+    if roles:
+        rows = computed_once(rows, **{f"_{role}": read_time(ORDER_TIMES[role]) for role in roles})
+    times = [f"date(_{role}) AS {role}_date" for role in roles]
     if "purchase" in roles:
-        times["purchased_at"] = read_time(ORDER_TIMES["purchase"])
-    return rows.select("order_id", "customer_id", "order_status", *named(**times))
+        times.append("_purchase AS purchased_at")
+    return rows.selectExpr("order_id", "customer_id", "order_status", *times)
 
 
 def current_orders(staging: Staging, roles: Sequence[str] = DATE_ROLES) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The members of the customer, product and seller dimensions."""
+"""The members of the dimensions: persons, products, sellers and days."""
 
 from collections.abc import Mapping
 
@@ -6,14 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import read_rounded_integer
+from starmart.functions.dates import Span
 from starmart.functions.text import null_if_empty, or_unknown
 from starmart.operators.frames import named, union_all
 from starmart.operators.history import versions
 from starmart.operators.joins import lookup
 from starmart.operators.keys import hash_key, require_distinct_keys, with_gapless_key
 from starmart.operators.ranking import first_per_key
-from starmart.plans.conformed import placed_orders
-from starmart.plans.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, Dimension
+from starmart.operators.series import calendar, describe_days
+from starmart.plans.conformed import current_orders, placed_orders
+from starmart.plans.schema import (
+    CALENDAR,
+    DATE_ROLES,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_SELLER,
+    Dimension,
+)
 from starmart.scratch import materialize
 from starmart.sources.staging import PRODUCTS, SELLERS, TRANSLATIONS, Staging
 
@@ -37,18 +46,19 @@ def deliveries(orders: DataFrame) -> DataFrame:
     )
 
 
-def latest_deliveries(rows: DataFrame, undated_first: bool = False) -> DataFrame:
-    """Each person's row of :func:`deliveries` with the latest purchase.
+def latest_purchase_first(undated_first: bool = False) -> list[str]:
+    """The order of a person's :func:`deliveries` in which the first says where they live.
 
     Ties go to the least customer id. Orders without a time rank last unless ``undated_first``.
     """
     latest = f"purchased_at DESC NULLS {'FIRST' if undated_first else 'LAST'}"
-    return first_per_key(rows, ["customer_unique_id"], [latest, "customer_id", *LOCATION])
+    return [latest, "customer_id", *LOCATION]
 
 
 def located_persons(orders: DataFrame, undated_first: bool = False) -> DataFrame:
     """One row per person, located where their latest order went."""
-    latest = latest_deliveries(deliveries(orders), undated_first)
+    order = latest_purchase_first(undated_first)
+    latest = first_per_key(deliveries(orders), ["customer_unique_id"], order)
     return latest.selectExpr("customer_unique_id", *LOCATION)
 
 
@@ -78,7 +88,7 @@ def describe_products(
 
 
 def products(staging: Staging, overrides: Mapping[str, str] = CATEGORY_OVERRIDES) -> DataFrame:
-    """One row per product. Empty names count as missing; of several translations the greatest wins."""
+    """One row per product. Empty names are missing; of several translations the greatest wins."""
     translations = (
         staging[TRANSLATIONS]
         .where("product_category_name_english <> ''")
@@ -109,6 +119,15 @@ def keyed(members: DataFrame, dimension: Dimension) -> DataFrame:
     return with_gapless_key(members, dimension.business_id, dimension.key)
 
 
+def extended_calendar(staging: Staging, span: Span = CALENDAR) -> DataFrame:
+    """The days of ``span``, and as ``is_extension`` the others that a current order names."""
+    dates = F.array(*(f"{role}_date" for role in DATE_ROLES))
+    used = current_orders(staging).select(F.explode(dates).alias("full_date"))
+    further = describe_days(used.where(~span.holds("full_date")).distinct())
+    days = calendar(staging.spark, span).unionByName(further)
+    return days.withColumn("is_extension", ~span.holds("full_date"))
+
+
 def location_history(staging: Staging) -> DataFrame:
     """Each person's places over time. The first order to a new place dates the move."""
     dated = deliveries(placed_orders(staging, ["purchase"])).where("purchased_at IS NOT NULL")

@@ -1,15 +1,13 @@
-"""What reports read: the facts by business ids and dates, from a warehouse or straight from staging.
+"""What reports read: the facts by business ids and dates, from a warehouse or from staging.
 
 A report names the columns it needs and pays only for those:
 
-========  =========================================================================================
-order     ``order_id``, ``order_status``, ``<role>_date``, ``customer_unique_id``, ``delivery_state``
-person    ``customer_city``, ``customer_state`` (where the person's latest order went)
-item      ``order_item_id``, ``price``, ``freight_value``
-product   ``product_id``, ``category`` (in English), ``product_weight_g``
-seller    ``seller_id``, ``seller_city``, ``seller_state``
-payment   ``payment_sequential``, ``payment_type``, ``payment_installments``, ``payment_value``
-========  =========================================================================================
+* order: ``order_id``, ``order_status``, ``<role>_date``, ``customer_unique_id``, ``delivery_state``
+* person: ``customer_city``, ``customer_state`` (where the person's latest order went)
+* item: ``order_item_id``, ``price``, ``freight_value``
+* product: ``product_id``, ``category`` (in English), ``product_weight_g``
+* seller: ``seller_id``, ``seller_city``, ``seller_state``
+* payment: ``payment_sequential``, ``payment_type``, ``payment_installments``, ``payment_value``
 
 The star keeps neither ``delivery_state`` nor the status of a payment's order; reports that ask for
 these need staging.
@@ -72,7 +70,7 @@ class Mart(ABC):
         return self.facts(FACT_ITEMS, columns)
 
     def items_per_order(self, *columns: str, **measures: Column | str) -> DataFrame:
-        """One row per order with items, or per order and product or seller if those are asked for."""
+        """One row per order with items, or per order and the product or seller asked for."""
         return self._per_order(FACT_ITEMS, columns, measures)
 
     def payments_per_order(self, *columns: str, **measures: Column | str) -> DataFrame:
@@ -125,14 +123,15 @@ class StagedMart(Mart):
         return orders
 
     def _per_order(self, fact: Fact, columns: Sequence[str], measures: dict) -> DataFrame:
-        lines, orders = self._lines(fact, columns), self.orders(*columns)
+        measured = fact.source.attributes if measures else ()
+        lines, orders = self._lines(fact, [*columns, *measured]), self.orders(*columns)
         finer = [column for column in columns if column in lines.columns]
         summary = _summarised(lines, ["order_id", *finer], measures)
         joined = lookup(summary, orders, "order_id") if finer else summary.join(orders, "order_id")
         return joined.selectExpr("order_id", *columns, *measures)
 
     def _lines(self, fact: Fact, columns: Sequence[str]) -> DataFrame:
-        lines = current_lines(self.staging, fact.source)
+        lines = current_lines(self.staging, fact.source, [*columns, "product_id", "seller_id"])
         if fact is FACT_ITEMS:
             for dimension in (DIM_SELLER, DIM_PRODUCT):
                 described = ATTRIBUTES[dimension].intersection(columns)
@@ -167,7 +166,8 @@ class StoredMart(Mart):
         for dimension in MEMBER_DIMENSIONS:
             if {dimension.business_id, *ATTRIBUTES[dimension]}.intersection(columns):
                 rows = lookup(rows, self.members(dimension), dimension.key)
-        rows = rows.withColumns({f"{r}_date": date_of_key(f"{r}_date_key") for r in fact.date_roles})
+        dates = {f"{role}_date": date_of_key(f"{role}_date_key") for role in fact.date_roles}
+        rows = rows.withColumns(dates)
         needed = {*columns, "order_status"} if self.only_sold else set(columns)
         if absent := needed.difference(rows.columns):
             raise SourceError(f"{fact.name} does not keep {sorted(absent)}; run this on staging")

@@ -1,5 +1,6 @@
 """Single tables of the star, each built from a folder of staging tables."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,16 @@ from starmart.concurrency import side_by_side
 from starmart.plans import dimensions, facts
 from starmart.plans.conformed import current_lines, placed_orders
 from starmart.plans.dimensions import keyed
-from starmart.plans.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, Dimension
+from starmart.plans.schema import DATE_ROLES, DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, Dimension
+from starmart.scratch import materialize
 from starmart.sources.staging import ITEMS, PAYMENTS, REVIEWS, Staging
 
 
+def dim_date_extended(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar with every further day that an order names, so that all date keys resolve."""
+    return dimensions.extended_calendar(Staging.open(spark, folder))
+
+
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """One row per person with an order, located where their latest order went."""
     return keyed(dimensions.persons(Staging.open(spark, folder)), DIM_CUSTOMER)
@@ -40,28 +47,41 @@ def stable_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ordered unit, with three dimension keys, five date keys and exact money."""
     staging = Staging.open(spark, folder)
-    keys = _key_tables(staging, DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER)
-    return facts.item_fact(current_lines(staging, ITEMS), placed_orders(staging), keys)
+    orders, keys = _orders_and_keys(staging, DATE_ROLES, DIM_PRODUCT, DIM_SELLER)
+    return facts.item_fact(current_lines(staging, ITEMS), orders, keys)
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per payment, kept apart from the items so that neither multiplies the other."""
     staging = Staging.open(spark, folder)
-    orders, keys = placed_orders(staging, ["purchase"]), _key_tables(staging, DIM_CUSTOMER)
+    orders, keys = _orders_and_keys(staging, ["purchase"])
     return facts.payment_fact(current_lines(staging, PAYMENTS), orders, keys)
 
 
 def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """One row per review, with its score and whether it has a comment."""
     staging = Staging.open(spark, folder)
-    orders, keys = placed_orders(staging, ["purchase"]), _key_tables(staging, DIM_CUSTOMER)
+    orders, keys = _orders_and_keys(staging, ["purchase"])
     return facts.review_fact(current_lines(staging, REVIEWS), orders, keys)
 
 
-def _key_tables(staging: Staging, *wanted: Dimension) -> facts.Tables:
-    """Only the keys of the wanted dimensions: a fact on its own needs none of their attributes."""
+def _orders_and_keys(
+    staging: Staging, roles: Sequence[str], *others: Dimension
+) -> tuple[DataFrame, facts.Tables]:
+    """The placed orders, and the keys of their persons and of the members of ``others``.
+
+    A fact on its own needs none of the dimensions' attributes, so only the ids are numbered.
+    """
+    keys: dict[str, DataFrame] = {}
+
+    def number(dimension: Dimension, ids: DataFrame) -> None:
+        keys[dimension.name] = keyed(ids, dimension)
 
-    def number(dimension: Dimension) -> tuple[str, DataFrame]:
-        return dimension.name, keyed(dimensions.member_ids(staging, dimension), dimension)
+    def resolve_orders() -> DataFrame:
+        orders = materialize(placed_orders(staging, roles))
+        number(DIM_CUSTOMER, orders.select(DIM_CUSTOMER.business_id).distinct())
+        return orders
 
-    return dict(side_by_side(staging.spark, [partial(number, d) for d in wanted])).__getitem__
+    numberings = [partial(number, other, dimensions.member_ids(staging, other)) for other in others]
+    orders, *_ = side_by_side(staging.spark, [resolve_orders, *numberings])
+    return orders, keys.__getitem__

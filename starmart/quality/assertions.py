@@ -4,6 +4,7 @@ Tests of one kind share their work: one scan per table for all row tests, one sh
 uniqueness tests and one join for all relationships, however many are declared.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -71,43 +72,48 @@ def relationship(model: str, column: str, parent: str, parent_column: str) -> As
 
 
 def _stacked(tables: Tables, entries: Iterable[tuple[str, str]]) -> DataFrame:
-    """For ``(table, fields)`` entries, one row of those fields per entry and row of its table."""
-    by_table: dict[str, list[str]] = {}
-    for table, fields in dict.fromkeys(entries):
-        by_table.setdefault(table, []).append(f"struct({fields})")
+    """For ``(table, select list)`` entries, the rows of all selects, from one scan per table."""
+    by_table = defaultdict(list)
+    for table, select_list in dict.fromkeys(entries):
+        by_table[table].append(f"struct({select_list})")
     return union_all(
         tables(table).selectExpr(f"inline(array({', '.join(structs)}))")
         for table, structs in by_table.items()
     )
 
 
+# An evaluator takes the tests of its kind by id. It returns ``(id, failures)`` rows to be summed.
+
+
 def _matching_rows(tables: Tables, tests: dict[int, NoRowMatches]) -> DataFrame:
-    return _stacked(
-        tables, ((t.model, f"{n} AS id, count_if({t.violation}) AS failures") for n, t in tests.items())
-    )
+    counts = [
+        (test.model, f"{test_id} AS id, count_if({test.violation}) AS failures")
+        for test_id, test in tests.items()
+    ]
+    return _stacked(tables, counts)
 
 
 def _repeated_values(tables: Tables, tests: dict[int, NoValueRepeats]) -> DataFrame:
-    def fields(n: int, test: NoValueRepeats) -> str:
+    values = []
+    for test_id, test in tests.items():
         value = f"array({', '.join(f'string({column})' for column in test.columns)})"
         counted = f"{test.columns[0]} IS NOT NULL" if test.skip_nulls else "true"
-        return f"{n} AS id, {value} AS value, {counted} AS counted"
-
-    values = _stacked(tables, ((test.model, fields(n, test)) for n, test in tests.items()))
-    repeats = values.where("counted").groupBy("id", "value").count().where("count > 1")
-    return repeats.selectExpr("id", "1L AS failures")
+        values.append((test.model, f"{test_id} AS id, {value} AS value, {counted} AS counted"))
+    occurrences = _stacked(tables, values).where("counted").groupBy("id", "value").count()
+    return occurrences.where("count > 1").selectExpr("id", "1L AS failures")
 
 
 def _missing_keys(tables: Tables, tests: dict[int, EveryKeyExists]) -> DataFrame:
-    targets = list(dict.fromkeys((t.parent, t.parent_column) for t in tests.values()))
-
-    def fields(column: str, test: EveryKeyExists) -> str:
-        return f"string({column}) AS value, {targets.index((test.parent, test.parent_column))} AS target"
-
-    used = _stacked(tables, ((t.model, f"{n} AS id, {fields(t.column_name, t)}") for n, t in tests.items()))
-    known = _stacked(tables, ((t.parent, fields(t.parent_column, t)) for t in tests.values()))
-    counted = used.dropna().groupBy("id", "value", "target").agg(*named(failures="count(*)"))
-    return counted.join(known.distinct(), ["value", "target"], "left_anti").select("id", "failures")
+    targets: dict[tuple[str, str], int] = {}
+    children, parents = [], []
+    for test_id, test in tests.items():
+        target = targets.setdefault((test.parent, test.parent_column), len(targets))
+        reference = f"string({test.column_name}) AS value, {target} AS target"
+        children.append((test.model, f"{test_id} AS id, {reference}"))
+        parents.append((test.parent, f"string({test.parent_column}) AS value, {target} AS target"))
+    used = _stacked(tables, children).dropna().groupBy("id", "value", "target").count()
+    missing = used.join(_stacked(tables, parents).distinct(), ["value", "target"], "left_anti")
+    return missing.selectExpr("id", "count AS failures")
 
 
 _EVALUATORS = {
@@ -138,7 +144,7 @@ def evaluate(tests: Sequence[Assertion], stored: Snapshot) -> DataFrame:
 
 
 def enforce(results: DataFrame) -> DataFrame:
-    """Return a table of check results if all ``passed``; otherwise raise with the failed figures."""
+    """Return the results, one row per check, if all ``passed``; else raise with the failed ones."""
     failed = results.where("NOT passed").drop("passed").collect()
     if failed:
         figures = (", ".join(f"{k}={v}" for k, v in row.asDict().items()) for row in failed)

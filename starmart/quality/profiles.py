@@ -24,7 +24,7 @@ def _staged_cells(staging: Staging, columns: Columns) -> DataFrame:
 
 
 def _for_every_column(figures: DataFrame, columns: Columns, counts: Sequence[str]) -> DataFrame:
-    """Give the columns of empty tables their row too. ``figures`` has one row per column at most."""
+    """Give the columns of empty tables their row too. ``figures`` has at most a row per column."""
     pairs = [(source.table, name) for source, names in columns.items() for name in names]
     listed = literal_rows(figures.sparkSession, pairs, "table_name string, column_name string")
     return listed.join(F.broadcast(figures), COLUMN, "left").fillna(0, list(counts))
@@ -63,9 +63,8 @@ def _readings(staging: Staging, sources: Sequence[Source], reader: Reader) -> Da
     columns = {s: [name for name, used in s.readers.items() if used is reader] for s in sources}
     read = _staged_cells(staging, columns).withColumn("typed", reader("value"))
     rounded = read_number("value") != read.typed if reader in ROUNDING_READERS else F.lit(False)
-    return read.select(
-        *COLUMN, "value", *named(blank=is_blank("value"), readable="typed IS NOT NULL", rounded=rounded)
-    )
+    outcome = named(blank=is_blank("value"), readable="typed IS NOT NULL", rounded=rounded)
+    return read.select(*COLUMN, "value", *outcome)
 
 
 def cast_audit(
@@ -137,11 +136,11 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     figures = []
     for name, kind in rows.dtypes:
         ranged = "int(NULL)" if kind == "string" else name
+        sketch = f"hll_sketch_agg(xxhash64({name})) FILTER (WHERE {name} IS NOT NULL)"
         figures.append(
             f"""struct('{name}' AS column_name, count(*) AS row_count,
                 count(*) - count({name}) AS null_count,
-                hll_sketch_estimate(hll_sketch_agg(xxhash64({name})) FILTER (WHERE {name} IS NOT NULL))
-                    AS approx_distinct,
+                hll_sketch_estimate({sketch}) AS approx_distinct,
                 string(min({ranged})) AS min_value, string(max({ranged})) AS max_value)"""
         )
     return rows.selectExpr(f"inline(array({', '.join(figures)}))")

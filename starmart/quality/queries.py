@@ -47,7 +47,7 @@ def approx_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The sellers, products and orders with over 1% of the staged items: the keys that skew joins."""
+    """The sellers, products and orders with over 1% of the staged items, which skew joins."""
     items = Staging.open(spark, folder)[ITEMS]
     return profiles.heavy_keys(items, ["seller_id", "product_id", "order_id"])
 
@@ -122,7 +122,7 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_load_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Quarantine every staged item and payment that misses its fact, and list them with the reason."""
+    """Quarantine the staged items and payments that miss their fact; list them with the reason."""
     with open_store(spark, target).transaction() as load:
         stored = load.replace("quarantine", rejects.quarantine(Staging.open(spark, folder)))
     return stored.selectExpr(
@@ -160,7 +160,9 @@ def compare_fact_builds(spark: SparkSession, folder: str) -> DataFrame:
     return builds.item_fact_differences(Staging.open(spark, folder))
 
 
-def surrogate_key_drift(spark: SparkSession, folder: str, since: str = INCREMENT_MONTH) -> DataFrame:
+def surrogate_key_drift(
+    spark: SparkSession, folder: str, since: str = INCREMENT_MONTH
+) -> DataFrame:
     """Whose gapless customer key changes when the exports from ``since`` on are added."""
     staging = Staging.open(spark, folder)
     return builds.customer_key_drift(staging.before(since), staging)

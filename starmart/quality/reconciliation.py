@@ -16,6 +16,7 @@ from starmart.plans.schema import (
     CALENDAR,
     DIM_DATE,
     FACT_ITEMS,
+    FACT_PAYMENTS,
     FACTS,
     MEMBER_DIMENSIONS,
     Fact,
@@ -42,19 +43,19 @@ def _source_figures(staging: Staging, fact: Fact) -> DataFrame:
     return amounts.agg(*named(source_rows="count(*)", source_total=total("amount", EXACT)))
 
 
-def gate(staging: Staging, item_fact: DataFrame, payment_fact: DataFrame) -> DataFrame:
+def gate(staging: Staging, mart: Mart) -> DataFrame:
     """The hard checks: source keys are unique, and the facts lost neither a row nor a cent."""
     figures = one_row(
         key_counts(staging[ORDERS], ORDERS.key).toDF("order_rows", "order_keys"),
         key_counts(staging[ITEMS], ITEMS.key).toDF("item_rows", "item_keys"),
         _source_figures(staging, FACT_ITEMS),
         staging[PAYMENTS].selectExpr("count(*) AS payment_rows"),
-        item_fact.agg(*named(item_facts="count(*)", fact_total=total("price"))),
-        payment_fact.selectExpr("count(*) AS payment_facts"),
+        mart.items("price").agg(*named(item_facts="count(*)", fact_total=total("price"))),
+        mart.facts(FACT_PAYMENTS, ["order_id"]).selectExpr("count(*) AS payment_facts"),
     )
     checks = ", ".join(f"'{name}', {a}::{EXACT}, {b}::{EXACT}" for name, (a, b) in GATE.items())
-    results = figures.selectExpr(f"stack({len(GATE)}, {checks}) AS (check_name, expected, observed)")
-    return results.selectExpr("*", "expected = observed AS passed")
+    one_per_row = f"stack({len(GATE)}, {checks}) AS (check_name, expected, observed)"
+    return figures.selectExpr(one_per_row).selectExpr("*", "expected = observed AS passed")
 
 
 def _fact_figures(rows: DataFrame, fact: Fact) -> DataFrame:
@@ -74,6 +75,7 @@ def _fact_figures(rows: DataFrame, fact: Fact) -> DataFrame:
 def reconcile(staging: Staging, fact: Fact, builds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per build of ``fact``: its rows, repeated keys and money beside those of staging."""
     source = _source_figures(staging, fact)
+    reconciled = "source_rows = fact_rows AND source_total = fact_total AND duplicate_keys = 0"
     return union_all(
         one_row(source, _fact_figures(rows, fact)).selectExpr(
             f"'{build}' AS build",
@@ -83,14 +85,14 @@ def reconcile(staging: Staging, fact: Fact, builds: Mapping[str, DataFrame]) ->
             "duplicate_keys",
             "source_total",
             "fact_total",
-            "source_rows = fact_rows AND source_total = fact_total AND duplicate_keys = 0 reconciled",
+            f"{reconciled} AS reconciled",
         )
         for build, rows in builds.items()
     )
 
 
 def calendar_coverage(mart: Mart, span: Span = CALENDAR) -> DataFrame:
-    """Per fact and date role, the rows without a date and those that the calendar does not cover."""
+    """Per fact and date role, the rows without a date and those outside the calendar."""
 
     def of_role(role: str) -> Column:
         date = f"{role}_date"

@@ -38,7 +38,7 @@ CHILDREN = {
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: ``total_rows`` and ``distinct_keys``. A null id is no key, but a pair with nulls is."""
+    """``total_rows`` and ``distinct_keys``. A null id is no key, but a pair with nulls is."""
     value = key[0] if len(key) == 1 else f"struct({', '.join(key)})"
     return rows.selectExpr("count(*) AS total_rows", f"count(DISTINCT {value}) AS distinct_keys")
 

@@ -16,9 +16,11 @@ def cohort_retention(mart: Mart) -> DataFrame:
 
     A person's set of months is bounded by the calendar, however many orders they have.
     """
-    orders = mart.sold().purchased_in(CALENDAR).items_per_order("customer_unique_id", "purchase_date")
     return (
-        orders.groupBy("customer_unique_id")
+        mart.sold()
+        .purchased_in(CALENDAR)
+        .items_per_order("customer_unique_id", "purchase_date")
+        .groupBy("customer_unique_id")
         .agg(*named(months=F.collect_set(month_start("purchase_date"))))
         .selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
         .groupBy("cohort_month", *named(months_since=months_apart("cohort_month", "month")))

@@ -36,7 +36,7 @@ def late_rate(mart: Mart) -> DataFrame:
 
 
 def late_rate_by_route(mart: Mart) -> DataFrame:
-    """The late rate from each seller state to each state of delivery; an order counts on each route."""
+    """The late rate by seller state and state of delivery; an order counts on all its routes."""
     legs = mart.items_per_order("seller_state", "delivery_state", *OUTCOME_DATES).select(
         "order_id",
         *named(
@@ -86,13 +86,14 @@ def stage_durations(mart: Mart) -> DataFrame:
     Durations are whole days, so the percentiles are read off a histogram instead of sorted orders.
     """
     dates = sorted({date for bounds in STAGES.values() for date in bounds})
-    spans = ", ".join(f"'{stage}', datediff({end}, {start})" for stage, (start, end) in STAGES.items())
+    durations = [f"'{stage}', datediff({end}, {start})" for stage, (start, end) in STAGES.items()]
+    cell = named(month=month_start("purchase_date"), days="IF(days < 0, NULL, days)")
     histogram = (
         mart.purchased_in(CALENDAR)
         .items_per_order(*dates)
-        .selectExpr("purchase_date", f"explode(map({spans})) AS (stage, days)")
+        .selectExpr("purchase_date", f"explode(map({', '.join(durations)})) AS (stage, days)")
         .where("days IS NOT NULL")
-        .groupBy(*named(month=month_start("purchase_date"), days="IF(days < 0, NULL, days)"), "stage")
+        .groupBy(*cell, "stage")
         .agg(*named(orders="count_if(days >= 0)", negative="count_if(days < 0)"))
     )
     return (
@@ -145,6 +146,7 @@ def open_orders(mart: Mart) -> DataFrame:
         .agg(*named(opened="sum(opened)", worth="sum(worth)", overdue="sum(overdue)"))
         .fillna(0)
     )
+    # This window has no partitions, but it sees only one row per day of the calendar.
     so_far = "OVER (ORDER BY full_date)"
     return daily.selectExpr(
         "full_date",

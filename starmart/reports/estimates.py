@@ -8,13 +8,16 @@ from starmart.operators.frames import named
 from starmart.plans.mart import Mart
 from starmart.plans.schema import CALENDAR
 
+BUYER_SKETCHES = "monthly_buyer_sketches"
+
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
 
 def monthly_buyer_sketches(mart: Mart) -> DataFrame:
     """Per category and month, the exact item count and a sketch of the persons who bought."""
-    items = mart.sold().purchased_in(CALENDAR).items("category", "purchase_date", "customer_unique_id")
+    sold = mart.sold().purchased_in(CALENDAR)
+    items = sold.items("category", "purchase_date", "customer_unique_id")
     return items.groupBy("category", *named(month=month_start("purchase_date"))).agg(
         *named(item_count="count(*)", buyers=distinct_sketch("customer_unique_id"))
     )

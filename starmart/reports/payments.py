@@ -37,7 +37,7 @@ def order_balances(mart: Mart) -> DataFrame:
 
 
 def fan_out(mart: Mart) -> DataFrame:
-    """True figures beside those that joining items to payments would give, without making that join."""
+    """True figures beside those that joining items to payments would give, without that join."""
     return _billed_and_paid(mart, "inner").agg(
         *named(
             order_count="count(*)",
@@ -57,11 +57,12 @@ def fan_out(mart: Mart) -> DataFrame:
 def monthly_mix(mart: Mart) -> DataFrame:
     """How the paid value of each purchase month divides among the payment types."""
     columns = ["order_id", "purchase_date", "payment_type", "payment_installments", "payment_value"]
+    cell = named(month=month_start("purchase_date"), payment_type=or_unknown("payment_type"))
     return (
         mart.sold()
         .purchased_in(CALENDAR)
         .facts(FACT_PAYMENTS, columns)
-        .groupBy(*named(month=month_start("purchase_date"), payment_type=or_unknown("payment_type")))
+        .groupBy(*cell)
         .agg(
             *named(
                 payment_count="count(*)",

@@ -13,7 +13,7 @@ from starmart.plans.schema import DIM_PRODUCT
 
 
 def sales_concentration(mart: Mart) -> DataFrame:
-    """All sold products from the best-selling down, with running sales and their share of the whole."""
+    """All sold products from the best-selling down, with running sales and their share."""
     sales = (
         mart.sold()
         .items("product_id", "price")
@@ -21,7 +21,8 @@ def sales_concentration(mart: Mart) -> DataFrame:
         .groupBy("product_id")
         .agg(*named(sales=total("price")))
     )
-    ranked = number_rows(sales, [sales.sales.desc(), "product_id"], "position", {"reached": "sales"})
+    best_first = [sales.sales.desc(), "product_id"]
+    ranked = number_rows(sales, best_first, "position", running_totals={"reached": "sales"})
     return ranked.withColumn("whole", ranked.agg(total("sales")).scalar()).select(
         "product_id",
         "sales",
@@ -38,7 +39,7 @@ def _baskets(mart: Mart) -> DataFrame:
 
 
 def bought_together(mart: Mart) -> DataFrame:
-    """Pairs of products in two or more sold orders. ``lift`` above 1 is more often than by chance."""
+    """Pairs of products in two or more sold orders. A ``lift`` above 1 beats chance."""
     baskets = _baskets(mart)
     order_count = baskets.selectExpr("count(DISTINCT basket)").scalar()
     return (
@@ -53,7 +54,7 @@ def bought_together(mart: Mart) -> DataFrame:
 
 
 def families(mart: Mart) -> DataFrame:
-    """Every product's family: all products that a chain of :func:`bought_together` pairs reaches."""
+    """Every product's family: all that a chain of :func:`bought_together` pairs reaches."""
     linked = connected_components(spanning_links(_baskets(mart))).toDF("product_id", "family_id")
     others = linked.groupBy("family_id").agg(*named(others="count(*)"))
     assigned = (

@@ -8,6 +8,7 @@ from starmart.reports.sales import REPORT_MONTHS
 from starmart.scratch import materialize
 from starmart.sources import weather as feed
 from starmart.sources.staging import Staging
+from starmart.sources.store import open_store
 
 
 def monthly_sales_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +83,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_state_then_and_now(spark: SparkSession, folder: str) -> DataFrame:
-    """How far keeping only the latest customer location moves sales between states. Needs staging."""
+    """How far overwriting customer locations moves sales between states. Needs staging."""
     return buyers.sales_by_state(open_mart(spark, folder))
 
 
@@ -112,7 +113,7 @@ def fan_out_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Each payment type's share of a month's paid value, and its use of installments. Needs staging."""
+    """Each payment type's share of a month's paid value, and its installments. Needs staging."""
     return payments.monthly_mix(open_mart(spark, folder))
 
 
@@ -121,10 +122,14 @@ def payment_allocation_to_items(spark: SparkSession, folder: str) -> DataFrame:
     return payments.allocated_to_items(open_mart(spark, folder))
 
 
-def approx_buyers_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct buyers per category and period, from stored monthly sketches."""
-    sketches = materialize(estimates.monthly_buyer_sketches(open_mart(spark, folder)))
-    return estimates.buyers_by_period(sketches)
+def approx_buyers_by_period(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Estimated distinct buyers per category and period, from monthly sketches kept in a store."""
+    sketches = estimates.monthly_buyer_sketches(open_mart(spark, folder))
+    with open_store(spark, target).transaction() as load:
+        stored = load.replace(estimates.BUYER_SKETCHES, sketches)
+    return estimates.buyers_by_period(stored)
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,4 +161,5 @@ def weather_revisions_by_lead(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sales_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales beside that day's weather over all sites."""
-    return weather.sales_with_weather(open_mart(spark, folder), weather_hourly_latest(spark, folder))
+    latest = weather_hourly_latest(spark, folder)
+    return weather.sales_with_weather(open_mart(spark, folder), latest)

@@ -34,7 +34,7 @@ def monthly_series(mart: Mart, months: Span, *by: str) -> DataFrame:
 
 
 def _priced_by_year(mart: Mart, *columns: str) -> DataFrame:
-    """``item_count`` and ``sales`` per purchase year and ``columns``, of items that have a price."""
+    """``item_count`` and ``sales`` per purchase year and ``columns``, of items with a price."""
     items = mart.sold().purchased_in(CALENDAR).items(*columns, "purchase_date", "price")
     return (
         items.where("price IS NOT NULL")
@@ -96,7 +96,7 @@ def calendar_rollup(mart: Mart) -> DataFrame:
 
 
 def items_by_date_role(mart: Mart) -> DataFrame:
-    """For every calendar day, how many items were purchased, approved, shipped, delivered and due."""
+    """Per calendar day, how many items were purchased, approved, shipped, delivered and due."""
     names = ("purchased_items", "approved_items", "shipped_items", "delivered_items", "due_items")
     orders = mart.items_per_order(*ROLE_DATES, items="count(*)")
     daily = (
@@ -113,7 +113,7 @@ def items_by_date_role(mart: Mart) -> DataFrame:
 
 
 def wide_items(mart: Mart) -> DataFrame:
-    """Every item with its buyer's place, category, seller state and a calendar column per date role."""
+    """Every item with its buyer's place, category, seller state and a column per date role."""
     plain = ["order_id", "order_item_id", "order_status", "price"]
     described = ["customer_city", "customer_state", "category", "seller_state"]
     from_calendar = {

@@ -1,4 +1,4 @@
-"""Reports on the hourly weather. ``latest`` has one row per site and hour; ``hourly`` has all loads."""
+"""Reports on the weather. ``latest`` has one row per site and hour; ``hourly`` has all loads."""
 
 from pyspark.sql import DataFrame
 
@@ -81,7 +81,7 @@ def revisions_by_lead(hourly: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def sales_with_weather(mart: Mart, latest: DataFrame) -> DataFrame:
-    """Each day that has weather, with that day's sales. Both sides are one row per day when they meet."""
+    """Each day that has weather, with its sales. Both sides are one row per day when they meet."""
     weather = latest.groupBy(*named(full_date="date(observed_at)"), "site").agg(
         *named(
             rainy="any(precipitation_mm > 0)",

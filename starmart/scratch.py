@@ -4,9 +4,10 @@ Intermediate results are written as Parquet rather than kept on executors, so th
 loss of an executor, and the planner sees their true size when it picks a join strategy.
 """
 
+import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from starmart.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -23,33 +26,20 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _LOCAL_MASTER.fullmatch(context.master):
         raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
     return context.getCheckpointDir()
 
 
-def _unused_name(spark: SparkSession, label: str) -> str:
-    return f"{shared_folder(spark)}/starmart-{label}-{uuid4().hex}"
-
-
 def session_folder(spark: SparkSession, label: str) -> str:
     """A new folder that lasts as long as the application, for tables behind a returned result."""
-    folder = _unused_name(spark, label)
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    files.remove_scratch(folder, at_exit=True)
-    return folder
+    return FileSystem(spark, shared_folder(spark)).folder_until_exit(label)
 
 
-@contextmanager
-def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
     """A new folder that is removed when the ``with`` block ends."""
-    folder = _unused_name(spark, label)
-    try:
-        yield folder
-    finally:
-        FileSystem(spark, folder).remove_scratch(folder)
+    return FileSystem(spark, shared_folder(spark)).folder_for_block(label)
 
 
 def materialize(
@@ -60,3 +50,16 @@ def materialize(
     path = f"{folder or session_folder(spark, 'rows')}/{uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a ``with`` block, where Parquet would be slow to encode.
+
+    The lineage stays, so use this only for rows that a lost executor can recompute from a scan.
+    """
+    try:
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Hash joins instead of sort-merge joins wherever every partition is measured to be small enough.
+    # Hash joins instead of sort-merge joins wherever all partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming state lives on disk rather than on the heap, and checkpoints hold only its changes.
     "spark.sql.streaming.stateStore.providerClass": (

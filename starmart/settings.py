@@ -14,37 +14,43 @@ CONFIG_PREFIX = "spark.starmart."
 class Settings:
     """Locations and options of the jobs.
 
-    ``staging``, ``warehouse``, ``models``, ``weather`` and ``runs`` default to folders of those names
-    below ``root``. ``catalog_database`` is where a loaded star is registered for SQL users, if set.
+    Input lies in ``exports`` (CSV), ``deliveries`` (weather JSON) and ``inbox`` (Parquet rows for
+    the streams); ``raw_zone`` takes copies of the exports. The locations from ``staging`` to
+    ``runs`` default to folders of those names below ``root``. ``catalog_database`` is where a
+    loaded star is registered for SQL users, if set.
     """
 
     root: str | None = None
     exports: str | None = None
     deliveries: str | None = None
+    inbox: str | None = None
     raw_zone: str | None = None
     staging: str | None = None
     warehouse: str | None = None
     models: str | None = None
     weather: str | None = None
+    increments: str | None = None
+    streams: str | None = None
     runs: str | None = None
     catalog_database: str | None = None
     retry_seconds: float = 60.0
 
-    _BELOW_ROOT = ("staging", "warehouse", "models", "weather", "runs")
+    _BELOW_ROOT = ("staging", "warehouse", "models", "weather", "increments", "streams", "runs")
 
     @classmethod
     def from_session(cls, spark: SparkSession, **overrides: str | None) -> "Settings":
         """Read ``spark.starmart.<setting>`` for every setting that ``overrides`` leaves open."""
         given = {}
         for setting in fields(cls):
-            value = overrides.get(setting.name) or spark.conf.get(CONFIG_PREFIX + setting.name, None)
+            name = setting.name
+            value = overrides.get(name) or spark.conf.get(CONFIG_PREFIX + name, None)
             if value is not None:
-                given[setting.name] = float(value) if setting.type is float else value
+                given[name] = float(value) if setting.type is float else value
         return cls(**given)
 
     @classmethod
     def attended(cls, spark: SparkSession, root: str | None = None, **locations: str) -> "Settings":
-        """For a run that someone waits for: no pause before a retry, and by default a scratch root."""
+        """For a run that someone waits for: retries at once, and by default a scratch root."""
         return cls(root=root or session_folder(spark, "run"), retry_seconds=0, **locations)
 
     def location(self, name: str) -> str:

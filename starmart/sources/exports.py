@@ -33,7 +33,7 @@ def read_exports(
 ) -> DataFrame:
     """The exports in a ``.parquet`` table of files, or in a folder tree of real files.
 
-    A batch read gives several rows for a real file of ``large_bytes`` or more, each with the header.
+    A batch read cuts a real file of ``large_bytes`` or more into rows that each have the header.
     """
     if location.rstrip("/").endswith(".parquet"):
         return (spark.readStream if stream else spark.read).schema(EXPORTS_SCHEMA).parquet(location)
@@ -66,7 +66,7 @@ def source_name() -> Column:
 
 
 def staging_table_name() -> Column:
-    """The staging table of the file: its stem, with the shop's prefix exactly as often as needed."""
+    """The staging table of the file: its stem, given the shop's prefix unless it has it."""
     return F.concat(F.lit(LANDED_PREFIX), source_name())
 
 
@@ -74,7 +74,8 @@ def _fields(record: str) -> str:
     """The fields of a record. Most records have no quotes and need only a split."""
     unquoted = """IF(startswith(field, '"') AND endswith(field, '"') AND field <> '"',
         replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    with_quotes = f"transform(regexp_extract_all({record} || ',', r'({_FIELD}),'), field -> {unquoted})"
+    raw_fields = f"regexp_extract_all({record} || ',', r'({_FIELD}),')"
+    with_quotes = f"transform({raw_fields}, field -> {unquoted})"
     return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 

@@ -66,7 +66,7 @@ def read_csv_pieces(
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add each line's ``record``, from 0. Counts run within a block and are carried across blocks."""
+    """Add each line's ``record``, from 0. Counts run within a block and are carried on."""
     in_block = "OVER (PARTITION BY file_path, block ORDER BY line ROWS UNBOUNDED PRECEDING)"
     in_file = "OVER (PARTITION BY file_path ORDER BY block ROWS UNBOUNDED PRECEDING)"
     counted = lines.selectExpr(

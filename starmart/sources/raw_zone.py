@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import CheckFailed, SettingsError, SourceError
 from starmart.filesystem import FileSystem
-from starmart.operators.frames import spread
+from starmart.operators.frames import named, spread
 from starmart.scratch import materialize
 from starmart.sources.exports import csv_files, file_stem
 from starmart.sources.files import read_files
@@ -31,7 +31,7 @@ def _objects(files: DataFrame, size: str = "bigint(octet_length(content))") -> D
 
 
 def upload(exports: DataFrame, target: str | None) -> DataFrame:
-    """Store every CSV file of a table of exports below ``target``; one verified receipt for each."""
+    """Store every CSV file of a table of exports below ``target``; a verified receipt each."""
     return _put(_objects(exports), target)
 
 
@@ -48,8 +48,8 @@ def _uri(spark: SparkSession, location: str) -> str:
 def _put(objects: DataFrame, target: str | None, folder: str | None = None) -> DataFrame:
     """Write the objects from executors, taking them from ``folder`` or else from their ``content``.
 
-    Each is written under a hidden name and then renamed, so a task that dies or runs twice leaves no
-    cut-off object behind, and a second upload overwrites the first.
+    Each is written under a hidden name and then renamed, so a task that dies or runs twice leaves
+    no cut-off object behind, and a second upload overwrites the first.
     """
     if not target:
         raise SettingsError("the raw zone needs a target location")
@@ -100,6 +100,17 @@ def verified(receipts: DataFrame) -> DataFrame:
     return receipts
 
 
+def summarise(receipts: DataFrame) -> DataFrame:
+    """Per table, the stored objects, their bytes and how many have the size of their source."""
+    return receipts.groupBy("table_name").agg(
+        *named(
+            object_count="count(*)",
+            total_bytes="sum(stored_bytes)",
+            verified_count="count_if(stored_bytes = local_bytes)",
+        )
+    )
+
+
 def list_objects(spark: SparkSession, target: str) -> DataFrame:
     """The listing of a raw zone, in the form that :func:`reconcile` takes. No object is opened."""
     return read_files(spark, target, "*").selectExpr("file_path AS object_key", "size_bytes")

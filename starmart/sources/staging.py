@@ -12,11 +12,13 @@ from starmart.concurrency import side_by_side
 from starmart.errors import SourceError
 from starmart.functions.casts import (
     Reader,
+    is_integer,
     read_integer,
     read_money,
     read_rounded_integer,
     read_time,
 )
+from starmart.operators.joins import lookup
 from starmart.operators.ranking import first_per_key, greatest_first
 from starmart.sources.store import Snapshot, TableStore
 
@@ -54,6 +56,11 @@ class Source:
     def columns(self) -> tuple[str, ...]:
         return self.key + self.attributes
 
+    @property
+    def schema(self) -> str:
+        """The staged form: every column as text, followed by the export that the row came in."""
+        return ", ".join(f"{column} string" for column in (*self.columns, SOURCE_FILE))
+
     def exported_before(self, month: str) -> Column:
         """True for rows from an export older than that of ``month`` (YYYY-MM)."""
         return F.col(SOURCE_FILE) < f"{self.name}_{month}"
@@ -123,9 +130,11 @@ ALL_SOURCES = (*STAR_SOURCES, REVIEWS)
 
 def keyed_rows(rows: DataFrame, source: Source) -> DataFrame:
     """The rows that have a usable key, with the sequence number as an integer."""
-    if source.sequence:
-        rows = rows.withColumn(source.sequence, read_integer(source.sequence))
-    return rows.dropna(subset=source.key)
+    rows = rows.where(f"{source.id} IS NOT NULL")
+    if not source.sequence:
+        return rows
+    number = F.expr(f"try_cast({source.sequence} AS int)")
+    return rows.where(is_integer(source.sequence)).withColumn(source.sequence, number)
 
 
 def precedence(attributes: Sequence[str]) -> list[str]:
@@ -141,7 +150,8 @@ def current_rows(rows: DataFrame, source: Source, needed: Sequence[str] | None =
     """
     attributes = source.attributes
     if needed is not None:
-        attributes = attributes[: max((attributes.index(a) + 1 for a in needed), default=0)]
+        places = (place for place, name in enumerate(attributes, 1) if name in needed)
+        attributes = attributes[: max(places, default=0)]
     narrow = rows.selectExpr(*source.key, *attributes, SOURCE_FILE)
     return first_per_key(keyed_rows(narrow, source), source.key, precedence(attributes))
 
@@ -175,7 +185,7 @@ class Staging:
         def read(source: Source) -> DataFrame:
             path, columns = f"{folder}/{source.table}.parquet", (*source.columns, SOURCE_FILE)
             if not verify:
-                return spark.read.schema(", ".join(f"{c} string" for c in columns)).parquet(path)
+                return spark.read.schema(source.schema).parquet(path)
             rows = spark.read.parquet(path)
             if absent := [column for column in columns if column not in rows.columns]:
                 raise SourceError(f"{source.table} lacks its declared columns {absent}")
@@ -217,7 +227,19 @@ class Staging:
         ids = self[source].selectExpr(source.id)
         return ids if self.unique_masters and source in MASTER_SOURCES else ids.dropna().distinct()
 
-    def narrowed(self, narrow: Callable[[Source, DataFrame], DataFrame]) -> "Staging":
+    def before(self, month: str) -> "Staging":
+        """Staging as it stood before the exports of ``month`` (YYYY-MM) arrived."""
+        return self._narrowed(lambda source, rows: rows.where(source.exported_before(month)))
+
+    def since(self, month: str) -> "Staging":
+        """What the exports of ``month`` (YYYY-MM) and later brought."""
+        return self._narrowed(lambda source, rows: rows.where(~source.exported_before(month)))
+
+    def of_orders(self, order_ids: DataFrame) -> "Staging":
+        """All that was ever staged about some orders, given as a table of distinct ``order_id``."""
+        return self._narrowed(lambda _, rows: lookup(rows, order_ids, "order_id", "left_semi"))
+
+    def _narrowed(self, narrow: Callable[[Source, DataFrame], DataFrame]) -> "Staging":
         """A view in which ``narrow`` is applied to orders, items and payments."""
 
         def read(source: Source) -> DataFrame:
@@ -225,11 +247,3 @@ class Staging:
             return narrow(source, self[source]) if monthly else self[source]
 
         return Staging(self.spark, read, self.unique_masters)
-
-    def before(self, month: str) -> "Staging":
-        """Staging as it stood before the exports of ``month`` (YYYY-MM) arrived."""
-        return self.narrowed(lambda source, rows: rows.where(source.exported_before(month)))
-
-    def since(self, month: str) -> "Staging":
-        """What the exports of ``month`` (YYYY-MM) and later brought."""
-        return self.narrowed(lambda source, rows: rows.where(~source.exported_before(month)))

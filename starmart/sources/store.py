@@ -1,7 +1,7 @@
 """Parquet tables that change together or not at all.
 
 Spark's overwrite empties a folder before it fills it, one table at a time. Here a load writes new
-files beside the old ones and then publishes one small manifest that names the files of every table::
+files beside the old ones and then publishes one small manifest that names every table's files::
 
     <root>/<table>/load=<id>/part-*.parquet
     <root>/_versions/0000000007.json
@@ -14,7 +14,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from typing import Any, NamedTuple
+from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -43,13 +43,6 @@ class Table:
     paths: Sequence[str] = ()
 
 
-class Change(NamedTuple):
-    """The rows of the merged keys, as stored before and after a merge."""
-
-    before: DataFrame
-    after: DataFrame
-
-
 def _within_table(file_uri: str) -> str:
     return file_uri[file_uri.rindex(f"/{LOAD}") + 1 :]
 
@@ -65,6 +58,7 @@ class Snapshot:
     notes: dict[str, Any]
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table in this version."""
         if name not in self.tables:
             raise SourceError(f"{self.root} has no table {name}")
         return self._scan(name, self.tables[name].paths)
@@ -136,27 +130,22 @@ class Transaction(Snapshot):
         kept = [file for file in self.files(name) if file.split("/")[1] not in swapped]
         self._point(name, [*kept, self._write(name, rows.where(rows[column].isin(*values)))])
 
-    def merge(
-        self, name: str, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-    ) -> Change:
-        """Replace the stored rows of ``keys`` with ``resolve(those rows)``.
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Take out the stored rows of the distinct ``keys`` and add ``rows``.
 
         This covers inserts, updates and deletes. Only the key columns of the table are scanned,
-        and only files that hold one of the keys are rewritten. Their other rows are copied apart
-        from the changed ones, so settled rows end up in files that later merges leave alone.
+        and only files that hold one of the keys are written again.
         """
-        on = keys.columns
-        hits, touched = self._locate(name, keys)
-        affected = self._scan(name, touched)
-        before = lookup(affected, hits, on, "left_semi")
-        writes = [lambda: self._write(name, resolve(before))]
-        if touched:
-            writes.append(lambda: self._write(name, lookup(affected, hits, on, "left_anti")))
-        loads = side_by_side(self.spark, writes)
-        if touched:
-            self._point(name, [file for file in self.files(name) if file not in touched])
-        self._point(name, [*self.tables[name].paths, *loads])
-        return Change(before, self._scan(name, loads[:1]))
+        kept, added = side_by_side(
+            self.spark, [lambda: self._without(name, keys), lambda: self._write(name, rows)]
+        )
+        self._point(name, [*kept, added])
+
+    def rewrite_after(self, name: str, keep: int, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Leave the table's first ``keep`` loads alone and put ``change(the rest)`` after them."""
+        paths = self.tables[name].paths
+        rewritten = self._write(name, change(self._scan(name, paths[keep:])))
+        self._point(name, [*paths[:keep], rewritten])
 
     def compact(self, name: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
         """Rewrite the small files that many small loads leave behind. No row changes."""
@@ -166,14 +155,17 @@ class Transaction(Snapshot):
         merged = self._write(name, rows.where(is_small).hint("rebalance"))
         self._point(name, [*(_within_table(row.file_path) for row in large), merged])
 
-    def _locate(self, name: str, keys: DataFrame) -> tuple[DataFrame, set[str]]:
-        """Those ``keys`` that are stored, and the files that hold them."""
+    def _without(self, name: str, keys: DataFrame) -> Sequence[str]:
+        """Paths that hold all of the table but the rows of ``keys``."""
         if not self.tables[name].paths:
-            return keys.limit(0), set()
+            return ()
         stored = self.read(name).selectExpr(*keys.columns, "_metadata.file_path AS _file")
-        hits = self.pin(stored.distinct().join(keys.distinct(), keys.columns, "left_semi"))
-        files = hits.select("_file").distinct().collect()
-        return hits.drop("_file"), {_within_table(row[0]) for row in files}
+        holders = lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
+        touched = {_within_table(uri) for (uri,) in holders.collect()}
+        if not touched:
+            return self.tables[name].paths
+        others = lookup(self._scan(name, touched), keys, keys.columns, "left_anti")
+        return [*sorted(set(self.files(name)) - touched), self._write(name, others)]
 
     def _write(self, name: str, rows: DataFrame) -> str:
         load = f"{LOAD}v{self.version}-{uuid4().hex}"
@@ -209,6 +201,7 @@ class TableStore:
         return Snapshot(self.spark, self.root, version, tables, manifest["notes"])
 
     def read(self, name: str) -> DataFrame:
+        """A table as published now. To read several that belong together, take a snapshot."""
         return self.snapshot().read(name)
 
     @contextmanager
@@ -216,9 +209,8 @@ class TableStore:
         """Publish everything written in the ``with`` block, or nothing if the block raises."""
         base = self.snapshot()
         with passing_folder(self.spark, "transaction") as scratch:
-            draft = Transaction(
-                self.spark, self.root, base.version + 1, dict(base.tables), dict(base.notes), scratch
-            )
+            tables, notes = dict(base.tables), dict(base.notes)
+            draft = Transaction(self.spark, self.root, base.version + 1, tables, notes, scratch)
             yield draft
             if (draft.tables, draft.notes) != (base.tables, base.notes):
                 self._publish(draft)

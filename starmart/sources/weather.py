@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import DATE_FORM
-from starmart.operators.frames import named, spread
+from starmart.operators.frames import computed_once, named, spread
 from starmart.operators.ranking import first_per_key, greatest_first
 from starmart.sources.files import read_files
 
 DELIVERIES_SCHEMA = "file_name string, received_at timestamp_ntz, body string"
+DELIVERY_KEY = ("file_name", "received_at")
 
 # Column of the hourly table → array of the document.
 MEASURES = {
@@ -34,7 +35,7 @@ _STRETCH_HOURS = 24
 
 
 def read_deliveries(spark: SparkSession, location: str, stream: bool = False) -> DataFrame:
-    """The deliveries in a ``.parquet`` table, or the JSON files of a folder as of their last change."""
+    """The deliveries in a ``.parquet`` table, or a folder's JSON files as of their last change."""
     if location.rstrip("/").endswith(".parquet"):
         reader = spark.readStream if stream else spark.read
         return reader.schema(DELIVERIES_SCHEMA).parquet(location)
@@ -51,7 +52,7 @@ def deliveries_in(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_origin(deliveries: DataFrame) -> DataFrame:
-    """Add ``site`` and ``fetched_at`` from the file name; the latter is null for a malformed name."""
+    """Add ``site`` and ``fetched_at`` from the file name; a malformed name has no time."""
     stamp = f"regexp_extract(file_name, r'{_NAME}', 2)"
     iso_stamp = f"regexp_replace({stamp}, '(....)(..)(..)T(..)(..)(..)', '$1-$2-$3 $4:$5:$6')"
     return deliveries.selectExpr(
@@ -65,8 +66,7 @@ def _with_document(deliveries: DataFrame) -> DataFrame:
     """Add ``_document``: the body by the declared schema, or null unless all of it conforms.
 
     The parser ignores whatever follows the first JSON value, so the body is parsed inside an
-    envelope that only closes if the body was exactly one value. Exploding a one-element array stops
-    the optimiser from repeating the parse in every filter on its result.
+    envelope that only closes if the body was exactly one value.
     """
     envelope = F.from_json(
         F.expr("""'{"documents": [' || body || '], "closed": true}'"""),
@@ -77,39 +77,41 @@ def _with_document(deliveries: DataFrame) -> DataFrame:
             "allowNonNumericNumbers": "false",
         },
     )
-    whole = "unparsed IS NULL AND closed AND size(documents) = 1"
-    return deliveries.select("*", F.inline(F.array(envelope))).selectExpr(
-        "* EXCEPT (documents, closed, unparsed)", f"IF({whole}, documents[0], NULL) AS _document"
+    whole = "_parsed.unparsed IS NULL AND _parsed.closed AND size(_parsed.documents) = 1"
+    return computed_once(deliveries, _parsed=envelope).selectExpr(
+        "* EXCEPT (_parsed)", f"IF({whole}, _parsed.documents[0], NULL) AS _document"
     )
 
 
 def documents(deliveries: DataFrame) -> DataFrame:
     """Each delivery with its ``verdict``, position, ``hours`` and one array per measure."""
-    times = "_document.hourly.time"
-    parsed = _with_document(with_origin(spread(deliveries))).selectExpr(
+    parsed = _with_document(with_origin(deliveries)).selectExpr(
         "* EXCEPT (_document)",
         "_document.latitude",
         "_document.longitude",
         *(f"_document.hourly.{array} AS {column}" for column, array in MEASURES.items()),
-        f"{times} AS _times",
-        f"explode(array(try_cast({times} AS array<timestamp_ntz>))) AS hours",
+        "_document.hourly.time AS _times",
     )
-    absent = " OR ".join(f"{part} IS NULL" for part in ("latitude", "longitude", "hours", *MEASURES))
+    timed = computed_once(
+        parsed,
+        hours="try_cast(_times AS array<timestamp_ntz>)",
+        _well_formed=rf"array_join(_times, ';', '') || ';' RLIKE r'^(?:{_HOUR};)*+\z'",
+    )
+    required = ("latitude", "longitude", "hours", *MEASURES)
+    absent = " OR ".join(f"{part} IS NULL" for part in required)
     uneven = " OR ".join(f"size({measure}) <> size(hours)" for measure in MEASURES)
-    malformed = rf"NOT array_join(_times, ';', '') || ';' RLIKE r'^(?:{_HOUR};)*+\z'"
-    # The schema reads any JSON value as a string, so the true types of bad times need a second look.
+    bad_time = "(NOT _well_formed OR exists(hours, hour -> hour IS NULL))"
+    # The schema reads any JSON value as a string, so the types of bad times need a second look.
     not_text = """exists(try_variant_get(try_parse_json(body), '$.hourly.time', 'array<variant>'),
         time -> schema_of_variant(time) NOT IN ('STRING', 'VOID'))"""
     verdict = f"""
         CASE WHEN fetched_at IS NULL THEN 'bad_name'
-             WHEN {absent} OR (_bad_time AND {not_text}) THEN 'bad_document'
+             WHEN {absent} OR ({bad_time} AND {not_text}) THEN 'bad_document'
              WHEN {uneven} THEN 'uneven'
              WHEN size(hours) = 0 THEN 'empty'
-             WHEN _bad_time THEN 'bad_time'
+             WHEN {bad_time} THEN 'bad_time'
              ELSE '{SOUND}' END"""
-    return parsed.selectExpr(
-        "*", f"explode(array({malformed} OR exists(hours, hour -> hour IS NULL))) AS _bad_time"
-    ).selectExpr("* EXCEPT (_times, _bad_time)", f"{verdict} AS verdict")
+    return timed.selectExpr("* EXCEPT (_times, _well_formed)", f"{verdict} AS verdict")
 
 
 def sound(checked: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def last_received(loads: DataFrame) -> DataFrame:
 
 def standing_loads(deliveries: DataFrame) -> DataFrame:
     """The documents that make up the hourly table: each file's last sound delivery."""
-    return last_received(sound(documents(deliveries)))
+    return last_received(sound(documents(spread(deliveries))))
 
 
 def hourly_rows(loads: DataFrame, first_index: str = "0") -> DataFrame:
@@ -178,5 +180,5 @@ def audit(deliveries: DataFrame) -> DataFrame:
         "null_precipitation": "size(hours) - size(array_compact(precipitation_mm))",
     }
     if_sound = {name: f"IF(verdict = '{SOUND}', {value}, NULL)" for name, value in figures.items()}
-    checked = documents(deliveries)
-    return checked.select("file_name", "received_at", "verdict", *named(**if_sound)).distinct()
+    checked = documents(spread(deliveries))
+    return checked.select(*DELIVERY_KEY, "verdict", *named(**if_sound)).distinct()

@@ -5,28 +5,33 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.jobs.landing import write_records
 from starmart.jobs.weather import write_deliveries
+from starmart.operators.frames import spread
 from starmart.sources import weather as feed
 from starmart.sources.store import TableStore, Transaction
-from starmart.streaming.sinks import into_store, upsert
+from starmart.streaming.sinks import KeyedTable, into_store
 
-LATEST_READINGS = "weather_latest"
+LATEST_READINGS = KeyedTable("weather_latest", feed.HOUR_KEY, feed.LATEST_LOAD)
 
 
 def land_exports(exports: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Add each arriving CSV file to its staging table, which widens when a header brings news."""
-    return into_store(exports, store, "land_exports", write_records)
+    """Add each arriving CSV file to its staging table, which gains the columns it lacks."""
+    return into_store(exports, store, "land_exports", write_records, compact=True)
 
 
 def ingest_weather(deliveries: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep the same hourly table as the batch load does."""
-    return into_store(deliveries, store, "ingest_weather", write_deliveries)
+
+    def apply(load: Transaction, batch: DataFrame) -> None:
+        write_deliveries(load, spread(batch))
+
+    return into_store(deliveries, store, "ingest_weather", apply, compact=True)
 
 
 def track_latest_weather(deliveries: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep the latest reading of each site and hour. Readings are replaced, but never withdrawn."""
 
     def apply(load: Transaction, batch: DataFrame) -> None:
-        readings = load.pin(feed.contending_rows(feed.sound(feed.documents(batch))))
-        upsert(load, LATEST_READINGS, readings, feed.HOUR_KEY, feed.latest_per_hour)
+        sound = feed.sound(feed.documents(spread(batch)))
+        LATEST_READINGS.upsert(load, feed.contending_rows(sound))
 
     return into_store(deliveries, store, "track_latest_weather", apply)

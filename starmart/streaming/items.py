@@ -3,19 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmart.concurrency import side_by_side
 from starmart.functions.casts import is_unreadable, read_integer, read_money
 from starmart.functions.dates import Span, month_start
 from starmart.functions.measures import AMOUNT
 from starmart.operators.frames import named
 from starmart.operators.joins import lookup
+from starmart.operators.ranking import first_per_key
 from starmart.plans.mart import StagedMart
 from starmart.reports.sales import REPORT_MONTHS
 from starmart.scratch import materialize
-from starmart.sources.staging import ITEMS, PRODUCTS, SELLERS, SOURCE_FILE, Staging, keyed_rows
+from starmart.sources.staging import (
+    ITEMS,
+    PRODUCTS,
+    SELLERS,
+    SOURCE_FILE,
+    Staging,
+    current_rows,
+    precedence,
+)
 from starmart.sources.store import TableStore, Transaction
-from starmart.streaming.sinks import accumulate, into_store, upsert_current
+from starmart.streaming.sinks import KeyedTable, accumulate, into_store
 
-CURRENT_ITEMS = "items"
+CURRENT_ITEMS = KeyedTable("items", ITEMS.key, precedence(ITEMS.attributes))
 MONTHLY_SALES = "monthly_sales"
 FAULT_COUNTS = "item_faults"
 QUARANTINE = "item_quarantine"
@@ -35,7 +45,7 @@ def _with_catalogue_flags(items: DataFrame, staging: Staging) -> DataFrame:
 def track_monthly_sales(
     items: DataFrame, store: TableStore, staging: Staging, months: Span = REPORT_MONTHS
 ) -> DataStreamWriter:
-    """Keep sales per purchase month while items arrive; the other tables of ``staging`` are static.
+    """Keep sales per purchase month while items arrive; the rest of ``staging`` is static.
 
     Each item's current row is stored with the month it counts for, if any. When a correction
     replaces it, the totals lose what the old row gave and gain what the new one gives.
@@ -44,12 +54,23 @@ def track_monthly_sales(
     order_months = materialize(sold.select("order_id", *named(month=month_start("purchase_date"))))
 
     def apply(load: Transaction, batch: DataFrame) -> None:
-        dated = lookup(keyed_rows(batch, ITEMS), order_months, "order_id")
-        rows = _with_catalogue_flags(dated, staging).selectExpr(
-            *batch.columns, "IF(unknown_seller OR unknown_product, NULL, month) AS month"
+        dated = lookup(current_rows(batch, ITEMS), order_months, "order_id")
+        arrived = load.pin(
+            _with_catalogue_flags(dated, staging).selectExpr(
+                *batch.columns, "IF(unknown_seller OR unknown_product, NULL, month) AS month"
+            )
+        )
+        CURRENT_ITEMS.create(load, arrived.schema)
+        before = CURRENT_ITEMS.read(load, among=arrived.select(*ITEMS.key))
+        after = first_per_key(before.unionByName(arrived), ITEMS.key, CURRENT_ITEMS.order)
+        change = _sales(after, +1).union(_sales(before, -1))
+        side_by_side(
+            load.spark,
+            [
+                lambda: accumulate(load, MONTHLY_SALES, change, "month"),
+                lambda: CURRENT_ITEMS.upsert(load, arrived),
+            ],
         )
-        before, after = upsert_current(load, CURRENT_ITEMS, load.pin(rows), ITEMS)
-        accumulate(load, MONTHLY_SALES, _sales(after, +1).union(_sales(before, -1)), "month")
 
     return into_store(items, store, "track_monthly_sales", apply)
 
@@ -69,7 +90,9 @@ def check_items(items: DataFrame, store: TableStore, staging: Staging) -> DataSt
     def apply(load: Transaction, batch: DataFrame) -> None:
         faulty = _with_catalogue_flags(batch, staging).where(" OR ".join(FAULTS))
         faults = load.append(QUARANTINE, faulty).selectExpr(
-            SOURCE_FILE, *(f"bigint({fault}) AS {fault}_rows" for fault in FAULTS), "1L AS faulty_rows"
+            SOURCE_FILE,
+            *(f"bigint({fault}) AS {fault}_rows" for fault in FAULTS),
+            "1L AS faulty_rows",
         )
         rows = batch.selectExpr(SOURCE_FILE, "1L AS row_count")
         counts = rows.unionByName(faults, allowMissingColumns=True).fillna(0)

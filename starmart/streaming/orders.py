@@ -1,60 +1,65 @@
 """Jobs on the stream of order rows, which come repeated, restated and months late.
 
-No row may be dropped as late, so there are no watermarks. What must be remembered per order or person
-is kept in stored tables.
+No row may be dropped as late, so there are no watermarks. What must be remembered per order or
+person is kept in stored tables.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from starmart.concurrency import side_by_side
 from starmart.functions.casts import read_money, read_time
-from starmart.functions.dates import Span
+from starmart.functions.dates import is_late
 from starmart.functions.measures import total
 from starmart.operators.frames import named
-from starmart.operators.joins import lookup
-from starmart.plans.conformed import is_sold, typed_orders, with_person
-from starmart.plans.dimensions import deliveries, latest_deliveries
-from starmart.plans.schema import CALENDAR
-from starmart.sources.staging import ORDER_TIMES, ORDERS, PAYMENTS, keyed_rows
-from starmart.sources.store import Change, TableStore, Transaction
-from starmart.streaming.sinks import into_store, upsert, upsert_current
-
-CURRENT_ORDERS = "orders"
-CURRENT_PAYMENTS = "payments"
-LOCATIONS = "customer_locations"
+from starmart.plans.conformed import typed_orders, with_person
+from starmart.plans.dimensions import deliveries, latest_purchase_first
+from starmart.sources.staging import (
+    ORDER_TIMES,
+    ORDERS,
+    PAYMENTS,
+    SOURCE_FILE,
+    keyed_rows,
+    precedence,
+)
+from starmart.sources.store import Snapshot, TableStore, Transaction
+from starmart.streaming.sinks import KeyedTable, into_store
+
+CURRENT_ORDERS = KeyedTable("orders", ORDERS.key, precedence(ORDERS.attributes))
+CURRENT_PAYMENTS = KeyedTable("payments", PAYMENTS.key, precedence(PAYMENTS.attributes))
+LOCATIONS = KeyedTable("customer_locations", ["customer_unique_id"], latest_purchase_first())
+MATCHES = KeyedTable("order_payment_matches", ["order_id"])
 DAILY_ORDERS = "daily_orders"
-MATCHES = "order_payment_matches"
-ALERTS = "overdue_alerts"
-
-_ALERT_SCHEMA = "order_id string, estimated_date date, raised_on date, cleared_on date, state string"
-
-
-def _upsert_orders(load: Transaction, batch: DataFrame) -> Change:
-    """The raw text is stored beside the typed times, because it decides between restatements."""
-    times = named(
-        purchased_at=read_time(ORDER_TIMES["purchase"]),
-        delivered_at=read_time(ORDER_TIMES["delivered"]),
-        estimated_at=read_time(ORDER_TIMES["estimated_delivery"]),
-    )
-    return upsert_current(load, CURRENT_ORDERS, keyed_rows(batch, ORDERS).select("*", *times), ORDERS)
 
 
 def upsert_orders(orders: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep the current row of every order."""
-    return into_store(orders, store, "upsert_orders", _upsert_orders)
+    """Keep the current row of every order. It stays text, which decides between restatements."""
+    return into_store(keyed_rows(orders, ORDERS), store, "upsert_orders", CURRENT_ORDERS.upsert)
+
+
+def order_states(stored: Snapshot) -> DataFrame:
+    """The orders that :func:`upsert_orders` keeps, with typed times and whether they were late."""
+    return CURRENT_ORDERS.read(stored).select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        *named(
+            purchased_at=read_time(ORDER_TIMES["purchase"]),
+            delivered_at=read_time(ORDER_TIMES["delivered"]),
+            estimated_at=read_time(ORDER_TIMES["estimated_delivery"]),
+            is_late=is_late("delivered_at", "estimated_at"),
+            source_file=SOURCE_FILE,
+        ),
+    )
 
 
 def track_locations(orders: DataFrame, store: TableStore, customers: DataFrame) -> DataStreamWriter:
     """Keep, for each person, the customer row of their latest purchase."""
 
     def apply(load: Transaction, batch: DataFrame) -> None:
-        seen = load.pin(deliveries(with_person(typed_orders(batch, ["purchase"]), customers)))
-        upsert(load, LOCATIONS, seen, ["customer_unique_id"], latest_deliveries)
+        placed = with_person(typed_orders(batch, ["purchase"]), customers)
+        LOCATIONS.upsert(load, deliveries(placed))
 
     return into_store(orders, store, "track_locations", apply)
 
@@ -83,8 +88,11 @@ def count_daily_orders(orders: DataFrame, store: TableStore) -> DataStreamWriter
             )
         )
     )
-    writer = into_store(days, store, "daily_orders", lambda load, rows: load.replace(DAILY_ORDERS, rows))
-    return writer.outputMode("complete")
+
+    def apply(load: Transaction, all_days: DataFrame) -> None:
+        load.replace(DAILY_ORDERS, all_days)
+
+    return into_store(days, store, "daily_orders", apply).outputMode("complete")
 
 
 def match_payments(orders: DataFrame, payments: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -93,85 +101,40 @@ def match_payments(orders: DataFrame, payments: DataFrame, store: TableStore) ->
     A stream-stream join could not take back a corrected payment. Instead both streams update their
     current rows in one transaction, and the orders that the batch mentions are matched again.
     """
+    orders, payments = keyed_rows(orders, ORDERS), keyed_rows(payments, PAYMENTS)
     both = orders.withColumn("is_order", F.lit(True)).unionByName(
         payments.withColumn("is_order", F.lit(False)), allowMissingColumns=True
     )
 
     def apply(load: Transaction, batch: DataFrame) -> None:
         new_orders = batch.where("is_order").selectExpr(*orders.columns)
-        new_payments = keyed_rows(batch.where("NOT is_order").selectExpr(*payments.columns), PAYMENTS)
+        new_payments = batch.where("NOT is_order").selectExpr(*payments.columns)
         mentioned, *_ = side_by_side(
             load.spark,
             [
                 lambda: load.pin(batch.select("order_id").distinct()),
-                lambda: upsert_current(load, CURRENT_ORDERS, keyed_rows(new_orders, ORDERS), ORDERS),
-                lambda: upsert_current(load, CURRENT_PAYMENTS, new_payments, PAYMENTS),
+                lambda: CURRENT_ORDERS.upsert(load, new_orders),
+                lambda: CURRENT_PAYMENTS.upsert(load, new_payments),
             ],
         )
-        matches = _matches(load.read(CURRENT_ORDERS), load.read(CURRENT_PAYMENTS), mentioned)
-        load.create(MATCHES, matches.schema)
-        load.merge(MATCHES, mentioned, lambda _: matches)
+        sides = (table.read(load, among=mentioned) for table in (CURRENT_ORDERS, CURRENT_PAYMENTS))
+        MATCHES.upsert(load, _matches(*sides))
 
     return into_store(both, store, "match_payments", apply)
 
 
-def _matches(orders: DataFrame, payments: DataFrame, order_ids: DataFrame) -> DataFrame:
-    sides = orders.selectExpr("order_id", "order_status", "true AS is_order").unionByName(
-        payments.select("order_id", *named(value=read_money("payment_value"), is_order="false")),
-        allowMissingColumns=True,
-    )
-    return (
-        lookup(sides, order_ids, "order_id", "left_semi")
+def _matches(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    paid = (
+        payments.withColumn("value", read_money("payment_value"))
         .groupBy("order_id")
-        .agg(
-            *named(
-                match_state="""CASE WHEN every(is_order) THEN 'order_only'
-                    WHEN any(is_order) THEN 'matched' ELSE 'payment_only' END""",
-                order_status="max(order_status)",
-                payment_count="count_if(NOT is_order)",
-                paid_total=total("value"),
-            )
-        )
+        .agg(*named(payment_count="count(*)", paid_total=total("value")))
     )
-
-
-def alert_overdue(orders: DataFrame, store: TableStore, span: Span = CALENDAR) -> DataStreamWriter:
-    """Keep one alert per order that was ever seen undelivered after its estimated day.
-
-    The stream's clock is the latest purchase day seen within ``span``, so that a placeholder date
-    cannot make everything overdue. An alert is ``open`` until the order is ``delivered`` or the alert
-    is ``withdrawn``, because the order was canceled or promised for a later day.
-    """
-
-    def apply(load: Transaction, batch: DataFrame) -> None:
-        load.create(ALERTS, StructType.fromDDL(_ALERT_SCHEMA))
-        arrived = _upsert_orders(load, batch).after
-        before = date.fromisoformat(load.notes.get("clock", str(span.first)))
-        plausible = arrived.where(span.holds("date(purchased_at)"))
-        today = max(before, plausible.selectExpr("date(max(purchased_at))").first()[0] or before)
-        load.notes["clock"] = str(today)
-
-        passed = f"estimated_at >= TIMESTAMP_NTZ '{before}' AND estimated_at < TIMESTAMP_NTZ '{today}'"
-        newly_due = load.read(CURRENT_ORDERS).where(f"delivered_at IS NULL AND {passed}")
-        reviewed = arrived.unionByName(newly_due)
-        load.merge(ALERTS, reviewed.select("order_id"), lambda old: _alerts(reviewed, old, today))
-
-    return into_store(orders, store, "alert_overdue", apply)
-
-
-def _alerts(orders: DataFrame, earlier_alerts: DataFrame, today: date) -> DataFrame:
-    waiting = F.expr(f"delivered_at IS NULL AND date(estimated_at) < DATE '{today}'")
-    return (
-        orders.withColumn("overdue", (is_sold() & waiting).eqNullSafe(True))
-        .join(earlier_alerts.select("order_id", "raised_on", "cleared_on"), "order_id", "left")
-        .where("overdue OR raised_on IS NOT NULL")
-        .selectExpr(
-            "order_id",
-            "date(estimated_at) AS estimated_date",
-            f"coalesce(raised_on, DATE '{today}') AS raised_on",
-            f"IF(overdue, NULL, coalesce(cleared_on, DATE '{today}')) AS cleared_on",
-            """CASE WHEN overdue THEN 'open' WHEN delivered_at IS NOT NULL THEN 'delivered'
-               ELSE 'withdrawn' END AS state""",
-        )
-        .distinct()
+    ordered = orders.selectExpr("order_id", "order_status", "true AS has_order")
+    return ordered.join(paid, "order_id", "full").selectExpr(
+        "order_id",
+        """CASE WHEN payment_count IS NULL THEN 'order_only'
+                WHEN has_order THEN 'matched' ELSE 'payment_only' END AS match_state""",
+        "order_status",
+        "coalesce(payment_count, 0) AS payment_count",
+        "coalesce(paid_total, 0) AS paid_total",
     )

@@ -1,116 +1,104 @@
 """The stream jobs, each backfilled from a folder of tables and answering with its final state.
 
-The input arrives in several batches, and the job stops and resumes between them. ``target`` is the
-job's store; without one the tables last until the application ends.
+The input arrives in several batches, and the job stops and resumes between them. ``target`` is a
+new store for the job's tables; without one they last until the application ends.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import is_late
 from starmart.jobs.weather import HOURLY
 from starmart.operators.frames import literal_rows, named, union_all
 from starmart.sources.exports import exports_in
 from starmart.sources.staging import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SOURCE_FILE, Staging
-from starmart.sources.store import Snapshot, open_store
-from starmart.sources.weather import MEASURES, deliveries_in
-from starmart.streaming import files, items, orders
-from starmart.streaming.replay import Arrival, by_export_month, replay, scattered
-
-
-def _backfill(
-    job: Callable, tables: list[DataFrame], target: str | None, arrival: Arrival = scattered
-) -> Snapshot:
-    store = open_store(tables[0].sparkSession, target)
-    replay(partial(job, store=store), tables, arrival=arrival)
-    return store.snapshot()
+from starmart.sources.store import open_store
+from starmart.sources.weather import DELIVERY_KEY, MEASURES, deliveries_in
+from starmart.streaming import alerts, files, items, orders
+from starmart.streaming.backfill import backfill, in_export_order, together
 
 
 def stream_export_landing(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land CSV exports as they arrive; the number of staged records of each file."""
-    staged = _backfill(files.land_exports, [exports_in(spark, folder)], target)
+    exports, store = exports_in(spark, folder), open_store(spark, target)
+    staged = backfill(files.land_exports, [exports], store, together("file_path"))
     origins = [literal_rows(spark, [], "source_file string, table_name string")]
-    for name in staged.tables:
-        origins.append(staged.read(name).select(*named(source_file=SOURCE_FILE, table_name=F.lit(name))))
+    for table in staged.tables:
+        origin = named(source_file=SOURCE_FILE, table_name=F.lit(table))
+        origins.append(staged.read(table).select(*origin))
     return union_all(origins).groupBy("source_file", "table_name").agg(*named(row_count="count(*)"))
 
 
 def stream_weather_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Feed the hourly table from arriving weather files; one summary row per loaded file."""
-    hourly = _backfill(files.ingest_weather, [deliveries_in(spark, folder)], target).read(HOURLY)
-    return hourly.groupBy("source_file").agg(
-        *named(
-            loaded_at="max(loaded_at)",
-            row_count="count(*)",
-            first_hour="min(observed_at)",
-            last_hour="max(observed_at)",
-            max_temperature_c="max(temperature_c)",
-        )
+    deliveries, store = deliveries_in(spark, folder), open_store(spark, target)
+    stored = backfill(files.ingest_weather, [deliveries], store, together(*DELIVERY_KEY))
+    summary = named(
+        loaded_at="max(loaded_at)",
+        row_count="count(*)",
+        first_hour="min(observed_at)",
+        last_hour="max(observed_at)",
+        max_temperature_c="max(temperature_c)",
     )
+    return stored.read(HOURLY).groupBy("source_file").agg(*summary)
 
 
 def stream_weather_latest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The latest reading per site and hour, upserted batch by batch."""
-    stored = _backfill(files.track_latest_weather, [deliveries_in(spark, folder)], target)
-    readings = stored.read(files.LATEST_READINGS)
+    deliveries, store = deliveries_in(spark, folder), open_store(spark, target)
+    stored = backfill(files.track_latest_weather, [deliveries], store, together(*DELIVERY_KEY))
+    readings = files.LATEST_READINGS.read(stored)
     return readings.selectExpr("site", "observed_at", *MEASURES, "source_file", "loaded_at")
 
 
 def stream_order_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The current state of every order, upserted batch by batch."""
-    stored = _backfill(orders.upsert_orders, [Staging.open(spark, folder)[ORDERS]], target)
-    return stored.read(orders.CURRENT_ORDERS).select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        "purchased_at",
-        "delivered_at",
-        "estimated_at",
-        *named(is_late=is_late("delivered_at", "estimated_at"), source_file=SOURCE_FILE),
-    )
+    staging, store = Staging.open(spark, folder), open_store(spark, target)
+    return orders.order_states(backfill(orders.upsert_orders, [staging[ORDERS]], store))
 
 
-def stream_customer_location(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_customer_location(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Where each person's latest order went, as the order stream tells it."""
-    staging = Staging.open(spark, folder)
+    staging, store = Staging.open(spark, folder), open_store(spark, target)
     job = partial(orders.track_locations, customers=staging.current(CUSTOMERS))
-    locations = _backfill(job, [staging[ORDERS]], target).read(orders.LOCATIONS)
+    locations = orders.LOCATIONS.read(backfill(job, [staging[ORDERS]], store))
     return locations.withColumnRenamed("purchased_at", "last_purchase_at")
 
 
 def stream_daily_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Distinct orders per purchase day; repeats and restatements add nothing."""
-    stored = _backfill(orders.count_daily_orders, [Staging.open(spark, folder)[ORDERS]], target)
-    return stored.read(orders.DAILY_ORDERS)
+    staging, store = Staging.open(spark, folder), open_store(spark, target)
+    return backfill(orders.count_daily_orders, [staging[ORDERS]], store).read(orders.DAILY_ORDERS)
 
 
 def stream_order_payment_match(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Orders matched with their payments whichever came first, and those still lacking a side."""
-    staging = Staging.open(spark, folder)
-    stored = _backfill(orders.match_payments, [staging[ORDERS], staging[PAYMENTS]], target)
-    return stored.read(orders.MATCHES)
+    staging, store = Staging.open(spark, folder), open_store(spark, target)
+    stored = backfill(orders.match_payments, [staging[ORDERS], staging[PAYMENTS]], store)
+    return orders.MATCHES.read(stored)
 
 
 def stream_overdue_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Alerts on orders that passed their estimated day undelivered, and when they were cleared."""
-    rows = Staging.open(spark, folder)[ORDERS]
-    return _backfill(orders.alert_overdue, [rows], target, by_export_month).read(orders.ALERTS)
+    staging, store = Staging.open(spark, folder), open_store(spark, target)
+    stored = backfill(alerts.alert_overdue, [staging[ORDERS]], store, in_export_order)
+    return alerts.ALERTS.read(stored)
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Sold items and sales per month, kept right under copies and corrections."""
-    staging = Staging.open(spark, folder)
-    stored = _backfill(partial(items.track_monthly_sales, staging=staging), [staging[ITEMS]], target)
+    staging, store = Staging.open(spark, folder), open_store(spark, target)
+    stored = backfill(partial(items.track_monthly_sales, staging=staging), [staging[ITEMS]], store)
     return stored.read(items.MONTHLY_SALES).where("item_count > 0")
 
 
 def stream_item_quality(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fault counts per export of items; the faulty rows go to a quarantine table."""
-    staging = Staging.open(spark, folder)
-    stored = _backfill(partial(items.check_items, staging=staging), [staging[ITEMS]], target)
+    staging, store = Staging.open(spark, folder), open_store(spark, target)
+    stored = backfill(partial(items.check_items, staging=staging), [staging[ITEMS]], store)
     return stored.read(items.FAULT_COUNTS).withColumnRenamed(SOURCE_FILE, "source_file")

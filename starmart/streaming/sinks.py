@@ -1,28 +1,33 @@
-"""An exactly-once sink into a table store, and the upserts that stream jobs make in it."""
+"""An exactly-once sink into a table store, and the tables that stream jobs keep in it."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from starmart.operators.ranking import first_per_key
-from starmart.sources.staging import Source, precedence
-from starmart.sources.store import Change, TableStore, Transaction
+from starmart.operators.joins import lookup
+from starmart.operators.ranking import first_per_key, greatest_first
+from starmart.sources.store import Snapshot, TableStore, Transaction
 
 BATCHES_PER_COMPACTION = 50
 
 _QUERY_ID = "sql.streaming.queryId"
+_VERSION = "_version"
+
+ApplyBatch = Callable[[Transaction, DataFrame], object]
 
 
 def into_store(
-    stream: DataFrame, store: TableStore, job: str, apply: Callable[[Transaction, DataFrame], object]
+    stream: DataFrame, store: TableStore, job: str, apply: ApplyBatch, compact: bool = False
 ) -> DataStreamWriter:
     """A writer that applies each batch in one transaction. Choose a trigger and ``start()`` it.
 
     The batch's number is published with its tables. If Spark offers the batch again after a crash,
-    it is recognised and skipped, so a restart neither loses nor doubles a row.
+    it is recognised and skipped, so a restart neither loses nor doubles a row. A job that appends
+    sets ``compact``, to have its small files joined now and then.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -35,7 +40,7 @@ def into_store(
                 return
             apply(load, batch)
             load.notes[last_batch] = number
-            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            if compact and (number + 1) % BATCHES_PER_COMPACTION == 0:
                 for table in load.tables:
                     load.compact(table)
 
@@ -43,31 +48,56 @@ def into_store(
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
 
 
-def upsert(
-    load: Transaction,
-    table: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    winners: Callable[[DataFrame], DataFrame],
-) -> Change:
-    """Let ``rows`` compete with the stored rows of their keys; ``winners`` picks one per key.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row per key, for upserts that are small beside it.
 
-    The stored row takes part like any other, so late and repeated rows never overwrite a better one.
-    """
-    load.create(table, rows.schema)
-    return load.merge(table, rows.select(*keys), lambda stored: winners(stored.unionByName(rows)))
+    Of a key's rows the first by ``order`` wins, and then the one upserted last. The stored row
+    competes like any other, so a late or repeated row never overwrites a better one.
 
+    Late rows hit keys all over the table, so rewriting the files that hold them would rewrite
+    nearly all of it with every batch. Instead an upsert is merged only with the recent parts of the
+    table, and :meth:`read` settles the keys that several parts hold.
+    """
 
-def upsert_current(load: Transaction, table: str, rows: DataFrame, source: Source) -> Change:
-    """Upsert keyed rows of a source by the same rule that picks current rows in a batch load."""
-    winners = partial(first_per_key, keys=source.key, order=precedence(source.attributes))
-    return upsert(load, table, rows, source.key, winners)
+    name: str
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+
+    def create(self, load: Transaction, schema: StructType) -> None:
+        """Declare the empty table unless it exists."""
+        load.create(self.name, StructType(list(schema)).add(_VERSION, "long"))
+
+    def read(self, stored: Snapshot, among: DataFrame | None = None) -> DataFrame:
+        """The whole table, or its rows for ``among``: distinct values of some key columns."""
+        rows = stored.read(self.name)
+        if among is not None:
+            rows = lookup(rows, among, among.columns, "left_semi")
+        if len(stored.tables[self.name].paths) > 1:
+            rows = self._winners(rows)
+        return rows.drop(_VERSION)
+
+    def upsert(self, load: Transaction, rows: DataFrame) -> None:
+        """Merge ``rows`` into the table.
+
+        Two parts that hold equally many upserts become one. After n upserts there are at most
+        log2(n) + 1 parts, and no row has been written more often than that.
+        """
+        self.create(load, rows.schema)
+        note = f"upserts per part of {self.name}"
+        kept, merged = list(load.notes.get(note, ())), 1
+        while kept and kept[-1] == merged:
+            merged += kept.pop()
+        load.notes[note] = [*kept, merged]
+        new = rows.selectExpr("*", f"{load.version}L AS {_VERSION}")
+        load.rewrite_after(self.name, len(kept), lambda old: self._winners(old.unionByName(new)))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [*self.order, *greatest_first(_VERSION)])
 
 
 def accumulate(load: Transaction, table: str, increments: DataFrame, key: str) -> None:
     """Add ``increments`` to a stored table of running sums with one row per ``key``."""
     load.create(table, increments.schema)
-    sums = (
-        F.sum(column).cast(kind).alias(column) for column, kind in increments.dtypes if column != key
-    )
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name != key)
     load.replace(table, load.read(table).unionByName(increments).groupBy(key).agg(*sums))
