@@ -2,7 +2,8 @@
 -- uses: raw_orders, raw_order_items, raw_order_payments, raw_order_reviews, raw_customers
 -- uses: raw_products, raw_sellers, raw_category_translation, model_tables_build, model_test_suite
 WITH tested AS (
-    SELECT model, (count(*) FILTER (WHERE NOT passed))::INT AS failing FROM model_test_suite GROUP BY 1
+    SELECT model, (count(*) FILTER (WHERE NOT passed))::INT AS failing
+    FROM model_test_suite GROUP BY 1
 ), blocked AS (
     SELECT 'fact_order_items' AS model FROM tested
     WHERE failing > 0 AND model IN ('dim_customer', 'dim_product', 'dim_seller')

@@ -4,6 +4,7 @@ FROM calendar_days
 UNION ALL SELECT 'dim_customer', count(*), NULL FROM model_customers
 UNION ALL SELECT 'dim_product', count(*), NULL FROM model_products
 UNION ALL SELECT 'dim_seller', count(*), NULL FROM raw_sellers
-UNION ALL SELECT 'fact_order_items', count(*), coalesce(sum(price), 0)::DECIMAL(20, 2) FROM model_items
+UNION ALL SELECT 'fact_order_items', count(*), coalesce(sum(price), 0)::DECIMAL(20, 2)
+FROM model_items
 UNION ALL SELECT 'fact_payments', count(*), coalesce(sum(payment_value), 0)::DECIMAL(20, 2)
 FROM model_payments

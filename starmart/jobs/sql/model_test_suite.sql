@@ -15,7 +15,8 @@ WITH ids(model, column_name, id) AS (
     GROUP BY model, column_name, id HAVING count(id) > 1
     UNION ALL SELECT 'dim_product', '*', 'translated' FROM model_products
     WHERE english = 'unknown' AND category <> english
-    UNION ALL SELECT model, '*', 'grain' FROM lines GROUP BY model, order_id, sequence HAVING count(*) > 1
+    UNION ALL SELECT model, '*', 'grain'
+    FROM lines GROUP BY model, order_id, sequence HAVING count(*) > 1
     UNION ALL SELECT model, 'purchase_date_key', 'not_null' FROM lines WHERE purchased IS NULL
     UNION ALL SELECT model, 'purchase_date_key', 'relationships' FROM lines
     WHERE purchased NOT BETWEEN 20160101 AND 20191231

@@ -55,7 +55,7 @@ def _orders_with_features(mart: Mart, scored_from: date) -> DataFrame:
         "datediff(estimated_delivery_date, purchase_date) AS promised_days",
         f"IF({learnable}, ln(1 + actual_days), NULL) AS label",
     )
-    encoded = with_group_effects(materialize(labelled), _GROUPS, prior_weight=10, case="order_id")
+    encoded = with_group_effects(materialize(labelled), "order_id", _GROUPS, prior_weight=10)
     return encoded.groupBy("order_id", "label", *days).agg(
         *named(
             **{f"{group}_effect": f"max({group}_effect)" for group in _GROUPS},

@@ -15,6 +15,7 @@ from starmart.operators.frames import named
 from starmart.operators.joins import lookup
 
 RIDGE_PENALTY = 1e-3
+FOLDS = 5
 
 
 class LinearFit(NamedTuple):
@@ -41,23 +42,27 @@ def fit_linear(rows: DataFrame, features: Sequence[str]) -> LinearFit:
 
 
 def with_group_effects(
-    rows: DataFrame, groups: Sequence[str], prior_weight: float, case: str | None = None
+    rows: DataFrame, case: str, groups: Sequence[str], prior_weight: float
 ) -> DataFrame:
     """Add ``<group>_effect``: how far the labels of the row's group lie from the overall mean.
 
-    This turns ids of any cardinality into one feature each. Small groups are shrunk towards 0, and
-    a row's own label is left out. Rows with the same ``case`` share a label, which counts once per
-    group.
+    This turns ids of any cardinality into one feature each. Rows with the same ``case`` share a
+    label, which counts once per group, and small groups are shrunk towards 0. A training row sees
+    only the labels of other folds: leaving out just its own would let a model read that label off
+    what is missing.
     """
     mean = rows.selectExpr("coalesce(avg(label), 0D)").first()[0]
-    residual = f"(label - {mean}D)"
+    rows = rows.selectExpr("*", f"IF(label IS NULL, {FOLDS}, pmod(hash({case}), {FOLDS})) AS _fold")
     training = rows.where("label IS NOT NULL")
+    effects = ", ".join(
+        f"sum(label - {mean}D) FILTER (WHERE _fold <> {fold})"
+        f" / (count_if(_fold <> {fold}) + {prior_weight})"
+        for fold in range(FOLDS + 1)
+    )
     for group in groups:
-        cases = training.select(case, group, "label").distinct() if case else training
-        sums = cases.groupBy(group).agg(*named(_sum=f"sum({residual})", _count="count(*)"))
-        others = "_count - int(label IS NOT NULL)"
-        effect = f"(_sum - coalesce({residual}, 0)) / ({others} + {prior_weight})"
-        rows = lookup(rows, sums, group, "left").selectExpr(
-            "* EXCEPT (_sum, _count)", f"coalesce({effect}, 0) AS {group}_effect"
+        cases = training.select(case, group, "label", "_fold").distinct()
+        by_fold = cases.groupBy(group).agg(*named(_effects=f"array({effects})"))
+        rows = lookup(rows, by_fold, group, "left").selectExpr(
+            "* EXCEPT (_effects)", f"coalesce(_effects[_fold], 0) AS {group}_effect"
         )
-    return rows
+    return rows.drop("_fold")

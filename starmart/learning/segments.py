@@ -30,17 +30,18 @@ def _buyers(mart: Mart) -> DataFrame:
 def segment(mart: Mart, segments: int = 5, seed: int = 1) -> DataFrame:
     """Every buyer with days since their last purchase, orders, sales and a ``segment`` from 0."""
     buyers = materialize(_buyers(mart))
-    scales = (f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)
+    scales = (f"struct(min({a}) < max({a}), avg({a}), stddev_pop({a}))" for a in _AXES)
     today, *moments = buyers.selectExpr("max(last_purchase)", *scales).first()
-    if today is None:
-        assigned = buyers.withColumn("segment", F.lit(0))
-    else:
-        point = (
-            (F.expr(axis) - mean) / (deviation or 1.0)
-            for axis, (mean, deviation) in zip(_AXES, moments, strict=True)
-        )
+    point = [
+        (F.expr(axis) - mean) / deviation
+        for axis, (varies, mean, deviation) in zip(_AXES, moments, strict=True)
+        if varies
+    ]
+    if point:
         points = buyers.withColumn("features", array_to_vector(F.array(*point)))
         kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
         assigned = kmeans.fit(points).transform(points)
+    else:
+        assigned = buyers.withColumn("segment", F.lit(0))
     recency = F.datediff(F.lit(today), "last_purchase").alias("recency_days")
     return assigned.select("customer_unique_id", recency, "order_count", "sales", "segment")

@@ -41,7 +41,7 @@ def impute(staging: Staging) -> DataFrame:
         )
         .join(charges, "product_id", "left")
     )
-    encoded = with_group_effects(materialize(products), ["category"], prior_weight=1)
+    encoded = with_group_effects(materialize(products), "product_id", ["category"], prior_weight=1)
     fit = fit_linear(encoded, _FEATURES)
     return encoded.selectExpr(
         "product_id",

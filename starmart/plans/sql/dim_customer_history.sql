@@ -2,7 +2,8 @@
 WITH moments AS (
     SELECT * FROM placed_orders
     WHERE purchased_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_unique_id, purchased_at ORDER BY customer_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY customer_unique_id, purchased_at ORDER BY customer_id) = 1
 ), moves AS (
     SELECT * FROM moments
     WINDOW life AS (PARTITION BY customer_unique_id ORDER BY purchased_at)

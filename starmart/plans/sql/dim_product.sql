@@ -1,6 +1,7 @@
 -- uses: category_overrides, readable_numbers
 SELECT rank() OVER (ORDER BY product_id) AS product_key, product_id,
-       if(p.product_category_name <> '', p.product_category_name, 'unknown') AS product_category_name,
+       if(p.product_category_name <> '', p.product_category_name, 'unknown')
+           AS product_category_name,
        coalesce(
            (SELECT max(t.product_category_name_english) FROM raw_category_translation t
             WHERE t.product_category_name = p.product_category_name

@@ -10,7 +10,8 @@ WITH staged(fact_name, source_rows, source_total) AS (
     UNION ALL SELECT 'model', 'fact_payments', order_id, payment_sequential, payment_value
     FROM model_payments
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY build, fact_name, order_id, sequence) AS nth FROM lines
+    SELECT *, row_number() OVER (PARTITION BY build, fact_name, order_id, sequence) AS nth
+    FROM lines
 )
 SELECT build, fact_name, source_rows, count(nth) AS fact_rows,
        count(*) FILTER (WHERE nth = 2) AS duplicate_keys, source_total,

@@ -1,5 +1,6 @@
--- Every value of every staging table.
-SELECT * FROM (
+-- Every value of every staging table. A column without values has one row that is not `staged`.
+SELECT table_name, column_name, text, cells.table_name IS NOT NULL AS staged
+FROM information_schema.columns LEFT JOIN (
     SELECT 'raw_orders' AS table_name, *
     FROM raw_orders UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'raw_order_items', *
@@ -16,5 +17,5 @@ SELECT * FROM (
     FROM raw_sellers UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'raw_category_translation', *
     FROM raw_category_translation UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
-)
-WHERE column_name <> '_source_file'
+) cells USING (table_name, column_name)
+WHERE starts_with(table_name, 'raw_') AND column_name <> '_source_file'

@@ -1,8 +1,10 @@
 -- uses: staged_cells, readable_times, readable_numbers
 WITH typed AS (
-    SELECT *, NOT coalesce(regexp_matches(text, '[^ ]'), false) AS blank, CASE
-        WHEN table_name = 'raw_orders' AND regexp_matches(column_name, '_(timestamp|at|date)$') THEN 'time'
-        WHEN column_name IN ('order_item_id', 'payment_sequential', 'payment_installments') THEN 'integer'
+    SELECT *, staged AND NOT coalesce(regexp_matches(text, '[^ ]'), false) AS blank, CASE
+        WHEN table_name = 'raw_orders' AND regexp_matches(column_name, '_(timestamp|at|date)$')
+            THEN 'time'
+        WHEN column_name IN ('order_item_id', 'payment_sequential', 'payment_installments')
+            THEN 'integer'
         WHEN column_name IN ('price', 'freight_value', 'payment_value') THEN 'money'
         WHEN column_name = 'product_weight_g' THEN 'number'
     END AS form
@@ -18,7 +20,7 @@ WITH typed AS (
 )
 SELECT table_name, column_name, count(*) FILTER (WHERE blank) AS blank_count,
        count(*) FILTER (WHERE readable) AS readable_count,
-       count(*) - blank_count - readable_count AS unreadable_count,
+       count(*) FILTER (WHERE staged) - blank_count - readable_count AS unreadable_count,
        count(*) FILTER (WHERE rounded) AS rounded_count,
        min(text) FILTER (WHERE NOT blank AND NOT readable) AS least_unreadable,
        unreadable_count = 0 AS passed

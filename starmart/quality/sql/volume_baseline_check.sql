@@ -5,7 +5,8 @@ SELECT *,
        observed_rows = baseline_rows AS matches
 FROM (
     SELECT table_name, CASE table_name
-               WHEN 'dim_customer' THEN (SELECT count(DISTINCT customer_unique_id) FROM earlier_orders)
+               WHEN 'dim_customer' THEN (SELECT count(DISTINCT customer_unique_id)
+               FROM earlier_orders)
                WHEN 'fact_order_items' THEN (SELECT count(*) FROM earlier_item_facts)
                WHEN 'fact_payments'
                    THEN (SELECT count(*) FROM earlier_payments JOIN earlier_orders USING (order_id))

@@ -1,6 +1,7 @@
 -- uses: sold_items
 WITH purchases AS (
-    SELECT customer_unique_id, month, min(month) OVER (PARTITION BY customer_unique_id) AS cohort_month
+    SELECT customer_unique_id, month,
+           min(month) OVER (PARTITION BY customer_unique_id) AS cohort_month
     FROM sold_items WHERE in_calendar
 ), cohorts AS (
     SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_size FROM purchases GROUP BY 1

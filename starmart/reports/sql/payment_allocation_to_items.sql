@@ -1,10 +1,12 @@
 -- uses: item_facts, payment_facts
 WITH weighted AS (
-    SELECT *, (greatest(coalesce(price, 0) + coalesce(freight_value, 0), 0) * 100)::HUGEINT AS cents,
+    SELECT *, (greatest(coalesce(price, 0) + coalesce(freight_value, 0), 0) * 100)::HUGEINT
+        AS cents,
            if(sum(cents) OVER (PARTITION BY order_id) = 0, 1, cents) AS weight
     FROM item_facts
 ), running AS (
-    SELECT *, coalesce(paid, 0) * sum(weight) OVER (PARTITION BY order_id ORDER BY order_item_id) AS top,
+    SELECT *, coalesce(paid, 0) * sum(weight) OVER (PARTITION BY order_id ORDER BY order_item_id)
+        AS top,
            sum(weight) OVER (PARTITION BY order_id) AS bottom,
            sign(top) * ((2 * abs(top) + bottom) // (2 * bottom)) AS reached
     FROM weighted LEFT JOIN (

@@ -1,5 +1,6 @@
 -- uses: payment_facts
-SELECT *, (round(1000000 * paid_total / nullif(100 * sum(paid_total) OVER (PARTITION BY month), 0)) / 100)
+SELECT *, (round(1000000 * paid_total / nullif(100 * sum(paid_total)
+    OVER (PARTITION BY month), 0)) / 100)
            ::DECIMAL(20, 2) AS share_percent
 FROM (
     SELECT date_trunc('month', purchased)::DATE AS month,

@@ -1,6 +1,7 @@
 -- uses: sold_items, dim_customer
 WITH ordered AS (
-    SELECT coalesce(customer_state, 'unknown') AS state, sum(price) AS amount FROM sold_items GROUP BY 1
+    SELECT coalesce(customer_state, 'unknown') AS state, sum(price) AS amount
+    FROM sold_items GROUP BY 1
 ), latest AS (
     SELECT coalesce(c.customer_state, 'unknown') AS state, sum(price) AS amount
     FROM sold_items JOIN dim_customer c USING (customer_unique_id) GROUP BY 1

@@ -12,7 +12,8 @@ WITH tokens AS (
 ), lines AS (
     SELECT *, regexp_replace(token, '(,|\r?\n)$', '') AS text,
            count(*) FILTER (WHERE ends_with(token, chr(10))) OVER (
-               PARTITION BY file_path ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+               PARTITION BY file_path ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING
+                   AND 1 PRECEDING
            ) AS line
     FROM tokens
 ), filled AS (

@@ -9,7 +9,8 @@ WITH bodies AS (
            [try_strptime(t, '%Y-%m-%dT%H:%M') FOR t IN times
             IF regexp_full_match(t, '\d{4}-\d\d-\d\dT\d\d:\d\d')] AS hours,
            try_cast(json_extract(doc, '$.hourly.temperature_2m[*]') AS DOUBLE[]) AS temperatures,
-           try_cast(json_extract(doc, '$.hourly.relative_humidity_2m[*]') AS DOUBLE[]) AS humidities,
+           try_cast(json_extract(doc, '$.hourly.relative_humidity_2m[*]') AS DOUBLE[])
+               AS humidities,
            try_cast(json_extract(doc, '$.hourly.precipitation[*]') AS DOUBLE[]) AS rainfalls,
            try_cast(json_extract(doc, '$.latitude') AS DOUBLE) AS latitude,
            try_cast(json_extract(doc, '$.longitude') AS DOUBLE) AS longitude,
@@ -32,7 +33,8 @@ SELECT * EXCLUDE (doc, numeric_types), CASE
             || json_type(doc, '$.hourly.precipitation[*]')
         )
     ) IS NOT TRUE THEN 'bad_document'
-    WHEN list_unique([len(times), len(temperatures), len(humidities), len(rainfalls)]) > 1 THEN 'uneven'
+    WHEN list_unique([len(times), len(temperatures), len(humidities), len(rainfalls)]) > 1
+        THEN 'uneven'
     WHEN len(times) = 0 THEN 'empty'
     WHEN list_count(hours) < len(times) THEN 'bad_time'
     ELSE 'sound'

@@ -149,6 +149,8 @@ class Transaction(Snapshot):
 
     def compact(self, name: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
         """Rewrite the small files that many small loads leave behind. No row changes."""
+        if not self.tables[name].paths:
+            return
         rows = self.read(name)
         is_small = F.col("_metadata.file_size") < small_bytes
         large = rows.where(~is_small).select("_metadata.file_path").distinct().collect()

@@ -33,8 +33,8 @@ class Inputs:
         return read_deliveries(self.spark, self.settings.location("deliveries"), stream=True)
 
     def rows(self, source: Source) -> DataFrame:
-        folder = f"{self.settings.location('inbox')}/{source.table}"
-        return self.spark.readStream.schema(source.schema).parquet(folder)
+        arrivals = f"{self.settings.location('inbox')}/{source.table}/*.parquet"
+        return self.spark.readStream.schema(source.schema).parquet(arrivals)
 
     def staging(self) -> Staging:
         return Staging.open(self.spark, self.settings.location("staging"))

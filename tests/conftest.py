@@ -4,18 +4,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starmart.operators.frames import literal_rows
+from starmart.sources.staging import Staging
 from starmart.sources.store import TableStore
 from tests import messy_shop
+from tests.support import small_shop, write_empty_shop, write_tables
+
+# Tests run many short queries, for which the JVM's optimising compiler costs more than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session with Spark's own defaults and an odd time zone, on which nothing may depend."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -32,18 +40,38 @@ def configure(spark):
 
     def change(settings: dict) -> None:
         for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep even tiny tables spread over several partitions, as large ones are."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture(scope="session")
-def shared_tables():
-    """The folder of generated tables at a scale such as ``sf0.001``."""
-    return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+def table(spark):
+    """Make a DataFrame from a schema and rows."""
+    return lambda schema, rows: literal_rows(spark, list(rows), schema)
+
+
+@pytest.fixture(scope="session")
+def staged(spark, tmp_path_factory):
+    """Stage a small, clean shop, with the given tables in place of its own."""
+
+    def stage(**changes) -> Staging:
+        folder = write_tables(tmp_path_factory.mktemp("staging"), **small_shop(**changes))
+        return Staging.open(spark, folder)
+
+    return stage
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +79,17 @@ def messy_tables(tmp_path_factory):
     return messy_shop.write(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def tables_named(tmp_path_factory, messy_tables):
+    """The folder of a shop that the tests build, or of generated tables such as ``sf0.001``."""
+    built = {
+        "messy": messy_tables,
+        "tiny": write_tables(tmp_path_factory.mktemp("tiny"), **small_shop()),
+        "empty": write_empty_shop(tmp_path_factory.mktemp("empty")),
+    }
+    return lambda name: built.get(name) or str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

@@ -1,7 +1,7 @@
 """A tiny shop in which nearly every row is odd.
 
-Everything here is made up for the tests, the deliberately corrupted files included. Values come from
-small pools, so that ties, repeats and nulls are common rather than rare.
+Everything here is made up for the tests, the deliberately corrupted files included. Values come
+from small pools, so that ties, repeats and nulls are common rather than rare.
 """
 
 import csv
@@ -16,8 +16,13 @@ PLACES = ["QB", "QD", "qb", "QB ", "", "unknown", "são", "são", None]
 STATUSES = ["delivered"] * 8 + ["shipped", "canceled", "unavailable", "Canceled", "", None]
 CATEGORIES = ["velas", "redes", "copos", "pc_gamer", "VELAS", "vazio", "unknown", "", None]
 SEQUENCES = ["1", "1", "2", "2", "3", "01", " 2 ", "+3", "0", "-1", "70000", "1.0", "1\n", "", None]
-AMOUNTS = ["10.00", "10", "25.5", "7.25", "19.995", "-19.995", " 3.10 ", "0", "0.004", "99999999.99"]
+AMOUNTS = [
+    *("10.00", "10", "25.5", "7.25", "19.995", "-19.995"),
+    *(" 3.10 ", "0", "0.004", "99999999.99"),
+]
 BAD_AMOUNTS = ["99999999.995", "12,90", "$1", "1e3", ".5", "5.", "1.1234567", "NaN", "  ", "", None]
+SCORES = [*SEQUENCES, "5", "6"]
+PAYMENT_TYPES = ["card", "unknown", "", None]
 ODD_TIMES = [
     *("2017-10-15 00:30:00", "2018-01-01", "2017-12-31T23:59:59", " 2016-01-01 00:00:00 "),
     *("2015-12-31 08:00:00", "2019-12-31", "2020-01-01", "1970-01-01", "2099-12-31", "2016-02-29"),
@@ -66,11 +71,11 @@ def _staging(random: Random) -> dict[str, list]:
         for _ in range(450)
     ]
     payments = [
-        (some("o", 75), pick(SEQUENCES), pick(["card", "unknown", "", None]), pick(SEQUENCES), amount())
+        (some("o", 75), pick(SEQUENCES), pick(PAYMENT_TYPES), pick(SEQUENCES), amount())
         for _ in range(200)
     ]
     reviews = [
-        (some("r", 50), some("o", 75), pick([*SEQUENCES, "5", "6"]), time("2018-01"), pick(COMMENTS))
+        (some("r", 50), some("o", 75), pick(SCORES), time("2018-01"), pick(COMMENTS))
         for _ in range(90)
     ]
     translations = [
@@ -82,7 +87,9 @@ def _staging(random: Random) -> dict[str, list]:
         "raw_order_items": exported("order_items", items),
         "raw_order_payments": exported("order_payments", payments),
         "raw_order_reviews": exported("order_reviews", reviews),
-        "raw_customers": [(f"c{n}", pick(PERSONS), pick(PLACES), pick(PLACES), "c") for n in range(40)],
+        "raw_customers": [
+            (f"c{n}", pick(PERSONS), pick(PLACES), pick(PLACES), "c") for n in range(40)
+        ],
         "raw_products": [(f"p{n}", pick(CATEGORIES), amount(), "p") for n in range(24)],
         "raw_sellers": [(f"s{n}", pick(PLACES), pick(PLACES), "s") for n in [*range(11), 99]],
         "raw_category_translation": [(*names, "t") for names in translations],
@@ -139,17 +146,22 @@ def _weather(random: Random) -> list[tuple]:
     hour = ["2017-10-13T00:00"]
     whole = weather_body(hour)
     broken = [
-        *(whole[:-1], whole[:40], whole + "}", whole + whole, f"[{whole}]", whole.replace('"', "'")),
+        *(whole[:-1], whole[:40], whole + "}", whole + whole, f"[{whole}]"),
+        whole.replace('"', "'"),
         *("", "null", "{}", '{"error": true}', weather_body(hour, hourly=[1])),
         *(weather_body(hour, latitude=value) for value in ("1.5", "NaN", None, True)),
         *(weather_body(hour, values) for values in (["7"], [[1]], [True], 5, [], [1, 2])),
         *(weather_body([time]) for time in (None, 7, "", "2017-02-29T00:00", "2017-10-13T24:00")),
-        *(weather_body([time]) for time in ("2017-10-13 00:00", "2017-10-13T00:00:00", "2017-10-13")),
+        *(weather_body([f"2017-10-13{time}"]) for time in (" 00:00", "T00:00:00", "")),
         *(weather_body([]), weather_body(hour, precipitation=None)),
     ]
     deliveries += [("weather_hill_20171016T000000Z.json", n, body) for n, body in enumerate(broken)]
     deliveries.append((deliveries[0][0], 99, broken[0]))
-    misnamed = ["Bay_20171013T000000Z.json", "bay_20171332T000000Z.json", "bay_20181013T000000Z.txt"]
+    misnamed = [
+        "Bay_20171013T000000Z.json",
+        "bay_20171332T000000Z.json",
+        "bay_20181013T000000Z.txt",
+    ]
     deliveries += [(f"weather_{name}", 0, whole) for name in misnamed]
     bodies = {(name, start + timedelta(hours=n)): body for name, n, body in deliveries}
     rows = [(*delivery, body) for delivery, body in bodies.items()]

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from starmart.crosscheck import complete
 from starmart.sources.staging import ALL_SOURCES, SOURCE_FILE
 
-_TEXT, _TIME = pa.string(), pa.timestamp("us")
+_TEXT, _SIZE, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
 SCHEMAS = {
     **{s.table: pa.schema([(c, _TEXT) for c in (*s.columns, SOURCE_FILE)]) for s in ALL_SOURCES},
     "export_files": pa.schema({"file_path": _TEXT, "content": _TEXT}),
-    "stored_objects": pa.schema({"object_key": _TEXT, "size_bytes": pa.int64(), "stored_at": _TIME}),
+    "stored_objects": pa.schema({"object_key": _TEXT, "size_bytes": _SIZE, "stored_at": _TIME}),
     "weather_files": pa.schema({"file_name": _TEXT, "received_at": _TIME, "body": _TEXT}),
 }
 
@@ -38,6 +38,15 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_empty_shop(folder: Path) -> str:
+    """A shop on its first day: exports with only a header, and one weather file without hours."""
+    return write_tables(
+        folder,
+        export_files=[(f"day/{s.name}.csv", ",".join(s.columns)) for s in ALL_SOURCES],
+        weather_files=[("weather_bay_20171002T000000Z.json", 0, weather_body([]))],
+    )
+
+
 def order(
     order_id,
     customer="c1",
@@ -69,7 +78,10 @@ def small_shop(**changes) -> dict[str, list]:
             ("c1", "ann", "north town", "NT", "customers.csv"),
             ("c2", "ann", "south town", "ST", "customers.csv"),
         ],
-        "raw_products": [("p1", "velas", "225.5", "products.csv"), ("p2", None, "", "products.csv")],
+        "raw_products": [
+            ("p1", "velas", "225.5", "products.csv"),
+            ("p2", None, "", "products.csv"),
+        ],
         "raw_sellers": [("s1", "west town", "WT", "sellers.csv")],
         "raw_category_translation": [("velas", "candles", "category_translation.csv")],
     } | changes
@@ -122,6 +134,11 @@ def run_sql(folder: str, statement: str):
     return connection.sql(complete(statement))
 
 
+def sql_result(folder: str, query: str):
+    """What the SQL that states ``query`` returns on the tables of ``folder``."""
+    return run_sql(folder, f"-- uses: {query}\nSELECT * FROM {query}")
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal in any order, exactly but for the last digits of floating-point numbers."""
     tolerant = [

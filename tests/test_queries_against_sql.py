@@ -6,26 +6,22 @@ import pytest
 
 from starmart import crosscheck
 from starmart.cli import named_queries
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, sql_result
 
 QUERIES = {name: query for name, query in named_queries().items() if name in crosscheck.names()}
-DATASETS = ("messy", "sf0.001")
+DATASETS = ("messy", "empty", "sf0.001")
 
 
 @pytest.fixture(scope="module")
-def folders(messy_tables, shared_tables):
-    return {name: messy_tables if name == "messy" else shared_tables(name) for name in DATASETS}
-
-
-@pytest.fixture(scope="module")
-def answers(request, spark, folders):
+def answers(request, spark, tables_named):
     """The selected cases, run a few at a time: on tables this small a query mostly waits."""
 
     def answer(name, dataset):
-        result = QUERIES[name](spark, folders[dataset])
+        result = QUERIES[name](spark, tables_named(dataset))
         return result.columns, rows_of(result)
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["dataset"]): pool.submit(answer, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -33,8 +29,8 @@ def answers(request, spark, folders):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(answers, folders, name, dataset):
+def test_query_matches_its_sql(answers, tables_named, name, dataset):
     columns, rows = answers[name, dataset].result()
-    expected = run_sql(folders[dataset], f"-- uses: {name}\nSELECT * FROM {name}")
+    expected = sql_result(tables_named(dataset), name)
     assert columns == list(expected.columns)
     assert_same_rows(rows, expected.fetchall())
