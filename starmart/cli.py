@@ -62,13 +62,23 @@ def _parser() -> argparse.ArgumentParser:
     job("history", "show the recorded runs")
 
     commands.add_parser("list", help="list the queries")
-    query = commands.add_parser("query", help="run a query on staging tables or a warehouse")
+    query = commands.add_parser("query", help="run a query on a folder of tables or files")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("folder")
+    query.add_argument("options", nargs="*", metavar="option=text", help="such as since=2018-03")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = dict(option.split("=", 1) for option in args.options)
+    result = named_queries()[args.name](spark, args.folder, **options)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
 def _run_batch_job(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Run:
     jobs = {
         "warehouse": lambda: run_warehouse(spark, settings, args.start_at, args.audit),
@@ -94,10 +104,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session()
     settings = Settings.from_session(spark, **vars(args))
     match args.command:
-        case "query" if args.output:
-            named_queries()[args.name](spark, args.folder).write.parquet(args.output)
         case "query":
-            named_queries()[args.name](spark, args.folder).show(SHOWN_ROWS, truncate=False)
+            _run_query(spark, args)
         case "history":
             run_history(spark, settings).orderBy("started_at", ascending=False).show(SHOWN_ROWS, 80)
         case "stream":

@@ -76,6 +76,15 @@ def is_unreadable(reader: Reader, column: str) -> Column:
     return reader(column).isNull() & ~is_blank(column)
 
 
+def is_rounded(reader: Reader, column: str) -> Column:
+    """True where ``reader`` gives a value that is not exactly the number written."""
+    kept_places = {read_money: 2, read_rounded_integer: 0}.get(reader)
+    if kept_places is None:
+        return F.lit(False)
+    has_more = F.expr(f"{column} RLIKE '[.][0-9]{{{kept_places}}}0*[1-9]'")
+    return has_more & reader(column).isNotNull()
+
+
 def strict(reader: Reader, column: str, allow_blank: bool = True) -> Column:
     """Like ``reader``, but an unreadable value fails the job, naming column and value.
 

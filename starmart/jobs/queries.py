@@ -21,6 +21,7 @@ from starmart.scratch import session_folder
 from starmart.settings import Settings
 from starmart.sources import exports, raw_zone
 from starmart.sources.exports import EXPORTS_TABLE, exports_in
+from starmart.sources.files import table_or_folder
 from starmart.sources.staging import INCREMENT_MONTH, ITEMS, REVIEWS, SOURCE_FILE, Staging
 from starmart.sources.store import TableStore, open_store
 from starmart.sources.weather import deliveries_in
@@ -47,7 +48,8 @@ def raw_zone_upload(spark: SparkSession, folder: str, target: str | None = None)
 
 def warehouse_full_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land, create, load and validate; the figures of the five hard checks, passed or not."""
-    settings = Settings.attended(spark, target, exports=f"{folder}/{EXPORTS_TABLE}")
+    source = table_or_folder(spark, folder, EXPORTS_TABLE)
+    settings = Settings.attended(spark, target, exports=source)
     return warehouse.run_warehouse(spark, settings).report
 
 
@@ -79,7 +81,8 @@ def warehouse_constraint_check(
 
 def model_full_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land the exports, then build and test the models; one row per model, skipped ones too."""
-    settings = Settings.attended(spark, target, exports=f"{folder}/{EXPORTS_TABLE}")
+    source = table_or_folder(spark, folder, EXPORTS_TABLE)
+    settings = Settings.attended(spark, target, exports=source)
     return models.run_models(spark, settings).report
 
 

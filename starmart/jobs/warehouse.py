@@ -32,7 +32,7 @@ from starmart.plans.schema import (
     Fact,
 )
 from starmart.quality.assertions import enforce
-from starmart.quality.profiles import column_statistics, row_counts
+from starmart.quality.profiles import by_table, column_statistics, row_counts
 from starmart.quality.reconciliation import gate
 from starmart.settings import Settings
 from starmart.sources.catalog import register
@@ -134,11 +134,8 @@ def _load_fact(load: Transaction, fact: Fact, staging: Staging, orders: DataFram
 
 
 def _refresh_statistics(load: Transaction) -> None:
-    statistics = union_all(
-        column_statistics(load.read(fact.name)).selectExpr(f"'{fact.name}' AS table_name", "*")
-        for fact in FACTS
-    )
-    load.replace(STATISTICS, statistics)
+    statistics = {fact.name: column_statistics(load.read(fact.name)) for fact in FACTS}
+    load.replace(STATISTICS, by_table(statistics))
 
 
 def _staged_figures(staging: Staging) -> list[Row]:

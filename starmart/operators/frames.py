@@ -1,6 +1,6 @@
 """Small conveniences for putting DataFrames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -38,10 +38,13 @@ def one_row(*figures: DataFrame) -> DataFrame:
     return stacked.selectExpr(*(f"max({column}) AS {column}" for column in stacked.columns))
 
 
-def cells(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """One ``(table_name, column_name, value)`` row per value of like-typed columns."""
-    pairs = ", ".join(f"struct('{column}' AS column_name, {column} AS value)" for column in columns)
-    return rows.selectExpr(f"'{table_name}' AS table_name", f"inline(array({pairs}))")
+def per_column(rows: DataFrame, figures: Mapping[str, Mapping[str, Column | str]]) -> DataFrame:
+    """One row per ``column_name`` with its aggregates, all from a single pass over ``rows``."""
+    lines = [
+        F.struct(*named(column_name=f"'{column}'", **aggregates))
+        for column, aggregates in figures.items()
+    ]
+    return rows.select(F.inline(F.array(*lines)))
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starmart.errors import CheckFailed
-from starmart.operators.frames import literal_rows, named, union_all
+from starmart.operators.frames import literal_rows, union_all
 from starmart.sources.store import Snapshot
 
 WHOLE_ROW = "*"

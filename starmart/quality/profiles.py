@@ -2,40 +2,31 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import CheckFailed
-from starmart.functions.casts import Reader, read_money, read_number, read_rounded_integer
+from starmart.functions.casts import is_rounded
 from starmart.functions.measures import distinct_sketch
 from starmart.functions.text import is_blank, is_null_token
-from starmart.operators.frames import cells, literal_rows, named, union_all
+from starmart.operators.frames import named, per_column, union_all
 from starmart.sources.staging import ITEMS, ORDERS, PAYMENTS, PRODUCTS, Source, Staging
 
-COLUMN = ["table_name", "column_name"]
 TYPED_SOURCES = (ORDERS, ITEMS, PAYMENTS, PRODUCTS)
-ROUNDING_READERS = (read_money, read_rounded_integer)
 
-Columns = Mapping[Source, Sequence[str]]
+Figures = dict[str, Column | str]
 
 
-def _staged_cells(staging: Staging, columns: Columns) -> DataFrame:
-    return union_all(cells(staging[s], s.table, names) for s, names in columns.items() if names)
-
-
-def _for_every_column(figures: DataFrame, columns: Columns, counts: Sequence[str]) -> DataFrame:
-    """Give the columns of empty tables their row too. ``figures`` has at most a row per column."""
-    pairs = [(source.table, name) for source, names in columns.items() for name in names]
-    listed = literal_rows(figures.sparkSession, pairs, "table_name string, column_name string")
-    return listed.join(F.broadcast(figures), COLUMN, "left").fillna(0, list(counts))
+def by_table(profiles: Mapping[str, DataFrame]) -> DataFrame:
+    """The like profiles of several tables as one query, with ``table_name`` in front."""
+    return union_all(
+        rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in profiles.items()
+    )
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, as one query."""
-    return union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-        for name, rows in tables.items()
-    )
+    """``table_name`` and ``row_count`` of each table."""
+    return by_table({name: tables[name].selectExpr("count(*) AS row_count") for name in tables})
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -44,76 +35,76 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS row_count", *nulls)
 
 
-def text_profile(staging: Staging, sources: Sequence[Source]) -> DataFrame:
+def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the three ways of holding nothing: nulls, blanks and texts such as ``N/A``."""
-    columns = {source: source.columns for source in sources}
-    counts = {
-        "row_count": "count(*)",
-        "null_count": "count_if(value IS NULL)",
-        "blank_count": "count_if(trim(value) = '')",
-        "token_count": F.count_if(is_null_token("nullif(value, '')")),
-    }
-    figures = _staged_cells(staging, columns).groupBy(*COLUMN)
-    profile = figures.agg(*named(**counts, max_length="max(length(value))"))
-    return _for_every_column(profile, columns, counts)
-
-
-def _readings(staging: Staging, sources: Sequence[Source], reader: Reader) -> DataFrame:
-    """How each value fares under ``reader``, for all columns that are declared with it."""
-    columns = {s: [name for name, used in s.readers.items() if used is reader] for s in sources}
-    read = _staged_cells(staging, columns).withColumn("typed", reader("value"))
-    rounded = read_number("value") != read.typed if reader in ROUNDING_READERS else F.lit(False)
-    outcome = named(blank=is_blank("value"), readable="typed IS NOT NULL", rounded=rounded)
-    return read.select(*COLUMN, "value", *outcome)
+
+    def figures(column: str) -> Figures:
+        return {
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({column})",
+            "blank_count": f"count_if(trim({column}) = '')",
+            "token_count": F.count_if(is_null_token(f"nullif({column}, '')")),
+            "max_length": f"max(length({column}))",
+        }
+
+    return per_column(rows, {column: figures(column) for column in columns})
+
+
+def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, the exact number of non-null values and an estimate of the distinct ones."""
+
+    def figures(column: str) -> Figures:
+        estimate = F.hll_sketch_estimate(distinct_sketch(column))
+        return {"filled_rows": f"count({column})", "approx_distinct": estimate}
+
+    return per_column(rows, {column: figures(column) for column in columns})
+
+
+def column_statistics(rows: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, estimated distinct values and, for numbers, their range as text."""
+
+    def figures(column: str, kind: str) -> Figures:
+        ranged = "int(NULL)" if kind == "string" else column
+        return {
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({column})",
+            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(column)),
+            "min_value": f"string(min({ranged}))",
+            "max_value": f"string(max({ranged}))",
+        }
+
+    return per_column(rows, {column: figures(column, kind) for column, kind in rows.dtypes})
+
+
+def readability(rows: DataFrame, source: Source) -> DataFrame:
+    """Per typed column, how many values are blank, readable, unreadable or changed by rounding."""
+
+    def figures(column: str) -> Figures:
+        unreadable = f"IF(_read_{column} IS NULL AND trim({column}) <> '', {column}, NULL)"
+        return {
+            "blank_count": F.count_if(is_blank(column)),
+            "readable_count": f"count(_read_{column})",
+            "unreadable_count": f"count({unreadable})",
+            "rounded_count": F.count_if(is_rounded(source.readers[column], column)),
+            "least_unreadable": f"min({unreadable})",
+            "passed": f"count({unreadable}) = 0",
+        }
+
+    read = rows.withColumns({f"_read_{c}": reader(c) for c, reader in source.readers.items()})
+    return per_column(read, {column: figures(column) for column in source.readers})
 
 
 def cast_audit(
     staging: Staging, sources: Sequence[Source] = TYPED_SOURCES, strict: bool = False
 ) -> DataFrame:
-    """Per typed column, how many values are blank, readable, unreadable or changed by rounding.
-
-    With ``strict``, an unreadable value raises instead, naming column and value.
-    """
-    readers = dict.fromkeys(reader for source in sources for reader in source.readers.values())
-    readings = union_all(_readings(staging, sources, reader) for reader in readers)
-    # Grouping by the offending text keeps the large aggregation on fixed-width counters.
-    outcomes = readings.groupBy(
-        *COLUMN, "blank", "readable", "rounded", *named(bad="IF(blank OR readable, NULL, value)")
-    ).count()
-    counts = {
-        "blank_count": "sum(count) FILTER (WHERE blank)",
-        "readable_count": "sum(count) FILTER (WHERE readable)",
-        "unreadable_count": "sum(count) FILTER (WHERE bad IS NOT NULL)",
-        "rounded_count": "sum(count) FILTER (WHERE rounded)",
-    }
-    figures = outcomes.groupBy(*COLUMN).agg(*named(**counts, least_unreadable="min(bad)"))
-    audit = _for_every_column(figures, {s: list(s.readers) for s in sources}, counts)
-    audit = audit.selectExpr("*", "unreadable_count = 0 AS passed")
+    """The :func:`readability` of the sources. ``strict`` raises on an unreadable value instead."""
+    audit = by_table({source.table: readability(staging[source], source) for source in sources})
     if strict and (failed := audit.where("NOT passed").collect()):
         found = (f"{row.table_name}.{row.column_name} = {row.least_unreadable!r}" for row in failed)
         raise CheckFailed(f"unreadable values: {', '.join(found)}")
     return audit
 
 
-def cardinalities(staging: Staging, columns: Columns) -> DataFrame:
-    """Per column, the exact number of non-null values and an estimate of the distinct ones."""
-    per_table = []
-    for source, names in columns.items():
-        figures = (
-            F.struct(
-                *named(
-                    table_name=F.lit(source.table),
-                    column_name=F.lit(name),
-                    filled_rows=f"count({name})",
-                    approx_distinct=F.hll_sketch_estimate(distinct_sketch(name)),
-                )
-            )
-            for name in names
-        )
-        per_table.append(staging[source].select(F.inline(F.array(*figures))))
-    return union_all(per_table)
-
-
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values that fill more than ``share`` of the rows, found without shuffling the table.
 
@@ -121,9 +112,9 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     the broadcast. A second scan counts just those.
     """
     summary = rows.stat.freqItems(list(columns), share / 2).toDF(*columns)
-    candidates = cells(summary, "", columns).selectExpr("column_name", "explode(value) AS value")
+    candidates = _cells(summary).selectExpr("column_name", "explode(value) AS value")
     return (
-        cells(rows, "", columns)
+        _cells(rows.select(*columns))
         .join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
         .groupBy("column_name", *named(key_value="value"))
         .agg(*named(approx_rows="count(*)"))
@@ -131,16 +122,5 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     )
 
 
-def column_statistics(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, estimated distinct values and, for numbers, their range as text."""
-    figures = []
-    for name, kind in rows.dtypes:
-        ranged = "int(NULL)" if kind == "string" else name
-        sketch = f"hll_sketch_agg(xxhash64({name})) FILTER (WHERE {name} IS NOT NULL)"
-        figures.append(
-            f"""struct('{name}' AS column_name, count(*) AS row_count,
-                count(*) - count({name}) AS null_count,
-                hll_sketch_estimate({sketch}) AS approx_distinct,
-                string(min({ranged})) AS min_value, string(max({ranged})) AS max_value)"""
-        )
-    return rows.selectExpr(f"inline(array({', '.join(figures)}))")
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.unpivot([], rows.columns, "column_name", "value")

@@ -7,6 +7,7 @@ from starmart.plans import dimensions, models
 from starmart.plans.mart import StagedMart, open_mart
 from starmart.plans.schema import FACTS
 from starmart.quality import builds, profiles, reconciliation, rejects, sources
+from starmart.quality.profiles import by_table
 from starmart.quality.suites import UNTRANSLATED
 from starmart.sources import raw_zone, weather
 from starmart.sources.exports import exports_in
@@ -26,7 +27,8 @@ from starmart.sources.store import open_store
 
 def staging_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, blanks and null tokens in every staging column."""
-    return profiles.text_profile(Staging.open(spark, folder), ALL_SOURCES)
+    staging = Staging.open(spark, folder)
+    return by_table({s.table: profiles.text_profile(staging[s], s.columns) for s in ALL_SOURCES})
 
 
 def staging_cast_audit(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -43,7 +45,8 @@ def approx_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
         REVIEWS: ["review_id", "order_id"],
         CUSTOMERS: ["customer_unique_id"],
     }
-    return profiles.cardinalities(Staging.open(spark, folder), ids)
+    staging = Staging.open(spark, folder)
+    return by_table({s.table: profiles.cardinalities(staging[s], ids[s]) for s in ids})
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +91,12 @@ def export_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return sources.header_check(exports_in(spark, folder))
 
 
-def raw_zone_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV exports against the object store's listing: missing, damaged and left-over copies."""
-    listing = spark.read.schema(raw_zone.LISTING_SCHEMA).parquet(f"{folder}/stored_objects.parquet")
+def raw_zone_reconciliation(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
+    """The CSV exports against the object store's listing: missing, damaged and left-over copies.
+
+    The listing is the folder's ``stored_objects`` table, or is taken from the raw ``zone`` itself.
+    """
+    listing = raw_zone.list_objects(spark, zone or f"{folder}/stored_objects.parquet")
     return raw_zone.reconcile(exports_in(spark, folder), listing)
 
 

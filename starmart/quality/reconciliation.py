@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import read_unrounded_money
 from starmart.functions.dates import Span, date_key
 from starmart.functions.measures import percent, total
 from starmart.operators.compare import COPIES
-from starmart.operators.frames import named, one_row, union_all
+from starmart.operators.frames import named, one_row, per_column, union_all
 from starmart.operators.series import calendar
 from starmart.plans.mart import Mart
 from starmart.plans.schema import (
@@ -21,7 +21,7 @@ from starmart.plans.schema import (
     MEMBER_DIMENSIONS,
     Fact,
 )
-from starmart.quality.profiles import row_counts
+from starmart.quality.profiles import Figures, row_counts
 from starmart.quality.sources import key_counts
 from starmart.sources.staging import ITEMS, ORDERS, PAYMENTS, Staging
 
@@ -94,24 +94,20 @@ def reconcile(staging: Staging, fact: Fact, builds: Mapping[str, DataFrame]) ->
 def calendar_coverage(mart: Mart, span: Span = CALENDAR) -> DataFrame:
     """Per fact and date role, the rows without a date and those outside the calendar."""
 
-    def of_role(role: str) -> Column:
-        date = f"{role}_date"
-        return F.struct(
-            *named(
-                column_name=F.lit(f"{date}_key"),
-                null_rows=f"count_if({date} IS NULL)",
-                outside_rows=F.count_if(~span.holds(date)),
-                min_key=date_key(f"min({date})"),
-                max_key=date_key(f"max({date})"),
-            )
-        )
+    def figures(date: str) -> Figures:
+        return {
+            "null_rows": f"count_if({date} IS NULL)",
+            "outside_rows": F.count_if(~span.holds(date)),
+            "min_key": date_key(f"min({date})"),
+            "max_key": date_key(f"max({date})"),
+        }
 
-    return union_all(
-        mart.facts(fact, [f"{role}_date" for role in fact.date_roles])
-        .select(F.inline(F.array(*map(of_role, fact.date_roles))))
-        .selectExpr(f"'{fact.name}' AS fact_name", "*", "outside_rows = 0 AS passed")
-        for fact in FACTS
-    )
+    def of_fact(fact: Fact) -> DataFrame:
+        dates = [f"{role}_date" for role in fact.date_roles]
+        roles = per_column(mart.facts(fact, dates), {f"{d}_key": figures(d) for d in dates})
+        return roles.selectExpr(f"'{fact.name}' AS fact_name", "*", "outside_rows = 0 AS passed")
+
+    return union_all(of_fact(fact) for fact in FACTS)
 
 
 def volumes(mart: Mart) -> DataFrame:

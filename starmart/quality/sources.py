@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.dates import months_apart
-from starmart.operators.frames import cells, named, one_row, union_all
+from starmart.operators.frames import named, one_row, union_all
 from starmart.operators.joins import lookup
 from starmart.plans.conformed import current_orders
+from starmart.quality.profiles import by_table
 from starmart.sources.exports import csv_files, source_name, with_header
 from starmart.sources.staging import (
     CUSTOMERS,
@@ -45,12 +45,8 @@ def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def key_uniqueness(staging: Staging, sources: Sequence[Source] = KEYED_SOURCES) -> DataFrame:
     """Per source, whether it has as many distinct keys, compared as text, as rows."""
-    return union_all(
-        key_counts(staging[source], source.key).selectExpr(
-            f"'{source.table}' AS table_name", "*", "total_rows = distinct_keys AS is_unique"
-        )
-        for source in sources
-    )
+    counts = by_table({source.table: key_counts(staging[source], source.key) for source in sources})
+    return counts.selectExpr("*", "total_rows = distinct_keys AS is_unique")
 
 
 def repeated_keys(staging: Staging, sources: Sequence[Source] = KEYED_SOURCES) -> DataFrame:
@@ -87,13 +83,16 @@ def orphan_keys(staging: Staging) -> DataFrame:
     """Non-null ids that no parent row has, with the number of rows that use them."""
 
     def orphans_of(parent: Source) -> DataFrame:
-        used = union_all(cells(staging[c], c.table, [parent.id]) for c in CHILDREN[parent])
-        counted = used.dropna().groupBy("table_name", "column_name", "value").count()
-        return counted.join(staging.ids(parent).toDF("value"), "value", "left_anti")
+        used = by_table({child.table: staging[child][[parent.id]] for child in CHILDREN[parent]})
+        counted = used.dropna().groupBy("table_name", parent.id).count()
+        return counted.join(staging.ids(parent), parent.id, "left_anti").selectExpr(
+            "table_name",
+            f"'{parent.id}' AS column_name",
+            f"{parent.id} AS missing_id",
+            "count AS row_count",
+        )
 
-    return union_all(orphans_of(parent) for parent in CHILDREN).selectExpr(
-        "table_name", "column_name", "value AS missing_id", "count AS row_count"
-    )
+    return union_all(orphans_of(parent) for parent in CHILDREN)
 
 
 def multi_location_persons(customers: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
-"""The reports, each run on a folder of staging tables or on a published warehouse."""
+"""The reports, each run on a folder of input tables or on a store that was loaded from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.jobs.weather import HOURLY, latest_view
 from starmart.plans.mart import open_mart
 from starmart.reports import buyers, deliveries, estimates, payments, products, sales, weather
 from starmart.reports.sales import REPORT_MONTHS
 from starmart.scratch import materialize
 from starmart.sources import weather as feed
 from starmart.sources.staging import Staging
-from starmart.sources.store import open_store
+from starmart.sources.store import TableStore, open_store
 
 
 def monthly_sales_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +140,9 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_hourly_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The most recently loaded reading of each site and hour."""
+    loaded = TableStore(spark, folder)
+    if loaded.latest_version():
+        return latest_view(loaded)
     return feed.latest_readings(feed.deliveries_in(spark, folder))
 
 
@@ -154,12 +158,17 @@ def weather_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_revisions_by_lead(spark: SparkSession, folder: str) -> DataFrame:
     """How much temperatures were revised, by how many days ahead they had been given."""
+    loaded = TableStore(spark, folder)
+    if loaded.latest_version():
+        return weather.revisions_by_lead(loaded.read(HOURLY), latest_view(loaded))
     loads = materialize(feed.standing_loads(feed.deliveries_in(spark, folder)))
     latest = feed.latest_per_hour(feed.contending_rows(loads))
     return weather.revisions_by_lead(feed.hourly_rows(loads), latest)
 
 
-def daily_sales_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sales_with_weather(
+    spark: SparkSession, folder: str, weather_folder: str | None = None
+) -> DataFrame:
     """Daily sales beside that day's weather over all sites."""
-    latest = weather_hourly_latest(spark, folder)
+    latest = weather_hourly_latest(spark, weather_folder or folder)
     return weather.sales_with_weather(open_mart(spark, folder), latest)

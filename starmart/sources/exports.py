@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import null_if_token
-from starmart.sources.files import read_csv_pieces, read_files
+from starmart.sources.files import is_table, read_csv_pieces, read_files, table_or_folder
 from starmart.sources.staging import LANDED_PREFIX, SOURCE_FILE
 
 EXPORTS_TABLE = "export_files.parquet"
@@ -35,7 +35,7 @@ def read_exports(
 
     A batch read cuts a real file of ``large_bytes`` or more into rows that each have the header.
     """
-    if location.rstrip("/").endswith(".parquet"):
+    if is_table(location):
         return (spark.readStream if stream else spark.read).schema(EXPORTS_SCHEMA).parquet(location)
     files = read_files(spark, location, "*.csv", stream)
     as_text = ["file_path", "validate_utf8(string(content)) AS content"]
@@ -46,8 +46,8 @@ def read_exports(
 
 
 def exports_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of exported files in a folder of tables."""
-    return read_exports(spark, f"{folder}/{EXPORTS_TABLE}")
+    """The exports in a folder of tables, or in a folder of real files."""
+    return read_exports(spark, table_or_folder(spark, folder, EXPORTS_TABLE))
 
 
 def csv_files(exports: DataFrame) -> DataFrame:

@@ -15,6 +15,17 @@ def _root(spark: SparkSession, folder: str) -> str:
     return FileSystem(spark, folder).qualified(folder).rstrip("/")
 
 
+def is_table(location: str) -> bool:
+    """Whether a location of files is a table with a row for each, rather than a real folder."""
+    return location.rstrip("/").endswith(".parquet")
+
+
+def table_or_folder(spark: SparkSession, folder: str, table: str) -> str:
+    """Where files are to be read from: the folder's ``table`` of them, or else the folder."""
+    path = f"{folder}/{table}"
+    return path if FileSystem(spark, folder).exists(path) else folder
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str, stream: bool = False) -> DataFrame:
     """Every file below ``folder`` whose name matches the glob ``pattern``.
 

@@ -14,7 +14,7 @@ from starmart.filesystem import FileSystem
 from starmart.operators.frames import named, spread
 from starmart.scratch import materialize
 from starmart.sources.exports import csv_files, file_stem
-from starmart.sources.files import read_files
+from starmart.sources.files import is_table, read_files
 
 KEY_PREFIX = "raw/shop"
 LISTING_SCHEMA = "object_key string, size_bytes bigint"
@@ -111,9 +111,11 @@ def summarise(receipts: DataFrame) -> DataFrame:
     )
 
 
-def list_objects(spark: SparkSession, target: str) -> DataFrame:
-    """The listing of a raw zone, in the form that :func:`reconcile` takes. No object is opened."""
-    return read_files(spark, target, "*").selectExpr("file_path AS object_key", "size_bytes")
+def list_objects(spark: SparkSession, location: str) -> DataFrame:
+    """The listing in a ``.parquet`` table, or that of a raw zone, of which no object is opened."""
+    if is_table(location):
+        return spark.read.schema(LISTING_SCHEMA).parquet(location)
+    return read_files(spark, location, "*").selectExpr("file_path AS object_key", "size_bytes")
 
 
 def reconcile(exports: DataFrame, listing: DataFrame) -> DataFrame:

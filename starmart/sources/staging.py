@@ -156,6 +156,23 @@ def current_rows(rows: DataFrame, source: Source, needed: Sequence[str] | None =
     return first_per_key(keyed_rows(narrow, source), source.key, precedence(attributes))
 
 
+def _landed_table(landed: Snapshot, source: Source) -> str:
+    """The table named after the source, or else the only one that has all of its columns."""
+    usual = LANDED_PREFIX + source.name
+    fitting = [name for name in landed.tables if {*source.columns} <= {*landed.schema(name).names}]
+    return fitting[0] if usual not in landed.tables and len(fitting) == 1 else usual
+
+
+def _as_declared(rows: DataFrame, source: Source, verify: bool) -> DataFrame:
+    if absent := [column for column in source.columns if column not in rows.columns]:
+        complaint = f"{source.table} lacks its declared columns {absent}"
+        if verify:
+            raise SourceError(complaint)
+        log.warning(complaint)
+    columns = [f"string(NULL) AS {c}" if c in absent else c for c in source.columns]
+    return rows.selectExpr(*columns, SOURCE_FILE)
+
+
 class Staging:
     """The staged sources, each opened on first use: ``staging[ORDERS]``.
 
@@ -175,41 +192,24 @@ class Staging:
     def open(cls, spark: SparkSession, folder: str, verify: bool = False) -> "Staging":
         """Open a store of landed exports, or a folder of ``raw_<source>.parquet`` tables.
 
-        Plain tables are read by their declared schema. With ``verify``, the real schemas of the
-        star's seven sources are inspected at once, and an absent column is an error.
+        A declared column that a table lacks reads as null. With ``verify``, the star's seven
+        sources are inspected at once, and such a column is an error.
         """
-        store = TableStore(spark, folder)
-        if store.latest_version():
-            return cls.landed(store.snapshot())
+        landed = TableStore(spark, folder).snapshot()
 
         def read(source: Source) -> DataFrame:
-            path, columns = f"{folder}/{source.table}.parquet", (*source.columns, SOURCE_FILE)
-            if not verify:
-                return spark.read.schema(source.schema).parquet(path)
-            rows = spark.read.parquet(path)
-            if absent := [column for column in columns if column not in rows.columns]:
-                raise SourceError(f"{source.table} lacks its declared columns {absent}")
-            return rows.selectExpr(*columns)
-
-        staging = cls(spark, read, unique_masters=True)
+            path = f"{folder}/{source.table}.parquet"
+            if landed.tables:
+                return _as_declared(landed.read(_landed_table(landed, source)), source, verify)
+            if verify:
+                return _as_declared(spark.read.parquet(path), source, verify)
+            return spark.read.schema(source.schema).parquet(path)
+
+        staging = cls(spark, read, unique_masters=not landed.tables)
         if verify:
             side_by_side(spark, [partial(staging.__getitem__, source) for source in STAR_SOURCES])
         return staging
 
-    @classmethod
-    def landed(cls, snapshot: Snapshot) -> "Staging":
-        """Landed CSV exports. A column that every export left out is null, as it is for one."""
-
-        def read(source: Source) -> DataFrame:
-            rows = snapshot.read(LANDED_PREFIX + source.name)
-            absent = [column for column in source.columns if column not in rows.columns]
-            if absent:
-                log.warning("no export of %s has the columns %s", source.name, absent)
-            columns = [f"string(NULL) AS {c}" if c in absent else c for c in source.columns]
-            return rows.selectExpr(*columns, SOURCE_FILE)
-
-        return cls(snapshot.spark, read)
-
     def __getitem__(self, source: Source) -> DataFrame:
         """All staged rows of a source, repeats included."""
         if source not in self._opened:

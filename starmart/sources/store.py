@@ -14,12 +14,12 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from itertools import accumulate, dropwhile
 from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.concurrency import side_by_side
@@ -47,6 +47,16 @@ def _within_table(file_uri: str) -> str:
     return file_uri[file_uri.rindex(f"/{LOAD}") + 1 :]
 
 
+def _distinct_files(uris: DataFrame) -> set[str]:
+    """Collects one name per data file, as Spark itself does to plan a scan."""
+    return {_within_table(uri) for (uri,) in uris.distinct().collect()}
+
+
+def _enclosing(file: str) -> list[str]:
+    """The folders around ``file`` from the outermost in, and then the file itself."""
+    return list(accumulate(file.split("/"), lambda folder, name: f"{folder}/{name}"))
+
+
 @dataclass
 class Snapshot:
     """One version of all tables. ``notes`` are small facts published with them."""
@@ -73,15 +83,17 @@ class Snapshot:
     def folder(self, name: str) -> str:
         return f"{self.root}/{quote(name, safe='')}"
 
+    def _locations(self, name: str, paths: Iterable[str]) -> list[str]:
+        return [f"{self.folder(name)}/{path}" for path in paths]
+
     def _scan(self, name: str, paths: Iterable[str]) -> DataFrame:
-        schema, folder = self.schema(name), self.folder(name)
-        locations = [f"{folder}/{path}" for path in paths]
+        schema, locations = self.schema(name), self._locations(name, paths)
         if not locations:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
         if self.tables[name].partition_by is None:
             return reader.parquet(*locations)
-        return reader.option("basePath", folder).parquet(*locations).to(schema)
+        return reader.option("basePath", self.folder(name)).parquet(*locations).to(schema)
 
 
 @dataclass
@@ -127,7 +139,7 @@ class Transaction(Snapshot):
         """Swap the given partitions for their part of ``rows``, even if that leaves one empty."""
         column = self.tables[name].partition_by
         swapped = {f"{column}={value}" for value in values}
-        kept = [file for file in self.files(name) if file.split("/")[1] not in swapped]
+        kept = self._all_but(name, {f for f in self.files(name) if f.split("/")[1] in swapped})
         self._point(name, [*kept, self._write(name, rows.where(rows[column].isin(*values)))])
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
@@ -151,23 +163,34 @@ class Transaction(Snapshot):
         """Rewrite the small files that many small loads leave behind. No row changes."""
         if not self.tables[name].paths:
             return
-        rows = self.read(name)
-        is_small = F.col("_metadata.file_size") < small_bytes
-        large = rows.where(~is_small).select("_metadata.file_path").distinct().collect()
-        merged = self._write(name, rows.where(is_small).hint("rebalance"))
-        self._point(name, [*(_within_table(row.file_path) for row in large), merged])
+        listing = self.spark.read.format("binaryFile").load(
+            self._locations(name, self.tables[name].paths), recursiveFileLookup=True
+        )
+        small = _distinct_files(listing.where(f"length < {small_bytes}").select("path"))
+        if len(small) > 1:
+            joined = self._write(name, self._scan(name, small).hint("rebalance"))
+            self._point(name, [*self._all_but(name, small), joined])
 
     def _without(self, name: str, keys: DataFrame) -> Sequence[str]:
         """Paths that hold all of the table but the rows of ``keys``."""
         if not self.tables[name].paths:
             return ()
         stored = self.read(name).selectExpr(*keys.columns, "_metadata.file_path AS _file")
-        holders = lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
-        touched = {_within_table(uri) for (uri,) in holders.collect()}
+        touched = _distinct_files(lookup(stored, keys, keys.columns, "left_semi").select("_file"))
         if not touched:
             return self.tables[name].paths
         others = lookup(self._scan(name, touched), keys, keys.columns, "left_anti")
-        return [*sorted(set(self.files(name)) - touched), self._write(name, others)]
+        return [*self._all_but(name, touched), self._write(name, others)]
+
+    def _all_but(self, name: str, dropped: set[str]) -> list[str]:
+        """The table's paths without some files. A folder that loses none stays a single entry."""
+        listed = set(self.tables[name].paths)
+        split = {path for file in dropped for path in _enclosing(file)}
+        kept = set()
+        for file in set(self.files(name)) - dropped:
+            covering = dropwhile(lambda path: path not in listed, _enclosing(file))
+            kept.add(next(path for path in covering if path not in split))
+        return sorted(kept)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         load = f"{LOAD}v{self.version}-{uuid4().hex}"
@@ -187,11 +210,21 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._version_seen = 0
 
     def latest_version(self) -> int:
-        """The number of the published version; 0 if nothing has been published."""
-        names = self._files.names(f"{self.root}/{VERSIONS}")
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        """The number of the published version; 0 if nothing has been published.
+
+        A stream publishes a version per batch, so they are listed only once and then followed.
+        """
+        version = self._version_seen
+        if not version:
+            stems = (n.removesuffix(".json") for n in self._files.names(f"{self.root}/{VERSIONS}"))
+            version = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        while self._files.exists(self._manifest(version + 1)):
+            version += 1
+        self._version_seen = version
+        return version
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The published version, or an earlier one."""

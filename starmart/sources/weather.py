@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starmart.functions.casts import DATE_FORM
 from starmart.operators.frames import computed_once, named, spread
 from starmart.operators.ranking import first_per_key, greatest_first
-from starmart.sources.files import read_files
+from starmart.sources.files import is_table, read_files, table_or_folder
 
+DELIVERIES_TABLE = "weather_files.parquet"
 DELIVERIES_SCHEMA = "file_name string, received_at timestamp_ntz, body string"
 DELIVERY_KEY = ("file_name", "received_at")
 
@@ -36,7 +37,7 @@ _STRETCH_HOURS = 24
 
 def read_deliveries(spark: SparkSession, location: str, stream: bool = False) -> DataFrame:
     """The deliveries in a ``.parquet`` table, or a folder's JSON files as of their last change."""
-    if location.rstrip("/").endswith(".parquet"):
+    if is_table(location):
         reader = spark.readStream if stream else spark.read
         return reader.schema(DELIVERIES_SCHEMA).parquet(location)
     return read_files(spark, location, "*.json", stream).selectExpr(
@@ -47,8 +48,8 @@ def read_deliveries(spark: SparkSession, location: str, stream: bool = False) ->
 
 
 def deliveries_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``weather_files`` table of a folder of tables."""
-    return read_deliveries(spark, f"{folder}/weather_files.parquet")
+    """The deliveries in a folder of tables, or in a folder of real files."""
+    return read_deliveries(spark, table_or_folder(spark, folder, DELIVERIES_TABLE))
 
 
 def with_origin(deliveries: DataFrame) -> DataFrame:

@@ -31,9 +31,8 @@ def into_store(
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        last_batch = f"last batch of {spark.sparkContext.getLocalProperty(_QUERY_ID)}"
-        with TableStore(spark, store.root).transaction() as load:
+        last_batch = f"last batch of {store.spark.sparkContext.getLocalProperty(_QUERY_ID)}"
+        with store.transaction() as load:
             if number <= load.notes.get(last_batch, -1):
                 # Stateful operators save their state only when the batch is consumed.
                 batch.write.format("noop").mode("append").save()

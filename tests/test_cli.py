@@ -33,14 +33,18 @@ def test_a_failed_check_ends_with_1_but_leaves_a_usable_warehouse(starmart, tmp_
     ]
 
 
-def test_upload_and_weather(spark, starmart, tmp_path):
+def test_uploads_and_weather_loads_can_be_queried(starmart, tmp_path, capsys):
     inbox, zone = tmp_path / "inbox", tmp_path / "zone"
     write_exports(inbox, small_shop())
     (inbox / "weather_bay_20171002T000000Z.json").write_text(weather_body(["2017-10-02T00:00"]))
     assert starmart("upload", "--root", tmp_path, "--exports", inbox, "--raw-zone", zone) == 0
-    assert len(list(zone.rglob("*.csv"))) == 7
+    assert starmart("query", "raw_zone_reconciliation", inbox, f"zone={zone}") == 0
+    assert capsys.readouterr().out.count("|ok ") == 7
+
     assert starmart("weather", "--root", tmp_path, "--deliveries", inbox) == 0
-    assert TableStore(spark, str(tmp_path / "weather")).read("weather_hourly").count() == 1
+    for folder in (inbox, tmp_path / "weather"):
+        assert starmart("query", "weather_daily_summary", folder) == 0
+        assert "|bay |2017-10-02|1 " in capsys.readouterr().out
 
 
 def test_increment_and_reload_follow_a_growing_staging(spark, starmart, tmp_path):

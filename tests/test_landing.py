@@ -11,6 +11,7 @@ from starmart.errors import CheckFailed, SettingsError, SourceError
 from starmart.jobs.landing import column_names, land
 from starmart.sources import raw_zone
 from starmart.sources.exports import EXPORTS_SCHEMA, read_exports
+from starmart.sources.staging import PRODUCTS, SELLERS, Staging
 from tests.support import csv_text, in_order, rows_of
 
 BOM = "\N{BYTE ORDER MARK}"
@@ -76,6 +77,16 @@ def test_landing_replaces_the_table_unless_a_record_is_too_long(store, table):
     assert rows_of(store.read("shop_sellers")) == [("2", "a/sellers.csv")]
 
 
+def test_exports_under_another_name_are_recognised_by_their_columns(spark, store, table):
+    files = [("merchants.csv", "seller_state,seller_city,seller_id\nWT,west town,s1\n")]
+    land(table(EXPORTS_SCHEMA, [*files, ("products.csv", "product_id\np1\n")]), store)
+    staging = Staging.open(spark, store.root)
+    assert rows_of(staging[SELLERS]) == [("s1", "west town", "WT", "merchants.csv")]
+    assert rows_of(staging[PRODUCTS]) == [("p1", None, None, "products.csv")]
+    with pytest.raises(SourceError, match="no table shop_orders"):
+        Staging.open(spark, store.root, verify=True)
+
+
 def test_header_names_that_spark_cannot_tell_apart_get_lasting_columns():
     columns = column_names(["id", "ID", "", "_source_file"])
     assert columns["id"] == "id"

@@ -55,6 +55,18 @@ def test_replacing_keys_leaves_files_without_them_alone(store, table):
     assert set(store.snapshot(1).files("prices")) & set(load.files("prices")) == set(settled)
 
 
+def test_a_dropped_file_does_not_return_with_its_folder(store, table):
+    with store.transaction() as load:
+        prices = table(PRICES, [(1, 10), (2, 20), (3, 30)])
+        load.replace("prices", prices.repartitionByRange(3, "id"))
+    for key in (1, 2):
+        with store.transaction() as load:
+            load.replace_keys("prices", table("id int", [(key,)]), table(PRICES, [(key + 4, 0)]))
+    with store.transaction() as load:
+        load.replace_keys("prices", table("id int", [(5,)]), table(PRICES, []))
+    assert rows_of(store.read("prices")) == [(3, 30), (6, 0)]
+
+
 def test_replacing_partitions_can_empty_one(store, table):
     with store.transaction() as load:
         load.replace("prices", table(PRICES, [(1, 10), (2, 20), (11, 30)]), partition_by="id")
