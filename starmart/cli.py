@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.jobs.incremental import run_increment, run_reload
 from starmart.jobs.landing import run_upload
 from starmart.jobs.models import run_models
+from starmart.jobs.publishing import AUDITS
 from starmart.jobs.runs import Run, run_history
 from starmart.jobs.warehouse import run_warehouse
 from starmart.jobs.weather import run_weather
@@ -46,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     warehouse = job("warehouse", "land the exports, then create, load and validate the star")
     warehouse.add_argument("--start-at", choices=["land", "schema", "load", "validate"])
-    warehouse.add_argument("--audit", action="store_true", help="audit the facts before publishing")
+    warehouse.add_argument("--audit", nargs="+", choices=AUDITS, default=[])
     models = job("models", "land the exports, then build and test the models")
     models.add_argument("--start-at", choices=["land", "build"])
     weather = job("weather", "load each site's newest weather file")
@@ -81,7 +82,9 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_batch_job(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Run:
     jobs = {
-        "warehouse": lambda: run_warehouse(spark, settings, args.start_at, args.audit),
+        "warehouse": lambda: run_warehouse(
+            spark, settings, args.start_at, [AUDITS[name] for name in args.audit]
+        ),
         "models": lambda: run_models(spark, settings, args.start_at),
         "weather": lambda: run_weather(spark, settings, newest_only=not args.all),
         "upload": lambda: run_upload(spark, settings),

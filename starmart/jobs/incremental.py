@@ -10,14 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, month_key
+from starmart.functions.dates import month_key
 from starmart.jobs.runs import RETRIES, Run, Step, run_steps
 from starmart.operators.compare import classify_changes
-from starmart.operators.frames import named
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions
 from starmart.plans.conformed import current_lines, typed_orders
-from starmart.plans.facts import laid_out
+from starmart.plans.facts import laid_out, with_date_keys
 from starmart.plans.mart import StagedMart
 from starmart.plans.schema import DATE_ROLES, DIM_CUSTOMER, MONTH_KEY
 from starmart.settings import Settings
@@ -108,8 +107,7 @@ def item_facts_by_business_id(staging: Staging) -> DataFrame:
     ids = [*ITEMS.key, "customer_unique_id", "product_id", "seller_id"]
     dates = [f"{role}_date" for role in DATE_ROLES]
     rest = ["order_status", "price", "freight_value"]
-    date_keys = named(**{f"{date}_key": date_key(date) for date in dates})
-    return StagedMart(staging).items(*ids, *dates, *rest).select(*ids, *date_keys, *rest)
+    return with_date_keys(StagedMart(staging).items(*ids, *dates, *rest))
 
 
 def start_item_facts(staging: Staging, store: TableStore) -> None:
@@ -163,8 +161,7 @@ def reload_months(staging: Staging, store: TableStore, months: Sequence[int]) ->
 
     Only orders that some staged row places in these months are resolved and joined.
     """
-    purchases = typed_orders(staging[ORDERS], ["purchase"])
-    dated = purchases.withColumn("purchase_date_key", date_key("purchase_date"))
+    dated = with_date_keys(typed_orders(staging[ORDERS], ["purchase"]))
     candidates = dated.where(month_key("purchase_date_key").isin(*months)).select("order_id")
     with store.transaction() as load:
         rebuilt = _by_month(staging.of_orders(load.pin(candidates.distinct())))

@@ -1,7 +1,7 @@
-"""Write, audit, publish: a load reaches its readers only if the written rows match staging."""
+"""Write, audit, publish: a load reaches its readers only if what it wrote passes its audits."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
@@ -15,13 +15,19 @@ from starmart.operators.frames import literal_rows, named
 from starmart.plans import dimensions, facts
 from starmart.plans.conformed import current_lines, placed_orders
 from starmart.plans.mart import StagedMart
-from starmart.plans.schema import DIM_CUSTOMER, FACT_PAYMENTS, Fact
+from starmart.plans.schema import DIM_CUSTOMER, FACT_PAYMENTS, FACTS, Fact
+from starmart.quality.assertions import enforce, evaluate
+from starmart.quality.profiles import cast_audit
+from starmart.quality.suites import WAREHOUSE_CONSTRAINTS
 from starmart.scratch import materialize
 from starmart.sources.staging import PAYMENTS, Staging
 from starmart.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
+# Looks at a star that is written but not yet published, and raises CheckFailed to hold it back.
+Audit = Callable[[Snapshot, Staging], None]
+
 _ATTEMPT_SCHEMA = """run_number int, written_rows bigint, written_value decimal(20, 2),
     passed boolean, published_run int, published_rows bigint"""
 
@@ -51,8 +57,7 @@ def qualifying_totals(staging: Staging, fact: Fact) -> Totals:
     return _totals(StagedMart(staging).facts(fact, [fact.measure]), fact)
 
 
-def require_totals(written: Totals, expected: Totals, fact: Fact) -> None:
-    """Raise unless the written fact has the expected rows and money."""
+def _require_totals(written: Totals, expected: Totals, fact: Fact) -> None:
     if written != expected:
         raise CheckFailed(
             f"{fact.name} holds {written.rows} rows worth {written.value}, "
@@ -60,9 +65,27 @@ def require_totals(written: Totals, expected: Totals, fact: Fact) -> None:
         )
 
 
-def audit_fact(load: Snapshot, staging: Staging, fact: Fact) -> None:
-    """Raise unless ``fact`` as written holds exactly what qualifies in ``staging``."""
-    require_totals(_totals(load.read(fact.name), fact), qualifying_totals(staging, fact), fact)
+def audit_totals(star: Snapshot, staging: Staging) -> None:
+    """Both facts as written must hold exactly the rows and money that qualify in staging."""
+    for fact in FACTS:
+        _require_totals(_totals(star.read(fact.name), fact), qualifying_totals(staging, fact), fact)
+
+
+def audit_constraints(star: Snapshot, staging: Staging) -> None:
+    """The written star must have the primary, unique and foreign keys that a database enforces."""
+    enforce(evaluate(WAREHOUSE_CONSTRAINTS, star))
+
+
+def audit_values(star: Snapshot, staging: Staging) -> None:
+    """No staged value may be unreadable, so that the load has turned none into null."""
+    cast_audit(staging, strict=True)
+
+
+AUDITS: dict[str, Audit] = {
+    "totals": audit_totals,
+    "constraints": audit_constraints,
+    "values": audit_values,
+}
 
 
 def payment_tables(staging: Staging) -> dict[str, DataFrame]:
@@ -85,7 +108,7 @@ def publish_audited(
         with store.transaction() as load:
             side_by_side(store.spark, [partial(load.replace, *table) for table in tables.items()])
             written = _totals(load.read(fact.name), fact)
-            require_totals(written, expected, fact)
+            _require_totals(written, expected, fact)
             load.notes["run_number"] = run_number
     except CheckFailed as failed:
         log.error("run %d is not published: %s", run_number, failed)

@@ -1,6 +1,7 @@
 """The warehouse job: land the exports, create the star, load it and validate it."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,7 +11,7 @@ from starmart.concurrency import side_by_side
 from starmart.functions.casts import is_unreadable
 from starmart.functions.measures import AMOUNT, total
 from starmart.jobs.landing import landing_step
-from starmart.jobs.publishing import audit_fact
+from starmart.jobs.publishing import Audit
 from starmart.jobs.runs import RETRIES, Run, Step, run_steps
 from starmart.operators.frames import literal_rows, named, union_all
 from starmart.operators.series import calendar
@@ -56,7 +57,10 @@ _TARGETS = {
 
 
 def run_warehouse(
-    spark: SparkSession, settings: Settings, start_at: str | None = None, audit: bool = False
+    spark: SparkSession,
+    settings: Settings,
+    start_at: str | None = None,
+    audits: Sequence[Audit] = (),
 ) -> Run:
     """Run ``land``, ``schema``, ``load`` and ``validate``, or restart at one of them.
 
@@ -65,7 +69,8 @@ def run_warehouse(
     store = TableStore(spark, settings.location("warehouse"))
 
     def load() -> DataFrame:
-        star = rebuild(Staging.open(spark, settings.location("staging"), verify=True), store, audit)
+        staging = Staging.open(spark, settings.location("staging"), verify=True)
+        star = rebuild(staging, store, audits)
         if settings.catalog_database:
             register(star, settings.catalog_database, [t.name for t in (*DIMENSIONS, *FACTS)])
         return describe(star)
@@ -92,10 +97,10 @@ def create_schema(store: TableStore) -> None:
             load.create(fact.name, fact.schema, MONTH_KEY)
 
 
-def rebuild(staging: Staging, store: TableStore, audit: bool = False) -> Snapshot:
+def rebuild(staging: Staging, store: TableStore, audits: Sequence[Audit] = ()) -> Snapshot:
     """Replace the six tables together, with a load report and fresh statistics of the facts.
 
-    With ``audit``, the written facts must match staging before readers get to see them.
+    Readers keep the earlier version until all tables are written and have passed the ``audits``.
     """
     spark = staging.spark
     create_schema(store)
@@ -118,9 +123,7 @@ def rebuild(staging: Staging, store: TableStore, audit: bool = False) -> Snapsho
         )
         side_by_side(spark, [partial(_load_fact, load, fact, staging, orders) for fact in FACTS])
         closing = [partial(_refresh_statistics, load), partial(_report, load, staged, orders)]
-        if audit:
-            closing += [partial(audit_fact, load, staging, fact) for fact in FACTS]
-        side_by_side(spark, closing)
+        side_by_side(spark, [*closing, *(partial(audit, load, staging) for audit in audits)])
     return store.snapshot(load.version)
 
 

@@ -13,6 +13,7 @@ from starmart.functions.text import is_blank
 from starmart.operators.frames import named
 from starmart.operators.joins import lookup
 from starmart.plans.schema import (
+    DATE_ROLES,
     DIM_CUSTOMER,
     DIM_PRODUCT,
     DIM_SELLER,
@@ -33,15 +34,20 @@ def with_key(rows: DataFrame, dimension: Dimension, tables: Tables) -> DataFrame
     return lookup(rows, keys, dimension.business_id)
 
 
+def with_date_keys(rows: DataFrame) -> DataFrame:
+    """The rows with ``<role>_date_key`` in the place of each ``<role>_date`` that they have."""
+    dates = {f"{role}_date" for role in DATE_ROLES}
+    return rows.select(*(date_key(c).alias(f"{c}_key") if c in dates else c for c in rows.columns))
+
+
 def _with_order(
     lines: DataFrame, orders: DataFrame, tables: Tables, roles: Sequence[str]
 ) -> DataFrame:
     """Keys are resolved once per order, before the join multiplies it by its lines."""
-    date_keys = named(**{f"{role}_date_key": date_key(f"{role}_date") for role in roles})
-    context = with_key(orders, DIM_CUSTOMER, tables).select(
-        "order_id", "customer_key", "order_status", *date_keys
+    context = with_key(orders, DIM_CUSTOMER, tables).selectExpr(
+        "order_id", "customer_key", "order_status", *(f"{role}_date" for role in roles)
     )
-    return lookup(lines, context, "order_id")
+    return lookup(lines, with_date_keys(context), "order_id")
 
 
 def _declared_columns(rows: DataFrame, fact: Fact) -> DataFrame:

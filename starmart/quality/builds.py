@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.dates import date_key
 from starmart.operators.compare import COPIES, occurrences, one_sided_rows
-from starmart.operators.frames import named, union_all
+from starmart.operators.frames import union_all
 from starmart.operators.numbering import number_rows
 from starmart.plans import dimensions, models
+from starmart.plans.facts import with_date_keys
 from starmart.plans.mart import StagedMart
-from starmart.plans.schema import DATE_ROLES, DIM_CUSTOMER, FACT_ITEMS, MEMBER_DIMENSIONS
+from starmart.plans.schema import DIM_CUSTOMER, MEMBER_DIMENSIONS, MONTH_KEY, Fact
 from starmart.sources.staging import Staging
 
 
@@ -31,22 +31,16 @@ def dimension_differences(staging: Staging) -> DataFrame:
     return union_all(differences)
 
 
-def item_fact_differences(staging: Staging) -> DataFrame:
-    """Item facts that the main build and the model hold a different number of times."""
-    dates = [f"{role}_date" for role in DATE_ROLES]
-    key, rest = FACT_ITEMS.source.key, ["order_status", "price", "freight_value"]
-    main = StagedMart(staging).items(*key, *dates, *rest)
-    model = models.counted_fact(staging, FACT_ITEMS, [*dates, "order_status"])
-    return (
-        occurrences(main, model.select(*main.columns, COPIES))
-        .where("left_count <> right_count")
-        .select(
-            *key,
-            *named(**{f"{date}_key": date_key(date) for date in dates}),
-            *rest,
-            *named(main_count="left_count", model_count="right_count"),
-        )
-    )
+def fact_differences(staging: Staging, fact: Fact) -> DataFrame:
+    """Rows of ``fact`` that the main build and the model hold a different number of times."""
+    generated = {MONTH_KEY, *(dimension.key for dimension in MEMBER_DIMENSIONS)}
+    content = [name.removesuffix("_key") for name in fact.schema.names if name not in generated]
+    of_order = [name for name in content if name not in fact.source.columns]
+    main = StagedMart(staging).facts(fact, content)
+    model = models.counted_fact(staging, fact, of_order).select(*content, COPIES)
+    differing = occurrences(main, model).where("left_count <> right_count")
+    counts = {"left_count": "main_count", "right_count": "model_count"}
+    return with_date_keys(differing).withColumnsRenamed(counts)
 
 
 def customer_key_drift(earlier: Staging, later: Staging) -> DataFrame:

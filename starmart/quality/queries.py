@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.frames import union_all
 from starmart.plans import dimensions, models
 from starmart.plans.mart import StagedMart, open_mart
-from starmart.plans.schema import FACTS
+from starmart.plans.schema import FACT_ITEMS, FACT_PAYMENTS, FACTS
 from starmart.quality import builds, profiles, reconciliation, rejects, sources
 from starmart.quality.profiles import by_table
 from starmart.quality.suites import UNTRANSLATED
@@ -86,6 +86,11 @@ def item_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     return sources.item_arrival_delay(Staging.open(spark, folder))
 
 
+def order_timeline_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Approvals, shipments and deliveries that are dated before an earlier step of their order."""
+    return sources.steps_out_of_order(Staging.open(spark, folder))
+
+
 def export_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV export's header against the declared columns of its source."""
     return sources.header_check(exports_in(spark, folder))
@@ -105,6 +110,11 @@ def weather_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return weather.audit(weather.deliveries_in(spark, folder))
 
 
+def weather_missed_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of days on which a site's daily fetch gave no sound file."""
+    return weather.missed_fetches(weather.deliveries_in(spark, folder))
+
+
 def untranslated_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose real category ends up without an English name."""
     products = dimensions.products(Staging.open(spark, folder))
@@ -163,7 +173,12 @@ def compare_dimension_builds(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_fact_builds(spark: SparkSession, folder: str) -> DataFrame:
     """Item facts that the two builds hold a different number of times."""
-    return builds.item_fact_differences(Staging.open(spark, folder))
+    return builds.fact_differences(Staging.open(spark, folder), FACT_ITEMS)
+
+
+def compare_payment_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment facts that the two builds hold a different number of times."""
+    return builds.fact_differences(Staging.open(spark, folder), FACT_PAYMENTS)
 
 
 def surrogate_key_drift(

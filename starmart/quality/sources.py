@@ -27,6 +27,7 @@ from starmart.sources.staging import (
 )
 
 KEYED_SOURCES = (ORDERS, ITEMS, PAYMENTS)
+ORDER_STEPS = ("purchase", "approved", "shipped", "delivered")
 
 # Parent → the sources that refer to it by its id.
 CHILDREN = {
@@ -145,6 +146,21 @@ def item_arrival_delay(staging: Staging) -> DataFrame:
     return counts.agg(*named(item_count="count(*)")).where("first_delay IS NOT NULL")
 
 
+def steps_out_of_order(staging: Staging) -> DataFrame:
+    """Each step of a current order that is dated ``days_early`` before a step that precedes it."""
+    dates = [f"{step}_date" for step in ORDER_STEPS]
+    steps = [
+        f"'{ORDER_STEPS[n]}', {dates[n]}, greatest({', '.join(dates[: n + 1])})"
+        for n in range(1, len(dates))
+    ]
+    return (
+        current_orders(staging, ORDER_STEPS)
+        .selectExpr("order_id", f"stack({len(steps)}, {', '.join(steps)}) AS (step, day, reached)")
+        .where("day < reached")
+        .selectExpr("order_id", "step", "day AS step_date", "datediff(reached, day) AS days_early")
+    )
+
+
 def header_check(exports: DataFrame, sources: Sequence[Source] = STAR_SOURCES) -> DataFrame:
     """Per export of a declared source, the declared columns it lacks and the others it has."""
     declared = ", ".join(

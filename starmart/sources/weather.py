@@ -183,3 +183,19 @@ def audit(deliveries: DataFrame) -> DataFrame:
     if_sound = {name: f"IF(verdict = '{SOUND}', {value}, NULL)" for name, value in figures.items()}
     checked = documents(spread(deliveries))
     return checked.select(*DELIVERY_KEY, "verdict", *named(**if_sound)).distinct()
+
+
+def missed_fetches(deliveries: DataFrame) -> DataFrame:
+    """Per site, the runs of UTC days without a sound file that lie between two days with one."""
+    fetched = sound(documents(spread(deliveries))).selectExpr("site", "date(fetched_at) AS day")
+    return (
+        fetched.distinct()
+        .selectExpr("*", "lag(day) OVER (PARTITION BY site ORDER BY day) + 1 AS first_missed")
+        .where("first_missed < day")
+        .selectExpr(
+            "site",
+            "first_missed",
+            "day - 1 AS last_missed",
+            "datediff(day, first_missed) AS missed_days",
+        )
+    )

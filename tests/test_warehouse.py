@@ -8,6 +8,7 @@ import pytest
 
 from starmart.errors import CheckFailed, SettingsError, SourceError
 from starmart.jobs import models, queries, warehouse
+from starmart.jobs.publishing import AUDITS
 from starmart.jobs.runs import Step, run_history, run_steps
 from starmart.plans import facts
 from starmart.plans.schema import DIMENSIONS, FACT_PAYMENTS, FACTS, MONTH_KEY
@@ -40,7 +41,7 @@ def shop(tmp_path):
 
 def test_a_clean_shop_is_loaded_validated_and_offered_to_sql_users(spark, shop):
     settings = shop(catalog_database="clean_shop")
-    run = warehouse.run_warehouse(spark, settings, audit=True)
+    run = warehouse.run_warehouse(spark, settings, audits=list(AUDITS.values()))
     assert run.succeeded and steps_of(run) == ["land", "schema", "load", "validate"]
     assert [row.passed for row in run.report.collect()] == [True] * 5
 
@@ -87,10 +88,19 @@ def test_a_load_that_fails_its_audit_leaves_the_earlier_star(staged, store, monk
     monkeypatch.setitem(facts.BUILDERS, FACT_PAYMENTS, lambda *a: facts.payment_fact(*a).limit(1))
     moved_seller = staged(raw_sellers=[("s1", "east town", "ET", "sellers.csv")])
     with pytest.raises(CheckFailed, match="fact_payments holds 1 rows .* has 2 worth 28.50"):
-        warehouse.rebuild(moved_seller, store, audit=True)
+        warehouse.rebuild(moved_seller, store, [AUDITS["totals"]])
     assert contents(store.snapshot()) == earlier
 
 
+def test_audits_refuse_what_a_typed_database_would(staged, store):
+    staging = staged(raw_orders=[order("o1", delivered="2099-12-31", estimated="soon")])
+    star = warehouse.rebuild(staging, store)
+    with pytest.raises(CheckFailed, match="delivered_date_key, test=relationships, failures=2"):
+        AUDITS["constraints"](star, staging)
+    with pytest.raises(CheckFailed, match="order_estimated_delivery_date = 'soon'"):
+        AUDITS["values"](star, staging)
+
+
 def test_a_load_reports_dropped_rows_unreadable_values_and_statistics(staged, store):
     items = [item("o1"), item("o1"), item("o1", "2", price="12,90"), item("lost"), item("o2", "x")]
     star = warehouse.rebuild(staged(raw_order_items=items), store)
