@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,10 @@ class FileSystem:
         """The absolute form of ``path``, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """``path`` as a URI from which pyarrow opens the same file system inside a task."""
+        return quote(self.qualified(path), safe=":/@").replace("s3a://", "s3://", 1)
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -25,6 +25,9 @@ from starmart.sources.exports import (
 from starmart.sources.staging import SOURCE_FILE
 from starmart.sources.store import TableStore, Transaction
 
+# A row holds a whole file, and a task holds a whole row group in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+
 
 def run_upload(spark: SparkSession, settings: Settings) -> Run:
     """Keep untouched copies of a folder of exports in the raw zone."""
@@ -62,7 +65,7 @@ def write_records(load: Transaction, exports: DataFrame, replace: bool = False)
     only its own files.
     """
     files = with_header(csv_files(exports)).withColumn("table_name", staging_table_name())
-    routed = load.pin(files, partition_by="table_name")
+    routed = load.pin(files, partition_by="table_name", **_SMALL_ROW_GROUPS)
     file_counts, header_names = _layouts(routed)
 
     def write(table: str) -> None:

@@ -43,12 +43,12 @@ def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[st
 
 
 def materialize(
-    rows: DataFrame, folder: str | None = None, partition_by: str | None = None
+    rows: DataFrame, folder: str | None = None, partition_by: str | None = None, **options: int
 ) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, which has no lineage."""
     spark = rows.sparkSession
     path = f"{folder or session_folder(spark, 'rows')}/{uuid4().hex}"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -14,35 +14,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import null_if_token
-from starmart.sources.files import is_table, read_csv_pieces, read_files, table_or_folder
+from starmart.sources.files import is_table, read_files, table_or_folder
+from starmart.sources.large_csv import read_pieces
 from starmart.sources.staging import LANDED_PREFIX, SOURCE_FILE
 
 EXPORTS_TABLE = "export_files.parquet"
 EXPORTS_SCHEMA = "file_path string, content string"
-LARGE_FILE_BYTES = 16 * 2**20
+BLOCK_BYTES = 2**20
 
 # Possessive quantifiers keep matching linear and off the stack, whatever the length of a field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
+_RECORD = rf"{_PLAIN_LINE}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _TEXT = "IF(startswith(content, '\N{BYTE ORDER MARK}'), substr(content, 2), content)"
 _STEM = r"regexp_replace(substring_index(file_path, '/', -1), r'(_dataset)?\.csv\z', '')"
 
 
-def read_exports(
-    spark: SparkSession, location: str, stream: bool = False, large_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The exports in a ``.parquet`` table of files, or in a folder tree of real files.
-
-    A batch read cuts a real file of ``large_bytes`` or more into rows that each have the header.
-    """
+def read_exports(spark: SparkSession, location: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The exports in a ``.parquet`` table of files, or in a folder tree of real files."""
     if is_table(location):
-        return (spark.readStream if stream else spark.read).schema(EXPORTS_SCHEMA).parquet(location)
-    files = read_files(spark, location, "*.csv", stream)
-    as_text = ["file_path", "validate_utf8(string(content)) AS content"]
-    if stream:
-        return files.selectExpr(*as_text)
-    whole = files.where(f"size_bytes < {large_bytes}").selectExpr(*as_text)
-    return whole.union(read_csv_pieces(spark, location, large_bytes).selectExpr(*as_text))
+        return spark.read.schema(EXPORTS_SCHEMA).parquet(location)
+    small, large = by_size(read_files(spark, location, "*.csv"), block_bytes)
+    return with_pieces(small, large, location, block_bytes)
+
+
+def by_size(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Real files that fit into a block, with their content, and a mere listing of the others."""
+    small = files.where(f"size_bytes <= {block_bytes}").select("file_path", "content")
+    return small, files.where(f"size_bytes > {block_bytes}").select("file_path", "size_bytes")
+
+
+def with_pieces(
+    small: DataFrame, large: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The exports of :func:`by_size`; a large file gives several rows that each have its header."""
+    pieces = read_pieces(large, folder, block_bytes)
+    files = small if pieces is None else small.unionByName(pieces)
+    return files.selectExpr("file_path", "validate_utf8(string(content)) AS content")
 
 
 def exports_in(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,19 +78,22 @@ def staging_table_name() -> Column:
     return F.concat(F.lit(LANDED_PREFIX), source_name())
 
 
-def _fields(record: str) -> str:
-    """The fields of a record. Most records have no quotes and need only a split."""
-    unquoted = """IF(startswith(field, '"') AND endswith(field, '"') AND field <> '"',
-        replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    raw_fields = f"regexp_extract_all({record} || ',', r'({_FIELD}),')"
-    with_quotes = f"transform({raw_fields}, field -> {unquoted})"
-    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+def _raw_fields(record: str) -> str:
+    """The fields of a record, still in their quotes. Most have none and need only a split."""
+    by_pattern = f"regexp_extract_all({record} || ',', r'({_FIELD}),')"
+    return f"""IF(contains({record}, '"'), {by_pattern}, split({record}, ','))"""
+
+
+def _unquoted(field: str) -> str:
+    return f"""IF(startswith({field}, '"') AND endswith({field}, '"') AND {field} <> '"',
+        replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``: the names in the file's first record, none for an empty file."""
+    names = f"transform({_raw_fields('_first')}, field -> {_unquoted('field')})"
     return files.selectExpr("*", f"regexp_extract({_TEXT}, r'{_RECORD}', 0) AS _first").selectExpr(
-        "* EXCEPT (_first)", f"IF(_first = '', array(), {_fields('_first')}) AS header"
+        "* EXCEPT (_first)", f"IF(_first = '', array(), {names}) AS header"
     )
 
 
@@ -92,10 +103,11 @@ def records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     ``columns`` maps header names to column names. Null tokens, and fields that a file or a short
     record lacks, are null. A record with more fields than its header fails the job.
     """
-    places = F.transform(
-        F.lit(list(columns)).cast("array<string>"), lambda name: F.array_position("header", name)
-    )
-    per_record = (
+    names = F.lit(list(columns)).cast("array<string>")
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    too_long = """raise_error(format_string('a record of %s has %d fields, its header %d: %s',
+        file_path, size(_found), _width, _record))"""
+    fields = (
         files.withColumn("_places", places)
         .selectExpr("file_path", "content", "_places", "size(header) AS _width")
         .selectExpr(
@@ -103,14 +115,9 @@ def records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             f"posexplode(regexp_extract_all({_TEXT}, r'{_RECORD}', 0)) AS (_number, _record)",
         )
         .where("_number > 0")
-        .selectExpr("*", f"{_fields('_record')} AS _found")
-    )
-    too_long = """raise_error(format_string('record %d of %s has %d fields, its header %d',
-        _number, file_path, size(_found), _width))"""
-    picked = per_record.selectExpr(
-        "file_path",
-        f"""IF(size(_found) > _width, {too_long},
-            transform(_places, place -> get(_found, int(place) - 1))) AS _values""",
+        .selectExpr("*", f"{_raw_fields('_record')} AS _found")
+        .selectExpr("*", f"IF(size(_found) > _width, {too_long}, _found) AS _fields")
     )
-    values = [null_if_token(f"_values[{n}]").alias(name) for n, name in enumerate(columns.values())]
-    return picked.select(*values, F.col("file_path").alias(SOURCE_FILE))
+    texts = (f"{_unquoted(f'get(_fields, _places[{n}])')} AS _text{n}" for n in range(len(columns)))
+    values = (null_if_token(f"_text{n}").alias(name) for n, name in enumerate(columns.values()))
+    return fields.selectExpr("*", *texts).select(*values, F.col("file_path").alias(SOURCE_FILE))

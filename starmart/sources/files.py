@@ -1,20 +1,12 @@
-"""Real files as rows: small ones whole, large CSV files in pieces."""
+"""Real files as rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.filesystem import FileSystem
-from starmart.operators.frames import named
-from starmart.operators.joins import lookup
-
-PIECE_RECORDS = 5_000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _root(spark: SparkSession, folder: str) -> str:
-    return FileSystem(spark, folder).qualified(folder).rstrip("/")
-
-
 def is_table(location: str) -> bool:
     """Whether a location of files is a table with a row for each, rather than a real folder."""
     return location.rstrip("/").endswith(".parquet")
@@ -32,7 +24,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str, stream: bool = Fa
     ``file_path`` is relative to the folder and ``modified_at`` is UTC. Files are opened only if
     ``content`` is selected. Spark passes over empty files and names starting with ``_`` or ``.``.
     """
-    root = _root(spark, folder)
+    root = FileSystem(spark, folder).qualified(folder).rstrip("/")
     reader = (spark.readStream if stream else spark.read).format("binaryFile")
     reader = reader.schema(_BINARY_FILE_SCHEMA)
     return reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
@@ -41,65 +33,3 @@ def read_files(spark: SparkSession, folder: str, pattern: str, stream: bool = Fa
         "convert_timezone('UTC', modificationTime::timestamp_ntz) AS modified_at",
         "content",
     )
-
-
-def read_csv_pieces(
-    spark: SparkSession, folder: str, min_bytes: int, piece_records: int = PIECE_RECORDS
-) -> DataFrame:
-    """The CSV files of at least ``min_bytes``, cut into ``(file_path, content)`` pieces.
-
-    Each piece is a CSV text of its own: the header and some whole records. Spark's CSV reader gives
-    a file with quoted line breaks to a single task. Here it is read as lines, in blocks, and a line
-    ends a record if the file has had an even number of quotes so far.
-    """
-    root = _root(spark, folder)
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    lines = (
-        spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .where(f"_metadata.file_size >= {min_bytes}")
-        .selectExpr(
-            f"substr({path}, {len(root) + 2}) AS file_path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line",
-            "value",
-        )
-    )
-    text = r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n') || '\n'"
-    pieces = (
-        _with_record_numbers(lines)
-        .groupBy("file_path", *named(piece=f"ceil(record / {piece_records})"))
-        .agg(*named(text=text))
-    )
-    headers = pieces.where("piece = 0").selectExpr("file_path", "text AS header")
-    return lookup(pieces, headers, "file_path").selectExpr(
-        "file_path", "IF(piece = 0, header, header || text) AS content"
-    )
-
-
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add each line's ``record``, from 0. Counts run within a block and are carried on."""
-    in_block = "OVER (PARTITION BY file_path, block ORDER BY line ROWS UNBOUNDED PRECEDING)"
-    in_file = "OVER (PARTITION BY file_path ORDER BY block ROWS UNBOUNDED PRECEDING)"
-    counted = lines.selectExpr(
-        "*",
-        f"""sum(regexp_count(value, '"')) {in_block} AS quotes""",
-        r"value NOT IN ('', '\r') AS filled",
-    )
-    carries = (
-        counted.groupBy("file_path", "block")
-        .agg(
-            *named(
-                quotes="max(quotes)",
-                even_ends="count_if(filled AND quotes % 2 = 0)",
-                odd_ends="count_if(filled AND quotes % 2 = 1)",
-            )
-        )
-        .selectExpr("*", f"(sum(quotes) {in_file} - quotes) % 2 AS parity")
-        .selectExpr("file_path", "block", "parity", "IF(parity = 0, even_ends, odd_ends) AS ends")
-        .selectExpr("* EXCEPT (ends)", f"sum(ends) {in_file} - ends AS earlier_records")
-    )
-    return (
-        counted.join(carries, ["file_path", "block"])
-        .selectExpr("*", "int(filled AND quotes % 2 = parity) AS ends")
-        .selectExpr("*", f"earlier_records + sum(ends) {in_block} - ends AS record")
-    )

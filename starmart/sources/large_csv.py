@@ -1,0 +1,91 @@
+"""Read large CSV files in parallel although quoted fields may contain line breaks.
+
+Spark's CSV reader gives such a file to a single task. But a line break ends a record exactly if the
+file has had an even number of quotes before it. So a first pass counts the quotes of each block, a
+running sum over those counts says where each block can be cut, and a second pass reads from cut to
+cut. Only one small row per block is ever shuffled.
+
+The functions that run in tasks are nested and use only numpy and pyarrow, so that executors need no
+copy of this package.
+"""
+
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from starmart.filesystem import FileSystem
+
+BLOCKS_PER_TASK = 128
+
+Batches = Iterator[pa.RecordBatch]
+
+_BLOCK_SCHEMA = "file_path string, start bigint, quotes bigint, first_ends array<bigint>"
+
+
+def read_pieces(listing: DataFrame, folder: str, block_bytes: int) -> DataFrame | None:
+    """Cut the files of a ``(file_path, size_bytes)`` listing into ``(file_path, content)`` pieces.
+
+    Each piece is a CSV file of its own: the header and about a block of whole records. Returns
+    nothing for an empty listing.
+    """
+    spark = listing.sparkSession
+    total_bytes = listing.selectExpr("sum(size_bytes)").first()[0]
+    if not total_bytes:
+        return None
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, total_bytes // (block_bytes * BLOCKS_PER_TASK))
+    folder_uri = FileSystem(spark, folder).arrow_uri(folder)
+
+    starts = f"explode(sequence(0L, size_bytes - 1, {block_bytes})) AS start"
+    blocks = listing.selectExpr("file_path", starts).repartition(tasks, "file_path", "start")
+    ranges = _ranges(_inspect(blocks, folder_uri, block_bytes), listing)
+    return _read(ranges.repartition(tasks, "file_path", "start"), folder_uri)
+
+
+def _inspect(blocks: DataFrame, folder_uri: str, block_bytes: int) -> DataFrame:
+    """Per block, its quotes and where its first record ends if it starts outside or inside some."""
+
+    def inspect(batches: Batches) -> Batches:
+        store, root = fs.FileSystem.from_uri(folder_uri)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with store.open_input_file(f"{root}/{row['file_path']}") as file:
+                block = file.read_at(block_bytes, row["start"])
+            text = block if row["start"] else block.removeprefix(BOM_UTF8).lstrip(b"\r\n")
+            codes = np.frombuffer(text, np.uint8)
+            quotes, breaks = np.flatnonzero(codes == ord('"')), np.flatnonzero(codes == ord("\n"))
+            parities = np.searchsorted(quotes, breaks) % 2
+            ends = row["start"] + len(block) - len(text) + breaks + 1
+            first_ends = [next(iter(ends[parities == parity]), None) for parity in (0, 1)]
+            figures = pa.RecordBatch.from_pylist([row | {"quotes": len(quotes)}])
+            yield figures.append_column("first_ends", pa.array([first_ends], pa.list_(pa.int64())))
+
+    return blocks.mapInArrow(inspect, _BLOCK_SCHEMA)
+
+
+def _ranges(blocks: DataFrame, listing: DataFrame) -> DataFrame:
+    """The bytes from each cut to the next. A file's first cut is where its header ends."""
+    in_file = "OVER (PARTITION BY file_path ORDER BY start)"
+    inside_quotes = f"int((sum(quotes) {in_file} - quotes) % 2)"
+    cuts = blocks.selectExpr("file_path", f"first_ends[{inside_quotes}] AS start").dropna()
+    return cuts.union(listing).selectExpr(
+        "file_path",
+        "start",
+        f"lead(start, 1, start) {in_file} - start AS length",
+        f"min(start) {in_file} AS header_length",
+    )
+
+
+def _read(ranges: DataFrame, folder_uri: str) -> DataFrame:
+    def read(batches: Batches) -> Batches:
+        store, root = fs.FileSystem.from_uri(folder_uri)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with store.open_input_file(f"{root}/{row['file_path']}") as file:
+                header = file.read_at(row["header_length"], 0)
+                content = header + file.read_at(row["length"], row["start"])
+            yield pa.record_batch({"file_path": [row["file_path"]], "content": [content]})
+
+    return ranges.mapInArrow(read, "file_path string, content binary")

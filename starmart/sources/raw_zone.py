@@ -1,7 +1,6 @@
 """The raw zone: untouched copies of the CSV exports in an object store, laid out by table."""
 
 from collections.abc import Iterator
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -41,10 +40,6 @@ def upload_folder(spark: SparkSession, folder: str, target: str | None) -> DataF
     return _put(_objects(listing, size="size_bytes"), target, folder)
 
 
-def _uri(spark: SparkSession, location: str) -> str:
-    return quote(FileSystem(spark, location).qualified(location), safe=":/@").replace("s3a:", "s3:")
-
-
 def _put(objects: DataFrame, target: str | None, folder: str | None = None) -> DataFrame:
     """Write the objects from executors, taking them from ``folder`` or else from their ``content``.
 
@@ -53,8 +48,8 @@ def _put(objects: DataFrame, target: str | None, folder: str | None = None) -> D
     """
     if not target:
         raise SettingsError("the raw zone needs a target location")
-    target_uri = _uri(objects.sparkSession, target)
-    folder_uri = folder and _uri(objects.sparkSession, folder)
+    target_uri = FileSystem(objects.sparkSession, target).arrow_uri(target)
+    folder_uri = folder and FileSystem(objects.sparkSession, folder).arrow_uri(folder)
 
     # Defined here, and using only pyarrow, so that executors need no copy of this package.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,9 +102,9 @@ class Transaction(Snapshot):
 
     scratch: str
 
-    def pin(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def pin(self, rows: DataFrame, partition_by: str | None = None, **options: int) -> DataFrame:
         """Compute ``rows`` once, for use until the transaction ends."""
-        return materialize(rows, self.scratch, partition_by)
+        return materialize(rows, self.scratch, partition_by, **options)
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Declare an empty table unless it exists."""

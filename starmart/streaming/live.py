@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.settings import Settings
-from starmart.sources.exports import read_exports
 from starmart.sources.staging import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Source, Staging
 from starmart.sources.store import TableStore
 from starmart.sources.weather import read_deliveries
@@ -26,9 +25,6 @@ class Inputs:
     spark: SparkSession
     settings: Settings
 
-    def exports(self) -> DataFrame:
-        return read_exports(self.spark, self.settings.location("exports"), stream=True)
-
     def deliveries(self) -> DataFrame:
         return read_deliveries(self.spark, self.settings.location("deliveries"), stream=True)
 
@@ -41,7 +37,7 @@ class Inputs:
 
 
 JOBS: dict[str, Callable[[Inputs, TableStore], DataStreamWriter]] = {
-    "exports": lambda inputs, store: files.land_exports(inputs.exports(), store),
+    "exports": lambda inputs, store: files.land_folder(inputs.settings.location("exports"), store),
     "weather": lambda inputs, store: files.ingest_weather(inputs.deliveries(), store),
     "weather_latest": lambda inputs, store: files.track_latest_weather(inputs.deliveries(), store),
     "orders": lambda inputs, store: orders.upsert_orders(inputs.rows(ORDERS), store),

@@ -37,16 +37,13 @@ def test_awkward_and_very_long_values_survive(store, table, line_end):
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_a_large_file_is_read_in_blocks_that_cut_through_records(
-    spark, store, tmp_path, configure, quoting
-):
-    configure({"spark.sql.files.maxPartitionBytes": "20k"})
+def test_a_large_file_is_read_in_blocks_that_cut_through_records(spark, store, tmp_path, quoting):
     records, folder = awkward_records(12_000), tmp_path / "in box" / "day+1 é"
     folder.mkdir(parents=True)
     header = ["id", "a", "b"]
     (folder / "notes.csv").write_bytes((BOM + csv_text(header, records, quoting=quoting)).encode())
     (folder / "shop_notes.csv").write_text("b,id\nsmall,file\n")
-    summary = land(read_exports(spark, str(folder.parent), large_bytes=1000), store)
+    summary = land(read_exports(spark, str(folder.parent), block_bytes=1000), store)
     assert rows_of(summary) == [("shop_notes", 2, 12_001, 3, 1)]
     expected = [(*record, "day+1 é/notes.csv") for record in records]
     expected.append(("file", None, "small", "day+1 é/shop_notes.csv"))
@@ -54,6 +51,19 @@ def test_a_large_file_is_read_in_blocks_that_cut_through_records(
     assert rows_of(landed) == in_order(expected)
 
 
+@pytest.mark.parametrize("block_bytes", [8, 9, 50])
+def test_blocks_may_be_shorter_than_a_record_or_the_header(spark, store, tmp_path, block_bytes):
+    records, folder = awkward_records(40), tmp_path / "exports"
+    header, row = ["id", "a long\nname", "b"], ("last", "no line", "end")
+    folder.mkdir()
+    text = f"{BOM}\r\n\n{csv_text(header, records)}\n\n{','.join(row)}"
+    (folder / "notes.csv").write_bytes(text.encode())
+    (folder / "unsent.csv").write_text("a header without a record or a line end " * 2)
+    summary = land(read_exports(spark, str(folder), block_bytes=block_bytes), store)
+    assert rows_of(summary) == [("shop_notes", 1, 41, 3, 0), ("shop_unsent", 1, 0, 1, 0)]
+    assert rows_of(store.read("shop_notes").drop("_source_file")) == in_order([*records, row])
+
+
 def test_files_combine_by_their_own_headers(store, table):
     files = [
         ("1/shop_sellers_dataset.csv", 'id,city\n1,"NA"\n\n2\n2\n'),
@@ -72,7 +82,7 @@ def test_files_combine_by_their_own_headers(store, table):
 def test_landing_replaces_the_table_unless_a_record_is_too_long(store, table):
     for content in ("id,city\n1,x\n", "id\n2\n"):
         land(table(EXPORTS_SCHEMA, [("a/sellers.csv", content)]), store)
-    with pytest.raises(PySparkException, match="record 2 of b/sellers.csv has 2 fields"):
+    with pytest.raises(PySparkException, match="b/sellers.csv has 2 fields, its header 1: 4,x"):
         land(table(EXPORTS_SCHEMA, [("b/sellers.csv", "id\n3\n4,x\n")]), store)
     assert rows_of(store.read("shop_sellers")) == [("2", "a/sellers.csv")]
 

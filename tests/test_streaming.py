@@ -15,6 +15,7 @@ from starmart.settings import Settings
 from starmart.sources.store import TableStore
 from starmart.streaming import alerts, files, items, live, orders, queries, sinks
 from tests.support import (
+    csv_text,
     item,
     order,
     payment,
@@ -182,6 +183,12 @@ def test_arriving_exports_widen_their_table_and_are_compacted(run, settings, mon
     assert len(stored.files("shop_sellers")) == 1
 
 
+def test_a_large_export_is_landed_whole(run, settings):
+    records = [(str(number), "two\nlines") for number in range(150_000)]
+    Path(settings.exports, "notes.csv").write_bytes(csv_text(["id", "text"], records).encode())
+    assert rows_of(run("exports").read("shop_notes").select("id", "text")) == sorted(records)
+
+
 def test_weather_files_feed_the_hourly_and_the_latest_table(run, settings):
     hour = ["2017-10-02T00:00"]
     for day, body in enumerate([weather_body(hour, [1]), weather_body(hour, [2]), "{"], 1):
