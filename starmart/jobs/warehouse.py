@@ -158,7 +158,7 @@ def _report(load: Transaction, staged: list[Row], orders: DataFrame) -> None:
     report = [(name, rows, loaded[name], rows - loaded[name], bad) for name, rows, bad in staged]
     for line in report:
         log.info("%s: %d rows staged, %d loaded, %d dropped, %d unreadable values", *line)
-    load.replace(LOAD_REPORT, literal_rows(load.spark, report, _LOAD_REPORT_SCHEMA))
+    load.replace(LOAD_REPORT, literal_rows(load.spark, report, _LOAD_REPORT_SCHEMA).coalesce(1))
 
 
 def validate(staging: Staging, mart: Mart) -> DataFrame:

@@ -44,10 +44,10 @@ def _with_order(
     lines: DataFrame, orders: DataFrame, tables: Tables, roles: Sequence[str]
 ) -> DataFrame:
     """Keys are resolved once per order, before the join multiplies it by its lines."""
-    context = with_key(orders, DIM_CUSTOMER, tables).selectExpr(
-        "order_id", "customer_key", "order_status", *(f"{role}_date" for role in roles)
+    context = with_key(with_date_keys(orders), DIM_CUSTOMER, tables).selectExpr(
+        "order_id", "customer_key", "order_status", *(f"{role}_date_key" for role in roles)
     )
-    return lookup(lines, with_date_keys(context), "order_id")
+    return lookup(lines, context, "order_id")
 
 
 def _declared_columns(rows: DataFrame, fact: Fact) -> DataFrame:

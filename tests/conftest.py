@@ -10,23 +10,30 @@ from starmart.sources.store import TableStore
 from tests import messy_shop
 from tests.support import small_shop, write_empty_shop, write_tables
 
-# Tests run many short queries, for which the JVM's optimising compiler costs more than it saves.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Tests run thousands of tiny stages. These settings cut their fixed costs and change no plan.
+_QUICK_STAGES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "4m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session with Spark's own defaults and an odd time zone, on which nothing may depend."""
+    """A session that plans as Spark does by default, in a time zone that nothing may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_QUICK_STAGES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -11,6 +11,7 @@ from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import first_per_key, mark_first_per_key
 from starmart.plans.queries import fact_order_items
 from starmart.reports.queries import monthly_sales_change, weather_hourly_latest
+from starmart.streaming.sinks import into_store
 from tests.support import final_plan
 
 ROWS = 60_000
@@ -21,6 +22,7 @@ def nothing_is_small(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.minPartitionNum": "16",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -48,6 +50,18 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
     assert largest_partition(lookup(skewed, resolved, "key")) < ROWS / 8
 
 
+def test_a_lookup_splits_a_hot_key_in_a_stream_batch_too(spark, skewed, store, tmp_path):
+    inbox, largest = str(tmp_path / "inbox"), []
+    skewed.write.parquet(inbox)
+    stream, keys = spark.readStream.schema(skewed.schema).parquet(inbox), skewed[["key"]].distinct()
+
+    def apply(_, batch) -> None:
+        largest.append(largest_partition(lookup(batch, keys, "key")))
+
+    into_store(stream, store, "test", apply).trigger(availableNow=True).start().awaitTermination()
+    assert len(largest) == 1 and largest[0] < ROWS / 4
+
+
 def test_copies_of_a_hot_key_are_thinned_out_before_the_shuffle(skewed):
     plan = final_plan(first_per_key(skewed, ["key"], ["value"]))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)

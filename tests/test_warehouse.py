@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.errors import CheckFailed, SettingsError, SourceError
-from starmart.jobs import models, queries, warehouse
+from starmart.jobs import models, publishing, queries, warehouse
 from starmart.jobs.publishing import AUDITS
 from starmart.jobs.runs import Step, run_history, run_steps
 from starmart.plans import facts
@@ -92,6 +92,22 @@ def test_a_load_that_fails_its_audit_leaves_the_earlier_star(staged, store, monk
     assert contents(store.snapshot()) == earlier
 
 
+def test_a_damaged_version_is_written_but_never_published(staged, store):
+    staging = staged()
+    complete = publishing.payment_tables(staging)
+    damaged = complete | {"fact_payments": complete["fact_payments"].where("order_id = 'o2'")}
+    expected = publishing.qualifying_totals(staging, FACT_PAYMENTS)
+    attempts = [
+        publishing.publish_audited(store, number, tables, FACT_PAYMENTS, expected)
+        for number, tables in enumerate([damaged, complete, damaged], 1)
+    ]
+    assert attempts == [
+        (1, 1, 11, False, None, None),
+        (2, 2, Decimal("28.50"), True, 2, 2),
+        (3, 1, 11, False, 2, 2),
+    ]
+
+
 def test_audits_refuse_what_a_typed_database_would(staged, store):
     staging = staged(raw_orders=[order("o1", delivered="2099-12-31", estimated="soon")])
     star = warehouse.rebuild(staging, store)
