@@ -61,10 +61,6 @@ class Source:
         """The staged form: every column as text, followed by the export that the row came in."""
         return ", ".join(f"{column} string" for column in (*self.columns, SOURCE_FILE))
 
-    def exported_before(self, month: str) -> Column:
-        """True for rows from an export older than that of ``month`` (YYYY-MM)."""
-        return F.col(SOURCE_FILE) < f"{self.name}_{month}"
-
 
 # The five times of an order, by the role that each plays in the star.
 ORDER_TIMES = {
@@ -176,15 +172,14 @@ def _as_declared(rows: DataFrame, source: Source, verify: bool) -> DataFrame:
 class Staging:
     """The staged sources, each opened on first use: ``staging[ORDERS]``.
 
-    ``unique_masters`` says that customers, products and sellers hold each id once, which saves
-    resolving them to current rows.
+    Plain tables name an export ``<source>_<month>.csv`` and hold each customer, product and seller
+    once. Exports that were ``landed`` lie in folders that start with their date, and may repeat any
+    id.
     """
 
-    def __init__(
-        self, spark: SparkSession, read: Callable[[Source], DataFrame], unique_masters: bool = False
-    ):
+    def __init__(self, spark: SparkSession, read: Callable[[Source], DataFrame], landed: bool):
         self.spark = spark
-        self.unique_masters = unique_masters
+        self.landed = landed
         self._read = read
         self._opened: dict[Source, DataFrame] = {}
 
@@ -195,17 +190,17 @@ class Staging:
         A declared column that a table lacks reads as null. With ``verify``, the star's seven
         sources are inspected at once, and such a column is an error.
         """
-        landed = TableStore(spark, folder).snapshot()
+        stored = TableStore(spark, folder).snapshot()
 
         def read(source: Source) -> DataFrame:
             path = f"{folder}/{source.table}.parquet"
-            if landed.tables:
-                return _as_declared(landed.read(_landed_table(landed, source)), source, verify)
+            if stored.tables:
+                return _as_declared(stored.read(_landed_table(stored, source)), source, verify)
             if verify:
                 return _as_declared(spark.read.parquet(path), source, verify)
             return spark.read.schema(source.schema).parquet(path)
 
-        staging = cls(spark, read, unique_masters=not landed.tables)
+        staging = cls(spark, read, landed=bool(stored.tables))
         if verify:
             side_by_side(spark, [partial(staging.__getitem__, source) for source in STAR_SOURCES])
         return staging
@@ -218,27 +213,33 @@ class Staging:
 
     def current(self, source: Source, needed: Sequence[str] | None = None) -> DataFrame:
         """One row per key; see :func:`current_rows`."""
-        if self.unique_masters and source in MASTER_SOURCES:
+        if self._holds_ids_once(source):
             return self[source]
         return current_rows(self[source], source, needed)
 
     def ids(self, source: Source) -> DataFrame:
         """The distinct non-null ids of a source."""
         ids = self[source].selectExpr(source.id)
-        return ids if self.unique_masters and source in MASTER_SOURCES else ids.dropna().distinct()
+        return ids if self._holds_ids_once(source) else ids.dropna().distinct()
 
     def before(self, month: str) -> "Staging":
         """Staging as it stood before the exports of ``month`` (YYYY-MM) arrived."""
-        return self._narrowed(lambda source, rows: rows.where(source.exported_before(month)))
+        return self._narrowed(lambda source, rows: rows.where(self._older(source, month)))
 
     def since(self, month: str) -> "Staging":
         """What the exports of ``month`` (YYYY-MM) and later brought."""
-        return self._narrowed(lambda source, rows: rows.where(~source.exported_before(month)))
+        return self._narrowed(lambda source, rows: rows.where(~self._older(source, month)))
 
     def of_orders(self, order_ids: DataFrame) -> "Staging":
         """All that was ever staged about some orders, given as a table of distinct ``order_id``."""
         return self._narrowed(lambda _, rows: lookup(rows, order_ids, "order_id", "left_semi"))
 
+    def _holds_ids_once(self, source: Source) -> bool:
+        return source in MASTER_SOURCES and not self.landed
+
+    def _older(self, source: Source, month: str) -> Column:
+        return F.col(SOURCE_FILE) < (month if self.landed else f"{source.name}_{month}")
+
     def _narrowed(self, narrow: Callable[[Source, DataFrame], DataFrame]) -> "Staging":
         """A view in which ``narrow`` is applied to orders, items and payments."""
 
@@ -246,4 +247,4 @@ class Staging:
             monthly = source in (ORDERS, ITEMS, PAYMENTS)
             return narrow(source, self[source]) if monthly else self[source]
 
-        return Staging(self.spark, read, self.unique_masters)
+        return Staging(self.spark, read, self.landed)

@@ -48,7 +48,8 @@ def track_monthly_sales(
     """Keep sales per purchase month while items arrive; the rest of ``staging`` is static.
 
     Each item's current row is stored with the month it counts for, if any. When a correction
-    replaces it, the totals lose what the old row gave and gain what the new one gives.
+    replaces it, the totals lose what the old row gave and gain what the new one gives. An item
+    whose order is not staged when it arrives is not counted.
     """
     sold = StagedMart(staging).sold().purchased_in(months).orders()
     order_months = materialize(sold.select("order_id", *named(month=month_start("purchase_date"))))

@@ -1,8 +1,7 @@
 """Run a stream job on folders into which files keep arriving.
 
-CSV exports and weather files are read from where the batch jobs read them, and go to the same
-stores. Order, item and payment rows arrive as Parquet files below ``<inbox>/raw_<source>/``. Every
-other job has a store of its own, ``<streams>/<job>``. Static tables are read when a job starts.
+CSV exports and weather files are read from where the batch jobs read them. Order, item and payment
+rows arrive as Parquet files in ``<inbox>/raw_<source>/``. Static tables are read when a job starts.
 """
 
 from collections.abc import Callable
@@ -57,14 +56,14 @@ JOBS: dict[str, Callable[[Inputs, TableStore], DataStreamWriter]] = {
     ),
 }
 
-# Jobs that continue the tables of a batch job → the location of those tables.
-_BATCH_STORES = {"exports": "staging", "weather": "weather"}
-
 
 def store_of(spark: SparkSession, settings: Settings, job: str) -> TableStore:
-    """Where ``job`` keeps its tables and its checkpoint."""
-    if job in _BATCH_STORES:
-        return TableStore(spark, settings.location(_BATCH_STORES[job]))
+    """Where ``job`` keeps its tables and its checkpoint. That of ``exports`` can serve as staging.
+
+    Only the weather shares its store with the batch job, because loading a file twice is harmless.
+    """
+    if job == "weather":
+        return TableStore(spark, settings.location("weather"))
     return TableStore(spark, f"{settings.location('streams')}/{job}")
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from starmart.cli import main, named_queries
 from starmart.sources.store import TableStore
-from tests.support import item, rows_of, small_shop, weather_body, write_exports, write_tables
+from tests.support import item, rows_of, small_shop, weather_body, write_exports
 
 
 @pytest.fixture
@@ -47,11 +47,14 @@ def test_uploads_and_weather_loads_can_be_queried(starmart, tmp_path, capsys):
         assert "|bay |2017-10-02|1 " in capsys.readouterr().out
 
 
-def test_increment_and_reload_follow_a_growing_staging(spark, starmart, tmp_path):
-    items = [item("o1"), item("o2", export="2017-04")]
-    write_tables(tmp_path / "staging", **small_shop(raw_order_items=items[:1]))
+def test_increment_and_reload_follow_newly_landed_exports(spark, starmart, tmp_path):
+    def land(day: str, tables: dict) -> None:
+        write_exports(tmp_path / "exports" / day, tables)
+        starmart("query", "land_csv_exports", tmp_path / "exports", f"target={tmp_path}/staging")
+
+    land("2017-03-31", small_shop(raw_order_items=[item("o1")]))
     assert starmart("increment", "--root", tmp_path) == 0
-    write_tables(tmp_path / "staging", **small_shop(raw_order_items=items))
+    land("2017-04-30", {"raw_order_items": [item("o2")]})
     assert starmart("increment", "--root", tmp_path, "--since", "2017-04") == 0
     assert starmart("reload", "--root", tmp_path, 201704) == 0
     store = TableStore(spark, str(tmp_path / "increments"))
