@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,34 +16,33 @@ from starmart.sources.store import Snapshot, TableStore
 
 BATCHES = 3
 
-# Given a table and a number of batches, says in which batch (from 0) each row is delivered.
-Batching = Callable[[DataFrame, int], Column]
 
+def export_date(name: str = SOURCE_FILE) -> str:
+    """The date or month in the name or path of an export, as a number that sorts like it."""
+    return f"int(rpad(regexp_replace({name}, '[^0-9]+', ''), 8, '0'))"
 
-def together(*columns: str) -> Batching:
-    """Batches in no particular order, in which rows that agree in ``columns`` stay together."""
-    return lambda _, batches: F.pmod(F.xxhash64(*columns), batches)
 
-
-def in_export_order(rows: DataFrame, batches: int) -> Column:
-    """Batches of about equal size from the oldest export on, for jobs that follow a clock."""
-    month = F.expr(f"try_cast(regexp_replace({SOURCE_FILE}, '[^0-9]', '') AS bigint)")
+def _with_batch(rows: DataFrame, position: str, batches: int) -> DataFrame:
+    """Add ``_batch``, which divides the rows about equally and rises with ``position`` from 0."""
+    placed = rows.selectExpr("*", f"{position} AS _position")
     shares = [number / batches for number in range(1, batches + 1)]
-    ends = rows.agg(F.percentile_approx(month, shares)).first()[0] or []
-    return sum((F.when(month > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    ends = placed.agg(F.percentile_approx("_position", shares, accuracy=100)).first()[0] or []
+    passed = " + ".join(["0", *(f"IF(_position > {end}, 1, 0)" for end in ends[:-1])])
+    return placed.selectExpr("* EXCEPT (_position)", f"{passed} AS _batch")
 
 
 def backfill(
     job: Callable[..., DataStreamWriter],
     tables: Sequence[DataFrame],
     store: TableStore,
-    batching: Batching = together(SOURCE_FILE),
+    position: str = export_date(),
     batches: int = BATCHES,
 ) -> Snapshot:
     """Deliver every row of ``tables`` to ``job``, which takes one stream per table and the store.
 
-    The job runs as a scheduled stream would: it starts, takes in what has arrived, stops, and
-    resumes from its checkpoint when the next batch of files is there.
+    Rows are delivered in the order of ``position``, a numeric SQL expression. The job runs as a
+    scheduled stream would: it starts, takes in what has arrived, stops, and resumes from its
+    checkpoint when the next batch of files is there.
     """
     if store.latest_version():
         raise SettingsError(f"{store.root} is in use; a backfill would deliver its rows twice")
@@ -52,7 +51,7 @@ def backfill(
         files = FileSystem(spark, folder)
 
         def open_stream(table: int, rows: DataFrame) -> DataFrame:
-            batched = rows.withColumn("_batch", batching(rows, batches))
+            batched = _with_batch(rows, position, batches)
             batched.write.parquet(f"{folder}/waiting/{table}", partitionBy="_batch")
             files.make_folder(f"{folder}/inbox/{table}")
             reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

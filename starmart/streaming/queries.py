@@ -14,15 +14,17 @@ from starmart.operators.frames import literal_rows, named, union_all
 from starmart.sources.exports import exports_in
 from starmart.sources.staging import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SOURCE_FILE, Staging
 from starmart.sources.store import open_store
-from starmart.sources.weather import DELIVERY_KEY, MEASURES, deliveries_in
+from starmart.sources.weather import MEASURES, deliveries_in
 from starmart.streaming import alerts, files, items, orders
-from starmart.streaming.backfill import backfill, in_export_order, together
+from starmart.streaming.backfill import backfill, export_date
+
+_RECEIVED = "unix_date(date(received_at))"
 
 
 def stream_export_landing(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land CSV exports as they arrive; the number of staged records of each file."""
     exports, store = exports_in(spark, folder), open_store(spark, target)
-    staged = backfill(files.land_exports, [exports], store, together("file_path"))
+    staged = backfill(files.land_exports, [exports], store, export_date("file_path"))
     origins = [literal_rows(spark, [], "source_file string, table_name string")]
     for table in staged.tables:
         origin = named(source_file=SOURCE_FILE, table_name=F.lit(table))
@@ -33,7 +35,7 @@ def stream_export_landing(spark: SparkSession, folder: str, target: str | None =
 def stream_weather_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Feed the hourly table from arriving weather files; one summary row per loaded file."""
     deliveries, store = deliveries_in(spark, folder), open_store(spark, target)
-    stored = backfill(files.ingest_weather, [deliveries], store, together(*DELIVERY_KEY))
+    stored = backfill(files.ingest_weather, [deliveries], store, _RECEIVED)
     summary = named(
         loaded_at="max(loaded_at)",
         row_count="count(*)",
@@ -47,7 +49,7 @@ def stream_weather_ingest(spark: SparkSession, folder: str, target: str | None =
 def stream_weather_latest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The latest reading per site and hour, upserted batch by batch."""
     deliveries, store = deliveries_in(spark, folder), open_store(spark, target)
-    stored = backfill(files.track_latest_weather, [deliveries], store, together(*DELIVERY_KEY))
+    stored = backfill(files.track_latest_weather, [deliveries], store, _RECEIVED)
     readings = files.LATEST_READINGS.read(stored)
     return readings.selectExpr("site", "observed_at", *MEASURES, "source_file", "loaded_at")
 
@@ -86,8 +88,7 @@ def stream_order_payment_match(
 def stream_overdue_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Alerts on orders that passed their estimated day undelivered, and when they were cleared."""
     staging, store = Staging.open(spark, folder), open_store(spark, target)
-    stored = backfill(alerts.alert_overdue, [staging[ORDERS]], store, in_export_order)
-    return alerts.ALERTS.read(stored)
+    return alerts.ALERTS.read(backfill(alerts.alert_overdue, [staging[ORDERS]], store))
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

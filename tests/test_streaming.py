@@ -14,13 +14,16 @@ from starmart.operators.ranking import greatest_first
 from starmart.settings import Settings
 from starmart.sources.store import TableStore
 from starmart.streaming import alerts, files, items, live, orders, queries, sinks
+from starmart.streaming.backfill import backfill
 from tests.support import (
+    assert_same_rows,
     csv_text,
     item,
     order,
     payment,
     rows_of,
     small_shop,
+    sql_result,
     weather_body,
     write_table,
     write_tables,
@@ -200,6 +203,25 @@ def test_weather_files_feed_the_hourly_and_the_latest_table(run, settings):
     assert run("weather").version == ingested.version
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_order_upsert",
+        "stream_order_payment_match",
+        "stream_monthly_sales",
+        "stream_weather_ingest",
+        "stream_weather_latest",
+    ],
+)
+def test_neither_batch_borders_nor_arrival_order_matter(spark, messy_tables, monkeypatch, name):
+    def scrambled(job, tables, store, position=None):
+        return backfill(job, tables, store, "hash(_metadata.row_index)", batches=4)
+
+    monkeypatch.setattr(queries, "backfill", scrambled)
+    result = getattr(queries, name)(spark, messy_tables)
+    assert_same_rows(rows_of(result), sql_result(messy_tables, name).fetchall())
+
+
 def test_a_live_job_continues_a_backfill_which_cannot_be_repeated(spark, run, settings, tmp_path):
     history = write_tables(tmp_path / "history", **small_shop())
     target = live.store_of(spark, settings, "orders").root
