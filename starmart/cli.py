@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -9,6 +10,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.errors import CheckFailed, SettingsError, SourceError
 from starmart.jobs.incremental import run_increment, run_reload
 from starmart.jobs.landing import run_upload
 from starmart.jobs.models import run_models
@@ -20,6 +22,8 @@ from starmart.session import build_session
 from starmart.settings import Settings
 from starmart.streaming import live
 
+log = logging.getLogger("starmart")
+
 QUERY_PACKAGES = ("jobs", "plans", "quality", "reports", "learning", "streaming")
 SHOWN_ROWS = 50
 
@@ -35,6 +39,15 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _option(word: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or else plain text."""
+    name, value = word.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     settings = argparse.ArgumentParser(add_help=False)
     for setting in fields(Settings):
@@ -66,14 +79,13 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a query on a folder of tables or files")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("folder")
-    query.add_argument("options", nargs="*", metavar="option=text", help="such as since=2018-03")
+    query.add_argument("options", nargs="*", type=_option, help="such as since=2018-03 strict=true")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = dict(option.split("=", 1) for option in args.options)
-    result = named_queries()[args.name](spark, args.folder, **options)
+    result = named_queries()[args.name](spark, args.folder, **dict(args.options))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -94,17 +106,7 @@ def _run_batch_job(spark: SparkSession, settings: Settings, args: argparse.Names
     return jobs[args.command]()
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Returns the exit code: 0, or 1 if the data failed a check."""
-    args = _parser().parse_args(arguments)
-    if args.command == "list":
-        for name, function in named_queries().items():
-            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
-        return 0
-
-    logging.basicConfig(format="%(name)s: %(message)s")
-    logging.getLogger("starmart").setLevel(logging.INFO)
-    spark = spark or build_session()
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     settings = Settings.from_session(spark, **vars(args))
     match args.command:
         case "query":
@@ -119,3 +121,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
                 run.report.show(SHOWN_ROWS, truncate=False)
             return 0 if run.succeeded else 1
     return 0
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Returns the exit code: 0, 1 if the data failed a check, or 2 for absent settings or input."""
+    args = _parser().parse_args(arguments)
+    if args.command == "list":
+        for name, function in named_queries().items():
+            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+        return 0
+
+    logging.basicConfig(format="%(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        return _run(spark or build_session(), args)
+    except (CheckFailed, SettingsError, SourceError) as error:
+        log.error(error)
+        return 1 if isinstance(error, CheckFailed) else 2

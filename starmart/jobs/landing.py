@@ -1,7 +1,8 @@
 """Land CSV exports as all-text staging tables, one per kind of file."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from zlib import crc32
 
@@ -25,10 +26,22 @@ from starmart.sources.exports import (
 from starmart.sources.staging import SOURCE_FILE
 from starmart.sources.store import TableStore, Transaction
 
+# The records of a file that comes as one row of more bytes than this are shared out among tasks.
+HUGE_ROW_BYTES = 8 * 2**20
+
 # A row holds a whole file, and a task holds a whole row group in memory.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
+@dataclass
+class _Layout:
+    """What the files of one table look like. The names are in their most usual order."""
+
+    file_count: int = 0
+    header_names: list[str] = field(default_factory=list)
+    has_huge_file: bool = False
+
+
 def run_upload(spark: SparkSession, settings: Settings) -> Run:
     """Keep untouched copies of a folder of exports in the raw zone."""
 
@@ -64,40 +77,45 @@ def write_records(load: Transaction, exports: DataFrame, replace: bool = False)
     The exports are read once and sorted into a folder per table, so that each table's write scans
     only its own files.
     """
-    files = with_header(csv_files(exports)).withColumn("table_name", staging_table_name())
+    files = with_header(csv_files(exports)).select(
+        "*",
+        *named(table_name=staging_table_name(), huge=f"octet_length(content) > {HUGE_ROW_BYTES}"),
+    )
     routed = load.pin(files, partition_by="table_name", **_SMALL_ROW_GROUPS)
-    file_counts, header_names = _layouts(routed)
+    layouts = _layouts(routed)
 
-    def write(table: str) -> None:
+    def write(table: str, layout: _Layout) -> None:
         stored = [] if replace or table not in load.tables else load.schema(table).names
-        columns = column_names(header_names[table], stored)
-        rows = records(routed.where(routed.table_name == table), columns)
+        columns = column_names(layout.header_names, stored)
+        own = routed.where(routed.table_name == table)
+        rows = records(own.where("NOT huge"), columns)
+        if layout.has_huge_file:
+            rows = rows.union(records(own.where("huge"), columns, rebalance=True))
         if replace:
             load.replace(table, rows)
         else:
             load.widen(table, rows.schema)
             load.append(table, rows)
 
-    side_by_side(load.spark, [partial(write, table) for table in file_counts])
-    return file_counts
-
+    side_by_side(load.spark, [partial(write, *each) for each in layouts.items()])
+    return {table: layout.file_count for table, layout in layouts.items()}
 
-def _layouts(files: DataFrame) -> tuple[dict[str, int], dict[str, list[str]]]:
-    """Per table, its number of files and all their header names, in the order most usual.
 
-    One row per table and name is collected. A file is counted with the first name of its header.
-    """
-    names = (
-        files.selectExpr("table_name", "file_path", "posexplode_outer(header) AS (place, name)")
-        .groupBy("table_name", "name")
-        .agg(*named(place="avg(place)", files="count(DISTINCT IF(place > 0, NULL, file_path))"))
+def _layouts(files: DataFrame) -> dict[str, _Layout]:
+    """Collects one row per table and header name. A file is counted with its first name."""
+    figures = named(
+        place="avg(place)", files="count(DISTINCT IF(place > 0, NULL, file_path))", huge="any(huge)"
     )
-    file_counts, header_names = Counter(), defaultdict(list)
-    for row in sorted(names.collect(), key=lambda row: (row.place or 0, row.name or "")):
-        file_counts[row.table_name] += row.files
+    names = files.selectExpr("*", "posexplode_outer(header) AS (place, name)")
+    found = names.groupBy("table_name", "name").agg(*figures).collect()
+    layouts = defaultdict(_Layout)
+    for row in sorted(found, key=lambda row: (row.place or 0, row.name or "")):
+        layout = layouts[row.table_name]
+        layout.file_count += row.files
+        layout.has_huge_file |= row.huge
         if row.name is not None:
-            header_names[row.table_name].append(row.name)
-    return file_counts, header_names
+            layout.header_names.append(row.name)
+    return layouts
 
 
 def column_names(header_names: Sequence[str], stored: Sequence[str] = ()) -> dict[str, str]:

@@ -4,7 +4,7 @@ Items, payments and reviews each have their own fact, because joining them would
 Lines without a match drop out; ``starmart.quality.rejects`` says which and why.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -23,9 +23,7 @@ from starmart.plans.schema import (
     Dimension,
     Fact,
 )
-
-# Gives the keyed dimension table of a name, such as ``Snapshot.read``.
-Tables = Callable[[str], DataFrame]
+from starmart.sources.store import Tables
 
 
 def with_key(rows: DataFrame, dimension: Dimension, tables: Tables) -> DataFrame:

@@ -28,6 +28,7 @@ from starmart.plans.schema import (
     Fact,
 )
 from starmart.sources.staging import CUSTOMERS, ORDERS, PRODUCTS, SELLERS, TRANSLATIONS, Staging
+from starmart.sources.store import Tables
 
 
 def persons(staging: Staging) -> DataFrame:
@@ -58,7 +59,7 @@ class Model:
     """A table, how to build it from staging and other models, and which models those are."""
 
     name: str
-    build: Callable[[Staging, facts.Tables], DataFrame]
+    build: Callable[[Staging, Tables], DataFrame]
     depends_on: tuple[str, ...] = ()
 
 
@@ -67,7 +68,7 @@ def _dimension_model(dimension: Dimension) -> Model:
 
 
 def _fact_model(fact: Fact, *dimensions: Dimension) -> Model:
-    def build(staging: Staging, tables: facts.Tables) -> DataFrame:
+    def build(staging: Staging, tables: Tables) -> DataFrame:
         lines = typed(staging[fact.source], fact.source)
         return facts.BUILDERS[fact](lines, _orders(staging, fact.date_roles), tables)
 

@@ -12,6 +12,7 @@ from starmart.plans.dimensions import keyed
 from starmart.plans.schema import DATE_ROLES, DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, Dimension
 from starmart.scratch import materialize
 from starmart.sources.staging import ITEMS, PAYMENTS, REVIEWS, Staging
+from starmart.sources.store import Tables
 
 
 def dim_date_extended(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +68,7 @@ def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def _orders_and_keys(
     staging: Staging, roles: Sequence[str], *others: Dimension
-) -> tuple[DataFrame, facts.Tables]:
+) -> tuple[DataFrame, Tables]:
     """The placed orders, and the keys of their persons and of the members of ``others``.
 
     A fact on its own needs none of the dimensions' attributes, so only the ids are numbered.

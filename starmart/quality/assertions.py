@@ -5,20 +5,18 @@ uniqueness tests and one join for all relationships, however many are declared.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from starmart.errors import CheckFailed
 from starmart.operators.frames import literal_rows, union_all
-from starmart.sources.store import Snapshot
+from starmart.sources.store import Snapshot, Tables
 
 WHOLE_ROW = "*"
 RESULT_SCHEMA = "model string, column_name string, test string, failures bigint, passed boolean"
 
-Tables = Callable[[str], DataFrame]
-
 
 @dataclass(frozen=True)
 class Assertion:

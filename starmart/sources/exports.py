@@ -97,17 +97,18 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def records(files: DataFrame, columns: Mapping[str, str], rebalance: bool = False) -> DataFrame:
     """One all-text row per record of ``files`` (from :func:`with_header`), with its lineage.
 
     ``columns`` maps header names to column names. Null tokens, and fields that a file or a short
-    record lacks, are null. A record with more fields than its header fails the job.
+    record lacks, are null. A record with more fields than its header fails the job. With
+    ``rebalance``, the records are shuffled before they are taken apart.
     """
     names = F.lit(list(columns)).cast("array<string>")
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
     too_long = """raise_error(format_string('a record of %s has %d fields, its header %d: %s',
         file_path, size(_found), _width, _record))"""
-    fields = (
+    lines = (
         files.withColumn("_places", places)
         .selectExpr("file_path", "content", "_places", "size(header) AS _width")
         .selectExpr(
@@ -115,8 +116,11 @@ def records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             f"posexplode(regexp_extract_all({_TEXT}, r'{_RECORD}', 0)) AS (_number, _record)",
         )
         .where("_number > 0")
-        .selectExpr("*", f"{_raw_fields('_record')} AS _found")
-        .selectExpr("*", f"IF(size(_found) > _width, {too_long}, _found) AS _fields")
+    )
+    if rebalance:
+        lines = lines.hint("rebalance", "_number")
+    fields = lines.selectExpr("*", f"{_raw_fields('_record')} AS _found").selectExpr(
+        "*", f"IF(size(_found) > _width, {too_long}, _found) AS _fields"
     )
     texts = (f"{_unquoted(f'get(_fields, _places[{n}])')} AS _text{n}" for n in range(len(columns)))
     values = (null_if_token(f"_text{n}").alias(name) for n, name in enumerate(columns.values()))

@@ -33,6 +33,9 @@ VERSIONS = "_versions"
 LOAD = "load="
 SMALL_FILE_BYTES = 8 * 2**20
 
+# Gives the table of a name, as ``Snapshot.read`` does.
+Tables = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:

@@ -99,4 +99,4 @@ def check_items(items: DataFrame, store: TableStore, staging: Staging) -> DataSt
         counts = rows.unionByName(faults, allowMissingColumns=True).fillna(0)
         accumulate(load, FAULT_COUNTS, counts, SOURCE_FILE)
 
-    return into_store(items.select("*", *flags), store, "check_items", apply)
+    return into_store(items.select("*", *flags), store, "check_items", apply, compact=True)

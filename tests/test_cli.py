@@ -33,6 +33,13 @@ def test_a_failed_check_ends_with_1_but_leaves_a_usable_warehouse(starmart, tmp_
     ]
 
 
+def test_absent_settings_and_strict_queries_have_their_exit_codes(starmart, messy_tables, caplog):
+    assert starmart("upload") == 2
+    assert starmart("query", "staging_cast_audit", messy_tables, "strict=false") == 0
+    assert starmart("query", "staging_cast_audit", messy_tables, "strict=true") == 1
+    assert "location is not set" in caplog.text and "unreadable values" in caplog.text
+
+
 def test_uploads_and_weather_loads_can_be_queried(starmart, tmp_path, capsys):
     inbox, zone = tmp_path / "inbox", tmp_path / "zone"
     write_exports(inbox, small_shop())

@@ -36,6 +36,16 @@ def test_awkward_and_very_long_values_survive(store, table, line_end):
     assert rows_of(store.read("shop_notes")) == in_order((*r, "day/notes.csv") for r in records)
 
 
+def test_a_huge_row_is_written_by_several_tasks(store, table, many_partitions, monkeypatch):
+    monkeypatch.setattr("starmart.jobs.landing.HUGE_ROW_BYTES", 100)
+    records = awkward_records(200)
+    files = [("1/notes.csv", csv_text(["id", "a", "b"], records)), ("2/notes.csv", "id\nsmall")]
+    land(table(EXPORTS_SCHEMA, files), store)
+    landed = store.read("shop_notes").select("id", "a", "b")
+    assert rows_of(landed) == in_order([*records, ("small", None, None)])
+    assert len(landed.inputFiles()) > 4
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_a_large_file_is_read_in_blocks_that_cut_through_records(spark, store, tmp_path, quoting):
     records, folder = awkward_records(12_000), tmp_path / "in box" / "day+1 é"

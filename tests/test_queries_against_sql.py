@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, rows_of, sql_result
 
 QUERIES = {name: query for name, query in named_queries().items() if name in crosscheck.names()}
 DATASETS = ("messy", "empty", "sf0.001")
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +19,7 @@ def answers(request, spark, tables_named):
 
     def answer(name, dataset):
         result = QUERIES[name](spark, tables_named(dataset))
-        return result.columns, rows_of(result)
+        return result.dtypes, rows_of(result)
 
     selected = (test for test in request.session.items if test.module is request.module)
     cases = [test.callspec.params for test in selected]
@@ -32,5 +33,6 @@ def answers(request, spark, tables_named):
 def test_query_matches_its_sql(answers, tables_named, name, dataset):
     columns, rows = answers[name, dataset].result()
     expected = sql_result(tables_named(dataset), name)
-    assert columns == list(expected.columns)
+    types = (SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
+    assert columns == list(zip(expected.columns, types, strict=True))
     assert_same_rows(rows, expected.fetchall())
