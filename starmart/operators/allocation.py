@@ -21,27 +21,35 @@ def allocate(
     ``block_lines`` lines, however many a key has. ``lines`` is read twice.
     """
     blocked = lines.selectExpr("*", f"floor({sequence} / {block_lines}) AS _block")
+    blocks = (
+        _block_shares(blocked, key)
+        .join(amounts, key, "left")
+        .selectExpr("* EXCEPT (amount)", "coalesce(amount, 0) AS _amount")
+    )
+    lines_so_far = f"OVER (PARTITION BY {key}, _block ORDER BY {sequence} ROWS UNBOUNDED PRECEDING)"
+    reached = (
+        blocked.join(blocks, [key, "_block"])
+        .selectExpr("*", "IF(_equally, 1, weight) AS _share")
+        .selectExpr("*", f"_earlier_shares + sum(_share) {lines_so_far} AS _reached")
+    )
+    with_line = rounded_ratio("_amount * _reached", "_all_shares")
+    without_line = rounded_ratio("_amount * (_reached - _share)", "_all_shares")
+    part = (with_line - without_line).cast(AMOUNT)
+    return reached.select(*lines.columns, part.alias("allocated_value"))
+
+
+def _block_shares(blocked: DataFrame, key: str) -> DataFrame:
+    """Per block: does its key share ``_equally``, and the shares of earlier and of all blocks."""
     whole_key = f"OVER (PARTITION BY {key})"
     blocks_so_far = f"OVER (PARTITION BY {key} ORDER BY _block ROWS UNBOUNDED PRECEDING)"
-    blocks = (
+    return (
         blocked.groupBy(key, "_block")
         .agg(*named(_weight="sum(weight)", _lines="count(*)"))
         .selectExpr("*", f"sum(_weight) {whole_key} = 0 AS _equally")
         .selectExpr(key, "_block", "_equally", "IF(_equally, _lines, _weight) AS _share")
         .selectExpr(
             "* EXCEPT (_share)",
-            f"sum(_share) {blocks_so_far} - _share AS _carry",
-            f"sum(_share) {whole_key} AS _whole",
+            f"sum(_share) {blocks_so_far} - _share AS _earlier_shares",
+            f"sum(_share) {whole_key} AS _all_shares",
         )
-        .join(amounts.selectExpr(key, "amount AS _amount"), key, "left")
     )
-    lines_so_far = f"OVER (PARTITION BY {key}, _block ORDER BY {sequence} ROWS UNBOUNDED PRECEDING)"
-    reached = (
-        blocked.join(blocks, [key, "_block"])
-        .selectExpr("*", "IF(_equally, 1, weight) AS _share")
-        .selectExpr("*", f"_carry + sum(_share) {lines_so_far} AS _reached")
-    )
-    with_line = rounded_ratio("coalesce(_amount, 0) * _reached", "_whole")
-    without_line = rounded_ratio("coalesce(_amount, 0) * (_reached - _share)", "_whole")
-    part = (with_line - without_line).cast(AMOUNT)
-    return reached.select(*lines.columns, part.alias("allocated_value"))

@@ -1,14 +1,17 @@
 """What is wrong with the sources before anything is built: keys, parents, headers and gaps."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starmart.concurrency import side_by_side
 from starmart.functions.dates import months_apart
 from starmart.operators.frames import named, one_row, union_all
 from starmart.operators.joins import lookup
 from starmart.plans.conformed import current_orders
 from starmart.quality.profiles import by_table
+from starmart.scratch import materialize
 from starmart.sources.exports import csv_files, source_name, with_header
 from starmart.sources.staging import (
     CUSTOMERS,
@@ -53,31 +56,26 @@ def key_uniqueness(staging: Staging, sources: Sequence[Source] = KEYED_SOURCES)
 def repeated_keys(staging: Staging, sources: Sequence[Source] = KEYED_SOURCES) -> DataFrame:
     """Keys with several rows. One version means plain copies; more mean that the row was changed.
 
-    Keys are counted first, so that only the rows of repeated keys are compared by content.
+    The repeated keys are found and stored first, so that only their rows are compared by content.
     """
-    rows = union_all(
-        staging[source].selectExpr(
+
+    def of_source(source: Source) -> DataFrame:
+        rows, key = staging[source], list(source.key)
+        repeated = materialize(rows.groupBy(key).count().where("count > 1").drop("count"))
+        counts = {
+            "row_count": "count(*)",
+            "version_count": f"count(DISTINCT struct({', '.join(source.attributes)}))",
+            "file_count": f"count(DISTINCT {SOURCE_FILE})",
+        }
+        groups = lookup(rows, repeated, key, "left_semi", nulls_match=True).groupBy(key)
+        return groups.agg(*named(**counts)).selectExpr(
             f"'{source.table}' AS table_name",
-            f"{source.id} AS order_id",
+            source.id,
             f"string({source.sequence or 'NULL'}) AS sequence_text",
-            f"array({', '.join(source.attributes)}) AS content",
-            SOURCE_FILE,
+            *counts,
         )
-        for source in sources
-    )
-    key = ["order_id", "sequence_text", "table_name"]
-    repeated = rows.groupBy(*key).count().where("count > 1").drop("count")
-    return (
-        lookup(rows, repeated, key, "left_semi", nulls_match=True)
-        .groupBy("table_name", "order_id", "sequence_text")
-        .agg(
-            *named(
-                row_count="count(*)",
-                version_count="count(DISTINCT content)",
-                file_count=f"count(DISTINCT {SOURCE_FILE})",
-            )
-        )
-    )
+
+    return union_all(side_by_side(staging.spark, [partial(of_source, s) for s in sources]))
 
 
 def orphan_keys(staging: Staging) -> DataFrame:

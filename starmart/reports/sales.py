@@ -18,6 +18,14 @@ REPORT_MONTHS = Span(date(2017, 1, 1), date(2018, 8, 31))
 
 ROLE_DATES = tuple(f"{role}_date" for role in DATE_ROLES)
 
+# Level of the calendar → what the days of one period share, and how that period is written.
+LEVELS = {
+    "year": ("year(purchase_date)", "yyyy"),
+    "quarter": ("trunc(purchase_date, 'quarter')", "yyyy-'Q'Q"),
+    "month": ("trunc(purchase_date, 'month')", "yyyy-MM"),
+    "weekday": ("weekday(purchase_date)", "EEEE"),
+}
+
 
 def monthly_series(mart: Mart, months: Span, *by: str) -> DataFrame:
     """``sales`` and ``previous_sales`` for every month, overall or per group that sold anything."""
@@ -57,42 +65,35 @@ def top_products(mart: Mart, k: int = 5) -> DataFrame:
 
 
 def calendar_rollup(mart: Mart) -> DataFrame:
-    """Items, orders, exact distinct buyers and money at every level of the calendar.
-
-    A person is first reduced to one row per month and weekday, which the calendar bounds. Those
-    rows are brought together once and fanned out to the five levels only afterwards.
-    """
+    """Items, orders, exact distinct buyers and money, overall and at each level of the calendar."""
     orders = (
         mart.sold()
         .purchased_in(CALENDAR)
         .items_per_order(
             "customer_unique_id",
             "purchase_date",
-            item_count="count(*)",
+            items="count(*)",
             sales="sum(price)",
             freight="sum(freight_value)",
         )
-        .selectExpr("*", "1 AS order_count")
+        .selectExpr("*", *(f"{group} AS {level}" for level, (group, _) in LEVELS.items()))
     )
-    counts = named(item_count="sum(item_count)", order_count="sum(order_count)")
-    money = named(sales=total("sales"), freight=total("freight"))
-    cell = named(month=month_start("purchase_date"), weekday="date_format(purchase_date, 'EEEE')")
-    periods = """explode(map(
-        'all', 'all',
-        'year', string(year(month)),
-        'quarter', year(month) || '-Q' || quarter(month),
-        'month', left(string(month), 7),
-        'weekday', weekday)) AS (level, period)"""
-    return (
-        orders.groupBy("customer_unique_id", *cell)
-        .agg(*counts, *money)
-        .repartition("customer_unique_id")
-        .selectExpr("*", periods)
-        .groupBy("customer_unique_id", "level", "period")
-        .agg(*counts, *money)
-        .groupBy("level", "period")
-        .agg(*counts, *named(buyer_count="count(*)"), *money)
+    figures = {
+        "item_count": "sum(items)",
+        "order_count": "count(*)",
+        "buyer_count": "count(DISTINCT customer_unique_id)",
+        "sales": total("sales"),
+        "freight": total("freight"),
+    }
+    periods = orders.groupingSets([[], *([level] for level in LEVELS)], *LEVELS).agg(
+        *named(first_day="min(purchase_date)", **figures)
+    )
+    labels = (
+        F.when(periods[level].isNotNull(), F.array(F.lit(level), F.date_format("first_day", form)))
+        for level, (_, form) in LEVELS.items()
     )
+    labelled = periods.withColumn("label", F.coalesce(*labels, F.lit(["all", "all"])))
+    return labelled.selectExpr("label[0] AS level", "label[1] AS period", *figures)
 
 
 def items_by_date_role(mart: Mart) -> DataFrame:

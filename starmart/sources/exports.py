@@ -23,9 +23,13 @@ EXPORTS_SCHEMA = "file_path string, content string"
 BLOCK_BYTES = 2**20
 
 # Possessive quantifiers keep matching linear and off the stack, whatever the length of a field.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
-_RECORD = rf"{_PLAIN_LINE}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_END = r"\r?\n|\z"
+_IN_QUOTES = r'"(?:[^"]++|"")*+"'
+_UP_TO_SEPARATOR = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_FIELD = f"(?:{_IN_QUOTES})?+{_UP_TO_SEPARATOR}"
+_LINE_WITHOUT_QUOTES = rf'[^"\r\n]++(?={_LINE_END})'
+_RECORD = f"{_LINE_WITHOUT_QUOTES}|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
+
 _TEXT = "IF(startswith(content, '\N{BYTE ORDER MARK}'), substr(content, 2), content)"
 _STEM = r"regexp_replace(substring_index(file_path, '/', -1), r'(_dataset)?\.csv\z', '')"
 

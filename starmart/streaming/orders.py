@@ -26,7 +26,11 @@ from starmart.sources.staging import (
 from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.streaming.sinks import KeyedTable, into_store
 
+# An order's times can only break ties between rows that have the same status.
+_UP_TO_STATUS = ("customer_id", "order_status")
+
 CURRENT_ORDERS = KeyedTable("orders", ORDERS.key, precedence(ORDERS.attributes))
+CURRENT_STATUSES = KeyedTable("order_statuses", ORDERS.key, precedence(_UP_TO_STATUS))
 CURRENT_PAYMENTS = KeyedTable("payments", PAYMENTS.key, precedence(PAYMENTS.attributes))
 LOCATIONS = KeyedTable("customer_locations", ["customer_unique_id"], latest_purchase_first())
 MATCHES = KeyedTable("order_payment_matches", ["order_id"])
@@ -101,7 +105,8 @@ def match_payments(orders: DataFrame, payments: DataFrame, store: TableStore) ->
     A stream-stream join could not take back a corrected payment. Instead both streams update their
     current rows in one transaction, and the orders that the batch mentions are matched again.
     """
-    orders, payments = keyed_rows(orders, ORDERS), keyed_rows(payments, PAYMENTS)
+    orders = keyed_rows(orders, ORDERS).select(*ORDERS.key, *_UP_TO_STATUS, SOURCE_FILE)
+    payments = keyed_rows(payments, PAYMENTS)
     both = orders.withColumn("is_order", F.lit(True)).unionByName(
         payments.withColumn("is_order", F.lit(False)), allowMissingColumns=True
     )
@@ -113,12 +118,12 @@ def match_payments(orders: DataFrame, payments: DataFrame, store: TableStore) ->
             load.spark,
             [
                 lambda: load.pin(batch.select("order_id").distinct()),
-                lambda: CURRENT_ORDERS.upsert(load, new_orders),
+                lambda: CURRENT_STATUSES.upsert(load, new_orders),
                 lambda: CURRENT_PAYMENTS.upsert(load, new_payments),
             ],
         )
-        sides = (table.read(load, among=mentioned) for table in (CURRENT_ORDERS, CURRENT_PAYMENTS))
-        MATCHES.upsert(load, _matches(*sides))
+        statuses = CURRENT_STATUSES.read(load, among=mentioned)
+        MATCHES.upsert(load, _matches(statuses, CURRENT_PAYMENTS.read(load, among=mentioned)))
 
     return into_store(both, store, "match_payments", apply)
 

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -58,6 +59,46 @@ def test_readers_accept_only_their_form(spark, reader):
     assert dict(zip(expected, found, strict=True)) == expected
 
 
+def mistyped(texts: list[str], count: int = 20_000) -> list[str]:
+    """Made-up typing errors: each of the texts with a few characters added, dropped or changed."""
+    random, results = Random(1), set()
+    for characters in map(list, random.choices(texts, k=count)):
+        for _ in range(random.randint(0, 2)):
+            place = random.randrange(len(characters) + 1)
+            typed = random.choices("0123456789 .,:+-TZe\t", k=random.randint(0, 1))
+            characters[place : place + random.randint(0, 1)] = typed
+        results.add("".join(characters))
+    return sorted(results)
+
+
+def test_mistyped_times_are_readable_only_if_python_writes_them_the_same(spark):
+    def expected(value: str) -> datetime | None:
+        try:
+            time = datetime.fromisoformat(value.strip(" ")).replace(microsecond=0, tzinfo=None)
+        except ValueError:
+            return None
+        return time if value.strip(" ") in (str(time), time.isoformat(), str(time.date())) else None
+
+    values = mistyped(["2016-02-29 23:59:50", "1500-02-28T20:00:00", "1000-10-30", "1582-10-10"])
+    found = evaluate(spark, "value string", values, casts.read_time("value"))
+    assert found == [expected(value) for value in values]
+
+
+def test_mistyped_money_is_read_as_python_decimals_read_it(spark):
+    def expected(value: str) -> Decimal | None:
+        signed = value.strip(" ")
+        whole, point, places = (signed[1:] if signed[:1] in "+-" else signed).partition(".")
+        fits = len(whole) <= 9 and len(places) <= 6
+        if not (fits and whole.isdigit() and (places.isdigit() or not point)):
+            return None
+        cents = Decimal(signed).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        return cents if abs(cents) < 100_000_000 else None
+
+    values = mistyped(["19.995", "-0.004999", "99999999.99", "000000012", "7"])
+    found = evaluate(spark, "value string", values, casts.read_money("value"))
+    assert found == [expected(value) for value in values]
+
+
 def test_strict_reader_lets_blanks_pass_and_names_an_unreadable_value(spark):
     strict = casts.strict(casts.read_integer, "units")
     assert evaluate(spark, "units string", ["4", " ", None], strict) == [4, None, None]
