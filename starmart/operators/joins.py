@@ -21,6 +21,9 @@ def lookup(
     just grouped by the key, or the result is about to be. A null-safe comparison is planned on
     derived keys, which rules out both cases. Null keys still match nothing unless
     ``nulls_match``, and a small ``table`` is still broadcast, by its measured size.
+
+    Skew is measured in compressed bytes, and rows that hold nothing but a hot key compress almost
+    to nothing. Count such rows per key before joining them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}

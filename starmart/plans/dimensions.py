@@ -24,7 +24,7 @@ from starmart.plans.schema import (
     Dimension,
 )
 from starmart.scratch import materialize
-from starmart.sources.staging import PRODUCTS, SELLERS, TRANSLATIONS, Staging
+from starmart.sources.staging import CUSTOMERS, ORDERS, PRODUCTS, SELLERS, TRANSLATIONS, Staging
 
 # English names of the two categories that the translation table is known to lack.
 CATEGORY_OVERRIDES = {
@@ -110,7 +110,9 @@ MEMBERS = {DIM_CUSTOMER: persons, DIM_PRODUCT: products, DIM_SELLER: sellers}
 def member_ids(staging: Staging, dimension: Dimension) -> DataFrame:
     """The business ids of a dimension's members, without the work of describing them."""
     if dimension is DIM_CUSTOMER:
-        return placed_orders(staging, []).select("customer_unique_id").distinct()
+        buyers = staging.current(ORDERS, ["customer_id"]).select("customer_id").distinct()
+        with_order = staging.current(CUSTOMERS).join(buyers, "customer_id")
+        return with_order.select("customer_unique_id").dropna().distinct()
     return staging.ids({DIM_PRODUCT: PRODUCTS, DIM_SELLER: SELLERS}[dimension])
 
 

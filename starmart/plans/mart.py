@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.errors import SourceError
 from starmart.functions.dates import Span, date_of_key
+from starmart.operators.compare import COPIES
 from starmart.operators.frames import named
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions
@@ -90,6 +91,10 @@ class Mart(ABC):
     def facts(self, fact: Fact, columns: Sequence[str]) -> DataFrame:
         """One row per row of ``fact``."""
 
+    @abstractmethod
+    def counted(self, fact: Fact, order_columns: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`facts` for order columns alone, where a row may stand for many ``copies``."""
+
     @abstractmethod
     def _per_order(self, fact: Fact, columns: Sequence[str], measures: dict) -> DataFrame: ...
 
@@ -110,6 +115,10 @@ class StagedMart(Mart):
         joined = lookup(self._lines(fact, columns), self.orders(*columns), "order_id")
         return joined.selectExpr(*columns)
 
+    def counted(self, fact: Fact, order_columns: Sequence[str] = ()) -> DataFrame:
+        counts = _summarised(self._lines(fact, []), ["order_id"], {COPIES: "count(*)"})
+        return counts.join(self.orders(*order_columns), "order_id").select(*order_columns, COPIES)
+
     def orders(self, *columns: str) -> DataFrame:
         """The orders in scope, with or without lines, with at least the given order columns."""
         dates = {*columns, "purchase_date"} if self.purchases else set(columns)
@@ -155,6 +164,9 @@ class StoredMart(Mart):
     def facts(self, fact: Fact, columns: Sequence[str]) -> DataFrame:
         return self._described(fact, columns).selectExpr(*columns)
 
+    def counted(self, fact: Fact, order_columns: Sequence[str] = ()) -> DataFrame:
+        return self._described(fact, order_columns).selectExpr(*order_columns, f"1L AS {COPIES}")
+
     def _per_order(self, fact: Fact, columns: Sequence[str], measures: dict) -> DataFrame:
         return _summarised(self._described(fact, columns), ["order_id", *columns], measures)
 

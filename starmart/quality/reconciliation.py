@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import read_unrounded_money
@@ -21,7 +21,7 @@ from starmart.plans.schema import (
     MEMBER_DIMENSIONS,
     Fact,
 )
-from starmart.quality.profiles import Figures, row_counts
+from starmart.quality.profiles import Figures, by_table, row_counts
 from starmart.quality.sources import key_counts
 from starmart.sources.staging import ITEMS, ORDERS, PAYMENTS, Staging
 
@@ -43,6 +43,10 @@ def _source_figures(staging: Staging, fact: Fact) -> DataFrame:
     return amounts.agg(*named(source_rows="count(*)", source_total=total("amount", EXACT)))
 
 
+def _fact_rows(mart: Mart, fact: Fact) -> DataFrame:
+    return mart.counted(fact).agg(*named(row_count=total(COPIES, "bigint")))
+
+
 def gate(staging: Staging, mart: Mart) -> DataFrame:
     """The hard checks: source keys are unique, and the facts lost neither a row nor a cent."""
     figures = one_row(
@@ -51,7 +55,7 @@ def gate(staging: Staging, mart: Mart) -> DataFrame:
         _source_figures(staging, FACT_ITEMS),
         staging[PAYMENTS].selectExpr("count(*) AS payment_rows"),
         mart.items("price").agg(*named(item_facts="count(*)", fact_total=total("price"))),
-        mart.facts(FACT_PAYMENTS, ["order_id"]).selectExpr("count(*) AS payment_facts"),
+        _fact_rows(mart, FACT_PAYMENTS).toDF("payment_facts"),
     )
     checks = ", ".join(f"'{name}', {a}::{EXACT}, {b}::{EXACT}" for name, (a, b) in GATE.items())
     one_per_row = f"stack({len(GATE)}, {checks}) AS (check_name, expected, observed)"
@@ -94,17 +98,20 @@ def reconcile(staging: Staging, fact: Fact, builds: Mapping[str, DataFrame]) ->
 def calendar_coverage(mart: Mart, span: Span = CALENDAR) -> DataFrame:
     """Per fact and date role, the rows without a date and those outside the calendar."""
 
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col(COPIES))))
+
     def figures(date: str) -> Figures:
         return {
-            "null_rows": f"count_if({date} IS NULL)",
-            "outside_rows": F.count_if(~span.holds(date)),
+            "null_rows": rows_where(F.isnull(date)),
+            "outside_rows": rows_where(~span.holds(date)),
             "min_key": date_key(f"min({date})"),
             "max_key": date_key(f"max({date})"),
         }
 
     def of_fact(fact: Fact) -> DataFrame:
         dates = [f"{role}_date" for role in fact.date_roles]
-        roles = per_column(mart.facts(fact, dates), {f"{d}_key": figures(d) for d in dates})
+        roles = per_column(mart.counted(fact, dates), {f"{d}_key": figures(d) for d in dates})
         return roles.selectExpr(f"'{fact.name}' AS fact_name", "*", "outside_rows = 0 AS passed")
 
     return union_all(of_fact(fact) for fact in FACTS)
@@ -112,10 +119,10 @@ def calendar_coverage(mart: Mart, span: Span = CALENDAR) -> DataFrame:
 
 def volumes(mart: Mart) -> DataFrame:
     """The ``row_count`` of each of the six tables."""
-    tables = {dimension.name: mart.ids(dimension) for dimension in MEMBER_DIMENSIONS}
-    tables |= {fact.name: mart.facts(fact, ["order_id"]) for fact in FACTS}
-    tables[DIM_DATE.name] = calendar(tables[FACT_ITEMS.name].sparkSession, CALENDAR)
-    return row_counts(tables)
+    facts = by_table({fact.name: _fact_rows(mart, fact) for fact in FACTS})
+    dimensions = {dimension.name: mart.ids(dimension) for dimension in MEMBER_DIMENSIONS}
+    dimensions[DIM_DATE.name] = calendar(facts.sparkSession, CALENDAR)
+    return row_counts(dimensions).unionByName(facts)
 
 
 def volume_changes(expectations: DataFrame, observed: DataFrame) -> DataFrame:
