@@ -4,23 +4,25 @@ from pyspark.sql import DataFrame
 
 from starmart.operators.frames import named
 from starmart.operators.joins import lookup
-from starmart.scratch import materialize
+from starmart.scratch import materialize, passing_folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """``(node, component)`` for each node of the links ``(a, b)`` other than a component's least.
 
     A component is named after its least node. Every pass re-attaches nodes to smaller ones until
     only stars remain; the number of passes grows with the logarithm of the longest chain, the
-    number of edges never grows, and no node's neighbours are ever collected.
+    number of edges never grows, and no node's neighbours are ever collected. The tables of the
+    passes are removed at the end; only the result stays, in ``folder``.
     """
     oriented = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(oriented.distinct())
-    while True:
-        nodes = materialize(_neighbourhoods(edges))
-        if nodes.where("lower_neighbours > 0 AND neighbours > 1").isEmpty():
-            return edges.toDF("node", "component")
-        edges = materialize(_small_star(_large_star(edges, nodes)))
+    with passing_folder(links.sparkSession, "components") as passes:
+        edges = materialize(oriented.distinct(), passes)
+        while True:
+            nodes = materialize(_neighbourhoods(edges), passes)
+            if nodes.where("lower_neighbours > 0 AND neighbours > 1").isEmpty():
+                return materialize(edges.toDF("node", "component"), folder)
+            edges = materialize(_small_star(_large_star(edges, nodes)), passes)
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

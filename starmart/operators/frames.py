@@ -18,6 +18,14 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
+def unused_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column, with which no column of ``rows`` starts."""
+    name = f"_{purpose}"
+    while any(column.lower().startswith(name) for column in rows.columns):
+        name = f"_{name}"
+    return name
+
+
 def computed_once(rows: DataFrame, **expressions: Column | str) -> DataFrame:
     """Add costly columns so that filters on them use the value instead of computing it again.
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from starmart.operators.frames import literal_rows, named
 from starmart.scratch import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -17,11 +17,13 @@ def number_rows(
     order: Sequence[Column | str],
     name: str,
     running_totals: dict[str, str] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Number all rows 1 to n in ``order``, with optional running totals (new name → measure).
 
     The rows are sorted into ranges ("blocks") and written once, which fixes the numbering even if
-    executors are lost later. One summary row per block then says where each block starts.
+    executors are lost later. One summary row per block then says where each block starts. The
+    blocks go to ``folder``, which must last as long as the result is used.
     """
     running_totals = running_totals or {}
     blocks = materialize(
@@ -32,26 +34,27 @@ def number_rows(
             "* EXCEPT (_tie_break)",
             "spark_partition_id() AS _block",
             f"{_ROW_IN_PARTITION} + 1 AS _place",
-        )
+        ),
+        folder,
     )
-    first_number, *first_totals = _block_offsets(blocks, ["1", *running_totals.values()])
+    offsets = _block_offsets(blocks, {name: "1", **running_totals})
     so_far = "OVER (PARTITION BY _block ORDER BY _place ROWS UNBOUNDED PRECEDING)"
     totals = [
-        f"{offset} + sum(coalesce({measure}, 0)) {so_far} AS {total}"
-        for (total, measure), offset in zip(running_totals.items(), first_totals, strict=True)
+        f"_before_{total} + sum(coalesce({measure}, 0)) {so_far} AS {total}"
+        for total, measure in running_totals.items()
     ]
-    return blocks.selectExpr(
-        f"{first_number} + _place AS {name}", "* EXCEPT (_block, _place)", *totals
+    return blocks.join(offsets.hint("broadcast"), "_block").selectExpr(
+        f"_before_{name} + _place AS {name}",
+        f"* EXCEPT (_place, {', '.join(offsets.columns)})",
+        *totals,
     )
 
 
-def _block_offsets(blocks: DataFrame, measures: Sequence[str]) -> list[str]:
-    """For each measure, an expression for its sum over all blocks before the row's own."""
-    sums = [F.expr(f"coalesce(sum({measure}), 0)") for measure in measures]
-    by_block = {row[0]: row[1:] for row in blocks.groupBy("_block").agg(*sums).collect()}
-    nothing = (0,) * len(measures)
-    preceding = [nothing, *(by_block.get(n, nothing) for n in range(max(by_block, default=0)))]
-    return [
-        f"array({', '.join(map(str, accumulate(values)))})[_block]"
-        for values in zip(*preceding, strict=True)
-    ]
+def _block_offsets(blocks: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """Each measure's sum over the blocks before each ``_block``: a row per shuffle partition."""
+    sums = {f"_before_{name}": f"coalesce(sum({measure}), 0)" for name, measure in measures.items()}
+    summary = blocks.groupBy("_block").agg(*named(**sums))
+    numbers, *amounts = list(zip(*sorted(summary.collect()), strict=True)) or [()]
+    before = (accumulate(values[:-1], initial=0 * values[0]) for values in amounts)
+    offsets = list(zip(numbers, *before, strict=True))
+    return literal_rows(blocks.sparkSession, offsets, summary.schema)
