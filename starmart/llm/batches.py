@@ -1,50 +1,20 @@
-"""Run vectorised Python on executors, in batches of bounded size."""
+"""Work on the texts of documents in batches of bounded size, on the executors."""
 
-import io
-import zipfile
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import lru_cache
-from pathlib import Path
-from typing import Any
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import starmart
-from starmart.filesystem import FileSystem
 from starmart.llm import ragged
-from starmart.scratch import session_folder
+from starmart.tasks import Columns, arrow_schema, supply_package
 
 # Texts are worked on in batches of about this size, whatever Spark's batches hold.
 BATCH_BYTES = 2 * 2**20
 
-Columns = Mapping[str, Any]
-
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that it need not be installed on them."""
-    if spark.sparkContext in _supplied:
-        return
-    package = Path(starmart.__file__).parent
-    if package.is_dir():
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as zipped:
-            for module in sorted(package.rglob("*.py")):
-                zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{session_folder(spark, 'code')}/{package.name}-tasks.zip"
-        files = FileSystem(spark, path)
-        files.write_bytes(path, archive.getvalue())
-        spark.sparkContext.addPyFile(files.qualified(path))
-    _supplied.add(spark.sparkContext)
-
 
 @lru_cache(maxsize=1)
 def resident[T](build: Callable[..., T], *arguments: Hashable) -> T:
@@ -62,11 +32,6 @@ def by_bytes(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]
     return ragged.balanced(pc.binary_length(texts).to_numpy(), batch_bytes)
 
 
-def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a Spark schema. It must be made on the submitting side."""
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
 def annotate(docs: DataFrame, describe: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``describe`` computes for a batch of texts.
 
@@ -84,21 +49,6 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], Columns], schema: s
     return docs.drop(*fields.names).select("*", F.inline(F.array(described(whole_text()))))
 
 
-def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """``mapInArrow`` for a function that yields its columns by name, in any array type."""
-    supply_package(rows.sparkSession)
-    fields = arrow_schema(schema)
-
-    def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch(dict(columns), fields)
-
-    typed.__name__ = work.__name__
-    return rows.mapInArrow(typed, schema)
-
-
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about :data:`BATCH_BYTES` of ``text``."""
     return (batch[part] for batch in batches for part in by_bytes(batch["text"]))

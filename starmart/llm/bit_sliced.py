@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import ragged
-from starmart.llm.tasks import Columns, map_batches
 from starmart.scratch import materialize
+from starmart.tasks import Columns, map_batches
 
 SCALE = 64
 INDEX_BLOCK_ROWS = 8192

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import ragged
-from starmart.llm.tasks import annotate, by_bytes, resident, supply_package
+from starmart.llm.batches import annotate, by_bytes, resident
 from starmart.llm.token_ids import SPLIT_PATTERN, by_fragments, pack_ids, unpack_ids
+from starmart.tasks import supply_package
 
 REMEMBERED_PAIRS = 2**18
 

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from starmart.llm import ragged
 from starmart.llm.shingles import ordered_sets, text_digest
-from starmart.llm.tasks import Columns, map_batches
 from starmart.operators.components import connected_components
 from starmart.operators.frames import named
 from starmart.operators.joins import lookup
 from starmart.scratch import materialize, passing_folder
+from starmart.tasks import Columns, map_batches
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

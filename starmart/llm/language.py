@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import gru, ragged
+from starmart.llm.batches import annotate, keep_where
 from starmart.llm.sampling import labelled_sample
-from starmart.llm.tasks import Columns, annotate, keep_where
+from starmart.tasks import Columns
 
 UNDETERMINED = "und"
 

@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import ragged
-from starmart.llm.tasks import Columns, map_batches, resident, text_batches, whole_text
+from starmart.llm.batches import resident, text_batches, whole_text
 from starmart.llm.token_ids import DocumentEncoder
 from starmart.operators.frames import literal_rows, named, unused_name
 from starmart.operators.numbering import number_rows
 from starmart.scratch import materialize
+from starmart.tasks import Columns, map_batches
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tasks import Columns, annotate, map_batches, text_batches, whole_text
+from starmart.llm.batches import annotate, text_batches, whole_text
 from starmart.llm.text_measures import Measures
 from starmart.operators.frames import named
+from starmart.tasks import Columns, map_batches
 
 SAMPLE_ROWS = 2000
 

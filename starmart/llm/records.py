@@ -27,18 +27,12 @@ from pyspark.sql import functions as F
 
 from starmart.filesystem import FileSystem
 from starmart.llm import ragged
+from starmart.llm.batches import BATCH_BYTES, resident, text_batches, whole_text
 from starmart.llm.checksums import masked_crc32c
-from starmart.llm.tasks import (
-    BATCH_BYTES,
-    Columns,
-    map_batches,
-    resident,
-    text_batches,
-    whole_text,
-)
 from starmart.llm.token_ids import ID_TYPE, DocumentEncoder
 from starmart.operators.frames import named
 from starmart.operators.numbering import number_rows
+from starmart.tasks import Columns, map_batches
 
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tasks import whole_text
+from starmart.llm.batches import whole_text
 from starmart.operators.frames import named, union_all
 from starmart.scratch import materialize, passing_folder
 

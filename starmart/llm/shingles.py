@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starmart.llm import ragged
-from starmart.llm.tasks import Columns, arrow_schema, map_batches, whole_text
+from starmart.llm.batches import whole_text
 from starmart.llm.words import split_words
+from starmart.tasks import Columns, arrow_schema, map_batches
 
 BLOCK_BYTES = 3 * 2**20
 BLOCKS_PER_BUCKET = 3

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from starmart.llm import ragged
 
 DECAY = 0.7
-MAX_GAP = 3
+MAX_GAP = 2
 
 _CODE_POINT_BITS = 21
 _EDGE = " "

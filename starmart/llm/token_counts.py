@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from starmart.llm import ragged
-from starmart.llm.tasks import annotate, by_bytes, resident
+from starmart.llm.batches import annotate, by_bytes, resident
 from starmart.llm.token_ids import open_tokenizer
 
 SEGMENT_BYTES = 256

@@ -22,8 +22,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_STARTS_NO_SPACE = bytes(
-    0x20 < byte < 0x7F or (byte >= 0xC0 and byte not in _SPACE_LEADS) for byte in range(256)
+# How special tokens begin. A tokenizer takes the text before one for a text that ends there.
+_SPECIAL_LEADS = b"<["
+_IS_SOLID = bytes(
+    (0x20 < byte < 0x7F or byte >= 0xC0) and byte not in _SPACE_LEADS + _SPECIAL_LEADS
+    for byte in range(256)
 )
 _IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 _IS_STOP = bytes(byte in b".,;:!?" for byte in range(256))
@@ -69,7 +72,7 @@ def split_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     raw = data.tobytes()
     solid, alphanumeric, stop = (
         np.frombuffer(raw.translate(table), bool)
-        for table in (_STARTS_NO_SPACE, _IS_ALPHANUMERIC, _IS_STOP)
+        for table in (_IS_SOLID, _IS_ALPHANUMERIC, _IS_STOP)
     )
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
@@ -124,6 +127,7 @@ def _follows_pattern(definition: bytes) -> bool:
         and not splitter["add_prefix_space"]
         and not parts["model"].get("dropout")
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and all(token["content"] == token["content"].strip() for token in added)
+        and all(token["content"].encode()[0] in _SPECIAL_LEADS for token in added)
+        and not any(token["content"][-1].isspace() for token in added)
         and len(split_fragments(added_texts)[0]) == len(added)
     )

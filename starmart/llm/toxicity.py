@@ -1,17 +1,17 @@
 """Score toxicity with a string-kernel support vector machine over sentences.
 
-The kernel of two sentences is the sum, over their pairs of words, of a power of the subsequence
+The kernel of two sentences is the sum, over their pairs of distinct words, of a power of the subsequence
 kernel. Nyström's method replaces it by features against a few hundred landmark words, on which a
 linear machine is trained. A sentence's margin is then a sum over its words, so scoring needs the
 kernel only once per distinct word.
 
 Labels may be given for single sentences or for whole documents. In a toxic document only some
 sentences are toxic, so training alternates between fitting and picking these (Andrews et al.,
-2002). Last, a logistic model turns the margins of a document's sentences into its score.
+2002). They are also shown with a character inserted into their telling words. Last, a logistic model turns the margins of a document's sentences into its score.
 """
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import ragged
+from starmart.llm.batches import annotate, by_bytes, keep_where, resident
 from starmart.llm.sampling import labelled_sample
 from starmart.llm.string_kernel import Landmarks
-from starmart.llm.tasks import Columns, annotate, by_bytes, keep_where, resident
 from starmart.llm.words import Memo, split_lines, split_words
+from starmart.tasks import Columns
 
 THRESHOLD = 0.7
 
@@ -37,10 +38,14 @@ KERNEL_POWER = 3
 # Text without sentence ends is judged in runs of this many words.
 SENTENCE_WORDS = 32
 # The machine is fitted on at most this many sentences of each class at a time.
-WORKING_SENTENCES = 6000
+WORKING_SENTENCES = 4000
 
-_ROUNDS = 3
+# A word is telling if the log likelihood ratio of its leaning to toxic texts exceeds this.
+_SIGNIFICANCE = 6.0
+_LEAST_TELLING_WORDS = 96
+_REFITS = 2
 _COST = 1.0
+_HARMLESS_BELOW = -0.75
 _KERNEL_BATCH_BYTES = 2**14
 
 
@@ -92,7 +97,7 @@ def fit_toxicity_model(
 
 @dataclass(frozen=True)
 class _Sentences:
-    """The ``words`` of a batch as places in its ``vocabulary``, grouped into sentences and texts."""
+    """Each sentence's distinct ``words`` as places in a ``vocabulary``, and each text's sentences."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -125,21 +130,34 @@ class _Sentences:
         starts = np.repeat(marks[:-1], runs) + SENTENCE_WORDS * ragged.ranges(0, runs)
         bounds = np.append(starts, number[-1])
         text_bounds = np.searchsorted(bounds, number[line_bounds[text_lines]])
-        return cls(known.dictionary, known.indices.to_numpy()[form[~continues]], bounds, text_bounds)
+
+        words = known.indices.to_numpy()[form[~continues]]
+        size = len(known.dictionary)
+        pairs = np.sort(ragged.owners(bounds) * size + words)
+        is_new = np.diff(pairs, prepend=-1) > 0
+        distinct_bounds = ragged.bounds_of(is_new)[bounds]
+        return cls(known.dictionary, pairs[is_new] % size, distinct_bounds, text_bounds)
+
+    def disguised(self, chosen: np.ndarray) -> "_Sentences":
+        """The same sentences with a foreign character in the middle of the chosen words."""
+        words = self.vocabulary.filter(chosen).to_pylist()
+        gapped = [f"{word[: len(word) // 2]}_{word[len(word) // 2 :]}" for word in words]
+        changed = pc.replace_with_mask(self.vocabulary, chosen, pa.array(gapped, pa.string()))
+        return replace(self, vocabulary=changed)
 
     def totals(self, per_word: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of a figure that is given for each word of the vocabulary."""
         return ragged.sums(per_word[self.words], self.bounds)
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """Per text: 1, its worst sentence, and how much is above harmless in all and per word."""
-        suspicion = np.square((margins.clip(-1, 1) + 1) / 2)
-        worst = np.zeros(len(self.text_bounds) - 1)
-        np.maximum.at(worst, ragged.owners(self.text_bounds), suspicion)
-        total = ragged.sums(suspicion + (margins - 1).clip(0) / 2, self.text_bounds)
+        """Per text: 1, and how far its sentences rise above harmless, in all and per word.
+
+        Sentences near the harmless margin of -1 add nothing, so length alone raises no score.
+        """
+        rise = (margins - _HARMLESS_BELOW).clip(0) / (1 - _HARMLESS_BELOW)
+        total = ragged.sums(rise * rise.clip(max=1), self.text_bounds)
         per_hundred_words = 100 * total / (np.diff(self.bounds[self.text_bounds]) + 100)
-        saturated = np.tanh(total / 2), np.tanh(per_hundred_words)
-        return np.column_stack([np.ones_like(worst), worst, *saturated])
+        return np.column_stack([np.ones_like(total), np.tanh(total / 2), np.tanh(per_hundred_words)])
 
 
 def _spelled_out(is_letter: np.ndarray, starts_line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +168,7 @@ def _spelled_out(is_letter: np.ndarray, starts_line: np.ndarray) -> tuple[np.nda
 
 
 def _kernel(landmarks: Landmarks, words: pa.Array) -> np.ndarray:
-    similarity = landmarks.kernel(words).astype(np.float32)
-    return np.multiply.reduce([similarity] * KERNEL_POWER)
+    return reduce(np.multiply, [landmarks.kernel(words).astype(np.float32)] * KERNEL_POWER)
 
 
 def _weighted(landmarks: Landmarks, weights: np.ndarray, words: pa.Array) -> pa.Array:
@@ -170,26 +187,39 @@ def _fit(sentences: _Sentences, toxic: np.ndarray, n_landmarks: int) -> Toxicity
     text = ragged.owners(sentences.text_bounds)
     suspect = toxic[text]
     if suspect.all() or not suspect.any():
-        return ToxicityModel((), (), -1.0, (-10.0, 0.0, 0.0, 0.0))
+        return ToxicityModel((), (), -1.0, (-10.0, 0.0, 0.0))
 
-    association = _association(sentences, toxic)
-    words = _choose_landmarks(sentences, association, n_landmarks)
+    # A sentence counts once however often it was copied. Every third harmless text is kept from
+    # the machine, so that the score is fitted to mistakes on unseen text as well.
+    rng = np.random.default_rng(0)
+    content = sentences.totals(rng.integers(2**56, size=len(sentences.vocabulary)))
+    unseen = ~toxic & (np.cumsum(~toxic & (np.diff(sentences.text_bounds) > 0)) % 3 == 0)
+    learned = ~pd.Index(2 * content + suspect).duplicated() & ~unseen[text]
+
+    significance = _significance(sentences, learned, toxic)
+    words = _choose_landmarks(sentences, significance, n_landmarks)
     landmarks = Landmarks(words)
     values, vectors = np.linalg.eigh(_kernel(landmarks, words).astype(float))
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+    disguised = sentences.disguised(significance > _SIGNIFICANCE)
 
-    # At first a sentence is as suspicious as its most telling word, and only the worst one counts.
-    margins = np.maximum.reduceat(association[sentences.words], sentences.bounds[:-1])
-    margins -= margins.max()
-    rng = np.random.default_rng(0)
-    for _ in range(_ROUNDS):
+    # At first a sentence is as suspicious as its most telling word.
+    margins = np.maximum.reduceat(significance[sentences.words], sentences.bounds[:-1])
+    margins -= _SIGNIFICANCE
+    for _ in range(_REFITS):
         is_worst = pd.Series(margins).groupby(text).rank("first", ascending=False).to_numpy() == 1
-        witnesses = rng.permutation(np.flatnonzero(suspect & (is_worst | (margins > 0))))
-        harmless = np.flatnonzero(~suspect)[np.argsort(-margins[~suspect], kind="stable")]
+        witnesses = rng.permutation(np.flatnonzero(learned & suspect & (is_worst | (margins > 0))))
+        harmless = np.flatnonzero(learned & ~suspect)
+        harmless = harmless[np.argsort(-margins[harmless], kind="stable")]
         rng.shuffle(harmless[WORKING_SENTENCES // 2 :])
-        chosen = np.append(witnesses[:WORKING_SENTENCES], harmless[:WORKING_SENTENCES])
-        features = _sentence_kernel(sentences, chosen, landmarks) @ whitening
-        *direction, bias = _support_vector_machine(features, suspect[chosen])
+        examples = [
+            _sentence_kernel(sentences, harmless[:WORKING_SENTENCES], landmarks),
+            _sentence_kernel(sentences, witnesses[:WORKING_SENTENCES], landmarks),
+            _sentence_kernel(disguised, witnesses[: WORKING_SENTENCES // 4], landmarks),
+        ]
+        features = np.vstack(examples) @ whitening
+        positive = np.arange(len(features)) >= len(examples[0])
+        *direction, bias = _support_vector_machine(features, positive)
         weights = whitening @ direction
         influence = _weighted(landmarks, weights, sentences.vocabulary)
         margins = sentences.totals(influence.to_numpy()) + bias
@@ -198,24 +228,27 @@ def _fit(sentences: _Sentences, toxic: np.ndarray, n_landmarks: int) -> Toxicity
     return ToxicityModel(tuple(words.to_pylist()), tuple(weights), bias, tuple(calibration))
 
 
-def _association(sentences: _Sentences, toxic: np.ndarray) -> np.ndarray:
-    """Per word, the smoothed log ratio of its rates among toxic and harmless texts."""
+def _significance(sentences: _Sentences, learned: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Per word, how unlikely its share of toxic texts is if it has at most a mild leaning."""
     size = len(sentences.vocabulary)
     text = ragged.owners(sentences.bounds[sentences.text_bounds])
-    text, word = np.divmod(pd.unique(text * size + sentences.words), size)
-    share = toxic[text].mean()
-    in_toxic, in_harmless = (np.bincount(word, flag[text], size) for flag in (toxic, ~toxic))
-    return np.log((in_toxic / share + 4) / (in_harmless / (1 - share) + 4))
+    counted = np.repeat(learned, np.diff(sentences.bounds))
+    text, word = np.divmod(pd.unique((text * size + sentences.words)[counted]), size)
+    counts = np.array([np.bincount(word, flag[text], size) for flag in (toxic, ~toxic)])
+    odds = counts.sum(axis=1, keepdims=True) * [[1.5], [1]]
+    expected = counts.sum(axis=0) * odds / odds.sum()
+    ratio = (counts * np.log(counts.clip(1e-9) / expected.clip(1e-9))).sum(axis=0)
+    return ratio * (counts[0] * odds[1] > 3 * counts[1] * odds[0])
 
 
-def _choose_landmarks(sentences: _Sentences, association: np.ndarray, count: int) -> pa.Array:
+def _choose_landmarks(sentences: _Sentences, significance: np.ndarray, count: int) -> pa.Array:
     """The most telling words, and as many harmless ones that are most often mistaken for them."""
     vocabulary = sentences.vocabulary
-    telling = np.argsort(-association, kind="stable")[: max(1, count // 2)]
-    strength = association[telling].clip(0) ** 2
-    likeness = _weighted(Landmarks(vocabulary.take(telling)), strength, vocabulary).to_numpy()
-    confusion = likeness * np.log1p(np.bincount(sentences.words, minlength=len(vocabulary)))
-    mistaken = np.argsort(-confusion * (association < 0.5), kind="stable")[: count // 2]
+    half = min(-(-count // 2), max(_LEAST_TELLING_WORDS, (significance > _SIGNIFICANCE).sum()))
+    telling = np.argsort(-significance, kind="stable")[:half]
+    likeness = _weighted(Landmarks(vocabulary.take(telling)), np.ones(len(telling)), vocabulary)
+    confusion = likeness.to_numpy() * np.log1p(np.bincount(sentences.words, None, len(vocabulary)))
+    mistaken = np.argsort(-confusion * (significance == 0), kind="stable")[:half]
     return vocabulary.take(np.union1d(telling, mistaken))
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starmart.llm import ragged
-from starmart.llm.tasks import by_bytes
+from starmart.llm.batches import by_bytes
 
 MEMO_BYTES = 48 * 2**20
 
