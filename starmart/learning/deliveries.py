@@ -18,8 +18,8 @@ from starmart.scratch import materialize
 # Orders purchased from this day on are predicted; earlier ones are learned from.
 SCORED_FROM = date(2018, 5, 1)
 
-# Longer deliveries and promises are placeholder dates and teach nothing.
-PLAUSIBLE_DAYS = 365
+# By default, longer deliveries and promises are taken for placeholder dates that teach nothing.
+LONGEST_LEARNED_DAYS = 365
 
 _GROUPS = ("seller_id", "delivery_state", "route")
 _FEATURES = (
@@ -28,13 +28,11 @@ _FEATURES = (
     "ln(sellers)",
     "ln(1 + freight)",
     "month(purchase_date) >= 11",
-    f"promised_days BETWEEN 0 AND {PLAUSIBLE_DAYS}",
-    f"IF(promised_days BETWEEN 0 AND {PLAUSIBLE_DAYS}, ln(1 + promised_days), 0)",
 )
 _LEAST_SPREAD = 0.01
 
 
-def _orders_with_features(mart: Mart, scored_from: date) -> DataFrame:
+def _orders_with_features(mart: Mart, scored_from: date, longest_days: int) -> DataFrame:
     """One row per delivered order. It arrives with its last parcel: the slowest seller counts."""
     days = ["purchase_date", "actual_days", "promised_days"]
     parcels = mart.purchased_in(CALENDAR).items_per_order(
@@ -46,7 +44,7 @@ def _orders_with_features(mart: Mart, scored_from: date) -> DataFrame:
         "estimated_delivery_date",
         freight="max(freight_value)",
     )
-    plausible = f"actual_days BETWEEN 0 AND {PLAUSIBLE_DAYS}"
+    plausible = f"actual_days BETWEEN 0 AND {longest_days}"
     learnable = f"purchase_date < DATE '{scored_from}' AND {plausible}"
     labelled = parcels.where("delivered_date IS NOT NULL").selectExpr(
         "* EXCEPT (delivered_date, estimated_delivery_date)",
@@ -66,16 +64,23 @@ def _orders_with_features(mart: Mart, scored_from: date) -> DataFrame:
     )
 
 
-def predict(mart: Mart, scored_from: date = SCORED_FROM) -> DataFrame:
-    """Delivered orders purchased from ``scored_from`` on, with predictions beside what happened."""
-    orders = materialize(_orders_with_features(mart, scored_from))
-    fit = fit_linear(orders, _FEATURES)
+def predict(
+    mart: Mart, scored_from: date = SCORED_FROM, longest_learned_days: int = LONGEST_LEARNED_DAYS
+) -> DataFrame:
+    """Delivered orders purchased from ``scored_from`` on, with predictions beside what happened.
+
+    A delivery of more than ``longest_learned_days`` is no training label, and a longer promise
+    counts as none. Every order is scored all the same, and predictions have no upper bound.
+    """
+    orders = materialize(_orders_with_features(mart, scored_from, longest_learned_days))
+    promised = f"promised_days BETWEEN 0 AND {longest_learned_days}"
+    fit = fit_linear(orders, [*_FEATURES, promised, f"IF({promised}, ln(1 + promised_days), 0)"])
     spread = max(fit.error * math.sqrt(3) / math.pi, _LEAST_SPREAD)
     margin = f"ln(1.5 + greatest(promised_days, -1)) - {fit.prediction}"
     return orders.where(f"purchase_date >= DATE '{scored_from}'").selectExpr(
         "order_id",
         "actual_days",
-        f"least(greatest(exp({fit.prediction}) - 1, 0), {PLAUSIBLE_DAYS}) AS predicted_days",
+        f"greatest(exp({fit.prediction}) - 1, 0) AS predicted_days",
         "actual_days > promised_days AS is_late",
         f"1 / (1 + exp(({margin}) / {spread}D)) AS late_probability",
     )

@@ -12,15 +12,19 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment(open_mart(spark, folder))
 
 
-def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+def late_delivery_risk(
+    spark: SparkSession, folder: str, longest_learned_days: int = deliveries.LONGEST_LEARNED_DAYS
+) -> DataFrame:
     """For recent orders, the probability at purchase of arriving late, beside whether they did."""
-    orders = deliveries.predict(open_mart(spark, folder))
+    orders = deliveries.predict(open_mart(spark, folder), longest_learned_days=longest_learned_days)
     return orders.where("is_late IS NOT NULL").select("order_id", "is_late", "late_probability")
 
 
-def delivery_days_estimate(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_days_estimate(
+    spark: SparkSession, folder: str, longest_learned_days: int = deliveries.LONGEST_LEARNED_DAYS
+) -> DataFrame:
     """For recent orders, the days to delivery as predicted at purchase, beside the actual days."""
-    orders = deliveries.predict(open_mart(spark, folder))
+    orders = deliveries.predict(open_mart(spark, folder), longest_learned_days=longest_learned_days)
     return orders.where("actual_days >= 0").select("order_id", "actual_days", "predicted_days")
 
 

@@ -125,6 +125,14 @@ def test_a_slow_seller_is_learned_without_looking_at_scored_deliveries(staged):
     assert_same_rows(predictions(scored_days=60), [quick, slow])
 
 
+def test_a_prediction_may_exceed_a_year(staged):
+    purchases = [date(2018, 4, 2) + timedelta(number) for number in range(30)]
+    orders = [order(str(d), "c1", "sent", str(d), str(d + timedelta(500))) for d in purchases]
+    mart = StagedMart(staged(raw_orders=orders, raw_order_items=[item(row[0]) for row in orders]))
+    (scored,) = deliveries.predict(mart, longest_learned_days=1000).collect()
+    assert scored.predicted_days == pytest.approx(500)
+
+
 def test_a_held_out_weight_is_estimated_from_freight_alone(staged):
     grams = {f"p{n}9": 100 * n for n in range(1, 30)} | {"hidden0": 1500}
     items = [("o1", str(n), p, "s1", "5", str(grams[p] / 50), "i.csv") for n, p in enumerate(grams)]
