@@ -94,7 +94,13 @@ def tables_named(tmp_path_factory, messy_tables):
         "tiny": write_tables(tmp_path_factory.mktemp("tiny"), **small_shop()),
         "empty": write_empty_shop(tmp_path_factory.mktemp("empty")),
     }
-    return lambda name: built.get(name) or str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+    def folder(name: str) -> str:
+        if name not in built and "TEST_DATA_DIR" not in os.environ:
+            pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
+        return built.get(name) or str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+    return folder
 
 
 @pytest.fixture
