@@ -4,14 +4,16 @@ Tests of one kind share their work: one scan per table for all row tests, one sh
 uniqueness tests and one join for all relationships, however many are declared.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from starmart.errors import CheckFailed
 from starmart.operators.frames import literal_rows, union_all
+from starmart.operators.joins import lookup
 from starmart.sources.store import Snapshot, Tables
 
 WHOLE_ROW = "*"
@@ -80,6 +82,26 @@ def _stacked(tables: Tables, entries: Iterable[tuple[str, str]]) -> DataFrame:
     )
 
 
+def _in_slots(tables: Tables, keys: Sequence[tuple[str, Sequence[str]]]) -> list[str]:
+    """For ``(table, columns)`` keys, select lists of one shape in which values keep their types.
+
+    There is a slot per type and place, and those that a key does not need are null.
+    """
+    filled = []
+    for table, columns in keys:
+        types, used, slots = dict(tables(table).dtypes), Counter(), {}
+        for column in columns:
+            kind = "bigint" if types[column].endswith("int") else types[column]
+            used[kind] += 1
+            slots[kind, used[kind]] = column
+        filled.append(slots)
+    every = sorted({slot for slots in filled for slot in slots})
+    return [
+        ", ".join(f"{slots.get(slot, 'NULL')}::{slot[0]} AS _{n}" for n, slot in enumerate(every))
+        for slots in filled
+    ]
+
+
 # An evaluator takes the tests of its kind by id. It returns ``(id, failures)`` rows to be summed.
 
 
@@ -92,25 +114,28 @@ def _matching_rows(tables: Tables, tests: dict[int, NoRowMatches]) -> DataFrame:
 
 
 def _repeated_values(tables: Tables, tests: dict[int, NoValueRepeats]) -> DataFrame:
-    values = []
-    for test_id, test in tests.items():
-        value = f"array({', '.join(f'string({column})' for column in test.columns)})"
+    slots, values = _in_slots(tables, [(t.model, t.columns) for t in tests.values()]), []
+    for (test_id, test), value in zip(tests.items(), slots, strict=True):
         counted = f"{test.columns[0]} IS NOT NULL" if test.skip_nulls else "true"
-        values.append((test.model, f"{test_id} AS id, {value} AS value, {counted} AS counted"))
-    occurrences = _stacked(tables, values).where("counted").groupBy("id", "value").count()
-    return occurrences.where("count > 1").selectExpr("id", "1L AS failures")
+        values.append((test.model, f"{test_id} AS id, {value}, {counted} AS counted"))
+    keys = _stacked(tables, values).where("counted").drop("counted")
+    return keys.groupBy(keys.columns).count().where("count > 1").selectExpr("id", "1L AS failures")
 
 
 def _missing_keys(tables: Tables, tests: dict[int, EveryKeyExists]) -> DataFrame:
-    targets: dict[tuple[str, str], int] = {}
-    children, parents = [], []
+    targets = list(dict.fromkeys((test.parent, test.parent_column) for test in tests.values()))
+    ends = [*targets, *((test.model, test.column_name) for test in tests.values())]
+    slots = dict(zip(ends, _in_slots(tables, [(t, [c]) for t, c in ends]), strict=True))
+    children = []
     for test_id, test in tests.items():
-        target = targets.setdefault((test.parent, test.parent_column), len(targets))
-        reference = f"string({test.column_name}) AS value, {target} AS target"
-        children.append((test.model, f"{test_id} AS id, {reference}"))
-        parents.append((test.parent, f"string({test.parent_column}) AS value, {target} AS target"))
-    used = _stacked(tables, children).dropna().groupBy("id", "value", "target").count()
-    missing = used.join(_stacked(tables, parents).distinct(), ["value", "target"], "left_anti")
+        target = targets.index((test.parent, test.parent_column))
+        reference = f"IF({test.column_name} IS NULL, NULL, {target}) AS target"
+        value = slots[test.model, test.column_name]
+        children.append((test.model, f"{test_id} AS id, {value}, {reference}"))
+    parents = [(end[0], f"{slots[end]}, {n} AS target") for n, end in enumerate(targets)]
+    known = _stacked(tables, parents).distinct()
+    used = _stacked(tables, children).dropna(subset="target").groupBy("id", *known.columns).count()
+    missing = lookup(used, known, known.columns, "left_anti", nulls_match=True)
     return missing.selectExpr("id", "count AS failures")
 
 
@@ -125,6 +150,7 @@ def count_failures(tests: Sequence[Assertion], tables: Tables) -> dict[Assertion
     """Run ``tests`` now and return those that failed, with their number of failures."""
     if not tests:
         return {}
+    tables = cache(tables)
     findings = union_all(
         evaluator(tables, of_kind)
         for kind, evaluator in _EVALUATORS.items()
