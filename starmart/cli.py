@@ -19,7 +19,7 @@ from starmart.jobs.runs import Run, run_history
 from starmart.jobs.warehouse import run_warehouse
 from starmart.jobs.weather import run_weather
 from starmart.session import build_session
-from starmart.settings import Settings
+from starmart.settings import DATASET_SETTING, Settings
 from starmart.streaming import live
 
 log = logging.getLogger("starmart")
@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     for setting in fields(Settings):
         settings.add_argument(f"--{setting.name.replace('_', '-')}")
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
+    parser.add_argument("--dataset", help="the prefix of the exports' names, if it is not shop")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def job(name: str, purpose: str) -> argparse.ArgumentParser:
@@ -107,6 +108,8 @@ def _run_batch_job(spark: SparkSession, settings: Settings, args: argparse.Names
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    if args.dataset:
+        spark.conf.set(DATASET_SETTING, args.dataset)
     settings = Settings.from_session(spark, **vars(args))
     match args.command:
         case "query":

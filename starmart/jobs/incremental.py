@@ -4,7 +4,7 @@ Every merge is one transaction. It also publishes ``<table>_changes``, the rows
 updated or deleted, so consumers downstream need not compare versions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_key
 from starmart.jobs.runs import RETRIES, Run, Step, run_steps
 from starmart.operators.compare import classify_changes
+from starmart.operators.frames import in_partitions
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions
-from starmart.plans.conformed import current_lines, typed_orders
-from starmart.plans.facts import laid_out, with_date_keys
+from starmart.plans.conformed import current_lines, current_orders, typed_orders, with_person
+from starmart.plans.facts import by_month, clustered, with_date_keys
 from starmart.plans.mart import StagedMart
 from starmart.plans.schema import DATE_ROLES, DIM_CUSTOMER, MONTH_KEY
 from starmart.settings import Settings
-from starmart.sources.staging import ITEMS, ORDERS, PAYMENTS, SOURCE_FILE, Staging
+from starmart.sources.staging import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SOURCE_FILE, Staging
 from starmart.sources.store import Snapshot, TableStore, Transaction
 
 PAYMENT_LEDGER = "payments"
 ITEM_FACTS = "item_facts"
-MONTHLY_ITEM_FACTS = "item_facts_by_month"
 
 
 def run_increment(spark: SparkSession, settings: Settings, since: str | None = None) -> Run:
@@ -35,7 +35,7 @@ def run_increment(spark: SparkSession, settings: Settings, since: str | None = N
     if since:
         actions = {
             "payments": partial(insert_payments, staging.since(since), store),
-            "customers": partial(merge_customers, staging, store),
+            "customers": partial(merge_customers, staging, staging.since(since), store),
             "items": partial(merge_item_facts, staging, staging.since(since), store),
         }
     else:
@@ -43,14 +43,13 @@ def run_increment(spark: SparkSession, settings: Settings, since: str | None = N
             "payments": partial(start_payments, staging, store),
             "customers": partial(start_customers, staging, store),
             "items": partial(start_item_facts, staging, store),
-            "months": partial(start_months, staging, store),
         }
     steps = [Step(name, action, RETRIES) for name, action in actions.items()]
     return run_steps(spark, settings, "increment", steps)
 
 
 def run_reload(spark: SparkSession, settings: Settings, months: Sequence[int]) -> Run:
-    """Rebuild some purchase months (YYYYMM) of the item fact that is stored by month."""
+    """Rebuild some purchase months (YYYYMM) of the stored item fact."""
     staging = Staging.open(spark, settings.location("staging"))
     store = TableStore(spark, settings.location("increments"))
     step = Step("months", partial(reload_months, staging, store, months), RETRIES)
@@ -85,18 +84,34 @@ def start_customers(staging: Staging, store: TableStore) -> None:
         load.replace(DIM_CUSTOMER.name, dimensions.keyed(dimensions.persons(staging), DIM_CUSTOMER))
 
 
-def merge_customers(staging: Staging, store: TableStore) -> None:
+def merge_customers(staging: Staging, batch: Staging, store: TableStore) -> None:
     """Overwrite changed locations and append new persons. No key changes and nobody is deleted.
 
-    Locations are worked out from all of ``staging``: a corrected order can stop being a person's
-    latest, and then an older order decides again. Only the differences are written.
+    ``batch`` is the new part of ``staging``. It affects the persons who have or had one of its
+    orders. A corrected order can stop being a person's latest, and then an older one decides again,
+    so all orders of these persons are resolved. Nobody else's rows are shuffled or compared.
     """
     name, key, person = DIM_CUSTOMER.name, DIM_CUSTOMER.key, [DIM_CUSTOMER.business_id]
     with store.transaction() as load:
+
+        def related(rows: DataFrame, known: DataFrame, wanted: str) -> DataFrame:
+            found = lookup(rows, known, known.columns, "left_semi")
+            return load.pin(found.select(wanted).distinct())
+
+        mentioned = load.pin(batch[ORDERS].select("order_id").distinct())
+        buyers = related(staging[ORDERS], mentioned, "customer_id")
+        affected = related(staging[CUSTOMERS], buyers, *person)
+        accounts = related(staging[CUSTOMERS], affected, "customer_id")
+        theirs = staging.of_orders(related(staging[ORDERS], accounts, "order_id"))
+        customers = staging.of_customers(accounts).current(CUSTOMERS)
+        placed = with_person(current_orders(theirs, ["purchase"]), customers)
+        located = dimensions.located_persons(lookup(placed, affected, person, "left_semi"))
+
         stored = load.read(name)
-        compared = classify_changes(stored, dimensions.persons(staging), person)
+        compared = classify_changes(lookup(stored, affected, person, "left_semi"), located, person)
         changed = load.pin(compared.where("action IN ('inserted', 'updated')"))
-        newcomers = dimensions.keyed(changed.where("action = 'inserted'").drop(key), DIM_CUSTOMER)
+        unkeyed = changed.where("action = 'inserted'").drop(key)
+        newcomers = dimensions.keyed(unkeyed, DIM_CUSTOMER, load.scratch)
         last_key = stored.selectExpr(f"coalesce(max({key}), 0)").scalar()
         inserts = newcomers.withColumn(key, F.col(key) + last_key)
         _apply(load, name, inserts.unionByName(changed.where("action = 'updated'")), person)
@@ -110,10 +125,20 @@ def item_facts_by_business_id(staging: Staging) -> DataFrame:
     return with_date_keys(StagedMart(staging).items(*ids, *dates, *rest))
 
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    return clustered(by_month(rows), ["purchase_date_key"])
+
+
+def _purchase_months(staging: Staging) -> DataFrame:
+    """Every ``order_id`` with each month in which one of its staged rows places it."""
+    dated = with_date_keys(typed_orders(staging[ORDERS], ["purchase"]))
+    return dated.select("order_id", month_key("purchase_date_key").alias(MONTH_KEY))
+
+
 def start_item_facts(staging: Staging, store: TableStore) -> None:
-    """Write the mergeable item fact anew."""
+    """Write the item fact anew, divided by purchase month."""
     with store.transaction() as load:
-        load.replace(ITEM_FACTS, item_facts_by_business_id(staging))
+        load.replace(ITEM_FACTS, _laid_out(item_facts_by_business_id(staging)), MONTH_KEY)
 
 
 def merge_item_facts(staging: Staging, batch: Staging, store: TableStore) -> None:
@@ -121,21 +146,30 @@ def merge_item_facts(staging: Staging, batch: Staging, store: TableStore) -> Non
 
     Only orders that the batch mentions are rebuilt. That covers items that waited for their order,
     stored items of changed orders, and facts that no longer qualify. Customers, products and
-    sellers are taken as unchanged.
+    sellers are taken as unchanged. Only months in which those orders are or were are read, and only
+    files with a changed row are written again. A change is logged with the month that it left.
     """
     with store.transaction() as load:
         mentioned = batch[ORDERS].select("order_id").union(batch[ITEMS].select("order_id"))
         touched = load.pin(mentioned.distinct())
-        stored = lookup(load.read(ITEM_FACTS), touched, "order_id", "left_semi")
-        rebuilt = item_facts_by_business_id(staging.of_orders(touched))
-        compared = classify_changes(stored, rebuilt, ITEMS.key)
-        _apply(load, ITEM_FACTS, compared.where("action <> 'unchanged'"), ITEMS.key)
-
-
-def _apply(load: Transaction, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        theirs = staging.of_orders(touched)
+        months = in_partitions(load.read(ITEM_FACTS), _purchase_months(theirs).drop("order_id"))
+        stored = lookup(months, touched, "order_id", "left_semi")
+        compared = classify_changes(stored, item_facts_by_business_id(theirs), ITEMS.key)
+        changes = compared.where("action <> 'unchanged'")
+        _apply(load, ITEM_FACTS, changes, [*ITEMS.key, MONTH_KEY], _laid_out)
+
+
+def _apply(
+    load: Transaction,
+    table: str,
+    changes: DataFrame,
+    stored_at: Sequence[str],
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     logged = load.replace(f"{table}_changes", changes)
-    outdated = logged.where("action <> 'inserted'").select(*keys)
-    load.replace_keys(table, outdated, logged.where("action <> 'deleted'"))
+    outdated = logged.where("action <> 'inserted'").select(*stored_at)
+    load.replace_keys(table, outdated, arrange(logged.where("action <> 'deleted'")))
 
 
 def with_last_action(stored: Snapshot, table: str, keys: Sequence[str]) -> DataFrame:
@@ -146,23 +180,12 @@ def with_last_action(stored: Snapshot, table: str, keys: Sequence[str]) -> DataF
     )
 
 
-def _by_month(staging: Staging) -> DataFrame:
-    return laid_out(item_facts_by_business_id(staging), ["purchase_date_key"])
-
-
-def start_months(staging: Staging, store: TableStore) -> None:
-    """Write the item fact anew, divided by purchase month."""
-    with store.transaction() as load:
-        load.replace(MONTHLY_ITEM_FACTS, _by_month(staging), MONTH_KEY)
-
-
 def reload_months(staging: Staging, store: TableStore, months: Sequence[int]) -> None:
     """Rebuild the given purchase months (YYYYMM). The files of other months stay as they are.
 
     Only orders that some staged row places in these months are resolved and joined.
     """
-    dated = with_date_keys(typed_orders(staging[ORDERS], ["purchase"]))
-    candidates = dated.where(month_key("purchase_date_key").isin(*months)).select("order_id")
+    candidates = _purchase_months(staging).where(F.col(MONTH_KEY).isin(*months)).drop(MONTH_KEY)
     with store.transaction() as load:
-        rebuilt = _by_month(staging.of_orders(load.pin(candidates.distinct())))
-        load.replace_partitions(MONTHLY_ITEM_FACTS, rebuilt, months)
+        rebuilt = item_facts_by_business_id(staging.of_orders(load.pin(candidates.distinct())))
+        load.replace_partitions(ITEM_FACTS, _laid_out(rebuilt), months)

@@ -16,22 +16,13 @@ from starmart.jobs.runs import RETRIES, Run, Step, run_steps
 from starmart.operators.frames import named, union_all
 from starmart.settings import Settings
 from starmart.sources import raw_zone
-from starmart.sources.exports import (
-    csv_files,
-    read_exports,
-    records,
-    staging_table_name,
-    with_header,
-)
+from starmart.sources.exports import csv_files, headers, read_exports, records
 from starmart.sources.staging import SOURCE_FILE
 from starmart.sources.store import TableStore, Transaction
 
 # The records of a file that comes as one row of more bytes than this are shared out among tasks.
 HUGE_ROW_BYTES = 8 * 2**20
 
-# A row holds a whole file, and a task holds a whole row group in memory.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
-
 
 @dataclass
 class _Layout:
@@ -46,8 +37,9 @@ def run_upload(spark: SparkSession, settings: Settings) -> Run:
     """Keep untouched copies of a folder of exports in the raw zone."""
 
     def upload() -> DataFrame:
-        exports, target = settings.location("exports"), settings.location("raw_zone")
-        return raw_zone.summarise(raw_zone.upload_folder(spark, exports, target))
+        target = settings.location("raw_zone")
+        exports = read_exports(spark, settings.location("exports"))
+        return raw_zone.summarise(raw_zone.upload(exports, target))
 
     return run_steps(spark, settings, "upload", [Step("upload", upload, RETRIES)])
 
@@ -74,23 +66,20 @@ def land(exports: DataFrame, store: TableStore) -> DataFrame:
 def write_records(load: Transaction, exports: DataFrame, replace: bool = False) -> dict[str, int]:
     """Add each file's records to its staging table and return the number of files per table.
 
-    The exports are read once and sorted into a folder per table, so that each table's write scans
-    only its own files.
+    Files are routed by their path. After a look at every header, each table's write opens only its
+    own files, and no copy of them is made on the way.
     """
-    files = with_header(csv_files(exports)).select(
-        "*",
-        *named(table_name=staging_table_name(), huge=f"octet_length(content) > {HUGE_ROW_BYTES}"),
-    )
-    routed = load.pin(files, partition_by="table_name", **_SMALL_ROW_GROUPS)
-    layouts = _layouts(routed)
+    huge = f"size_bytes > {HUGE_ROW_BYTES}" if "content" in exports.columns else "false"
+    files = csv_files(exports).withColumn("huge", F.expr(f"({huge}) IS TRUE"))
+    layouts = _layouts(headers(files, "staging_table", "huge"))
 
     def write(table: str, layout: _Layout) -> None:
         stored = [] if replace or table not in load.tables else load.schema(table).names
         columns = column_names(layout.header_names, stored)
-        own = routed.where(routed.table_name == table)
+        own = files.where(files.staging_table == table)
         rows = records(own.where("NOT huge"), columns)
         if layout.has_huge_file:
-            rows = rows.union(records(own.where("huge"), columns, rebalance=True))
+            rows = rows.union(records(own.where("huge"), columns).hint("rebalance"))
         if replace:
             load.replace(table, rows)
         else:
@@ -103,14 +92,12 @@ def write_records(load: Transaction, exports: DataFrame, replace: bool = False)
 
 def _layouts(files: DataFrame) -> dict[str, _Layout]:
     """Collects one row per table and header name. A file is counted with its first name."""
-    figures = named(
-        place="avg(place)", files="count(DISTINCT IF(place > 0, NULL, file_path))", huge="any(huge)"
-    )
+    figures = named(place="avg(place)", files="count_if(coalesce(place, 0) = 0)", huge="any(huge)")
     names = files.selectExpr("*", "posexplode_outer(header) AS (place, name)")
-    found = names.groupBy("table_name", "name").agg(*figures).collect()
+    found = names.groupBy("staging_table", "name").agg(*figures).collect()
     layouts = defaultdict(_Layout)
     for row in sorted(found, key=lambda row: (row.place or 0, row.name or "")):
-        layout = layouts[row.table_name]
+        layout = layouts[row.staging_table]
         layout.file_count += row.files
         layout.has_huge_file |= row.huge
         if row.name is not None:

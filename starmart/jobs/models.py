@@ -12,6 +12,7 @@ from starmart.errors import CheckFailed
 from starmart.jobs.landing import landing_step
 from starmart.jobs.runs import Run, Step, run_steps
 from starmart.operators.frames import literal_rows
+from starmart.plans.mart import STAGING_NOTE
 from starmart.plans.models import MODELS, Model
 from starmart.quality.assertions import Assertion, count_failures
 from starmart.quality.profiles import row_counts
@@ -53,6 +54,7 @@ def build_models(
     while ready := graph.get_ready():
         with store.transaction() as load:
             side_by_side(store.spark, [partial(_store, load, by_name[n], staging) for n in ready])
+            load.notes[STAGING_NOTE] = staging.location()
         built += ready
         failed |= count_failures([test for test in tests if test.model in ready], load.read)
         graph.done(*set(ready).difference(test.model for test in failed))

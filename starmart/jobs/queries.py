@@ -35,7 +35,7 @@ def land_csv_exports(spark: SparkSession, folder: str, target: str | None = None
 def land_review_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the review exports, with its free text exactly as it was written."""
     files = exports.csv_files(exports_in(spark, folder))
-    reviews = exports.with_header(files.where(exports.source_name() == REVIEWS.name))
+    reviews = files.where(files.source_name == REVIEWS.name)
     rows = exports.records(reviews, {name: name for name in REVIEWS.columns})
     return rows.withColumnRenamed(SOURCE_FILE, "source_file")
 
@@ -53,10 +53,22 @@ def warehouse_full_run(spark: SparkSession, folder: str, target: str | None = No
     return warehouse.run_warehouse(spark, settings).report
 
 
-def warehouse_rebuild(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Replace the whole star from staging; one row per table with its rows, last key and money."""
+def warehouse_rebuild(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    database: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Replace the whole star from staging; one row per table with its rows, last key and money.
+
+    The tables are registered and analysed in ``database``, which defaults to the setting
+    ``catalog_database``. With ``strict``, an unreadable value fails the load instead of being null.
+    """
     staging = Staging.open(spark, folder, verify=True)
-    return warehouse.describe(warehouse.rebuild(staging, open_store(spark, target)))
+    database = Settings.from_session(spark, catalog_database=database).catalog_database
+    checked, store = staging.strict() if strict else staging, open_store(spark, target)
+    return warehouse.describe(warehouse.rebuild(checked, store, database=database))
 
 
 def warehouse_validation_gate(
@@ -86,10 +98,15 @@ def model_full_run(spark: SparkSession, folder: str, target: str | None = None)
     return models.run_models(spark, settings).report
 
 
-def model_tables_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store the six unconstrained models; one row per model with its rows and money."""
-    store = open_store(spark, target)
-    models.build_models(Staging.open(spark, folder), store)
+def model_tables_build(
+    spark: SparkSession, folder: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store the six unconstrained models; one row per model with its rows and money.
+
+    With ``strict``, an unreadable value fails the build, and so does an empty one.
+    """
+    staging, store = Staging.open(spark, folder), open_store(spark, target)
+    models.build_models(staging.strict(allow_blank=False) if strict else staging, store)
     described = warehouse.describe(store.snapshot())
     return described.selectExpr("table_name AS model", "row_count", "measure_total")
 
@@ -134,7 +151,7 @@ def dim_customer_merge(
     """Store the customer dimension as of before ``since``, then merge in the later orders."""
     staging, store = Staging.open(spark, folder), open_store(spark, target)
     incremental.start_customers(staging.before(since), store)
-    incremental.merge_customers(staging, store)
+    incremental.merge_customers(staging, staging.since(since), store)
     return incremental.with_last_action(store.snapshot(), DIM_CUSTOMER.name, [DIM_CUSTOMER.key])
 
 
@@ -145,7 +162,8 @@ def fact_items_incremental_merge(
     staging, store = Staging.open(spark, folder), open_store(spark, target)
     incremental.start_item_facts(staging.before(since), store)
     incremental.merge_item_facts(staging, staging.since(since), store)
-    return incremental.with_last_action(store.snapshot(), incremental.ITEM_FACTS, ITEMS.key)
+    merged = incremental.with_last_action(store.snapshot(), incremental.ITEM_FACTS, ITEMS.key)
+    return merged.drop(MONTH_KEY)
 
 
 def fact_month_reload(
@@ -157,10 +175,10 @@ def fact_month_reload(
 ) -> DataFrame:
     """Store the item fact as of before ``since``, backfill ``months``, and sum up every month."""
     staging, store = Staging.open(spark, folder), open_store(spark, target)
-    incremental.start_months(staging.before(since), store)
+    incremental.start_item_facts(staging.before(since), store)
     incremental.reload_months(staging, store, months)
     return (
-        store.read(incremental.MONTHLY_ITEM_FACTS)
+        store.read(incremental.ITEM_FACTS)
         .groupBy(MONTH_KEY)
         .agg(
             *named(

@@ -1,10 +1,10 @@
 """The warehouse job: land the exports, create the star, load it and validate it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import side_by_side
@@ -13,11 +13,11 @@ from starmart.functions.measures import AMOUNT, total
 from starmart.jobs.landing import landing_step
 from starmart.jobs.publishing import Audit
 from starmart.jobs.runs import RETRIES, Run, Step, run_steps
-from starmart.operators.frames import literal_rows, named, union_all
+from starmart.operators.frames import literal_rows, named, union_all, watched
 from starmart.operators.series import calendar
 from starmart.plans import dimensions, facts
 from starmart.plans.conformed import current_lines, placed_orders
-from starmart.plans.mart import Mart, StoredMart
+from starmart.plans.mart import ROWS_NOTE, STAGING_NOTE, Mart, StoredMart
 from starmart.plans.schema import (
     CALENDAR,
     DIM_CUSTOMER,
@@ -33,11 +33,21 @@ from starmart.plans.schema import (
     Fact,
 )
 from starmart.quality.assertions import enforce
-from starmart.quality.profiles import by_table, column_statistics, row_counts
+from starmart.quality.profiles import STATISTICS_SCHEMA, column_statistics, row_counts
 from starmart.quality.reconciliation import gate
 from starmart.settings import Settings
 from starmart.sources.catalog import register
-from starmart.sources.staging import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, Staging
+from starmart.sources.staging import (
+    CUSTOMERS,
+    ITEMS,
+    MASTER_SOURCES,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    SELLERS,
+    Source,
+    Staging,
+)
 from starmart.sources.store import Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
@@ -70,10 +80,7 @@ def run_warehouse(
 
     def load() -> DataFrame:
         staging = Staging.open(spark, settings.location("staging"), verify=True)
-        star = rebuild(staging, store, audits)
-        if settings.catalog_database:
-            register(star, settings.catalog_database, [t.name for t in (*DIMENSIONS, *FACTS)])
-        return describe(star)
+        return describe(rebuild(staging, store, audits, settings.catalog_database))
 
     def validate_published() -> DataFrame:
         staging = Staging.open(spark, settings.location("staging"))
@@ -97,68 +104,89 @@ def create_schema(store: TableStore) -> None:
             load.create(fact.name, fact.schema, MONTH_KEY)
 
 
-def rebuild(staging: Staging, store: TableStore, audits: Sequence[Audit] = ()) -> Snapshot:
+def rebuild(
+    staging: Staging, store: TableStore, audits: Sequence[Audit] = (), database: str | None = None
+) -> Snapshot:
     """Replace the six tables together, with a load report and fresh statistics of the facts.
 
-    Readers keep the earlier version until all tables are written and have passed the ``audits``.
+    Orders, items and payments are read once: their figures are taken while they are loaded. Readers
+    keep the earlier version until all tables are written and have passed the ``audits``. The tables
+    are then registered in the catalog's ``database``, if given, and analysed for the optimiser.
     """
-    spark = staging.spark
+    spark, staged = staging.spark, {}
+
+    def watch(source: Source, rows: DataFrame) -> DataFrame:
+        rows, staged[source] = watched(rows, _staged_figures(source))
+        return rows
+
+    read_once = staging.changed(watch)
+    masters = union_all(staging[source].agg(*_staged_figures(source)) for source in MASTER_SOURCES)
     create_schema(store)
     with store.transaction() as load:
 
         def load_customers() -> DataFrame:
-            orders = load.pin(placed_orders(staging))
+            orders = load.pin(placed_orders(read_once))
             _load_dimension(load, DIM_CUSTOMER, dimensions.located_persons(orders))
             return orders
 
-        orders, staged, *_ = side_by_side(
+        orders, master_figures, *_ = side_by_side(
             spark,
             [
                 load_customers,
-                lambda: _staged_figures(staging),
+                masters.collect,
                 lambda: _load_dimension(load, DIM_PRODUCT, dimensions.products(staging)),
                 lambda: _load_dimension(load, DIM_SELLER, dimensions.sellers(staging)),
                 lambda: load.replace(DIM_DATE.name, calendar(spark, CALENDAR).to(DIM_DATE.schema)),
             ],
         )
-        side_by_side(spark, [partial(_load_fact, load, fact, staging, orders) for fact in FACTS])
-        closing = [partial(_refresh_statistics, load), partial(_report, load, staged, orders)]
+        counts = row_counts({ORDERS.name: orders} | {d.name: load.read(d.name) for d in DIMENSIONS})
+        fact_loads = [partial(_load_fact, load, fact, read_once, orders) for fact in FACTS]
+        sizes, *statistics = side_by_side(spark, [counts.collect, *fact_loads])
+        figures = [*master_figures, *(tuple(taken().values()) for taken in staged.values())]
+        closing = _reports(load, figures, dict(sizes), sum(statistics, []))
         side_by_side(spark, [*closing, *(partial(audit, load, staging) for audit in audits)])
-    return store.snapshot(load.version)
+        load.notes[STAGING_NOTE] = staging.location()
+    star = store.snapshot(load.version)
+    if database:
+        register(star, database, [table.name for table in (*DIMENSIONS, *FACTS)])
+    return star
 
 
 def _load_dimension(load: Transaction, dimension: Dimension, members: DataFrame) -> None:
-    load.replace(dimension.name, dimensions.keyed(members, dimension).to(dimension.schema))
+    keyed = dimensions.keyed(members, dimension, load.scratch)
+    load.replace(dimension.name, keyed.to(dimension.schema))
 
 
-def _load_fact(load: Transaction, fact: Fact, staging: Staging, orders: DataFrame) -> None:
+def _load_fact(load: Transaction, fact: Fact, staging: Staging, orders: DataFrame) -> list[tuple]:
+    """Store a fact and return the statistics of its columns, which the writing tasks take."""
     rows = facts.BUILDERS[fact](current_lines(staging, fact.source), orders, load.read)
-    load.replace(fact.name, facts.laid_out(rows, fact.cluster_by).to(fact.schema), MONTH_KEY)
-
-
-def _refresh_statistics(load: Transaction) -> None:
-    statistics = {fact.name: column_statistics(load.read(fact.name)) for fact in FACTS}
-    load.replace(STATISTICS, by_table(statistics))
+    months = facts.by_month(rows).to(fact.schema)
+    months, statistics = watched(months, column_statistics(months))
+    load.replace(fact.name, facts.clustered(months, fact.cluster_by), MONTH_KEY)
+    return [(fact.name, *column) for column in statistics().values()]
 
 
-def _staged_figures(staging: Staging) -> list[Row]:
-    """Per source, its rows and the values in them that cannot be read."""
-    figures = []
-    for source in (ORDERS, *_TARGETS):
-        unreadable = (F.count_if(is_unreadable(read, c)) for c, read in source.readers.items())
-        counts = named(rows="count(*)", unreadable=sum(unreadable, F.lit(0)))
-        figures.append(staging[source].agg(*named(name=F.lit(source.name)), *counts))
-    return union_all(figures).collect()
+def _staged_figures(source: Source) -> list[Column]:
+    """A source's name, its rows and the values in them that cannot be read."""
+    unreadable = (F.count_if(is_unreadable(read, c)) for c, read in source.readers.items())
+    return named(name=F.lit(source.name), rows="count(*)", unreadable=sum(unreadable, F.lit(0)))
 
 
-def _report(load: Transaction, staged: list[Row], orders: DataFrame) -> None:
-    """Store and log how many rows of each source the load dropped or merged into others."""
-    kept = {source.name: load.read(table.name) for source, table in _TARGETS.items()}
-    loaded = dict(row_counts({ORDERS.name: orders, **kept}).collect())
+def _reports(
+    load: Transaction, staged: list[tuple], sizes: dict[str, int], statistics: list[tuple]
+) -> list[Callable[[], DataFrame]]:
+    """Note and log what the load kept of each source; returns the writes of its two reports."""
+    sizes = sizes | {table: rows for table, _, rows, *_ in statistics}
+    load.notes[ROWS_NOTE] = {table.name: sizes[table.name] for table in (*DIMENSIONS, *FACTS)}
+    loaded = sizes | {source.name: sizes[table.name] for source, table in _TARGETS.items()}
     report = [(name, rows, loaded[name], rows - loaded[name], bad) for name, rows, bad in staged]
     for line in report:
         log.info("%s: %d rows staged, %d loaded, %d dropped, %d unreadable values", *line)
-    load.replace(LOAD_REPORT, literal_rows(load.spark, report, _LOAD_REPORT_SCHEMA).coalesce(1))
+    tables = {
+        LOAD_REPORT: literal_rows(load.spark, report, _LOAD_REPORT_SCHEMA),
+        STATISTICS: literal_rows(load.spark, statistics, f"table_name string, {STATISTICS_SCHEMA}"),
+    }
+    return [partial(load.replace, name, rows.coalesce(1)) for name, rows in tables.items()]
 
 
 def validate(staging: Staging, mart: Mart) -> DataFrame:

@@ -1,20 +1,25 @@
-"""Load weather deliveries into the hourly table, which keeps the rows of every file."""
+"""Load weather deliveries into the hourly table, which keeps the rows of every file.
+
+The table is divided by the day in each file's name, so the daily job and a file that comes again
+read only the rows of their own days, however long the history is.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.concurrency import side_by_side
 from starmart.errors import SourceError
 from starmart.jobs.runs import Run, Step, run_steps
-from starmart.operators.frames import named, spread
+from starmart.operators.frames import in_partitions, named, spread
 from starmart.operators.joins import lookup
 from starmart.quality.profiles import null_counts
 from starmart.scratch import cached, materialize
 from starmart.settings import Settings
 from starmart.sources import weather as feed
-from starmart.sources.store import TableStore, Transaction
+from starmart.sources.store import Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +28,11 @@ HOURLY = "weather_hourly"
 LOADS = "weather_loads"
 SET_ASIDE = "weather_set_aside"
 STALE_SITES = "weather_stale_sites"
+FETCH_DAY = "fetch_day"
 
-HOURLY_SCHEMA = """source_file string, entry_index int, site string, observed_at timestamp_ntz,
+HOURLY_SCHEMA = f"""source_file string, entry_index int, site string, observed_at timestamp_ntz,
     temperature_c double, humidity_pct double, precipitation_mm double, latitude double,
-    longitude double, loaded_at timestamp_ntz"""
+    longitude double, loaded_at timestamp_ntz, {FETCH_DAY} int"""
 
 # One row per delivery that was loaded; ``replaces`` is when the one that it replaced was received.
 LOADS_SCHEMA = "file_name string, received_at timestamp_ntz, replaces timestamp_ntz"
@@ -59,15 +65,30 @@ def write_deliveries(load: Transaction, deliveries: DataFrame) -> None:
 
 def _replace_files(load: Transaction, sound: DataFrame) -> None:
     """The log of loads says which files are known, so new files never search the hourly table."""
-    load.create(HOURLY, StructType.fromDDL(HOURLY_SCHEMA))
+    load.create(HOURLY, StructType.fromDDL(HOURLY_SCHEMA), FETCH_DAY)
     load.create(LOADS, StructType.fromDDL(LOADS_SCHEMA))
     arrived = sound.groupBy("file_name").agg(*named(received_at="max(received_at)"))
     known = load.read(LOADS).groupBy("file_name").agg(*named(replaces="max(received_at)"))
     compared = arrived.join(known, "file_name", "left")
     accepted = load.append(LOADS, compared.where("replaces IS NULL OR replaces < received_at"))
-    outdated = accepted.where("replaces IS NOT NULL").selectExpr("file_name AS source_file")
+    outdated = _file_keys(accepted.where("replaces IS NOT NULL"))
     documents = feed.last_received(sound).join(accepted.select("file_name"), "file_name")
-    load.replace_keys(HOURLY, outdated, feed.hourly_rows(documents))
+    by_day = documents.select("*", _fetch_day("file_name")).hint("rebalance", FETCH_DAY)
+    rows = feed.hourly_rows(by_day).select("*", _fetch_day("source_file"))
+    load.replace_keys(HOURLY, outdated, rows)
+
+
+def _fetch_day(name: str) -> Column:
+    return F.expr(f"int(left(substring_index({name}, '_', -1), 8)) AS {FETCH_DAY}")
+
+
+def _file_keys(files: DataFrame) -> DataFrame:
+    return files.select(F.col("file_name").alias("source_file"), _fetch_day("file_name"))
+
+
+def hourly_table(stored: Snapshot) -> DataFrame:
+    """The rows of all loaded files."""
+    return stored.read(HOURLY).drop(FETCH_DAY)
 
 
 def _set_aside(load: Transaction, checked: DataFrame) -> None:
@@ -80,13 +101,13 @@ def load_all(deliveries: DataFrame, store: TableStore) -> DataFrame:
     """Load every delivery and return the hourly table."""
     with store.transaction() as load:
         write_deliveries(load, spread(deliveries))
-    return load.read(HOURLY)
+    return hourly_table(load)
 
 
 def load_newest(deliveries: DataFrame, store: TableStore) -> DataFrame:
     """Load only each site's newest file, by name, and return the rows of those files.
 
-    The choice is made on names alone, so no other document is parsed. A site whose newest file is
+    The choice is made on names alone, so no other file is opened. A site whose newest file is
     unsound gets no rows and is listed in ``weather_stale_sites``; an older file never stands in.
     """
     names = deliveries.select("file_name")
@@ -96,9 +117,10 @@ def load_newest(deliveries: DataFrame, store: TableStore) -> DataFrame:
     newest = materialize(well_named.groupBy("site").agg(*named(file_name="max(file_name)")))
     with store.transaction() as load:
         write_deliveries(load, lookup(deliveries, newest, "file_name", "left_semi"))
-        chosen = newest.selectExpr("file_name AS source_file")
-        rows = lookup(load.read(HOURLY), chosen, "source_file", "left_semi")
-        stale = newest.join(rows.select("site").distinct(), "site", "left_anti")
+        chosen = _file_keys(newest)
+        recent = in_partitions(load.read(HOURLY), chosen.select(FETCH_DAY)).drop(FETCH_DAY)
+        rows = lookup(recent, chosen, "source_file", "left_semi")
+        stale = newest.join(load.read(LOADS), "file_name", "left_anti").select(newest.columns)
         stale_count, shape = side_by_side(
             load.spark, [lambda: load.replace(STALE_SITES, stale).count(), null_counts(rows).first]
         )
@@ -110,4 +132,4 @@ def load_newest(deliveries: DataFrame, store: TableStore) -> DataFrame:
 
 def latest_view(store: TableStore) -> DataFrame:
     """The stored hourly table resolved to the most recently loaded reading per site and hour."""
-    return feed.latest_per_hour(store.read(HOURLY))
+    return feed.latest_per_hour(hourly_table(store.snapshot()))

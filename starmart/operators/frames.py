@@ -1,10 +1,10 @@
 """Small conveniences for putting DataFrames together."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +35,28 @@ def computed_once(rows: DataFrame, **expressions: Column | str) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named(**expressions)))))
 
 
+def watched(rows: DataFrame, figures: Sequence[Column]) -> tuple[DataFrame, Callable[[], dict]]:
+    """The same rows, and a function that gives their ``figures`` once an action has used them.
+
+    The figures are taken on the way. Only if Spark left the rows out, because the other side of a
+    join was empty, do they cost a scan of their own.
+    """
+    observation = Observation()
+    return (
+        rows.observe(observation, *figures),
+        lambda: observation.get or rows.agg(*figures).first().asDict(),
+    )
+
+
+def in_partitions(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows in the partitions that the one column of ``values`` names; no other is read.
+
+    This collects one value per partition, which is less than planning the scan does.
+    """
+    (column,) = values.columns
+    return rows.where(F.col(column).isin([value for (value,) in values.distinct().collect()]))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)

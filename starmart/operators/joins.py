@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.scratch import materialize
+
+# A key with more rows than this on the multiplying side of a join is joined in tiles of this size.
+TILE_ROWS = 256
+
 
 def lookup(
     rows: DataFrame,
@@ -34,6 +39,33 @@ def lookup(
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def crowded_keys(table: DataFrame, on: str) -> DataFrame | None:
+    """The keys that fill more than one tile, with their number of ``_tiles``, if there are any."""
+    tiles = table.groupBy(on).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS _tiles"))
+    crowded = tiles.where(f"_tiles > 1 AND {on} IS NOT NULL")
+    return None if crowded.isEmpty() else materialize(crowded)
+
+
+def fan_out(rows: DataFrame, table: DataFrame, on: str, crowded: DataFrame | None) -> DataFrame:
+    """Like :func:`lookup` where ``table`` repeats keys, so that a key's rows multiply.
+
+    Adaptive execution sees only the input of a join, which is small beside such a product. So the
+    table's rows of the :func:`crowded_keys` are dealt into tiles, and each tile meets the key's
+    ``rows`` in a task of its own.
+    """
+    if crowded is None:
+        return lookup(rows, table, on)
+    tile = F.expr("monotonically_increasing_id() % _tiles")
+    dealt = materialize(lookup(table, crowded, on).withColumn("_tile", tile).drop("_tiles"))
+    repeated = lookup(rows, crowded, on).selectExpr(
+        "* EXCEPT (_tiles)", "explode(sequence(0L, _tiles - 1)) AS _tile"
+    )
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, on, "_tile") for side in (repeated, dealt))
+    others = lookup(rows, lookup(table, crowded, on, "left_anti"), on)
+    return others.unionByName(left.join(right, [on, "_tile"]).drop("_tile"))
+
+
 def drill_across(summaries: Sequence[DataFrame], on: str, how: str = "full") -> DataFrame:
     """Set facts side by side after each was reduced to one row per ``on``.
 

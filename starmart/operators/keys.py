@@ -7,13 +7,15 @@ from starmart.errors import CheckFailed
 from starmart.operators.numbering import number_rows
 
 
-def with_gapless_key(members: DataFrame, business_id: str, key: str) -> DataFrame:
+def with_gapless_key(
+    members: DataFrame, business_id: str, key: str, folder: str | None = None
+) -> DataFrame:
     """Put ``key`` in front: 1 to n by ascending business id, a null id last.
 
     Repeats of an id are ordered by their other columns, so a rebuild gives the same table.
     """
     others = [column for column in members.columns if column != business_id]
-    return number_rows(members, [F.asc_nulls_last(business_id), *others], key)
+    return number_rows(members, [F.asc_nulls_last(business_id), *others], key, folder=folder)
 
 
 def hash_key(*columns: str) -> Column:

@@ -116,9 +116,9 @@ def member_ids(staging: Staging, dimension: Dimension) -> DataFrame:
     return staging.ids({DIM_PRODUCT: PRODUCTS, DIM_SELLER: SELLERS}[dimension])
 
 
-def keyed(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension table: its members under gapless surrogate keys."""
-    return with_gapless_key(members, dimension.business_id, dimension.key)
+def keyed(members: DataFrame, dimension: Dimension, folder: str | None = None) -> DataFrame:
+    """The dimension table: its members under gapless surrogate keys, numbered in ``folder``."""
+    return with_gapless_key(members, dimension.business_id, dimension.key, folder)
 
 
 def extended_calendar(staging: Staging, span: Span = CALENDAR) -> DataFrame:

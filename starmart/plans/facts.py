@@ -4,7 +4,7 @@ Items, payments and reviews each have their own fact, because joining them would
 Lines without a match drop out; ``starmart.quality.rejects`` says which and why.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +25,9 @@ from starmart.plans.schema import (
 )
 from starmart.sources.store import Tables
 
+# Joins lines to their orders on a column, as ``lookup`` does.
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def with_key(rows: DataFrame, dimension: Dimension, tables: Tables) -> DataFrame:
     """The rows whose business id is in the dimension, with its surrogate key."""
@@ -39,29 +42,33 @@ def with_date_keys(rows: DataFrame) -> DataFrame:
 
 
 def _with_order(
-    lines: DataFrame, orders: DataFrame, tables: Tables, roles: Sequence[str]
+    lines: DataFrame, orders: DataFrame, tables: Tables, roles: Sequence[str], join: Join = lookup
 ) -> DataFrame:
     """Keys are resolved once per order, before the join multiplies it by its lines."""
     context = with_key(with_date_keys(orders), DIM_CUSTOMER, tables).selectExpr(
         "order_id", "customer_key", "order_status", *(f"{role}_date_key" for role in roles)
     )
-    return lookup(lines, context, "order_id")
+    return join(lines, context, "order_id")
 
 
 def _declared_columns(rows: DataFrame, fact: Fact) -> DataFrame:
     return rows.selectExpr(*(name for name in fact.schema.names if name != MONTH_KEY))
 
 
-def item_fact(items: DataFrame, orders: DataFrame, tables: Tables) -> DataFrame:
+def item_fact(
+    items: DataFrame, orders: DataFrame, tables: Tables, join: Join = lookup
+) -> DataFrame:
     """One row per item with an order, person, product and seller, of any status."""
     catalogued = with_key(with_key(items, DIM_SELLER, tables), DIM_PRODUCT, tables)
-    joined = _with_order(catalogued, orders, tables, FACT_ITEMS.date_roles)
+    joined = _with_order(catalogued, orders, tables, FACT_ITEMS.date_roles, join)
     return _declared_columns(joined, FACT_ITEMS)
 
 
-def payment_fact(payments: DataFrame, orders: DataFrame, tables: Tables) -> DataFrame:
+def payment_fact(
+    payments: DataFrame, orders: DataFrame, tables: Tables, join: Join = lookup
+) -> DataFrame:
     """One row per payment with an order and a person; the order needs no items."""
-    joined = _with_order(payments, orders, tables, FACT_PAYMENTS.date_roles)
+    joined = _with_order(payments, orders, tables, FACT_PAYMENTS.date_roles, join)
     return _declared_columns(joined, FACT_PAYMENTS)
 
 
@@ -89,14 +96,15 @@ def review_fact(reviews: DataFrame, orders: DataFrame, tables: Tables) -> DataFr
 BUILDERS = {FACT_ITEMS: item_fact, FACT_PAYMENTS: payment_fact}
 
 
-def laid_out(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
-    """Arrange a fact for look-ups, in place of indexes.
+def by_month(rows: DataFrame) -> DataFrame:
+    """Deal a fact to its writers. A large month is split, and small ones are merged."""
+    return rows.withColumn(MONTH_KEY, month_key("purchase_date_key")).hint("rebalance", MONTH_KEY)
+
+
+def clustered(months: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """Arrange the rows of :func:`by_month` for look-ups, in place of indexes.
 
     A filter on the purchase date prunes month folders, and one on ``cluster_by`` skips row groups
-    within them. Rebalancing splits a large month over several writers and merges small ones.
+    within them.
     """
-    return (
-        rows.withColumn(MONTH_KEY, month_key("purchase_date_key"))
-        .hint("rebalance", MONTH_KEY)
-        .sortWithinPartitions(MONTH_KEY, *cluster_by)
-    )
+    return months.sortWithinPartitions(MONTH_KEY, *cluster_by)

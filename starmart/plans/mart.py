@@ -39,9 +39,14 @@ from starmart.plans.schema import (
     Dimension,
     Fact,
 )
+from starmart.scratch import materialize
 from starmart.sources.staging import Staging
 from starmart.sources.store import Snapshot, TableStore
 
+# What a build publishes with its tables: where its staging lies, and each table's number of rows.
+STAGING_NOTE = "staging"
+ROWS_NOTE = "rows"
+
 ATTRIBUTES = {
     DIM_CUSTOMER: {"customer_city", "customer_state"},
     DIM_PRODUCT: {"category", "product_weight_g"},
@@ -107,6 +112,11 @@ class StagedMart(Mart):
     """Derives the facts from staging on the fly, without numbering any dimension."""
 
     staging: Staging
+    resolved_orders: DataFrame | None = None
+
+    def resolved(self, roles: Sequence[str] = DATE_ROLES) -> Self:
+        """The same mart with its orders worked out once, for several facts with these dates."""
+        return replace(self, resolved_orders=materialize(placed_orders(self.staging, roles)))
 
     def ids(self, dimension: Dimension) -> DataFrame:
         return dimensions.member_ids(self.staging, dimension)
@@ -122,7 +132,9 @@ class StagedMart(Mart):
     def orders(self, *columns: str) -> DataFrame:
         """The orders in scope, with or without lines, with at least the given order columns."""
         dates = {*columns, "purchase_date"} if self.purchases else set(columns)
-        orders = placed_orders(self.staging, [r for r in DATE_ROLES if f"{r}_date" in dates])
+        orders = self.resolved_orders
+        if orders is None:
+            orders = placed_orders(self.staging, [r for r in DATE_ROLES if f"{r}_date" in dates])
         if self.only_sold:
             orders = orders.where(is_sold())
         if self.purchases:

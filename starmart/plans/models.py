@@ -6,18 +6,20 @@ wrong in staging shows in them, where the declared tests and the comparison of t
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starmart.operators.compare import COPIES
 from starmart.operators.frames import named
-from starmart.operators.joins import lookup
+from starmart.operators.joins import crowded_keys, fan_out, lookup
 from starmart.operators.series import calendar
 from starmart.plans import facts
 from starmart.plans.conformed import typed, typed_orders, with_customer, with_person
 from starmart.plans.dimensions import describe_products, keyed, located_persons
 from starmart.plans.schema import (
     CALENDAR,
+    DATE_ROLES,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
@@ -70,7 +72,8 @@ def _dimension_model(dimension: Dimension) -> Model:
 def _fact_model(fact: Fact, *dimensions: Dimension) -> Model:
     def build(staging: Staging, tables: Tables) -> DataFrame:
         lines = typed(staging[fact.source], fact.source)
-        return facts.BUILDERS[fact](lines, _orders(staging, fact.date_roles), tables)
+        join = partial(fan_out, crowded=crowded_keys(staging[ORDERS], "order_id"))
+        return facts.BUILDERS[fact](lines, _orders(staging, fact.date_roles), tables, join)
 
     return Model(fact.name, build, tuple(dimension.name for dimension in dimensions))
 
@@ -85,19 +88,29 @@ MODELS = (
 )
 
 
-def counted_fact(staging: Staging, fact: Fact, order_columns: Sequence[str] = ()) -> DataFrame:
+def counted_orders(staging: Staging, columns: Sequence[str] = ()) -> DataFrame:
+    """The distinct ``order_id`` and ``columns`` of the orders that have facts, counted."""
+    roles = [role for role in DATE_ROLES if f"{role}_date" in columns]
+    return _counted(_orders(staging, roles), "order_id", *columns)
+
+
+def _counted(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(*named(_matches="count(*)"))
+
+
+def counted_fact(staging: Staging, fact: Fact, orders: DataFrame) -> DataFrame:
     """A fact model without surrogate keys, with ``copies`` in place of multiplied rows.
 
-    Repeated orders, products and sellers are counted before the joins, so audits of the model cost
-    no more than staging is large, however much the model itself would fan out.
+    ``orders`` are :func:`counted_orders`. Repeated products and sellers are counted before the
+    joins too, so audits of the model cost no more than staging is large, however much it fans out.
     """
-    partners = [(_orders(staging, fact.date_roles), "order_id", order_columns)]
+    partners = [orders]
     if fact is FACT_ITEMS:
-        partners[:0] = [(sellers(staging), "seller_id", ()), (products(staging), "product_id", ())]
+        catalogue = {"seller_id": sellers(staging), "product_id": products(staging)}
+        partners[:0] = [_counted(members, key) for key, members in catalogue.items()]
     rows = typed(staging[fact.source], fact.source).selectExpr("*", f"1L AS {COPIES}")
-    for table, key, columns in partners:
-        matches = table.groupBy(key, *columns).agg(*named(_matches="count(*)"))
-        rows = lookup(rows, matches, key).selectExpr(
+    for matches in partners:
+        rows = lookup(rows, matches, matches.columns[0]).selectExpr(
             f"* EXCEPT ({COPIES}, _matches)", f"{COPIES} * _matches AS {COPIES}"
         )
     return rows

@@ -1,22 +1,103 @@
 """Compare builds of the star by content; their surrogate keys are expected to differ."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.errors import SourceError
 from starmart.operators.compare import COPIES, occurrences, one_sided_rows
 from starmart.operators.frames import union_all
 from starmart.operators.numbering import number_rows
 from starmart.plans import dimensions, models
 from starmart.plans.facts import with_date_keys
-from starmart.plans.mart import StagedMart
-from starmart.plans.schema import DIM_CUSTOMER, MEMBER_DIMENSIONS, MONTH_KEY, Fact
+from starmart.plans.mart import ROWS_NOTE, STAGING_NOTE, StagedMart, StoredMart
+from starmart.plans.schema import (
+    DATE_ROLES,
+    DIM_CUSTOMER,
+    MEMBER_DIMENSIONS,
+    MONTH_KEY,
+    Dimension,
+    Fact,
+)
+from starmart.scratch import materialize
 from starmart.sources.staging import Staging
+from starmart.sources.store import Snapshot, TableStore
+
+# The columns that are wanted of each fact.
+Wanted = dict[Fact, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class Builds:
+    """Staging and its two builds. One that is stored is audited as it is; the other is derived."""
+
+    staging: Staging
+    warehouse: Snapshot | None = None
+    models: Snapshot | None = None
+
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        warehouse: str | None = None,
+        models: str | None = None,
+    ) -> "Builds":
+        """``folder`` holds staging, or a stored build, which knows where its staging lies."""
+
+        def stored(location: str | None) -> Snapshot | None:
+            found = TableStore(spark, location).snapshot() if location else None
+            if found and not found.tables:
+                raise SourceError(f"{location} holds no published build")
+            return found
+
+        notes = TableStore(spark, folder).snapshot().notes
+        if ROWS_NOTE in notes:
+            warehouse = warehouse or folder
+        elif STAGING_NOTE in notes:
+            models = models or folder
+        staging = Staging.open(spark, notes.get(STAGING_NOTE, folder))
+        return cls(staging, stored(warehouse), stored(models))
+
+    def members(self, dimension: Dimension) -> tuple[DataFrame, ...]:
+        """The members of a dimension in the main build and in the models, without their keys."""
+        return tuple(
+            stored.read(dimension.name).drop(dimension.key) if stored else derive(self.staging)
+            for stored, derive in (
+                (self.warehouse, dimensions.MEMBERS[dimension]),
+                (self.models, models.MEMBERS[dimension]),
+            )
+        )
+
+    def main_facts(self, wanted: Wanted) -> dict[Fact, DataFrame]:
+        """Facts of the main build. If several are derived, their orders are resolved only once."""
+        mart = StoredMart(self.warehouse) if self.warehouse else StagedMart(self.staging)
+        if not self.warehouse and len(wanted) > 1:
+            mart = mart.resolved([r for r in DATE_ROLES if f"{r}_date" in _of_order(wanted)])
+        return {fact: mart.facts(fact, columns) for fact, columns in wanted.items()}
+
+    def model_facts(self, wanted: Wanted) -> dict[Fact, DataFrame]:
+        """Likewise for the models. A derived row says for how many ``copies`` it stands."""
+        if self.models:
+            return {fact: StoredMart(self.models).facts(fact, wanted[fact]) for fact in wanted}
+        orders = models.counted_orders(self.staging, _of_order(wanted))
+        orders = materialize(orders) if len(wanted) > 1 else orders
+        return {
+            fact: models.counted_fact(self.staging, fact, orders).select(*columns, COPIES)
+            for fact, columns in wanted.items()
+        }
+
+
+def _of_order(wanted: Wanted) -> list[str]:
+    return sorted({c for fact in wanted for c in wanted[fact] if c not in fact.source.columns})
 
 
-def dimension_differences(staging: Staging) -> DataFrame:
+def dimension_differences(builds: Builds) -> DataFrame:
     """Members that only the main build or only the models have, in one shape for all dimensions."""
     differences = []
     for dimension in MEMBER_DIMENSIONS:
-        main, model = dimensions.MEMBERS[dimension](staging), models.MEMBERS[dimension](staging)
+        main, model = builds.members(dimension)
         business_id, first, second, *weight = main.columns
         differences.append(
             one_sided_rows(main, model, sides=("main_only", "model_only")).selectExpr(
@@ -31,13 +112,11 @@ def dimension_differences(staging: Staging) -> DataFrame:
     return union_all(differences)
 
 
-def fact_differences(staging: Staging, fact: Fact) -> DataFrame:
+def fact_differences(builds: Builds, fact: Fact) -> DataFrame:
     """Rows of ``fact`` that the main build and the model hold a different number of times."""
     generated = {MONTH_KEY, *(dimension.key for dimension in MEMBER_DIMENSIONS)}
     content = [name.removesuffix("_key") for name in fact.schema.names if name not in generated]
-    of_order = [name for name in content if name not in fact.source.columns]
-    main = StagedMart(staging).facts(fact, content)
-    model = models.counted_fact(staging, fact, of_order).select(*content, COPIES)
+    main, model = (of({fact: content})[fact] for of in (builds.main_facts, builds.model_facts))
     differing = occurrences(main, model).where("left_count <> right_count")
     counts = {"left_count": "main_count", "right_count": "model_count"}
     return with_date_keys(differing).withColumnsRenamed(counts)

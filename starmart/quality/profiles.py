@@ -14,6 +14,9 @@ from starmart.sources.staging import ITEMS, ORDERS, PAYMENTS, PRODUCTS, Source,
 
 TYPED_SOURCES = (ORDERS, ITEMS, PAYMENTS, PRODUCTS)
 
+STATISTICS_SCHEMA = """column_name string, row_count bigint, null_count bigint,
+    approx_distinct bigint, min_value string, max_value string"""
+
 Figures = dict[str, Column | str]
 
 
@@ -60,12 +63,13 @@ def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(rows, {column: figures(column) for column in columns})
 
 
-def column_statistics(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, estimated distinct values and, for numbers, their range as text."""
+def column_statistics(rows: DataFrame) -> list[Column]:
+    """One aggregate per column, in the form of :data:`STATISTICS_SCHEMA`. Text has no range."""
 
     def figures(column: str, kind: str) -> Figures:
         ranged = "int(NULL)" if kind == "string" else column
         return {
+            "column_name": f"'{column}'",
             "row_count": "count(*)",
             "null_count": f"count(*) - count({column})",
             "approx_distinct": F.hll_sketch_estimate(distinct_sketch(column)),
@@ -73,7 +77,7 @@ def column_statistics(rows: DataFrame) -> DataFrame:
             "max_value": f"string(max({ranged}))",
         }
 
-    return per_column(rows, {column: figures(column, kind) for column, kind in rows.dtypes})
+    return [F.struct(*named(**figures(name, kind))).alias(name) for name, kind in rows.dtypes]
 
 
 def readability(rows: DataFrame, source: Source) -> DataFrame:

@@ -1,12 +1,19 @@
-"""The data-quality reports, each run on a folder of staging tables."""
+"""The data-quality reports, each run on a folder of staging tables.
+
+The audits of builds take the stores of a ``warehouse`` and of ``models``, and then look at what is
+stored there. ``folder`` may be such a store as well. A build that is not given is derived.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.frames import union_all
-from starmart.plans import dimensions, models
-from starmart.plans.mart import StagedMart, open_mart
-from starmart.plans.schema import FACT_ITEMS, FACT_PAYMENTS, FACTS
+from starmart.concurrency import side_by_side
+from starmart.operators.frames import literal_rows, union_all
+from starmart.plans.mart import ROWS_NOTE, StagedMart, StoredMart, open_mart
+from starmart.plans.schema import DIM_PRODUCT, FACT_ITEMS, FACT_PAYMENTS, FACTS
 from starmart.quality import builds, profiles, reconciliation, rejects, sources
+from starmart.quality.builds import Builds
 from starmart.quality.profiles import by_table
 from starmart.quality.suites import UNTRANSLATED
 from starmart.sources import raw_zone, weather
@@ -117,22 +124,21 @@ def weather_missed_fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 def untranslated_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose real category ends up without an English name."""
-    products = dimensions.products(Staging.open(spark, folder))
+    products, _ = Builds.open(spark, folder).members(DIM_PRODUCT)
     return products.where(UNTRANSLATED).select("product_id", "product_category_name")
 
 
-def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def fact_reconciliation(
+    spark: SparkSession, folder: str, warehouse: str | None = None, models: str | None = None
+) -> DataFrame:
     """Both facts of both builds against staging, by rows, repeated keys and money."""
-    staging = Staging.open(spark, folder)
+    both = Builds.open(spark, folder, warehouse, models)
+    wanted = {fact: [*fact.source.key, fact.measure] for fact in FACTS}
+    main, model = side_by_side(
+        spark, [partial(both.main_facts, wanted), partial(both.model_facts, wanted)]
+    )
     return union_all(
-        reconciliation.reconcile(
-            staging,
-            fact,
-            builds={
-                "main": StagedMart(staging).facts(fact, [*fact.source.key, fact.measure]),
-                "model": models.counted_fact(staging, fact),
-            },
-        )
+        reconciliation.reconcile(both.staging, fact, {"main": main[fact], "model": model[fact]})
         for fact in FACTS
     )
 
@@ -156,29 +162,48 @@ def calendar_reference_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_baseline_check(
-    spark: SparkSession, folder: str, since: str = INCREMENT_MONTH, target: str | None = None
+    spark: SparkSession,
+    folder: str,
+    since: str | None = None,
+    target: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Store the row counts of the load before ``since`` as expectations, and compare today's."""
-    staging = Staging.open(spark, folder)
+    """Store the row counts of an earlier load as expectations, and compare today's with them.
+
+    The earlier load is that of the exports before ``since``. Without it, a stored warehouse is held
+    against the counts that its own load recorded.
+    """
+    both = Builds.open(spark, folder, warehouse)
+    if both.warehouse and not since:
+        recorded = list(both.warehouse.notes.get(ROWS_NOTE, {}).items())
+        baseline = literal_rows(spark, recorded, "table_name string, row_count bigint")
+    else:
+        baseline = reconciliation.volumes(StagedMart(both.staging.before(since or INCREMENT_MONTH)))
     with open_store(spark, target).transaction() as load:
-        baseline = reconciliation.volumes(StagedMart(staging.before(since)))
         expectations = load.replace("volume_expectations", baseline)
-    return reconciliation.volume_changes(expectations, reconciliation.volumes(StagedMart(staging)))
+    today = StoredMart(both.warehouse) if both.warehouse else StagedMart(both.staging)
+    return reconciliation.volume_changes(expectations, reconciliation.volumes(today))
 
 
-def compare_dimension_builds(spark: SparkSession, folder: str) -> DataFrame:
+def compare_dimension_builds(
+    spark: SparkSession, folder: str, warehouse: str | None = None, models: str | None = None
+) -> DataFrame:
     """Dimension rows that only one of the two builds has."""
-    return builds.dimension_differences(Staging.open(spark, folder))
+    return builds.dimension_differences(Builds.open(spark, folder, warehouse, models))
 
 
-def compare_fact_builds(spark: SparkSession, folder: str) -> DataFrame:
+def compare_fact_builds(
+    spark: SparkSession, folder: str, warehouse: str | None = None, models: str | None = None
+) -> DataFrame:
     """Item facts that the two builds hold a different number of times."""
-    return builds.fact_differences(Staging.open(spark, folder), FACT_ITEMS)
+    return builds.fact_differences(Builds.open(spark, folder, warehouse, models), FACT_ITEMS)
 
 
-def compare_payment_builds(spark: SparkSession, folder: str) -> DataFrame:
+def compare_payment_builds(
+    spark: SparkSession, folder: str, warehouse: str | None = None, models: str | None = None
+) -> DataFrame:
     """Payment facts that the two builds hold a different number of times."""
-    return builds.fact_differences(Staging.open(spark, folder), FACT_PAYMENTS)
+    return builds.fact_differences(Builds.open(spark, folder, warehouse, models), FACT_PAYMENTS)
 
 
 def surrogate_key_drift(

@@ -78,11 +78,14 @@ def _fact_figures(rows: DataFrame, fact: Fact) -> DataFrame:
 
 def reconcile(staging: Staging, fact: Fact, builds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per build of ``fact``: its rows, repeated keys and money beside those of staging."""
-    source = _source_figures(staging, fact)
+    per_build = [_fact_figures(builds[b], fact).select(F.struct("*").alias(b)) for b in builds]
     reconciled = "source_rows = fact_rows AND source_total = fact_total AND duplicate_keys = 0"
-    return union_all(
-        one_row(source, _fact_figures(rows, fact)).selectExpr(
-            f"'{build}' AS build",
+    return (
+        one_row(_source_figures(staging, fact), *per_build)
+        .unpivot(["source_rows", "source_total"], list(builds), "build", "figures")
+        .select("*", "figures.*")
+        .selectExpr(
+            "build",
             f"'{fact.name}' AS fact_name",
             "source_rows",
             "fact_rows",
@@ -91,7 +94,6 @@ def reconcile(staging: Staging, fact: Fact, builds: Mapping[str, DataFrame]) ->
             "fact_total",
             f"{reconciled} AS reconciled",
         )
-        for build, rows in builds.items()
     )
 
 

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.concurrency import side_by_side
+from starmart.errors import SourceError
 from starmart.functions.dates import months_apart
 from starmart.operators.frames import named, one_row, union_all
 from starmart.operators.joins import lookup
 from starmart.plans.conformed import current_orders
 from starmart.quality.profiles import by_table
 from starmart.scratch import materialize
-from starmart.sources.exports import csv_files, source_name, with_header
+from starmart.sources.exports import csv_files, headers
 from starmart.sources.staging import (
     CUSTOMERS,
     ITEMS,
@@ -127,8 +128,15 @@ def information_counts(staging: Staging) -> DataFrame:
 
 
 def item_arrival_delay(staging: Staging) -> DataFrame:
-    """How many items first arrived, and last changed, how many months after their purchase."""
-    month = rf"regexp_extract({SOURCE_FILE}, r'^{ITEMS.name}_([0-9]{{4}}-[0-9]{{2}})\.csv\z')"
+    """How many items first arrived, and last changed, how many months after their purchase.
+
+    The month of arrival is in the export's name or, if it was landed, starts its folder's name.
+    """
+    digits = "([0-9]{4}-[0-9]{2})"
+    dated = f"^{digits}" if staging.landed else rf"^{ITEMS.name}_{digits}\.csv\z"
+    month = f"regexp_extract({SOURCE_FILE}, r'{dated}')"
+    if staging.landed and (undated := staging[ITEMS].where(f"{month} = ''").first()):
+        raise SourceError(f"{undated[SOURCE_FILE]} is not in a folder that starts with its date")
     arrivals = (
         keyed_rows(staging[ITEMS], ITEMS)
         .selectExpr(*ITEMS.key, f"try_cast({month} AS date) AS exported")
@@ -166,12 +174,11 @@ def header_check(exports: DataFrame, sources: Sequence[Source] = STAR_SOURCES) -
     )
     files = (
         csv_files(exports)
-        .withColumn("source_name", source_name())
         .selectExpr("*", f"try_element_at(map({declared}), source_name) AS declared")
         .where("declared IS NOT NULL")
     )
     return (
-        with_header(files)
+        headers(files, "file_path", "source_name", "declared")
         .selectExpr(
             "file_path",
             "source_name",

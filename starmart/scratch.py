@@ -43,12 +43,15 @@ def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[st
 
 
 def materialize(
-    rows: DataFrame, folder: str | None = None, partition_by: str | None = None, **options: int
+    rows: DataFrame, folder: str | None = None, reader: SparkSession | None = None
 ) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, which has no lineage."""
-    spark = rows.sparkSession
+    """Compute ``rows`` once and return a scan of the result, which has no lineage.
+
+    The scan belongs to the session ``reader``, if that is not the one of ``rows``.
+    """
+    spark = reader or rows.sparkSession
     path = f"{folder or session_folder(spark, 'rows')}/{uuid4().hex}"
-    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

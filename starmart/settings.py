@@ -1,5 +1,6 @@
 """Where the jobs read and write."""
 
+import re
 from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,18 @@ from starmart.errors import SettingsError
 from starmart.scratch import session_folder
 
 CONFIG_PREFIX = "spark.starmart."
+DATASET_SETTING = f"{CONFIG_PREFIX}dataset"
+
+
+def dataset_name(spark: SparkSession) -> str:
+    """The prefix of the exports and staging tables, and their folder in the raw zone.
+
+    It belongs to the session, because every query on a landed store must agree on it.
+    """
+    name = spark.conf.get(DATASET_SETTING, "shop")
+    if not re.fullmatch(r"[\w-]+", name):
+        raise SettingsError(f"{DATASET_SETTING} may hold only letters, digits, _ and -")
+    return name
 
 
 @dataclass(frozen=True)

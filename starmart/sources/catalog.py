@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from starmart.errors import SourceError
+from starmart.errors import SettingsError, SourceError
 from starmart.functions.text import quoted
 from starmart.sources.store import Snapshot
 
@@ -21,9 +21,11 @@ def register(snapshot: Snapshot, database: str, names: Iterable[str]) -> None:
             raise SourceError(f"{name} does not lie in one folder, as a catalog table must")
         view = f"{quoted(database)}.{quoted(name)}"
         external = f"{quoted(database)}.{quoted(f'{name}_v{snapshot.version}')}"
+        location = f"{snapshot.folder(name)}/{table.paths[0]}"
         if not spark.catalog.tableExists(external):
-            location = f"{snapshot.folder(name)}/{table.paths[0]}"
-            spark.catalog.createTable(external, location, "parquet")
+            spark.catalog.createTable(external, location, "parquet", description=table.paths[0])
+        elif spark.catalog.getTable(external).description != table.paths[0]:
+            raise SettingsError(f"{external} belongs to another store; choose another database")
         if any(column.isPartition for column in spark.catalog.listColumns(external)):
             spark.catalog.recoverPartitions(external)
         spark.sql(f"ANALYZE TABLE {external} COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -1,60 +1,46 @@
-"""CSV exports, held as ``(file_path, content)`` rows and parsed where they lie.
+"""CSV exports, one row per file, and their records.
 
-The dialect: UTF-8 with an optional byte order mark, a header, commas, LF or CRLF. Fields may be in
-double quotes, with ``""`` for a quote and line breaks inside; a backslash is plain text.
+The row of a real file is its entry in the folder's listing; in a table of files it holds the
+``content``. Either way a task streams the file through one reader, whatever its size.
 
-Spark's CSV reader applies one header to all files of a scan, while these exports reorder, add and
-drop columns from file to file. So each file is cut into records and fields by built-in expressions,
-and its fields are picked by its own header.
+The dialect is that of Python's ``csv``: UTF-8 with an optional byte order mark, a header, commas,
+LF or CRLF. A field that starts with a double quote is quoted, with ``""`` for a quote and line
+breaks inside; any other quote, and a backslash, is plain text.
+
+Spark's CSV reader does not fit. It applies one header to all files of a scan, while these exports
+reorder, add and drop columns from file to file, and it passes over hidden names. As with that
+reader, a file whose fields may hold line breaks is not split between tasks.
 """
 
-from collections.abc import Mapping
+import csv
+import io
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from starmart.errors import SourceError
 from starmart.functions.text import null_if_token
-from starmart.sources.files import is_table, read_files, table_or_folder
-from starmart.sources.large_csv import read_pieces
-from starmart.sources.staging import LANDED_PREFIX, SOURCE_FILE
+from starmart.settings import dataset_name
+from starmart.sources.files import is_table, list_files, open_folder, table_or_folder
+from starmart.sources.staging import SOURCE_FILE
+from starmart.tasks import Batches, Columns, each_row, map_batches
 
 EXPORTS_TABLE = "export_files.parquet"
 EXPORTS_SCHEMA = "file_path string, content string"
-BLOCK_BYTES = 2**20
 
-# Possessive quantifiers keep matching linear and off the stack, whatever the length of a field.
-_LINE_END = r"\r?\n|\z"
-_IN_QUOTES = r'"(?:[^"]++|"")*+"'
-_UP_TO_SEPARATOR = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_FIELD = f"(?:{_IN_QUOTES})?+{_UP_TO_SEPARATOR}"
-_LINE_WITHOUT_QUOTES = rf'[^"\r\n]++(?={_LINE_END})'
-_RECORD = f"{_LINE_WITHOUT_QUOTES}|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
+# Records leave a task in batches of about this many characters.
+BATCH_CHARACTERS = 2**20
 
-_TEXT = "IF(startswith(content, '\N{BYTE ORDER MARK}'), substr(content, 2), content)"
 _STEM = r"regexp_replace(substring_index(file_path, '/', -1), r'(_dataset)?\.csv\z', '')"
 
 
-def read_exports(spark: SparkSession, location: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def read_exports(spark: SparkSession, location: str) -> DataFrame:
     """The exports in a ``.parquet`` table of files, or in a folder tree of real files."""
     if is_table(location):
         return spark.read.schema(EXPORTS_SCHEMA).parquet(location)
-    small, large = by_size(read_files(spark, location, "*.csv"), block_bytes)
-    return with_pieces(small, large, location, block_bytes)
-
-
-def by_size(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame]:
-    """Real files that fit into a block, with their content, and a mere listing of the others."""
-    small = files.where(f"size_bytes <= {block_bytes}").select("file_path", "content")
-    return small, files.where(f"size_bytes > {block_bytes}").select("file_path", "size_bytes")
-
-
-def with_pieces(
-    small: DataFrame, large: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """The exports of :func:`by_size`; a large file gives several rows that each have its header."""
-    pieces = read_pieces(large, folder, block_bytes)
-    files = small if pieces is None else small.unionByName(pieces)
-    return files.selectExpr("file_path", "validate_utf8(string(content)) AS content")
+    return list_files(spark, location, ".csv")
 
 
 def exports_in(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,69 +49,94 @@ def exports_in(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_files(exports: DataFrame) -> DataFrame:
-    """The CSV files among the exports; notes and other files are left out."""
-    return exports.where("endswith(file_path, '.csv')")
-
-
-def file_stem() -> Column:
-    """The file's name without folder, ``.csv`` and a trailing ``_dataset``."""
-    return F.expr(_STEM)
-
-
-def source_name() -> Column:
-    """The file's stem without the shop's prefix: the name of the source it belongs to."""
-    return F.expr(f"regexp_replace({_STEM}, '^{LANDED_PREFIX}', '')")
+    """The CSV files among the exports, with their ``size_bytes`` and what their names say.
 
-
-def staging_table_name() -> Column:
-    """The staging table of the file: its stem, given the shop's prefix unless it has it."""
-    return F.concat(F.lit(LANDED_PREFIX), source_name())
-
-
-def _raw_fields(record: str) -> str:
-    """The fields of a record, still in their quotes. Most have none and need only a split."""
-    by_pattern = f"regexp_extract_all({record} || ',', r'({_FIELD}),')"
-    return f"""IF(contains({record}, '"'), {by_pattern}, split({record}, ','))"""
+    ``stem`` is the name without folder, ``.csv`` and a trailing ``_dataset``. ``source_name`` is
+    the stem without the dataset's prefix, and ``staging_table`` is the source's name with it.
+    """
+    prefix = f"{dataset_name(exports.sparkSession)}_"
+    if "content" in exports.columns:
+        exports = exports.withColumn("size_bytes", F.expr("bigint(octet_length(content))"))
+    return exports.where("endswith(file_path, '.csv')").selectExpr(
+        "*",
+        f"{_STEM} AS stem",
+        f"regexp_replace({_STEM}, '^{prefix}', '') AS source_name",
+        f"'{prefix}' || source_name AS staging_table",
+    )
 
 
-def _unquoted(field: str) -> str:
-    return f"""IF(startswith({field}, '"') AND endswith({field}, '"') AND {field} <> '"',
-        replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+def headers(files: DataFrame, *kept: str) -> DataFrame:
+    """Per file, its columns ``kept`` and its ``header``, which an empty file has without names."""
 
+    def read_headers(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            header = [next(_read(file), []) for file in each_row(iter([batch]))]
+            yield {name: batch[name] for name in kept} | {"header": header}
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Add ``header``: the names in the file's first record, none for an empty file."""
-    names = f"transform({_raw_fields('_first')}, field -> {_unquoted('field')})"
-    return files.selectExpr("*", f"regexp_extract({_TEXT}, r'{_RECORD}', 0) AS _first").selectExpr(
-        "* EXCEPT (_first)", f"IF(_first = '', array(), {names}) AS header"
-    )
+    schema = files.selectExpr(*kept, "array(string(NULL)) AS header").schema.toNullable()
+    return map_batches(_openable(files, *kept), read_headers, schema)
 
 
-def records(files: DataFrame, columns: Mapping[str, str], rebalance: bool = False) -> DataFrame:
-    """One all-text row per record of ``files`` (from :func:`with_header`), with its lineage.
+def records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One all-text row per record of ``files``, each read by its own header, with its lineage.
 
     ``columns`` maps header names to column names. Null tokens, and fields that a file or a short
-    record lacks, are null. A record with more fields than its header fails the job. With
-    ``rebalance``, the records are shuffled before they are taken apart.
+    record lacks, are null. A record with more fields than its header fails the job.
     """
-    names = F.lit(list(columns)).cast("array<string>")
-    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    too_long = """raise_error(format_string('a record of %s has %d fields, its header %d: %s',
-        file_path, size(_found), _width, _record))"""
-    lines = (
-        files.withColumn("_places", places)
-        .selectExpr("file_path", "content", "_places", "size(header) AS _width")
-        .selectExpr(
-            "* EXCEPT (content)",
-            f"posexplode(regexp_extract_all({_TEXT}, r'{_RECORD}', 0)) AS (_number, _record)",
-        )
-        .where("_number > 0")
-    )
-    if rebalance:
-        lines = lines.hint("rebalance", "_number")
-    fields = lines.selectExpr("*", f"{_raw_fields('_record')} AS _found").selectExpr(
-        "*", f"IF(size(_found) > _width, {too_long}, _found) AS _fields"
-    )
-    texts = (f"{_unquoted(f'get(_fields, _places[{n}])')} AS _text{n}" for n in range(len(columns)))
-    values = (null_if_token(f"_text{n}").alias(name) for n, name in enumerate(columns.values()))
-    return fields.selectExpr("*", *texts).select(*values, F.col("file_path").alias(SOURCE_FILE))
+    names = list(columns)
+    texts = [f"_text{place}" for place in range(len(names))]
+
+    def read_records(batches: Batches) -> Iterator[Columns]:
+        rows = (row for file in each_row(batches) for row in _picked(file, names))
+        for batch in _in_batches(rows):
+            yield dict(zip([*texts, SOURCE_FILE], zip(*batch, strict=True), strict=True))
+
+    schema = StructType([StructField(name, StringType()) for name in (*texts, SOURCE_FILE)])
+    values = (null_if_token(texts[n]).alias(column) for n, column in enumerate(columns.values()))
+    return map_batches(_openable(files), read_records, schema).select(*values, SOURCE_FILE)
+
+
+def _openable(files: DataFrame, *kept: str) -> DataFrame:
+    place = "content" if "content" in files.columns else "folder_uri"
+    return files.select(*dict.fromkeys(["file_path", place, *kept]))
+
+
+def _read(file: dict) -> Iterator[list[str]]:
+    """The header and the records of a file. Empty lines are neither."""
+    csv.field_size_limit(2**31 - 1)
+    if "content" in file:
+        stream = io.BytesIO((file["content"] or "").encode())
+    else:
+        stream = open_folder(file["folder_uri"]).open_input_stream(file["file_path"], None, 2**16)
+    with io.TextIOWrapper(stream, "utf-8-sig", newline="") as text:
+        try:
+            yield from filter(None, csv.reader(text))
+        except (UnicodeError, csv.Error) as error:
+            raise SourceError(f"{file['file_path']} cannot be read: {error}") from error
+
+
+def _picked(file: dict, names: list[str]) -> Iterator[list[str]]:
+    """Per record, the fields of ``names`` and the file's path. Absent fields are empty."""
+    lines, path = _read(file), file["file_path"]
+    header = next(lines, [])
+    width = len(header)
+    places = [*(header.index(name) if name in header else width for name in names), width + 1]
+    filler = [*[""] * (width + 1), path]
+    for fields in lines:
+        if len(fields) > width:
+            figures = f"{len(fields)} fields, its header {width}"
+            raise SourceError(f"a record of {path} has {figures}: {','.join(fields)[:1000]}")
+        fields += filler[len(fields) :]
+        yield [fields[place] for place in places]
+
+
+def _in_batches(rows: Iterator[list[str]]) -> Iterator[list[list[str]]]:
+    batch, characters = [], 0
+    for row in rows:
+        batch.append(row)
+        characters += sum(map(len, row))
+        if characters >= BATCH_CHARACTERS:
+            yield batch
+            batch, characters = [], 0
+    if batch:
+        yield batch

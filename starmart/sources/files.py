@@ -1,10 +1,31 @@
-"""Real files as rows."""
+"""Real files as rows.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's own readers pass over empty files and over names that start with ``_`` or ``.``. An export
+must not vanish for either reason, so folders are listed here, and tasks open what is listed.
+"""
 
+import logging
+from collections.abc import Iterator
+from functools import cache
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.errors import SourceError
 from starmart.filesystem import FileSystem
+from starmart.operators.frames import literal_rows
+from starmart.scratch import materialize
+from starmart.tasks import Batches, Columns, each_row, map_batches
+
+log = logging.getLogger(__name__)
+
+BYTES_PER_TASK = 128 * 2**20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
+_NAMED_AT_MOST = 10
 
 
 def is_table(location: str) -> bool:
@@ -18,18 +39,79 @@ def table_or_folder(spark: SparkSession, folder: str, table: str) -> str:
     return path if FileSystem(spark, folder).exists(path) else folder
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str, stream: bool = False) -> DataFrame:
-    """Every file below ``folder`` whose name matches the glob ``pattern``.
+@cache
+def open_folder(uri: str) -> fs.FileSystem:
+    """The files below ``uri``, for use inside a task."""
+    store, root = fs.FileSystem.from_uri(uri)
+    return fs.SubTreeFileSystem(root, store)
+
 
-    ``file_path`` is relative to the folder and ``modified_at`` is UTC. Files are opened only if
-    ``content`` is selected. Spark passes over empty files and names starting with ``_`` or ``.``.
+def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Every file below ``folder`` whose name ends in ``suffix``, whatever its size or prefix.
+
+    ``file_path`` is relative to ``folder_uri`` and ``modified_at`` is UTC. Subfolders are listed in
+    parallel and only once, no file is opened, and the rows are dealt out by the files' total size.
     """
-    root = FileSystem(spark, folder).qualified(folder).rstrip("/")
-    reader = (spark.readStream if stream else spark.read).format("binaryFile")
-    reader = reader.schema(_BINARY_FILE_SCHEMA)
-    return reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise SourceError(f"{folder} does not exist")
+    uri = files.arrow_uri(folder)
+
+    def list_subfolders(batches: Batches) -> Iterator[Columns]:
+        for row in each_row(batches):
+            entries = open_folder(uri).get_file_info(fs.FileSelector(**row))
+            found = [entry for entry in entries if entry.is_file and entry.path.endswith(suffix)]
+            yield {
+                "file_path": [file.path for file in found],
+                "size_bytes": [file.size for file in found],
+                "modified_at": [file.mtime_ns // 10**6 * 1000 for file in found],
+            }
+
+    top = open_folder(uri).get_file_info(fs.FileSelector(""))
+    below = [(entry.path, True) for entry in top if entry.type == fs.FileType.Directory]
+    starts = literal_rows(spark, [("", False), *below], "base_dir string, recursive boolean")
+    listing = materialize(map_batches(starts, list_subfolders, _LISTING_SCHEMA))
+    total_bytes = listing.selectExpr("coalesce(sum(size_bytes), 0)").first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
+    return listing.repartition(tasks).withColumn("folder_uri", F.lit(uri))
+
+
+def file_content() -> Column:
+    """The bytes of a listed file."""
+
+    @F.arrow_udf("binary")
+    def read_file(folders: pa.Array, paths: pa.Array) -> pa.Array:
+        contents = []
+        for folder, path in zip(folders.to_pylist(), paths.to_pylist(), strict=True):
+            with open_folder(folder).open_input_stream(path) as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    return read_file("folder_uri", "file_path")
+
+
+def stream_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The rows of :func:`list_files` as a stream of arriving files.
+
+    Files that Spark's file stream cannot see are named when the stream is set up: those with a
+    hidden name in an error, and empty ones, which hold nothing to lose, in a warning.
+    """
+    listing = list_files(spark, folder, suffix)
+    if hidden := _some_paths(listing.where("file_path RLIKE '(^|/)[_.]'")):
+        raise SourceError(f"a stream cannot read names that start with _ or .; rename {hidden}")
+    if empty := _some_paths(listing.where("size_bytes = 0")):
+        log.warning("a stream passes over empty files: %s", empty)
+
+    files = FileSystem(spark, folder)
+    root = files.qualified(folder).rstrip("/")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    arrivals = reader.load(root, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").selectExpr(
         f"substr(path, {len(root) + 2}) AS file_path",
         "length AS size_bytes",
         "convert_timezone('UTC', modificationTime::timestamp_ntz) AS modified_at",
-        "content",
     )
+    return arrivals.withColumn("folder_uri", F.lit(files.arrow_uri(folder)))
+
+
+def _some_paths(listing: DataFrame) -> str:
+    return ", ".join(row.file_path for row in listing.orderBy("file_path").take(_NAMED_AT_MOST))

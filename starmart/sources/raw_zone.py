@@ -3,8 +3,6 @@
 from collections.abc import Iterator
 from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,73 +10,60 @@ from starmart.errors import CheckFailed, SettingsError, SourceError
 from starmart.filesystem import FileSystem
 from starmart.operators.frames import named, spread
 from starmart.scratch import materialize
-from starmart.sources.exports import csv_files, file_stem
-from starmart.sources.files import is_table, read_files
+from starmart.settings import dataset_name
+from starmart.sources.exports import csv_files
+from starmart.sources.files import is_table, list_files, open_folder
+from starmart.tasks import Batches, Columns, each_row, map_batches
 
-KEY_PREFIX = "raw/shop"
 LISTING_SCHEMA = "object_key string, size_bytes bigint"
 
 _RECEIPT_SCHEMA = "table_name string, object_key string, local_bytes bigint, stored_bytes bigint"
 _COPY_BUFFER_BYTES = 4 * 2**20
 
 
-def _objects(files: DataFrame, size: str = "bigint(octet_length(content))") -> DataFrame:
+def _objects(exports: DataFrame) -> DataFrame:
     """Add where each CSV file belongs and how many bytes it has."""
-    key = f"concat_ws('/', '{KEY_PREFIX}', table_name, file_path)"
-    routed = csv_files(files).withColumn("table_name", file_stem())
-    return routed.selectExpr("*", f"{key} AS object_key", f"{size} AS local_bytes")
+    key = f"concat_ws('/', 'raw', '{dataset_name(exports.sparkSession)}', stem, file_path)"
+    routed = csv_files(exports).withColumn("object_key", F.expr(key))
+    return routed.withColumnsRenamed({"stem": "table_name", "size_bytes": "local_bytes"})
 
 
 def upload(exports: DataFrame, target: str | None) -> DataFrame:
-    """Store every CSV file of a table of exports below ``target``; a verified receipt each."""
-    return _put(_objects(exports), target)
+    """Store every CSV file below ``target``, from the executors; a verified receipt each.
 
-
-def upload_folder(spark: SparkSession, folder: str, target: str | None) -> DataFrame:
-    """Like :func:`upload` for real files, which are streamed and so may have any size."""
-    listing = read_files(spark, folder, "*.csv").select("file_path", "size_bytes")
-    return _put(_objects(listing, size="size_bytes"), target, folder)
-
-
-def _put(objects: DataFrame, target: str | None, folder: str | None = None) -> DataFrame:
-    """Write the objects from executors, taking them from ``folder`` or else from their ``content``.
-
-    Each is written under a hidden name and then renamed, so a task that dies or runs twice leaves
-    no cut-off object behind, and a second upload overwrites the first.
+    A real file is streamed, so it may have any size, and its copy must have the size that the
+    folder listed. Each object is written under a hidden name and then renamed, so a task that dies
+    or runs twice leaves no cut-off object behind, and a second upload overwrites the first.
     """
     if not target:
         raise SettingsError("the raw zone needs a target location")
-    target_uri = FileSystem(objects.sparkSession, target).arrow_uri(target)
-    folder_uri = folder and FileSystem(objects.sparkSession, folder).arrow_uri(folder)
-
-    # Defined here, and using only pyarrow, so that executors need no copy of this package.
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(target_uri)
-        origin = folder_uri and fs.SubTreeFileSystem(*reversed(fs.FileSystem.from_uri(folder_uri)))
-
-        def copy(row: dict) -> int:
-            if ".." in row["object_key"].split("/"):
-                raise ValueError(f"{row['object_key']} would lie outside the raw zone")
-            path = f"{root}/{row['object_key']}"
-            parent = path.rpartition("/")[0]
-            pending = f"{parent}/.{uuid4().hex}"
-            store.create_dir(parent)
-            with store.open_output_stream(pending) as stored:
-                if origin:
-                    with origin.open_input_stream(row["file_path"]) as original:
-                        while chunk := original.read(_COPY_BUFFER_BYTES):
-                            stored.write(chunk)
-                else:
-                    stored.write(row["content"].encode())
-            store.move(pending, path)
-            return store.get_file_info(path).size
+    target_uri = FileSystem(exports.sparkSession, target).arrow_uri(target)
 
+    def store_objects(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            sizes = pa.array(map(copy, batch.to_pylist()), pa.int64())
-            receipts = batch.select(["table_name", "object_key", "local_bytes"])
-            yield receipts.append_column("stored_bytes", sizes)
-
-    return verified(materialize(spread(objects).mapInArrow(write, _RECEIPT_SCHEMA)))
+            sizes = [_store(file, target_uri) for file in each_row(iter([batch]))]
+            yield dict(zip(batch.column_names, batch.columns, strict=True), stored_bytes=sizes)
+
+    receipts = map_batches(spread(_objects(exports)), store_objects, _RECEIPT_SCHEMA)
+    return verified(materialize(receipts))
+
+
+def _store(file: dict, target_uri: str) -> int:
+    zone, key = open_folder(target_uri), file["object_key"]
+    if ".." in key.split("/"):
+        raise ValueError(f"{key} would lie outside the raw zone")
+    parent = key.rpartition("/")[0]
+    pending = f"{parent}/.{uuid4().hex}"
+    zone.create_dir(parent)
+    with zone.open_output_stream(pending) as stored:
+        if "content" in file:
+            stored.write(file["content"].encode())
+        else:
+            with open_folder(file["folder_uri"]).open_input_stream(file["file_path"]) as original:
+                while chunk := original.read(_COPY_BUFFER_BYTES):
+                    stored.write(chunk)
+    zone.move(pending, key)
+    return zone.get_file_info(key).size
 
 
 def verified(receipts: DataFrame) -> DataFrame:
@@ -110,7 +95,7 @@ def list_objects(spark: SparkSession, location: str) -> DataFrame:
     """The listing in a ``.parquet`` table, or that of a raw zone, of which no object is opened."""
     if is_table(location):
         return spark.read.schema(LISTING_SCHEMA).parquet(location)
-    return read_files(spark, location, "*").selectExpr("file_path AS object_key", "size_bytes")
+    return list_files(spark, location).selectExpr("file_path AS object_key", "size_bytes")
 
 
 def reconcile(exports: DataFrame, listing: DataFrame) -> DataFrame:

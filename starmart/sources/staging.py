@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import side_by_side
 from starmart.errors import SourceError
+from starmart.filesystem import FileSystem
 from starmart.functions.casts import (
     Reader,
     is_integer,
@@ -17,15 +18,17 @@ from starmart.functions.casts import (
     read_money,
     read_rounded_integer,
     read_time,
+    strict,
 )
+from starmart.functions.text import is_blank
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import first_per_key, greatest_first
-from starmart.sources.store import Snapshot, TableStore
+from starmart.settings import dataset_name
+from starmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 SOURCE_FILE = "_source_file"
-LANDED_PREFIX = "shop_"
 
 # Where incremental jobs divide the exports unless told otherwise: this month is the first new one.
 INCREMENT_MONTH = "2018-01"
@@ -120,7 +123,8 @@ TRANSLATIONS = Source(
 )
 
 MASTER_SOURCES = (CUSTOMERS, PRODUCTS, SELLERS)
-STAR_SOURCES = (ORDERS, ITEMS, PAYMENTS, *MASTER_SOURCES, TRANSLATIONS)
+MONTHLY_SOURCES = (ORDERS, ITEMS, PAYMENTS)
+STAR_SOURCES = (*MONTHLY_SOURCES, *MASTER_SOURCES, TRANSLATIONS)
 ALL_SOURCES = (*STAR_SOURCES, REVIEWS)
 
 
@@ -152,13 +156,6 @@ def current_rows(rows: DataFrame, source: Source, needed: Sequence[str] | None =
     return first_per_key(keyed_rows(narrow, source), source.key, precedence(attributes))
 
 
-def _landed_table(landed: Snapshot, source: Source) -> str:
-    """The table named after the source, or else the only one that has all of its columns."""
-    usual = LANDED_PREFIX + source.name
-    fitting = [name for name in landed.tables if {*source.columns} <= {*landed.schema(name).names}]
-    return fitting[0] if usual not in landed.tables and len(fitting) == 1 else usual
-
-
 def _as_declared(rows: DataFrame, source: Source, verify: bool) -> DataFrame:
     if absent := [column for column in source.columns if column not in rows.columns]:
         complaint = f"{source.table} lacks its declared columns {absent}"
@@ -177,8 +174,11 @@ class Staging:
     id.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[Source], DataFrame], landed: bool):
+    def __init__(
+        self, spark: SparkSession, folder: str, read: Callable[[Source], DataFrame], landed: bool
+    ):
         self.spark = spark
+        self.folder = folder
         self.landed = landed
         self._read = read
         self._opened: dict[Source, DataFrame] = {}
@@ -195,12 +195,13 @@ class Staging:
         def read(source: Source) -> DataFrame:
             path = f"{folder}/{source.table}.parquet"
             if stored.tables:
-                return _as_declared(stored.read(_landed_table(stored, source)), source, verify)
+                landed = stored.read(f"{dataset_name(spark)}_{source.name}")
+                return _as_declared(landed, source, verify)
             if verify:
                 return _as_declared(spark.read.parquet(path), source, verify)
             return spark.read.schema(source.schema).parquet(path)
 
-        staging = cls(spark, read, landed=bool(stored.tables))
+        staging = cls(spark, folder, read, landed=bool(stored.tables))
         if verify:
             side_by_side(spark, [partial(staging.__getitem__, source) for source in STAR_SOURCES])
         return staging
@@ -211,6 +212,10 @@ class Staging:
             self._opened[source] = self._read(source)
         return self._opened[source]
 
+    def location(self) -> str:
+        """The folder in a form that holds in any later session."""
+        return FileSystem(self.spark, self.folder).qualified(self.folder)
+
     def current(self, source: Source, needed: Sequence[str] | None = None) -> DataFrame:
         """One row per key; see :func:`current_rows`."""
         if self._holds_ids_once(source):
@@ -224,27 +229,46 @@ class Staging:
 
     def before(self, month: str) -> "Staging":
         """Staging as it stood before the exports of ``month`` (YYYY-MM) arrived."""
-        return self._narrowed(lambda source, rows: rows.where(self._older(source, month)))
+        return self.changed(lambda source, rows: rows.where(self._older(source, month)))
 
     def since(self, month: str) -> "Staging":
         """What the exports of ``month`` (YYYY-MM) and later brought."""
-        return self._narrowed(lambda source, rows: rows.where(~self._older(source, month)))
+        return self.changed(lambda source, rows: rows.where(~self._older(source, month)))
 
     def of_orders(self, order_ids: DataFrame) -> "Staging":
         """All that was ever staged about some orders, given as a table of distinct ``order_id``."""
-        return self._narrowed(lambda _, rows: lookup(rows, order_ids, "order_id", "left_semi"))
+        return self.changed(lambda _, rows: lookup(rows, order_ids, "order_id", "left_semi"))
 
-    def _holds_ids_once(self, source: Source) -> bool:
-        return source in MASTER_SOURCES and not self.landed
+    def of_customers(self, customer_ids: DataFrame) -> "Staging":
+        """Staging with only some customers, given as a table of distinct ``customer_id``."""
+        return self.changed(
+            lambda _, rows: lookup(rows, customer_ids, "customer_id", "left_semi"), [CUSTOMERS]
+        )
 
-    def _older(self, source: Source, month: str) -> Column:
-        return F.col(SOURCE_FILE) < (month if self.landed else f"{source.name}_{month}")
+    def strict(self, allow_blank: bool = True) -> "Staging":
+        """A view whose rows fail the job that reads them if a typed value is unreadable."""
+
+        def checked(source: Source, rows: DataFrame) -> DataFrame:
+            for column, read in source.readers.items():
+                rows = rows.where(strict(read, column, allow_blank).isNull() == is_blank(column))
+            return rows
 
-    def _narrowed(self, narrow: Callable[[Source, DataFrame], DataFrame]) -> "Staging":
-        """A view in which ``narrow`` is applied to orders, items and payments."""
+        return self.changed(checked, ALL_SOURCES)
+
+    def changed(
+        self,
+        change: Callable[[Source, DataFrame], DataFrame],
+        sources: Sequence[Source] = MONTHLY_SOURCES,
+    ) -> "Staging":
+        """A view in which ``change`` is applied to the rows of ``sources``."""
 
         def read(source: Source) -> DataFrame:
-            monthly = source in (ORDERS, ITEMS, PAYMENTS)
-            return narrow(source, self[source]) if monthly else self[source]
+            return change(source, self[source]) if source in sources else self[source]
+
+        return Staging(self.spark, self.folder, read, self.landed)
 
-        return Staging(self.spark, read, self.landed)
+    def _holds_ids_once(self, source: Source) -> bool:
+        return source in MASTER_SOURCES and not self.landed
+
+    def _older(self, source: Source, month: str) -> Column:
+        return F.col(SOURCE_FILE) < (month if self.landed else f"{source.name}_{month}")

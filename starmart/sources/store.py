@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from starmart.concurrency import side_by_side
 from starmart.errors import ConcurrentWrite, SourceError
 from starmart.filesystem import FileSystem
-from starmart.operators.frames import literal_rows
+from starmart.operators.frames import in_partitions, literal_rows
 from starmart.operators.joins import lookup
 from starmart.scratch import materialize, passing_folder, session_folder
 
@@ -96,7 +96,7 @@ class Snapshot:
         reader = self.spark.read.schema(schema)
         if self.tables[name].partition_by is None:
             return reader.parquet(*locations)
-        return reader.option("basePath", self.folder(name)).parquet(*locations).to(schema)
+        return reader.option("basePath", self.folder(name)).parquet(*locations)[schema.names]
 
 
 @dataclass
@@ -105,9 +105,9 @@ class Transaction(Snapshot):
 
     scratch: str
 
-    def pin(self, rows: DataFrame, partition_by: str | None = None, **options: int) -> DataFrame:
+    def pin(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use until the transaction ends."""
-        return materialize(rows, self.scratch, partition_by, **options)
+        return materialize(rows, self.scratch, self.spark)
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Declare an empty table unless it exists."""
@@ -149,7 +149,8 @@ class Transaction(Snapshot):
         """Take out the stored rows of the distinct ``keys`` and add ``rows``.
 
         This covers inserts, updates and deletes. Only the key columns of the table are scanned,
-        and only files that hold one of the keys are written again.
+        and only files that hold one of the keys are written again. If ``keys`` has the table's
+        partition column, other partitions are not even scanned.
         """
         kept, added = side_by_side(
             self.spark, [lambda: self._without(name, keys), lambda: self._write(name, rows)]
@@ -179,6 +180,8 @@ class Transaction(Snapshot):
         if not self.tables[name].paths:
             return ()
         stored = self.read(name).selectExpr(*keys.columns, "_metadata.file_path AS _file")
+        if (partition := self.tables[name].partition_by) in keys.columns:
+            stored = in_partitions(stored, keys.select(partition))
         touched = _distinct_files(lookup(stored, keys, keys.columns, "left_semi").select("_file"))
         if not touched:
             return self.tables[name].paths

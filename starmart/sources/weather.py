@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.casts import DATE_FORM
 from starmart.operators.frames import computed_once, named, spread
 from starmart.operators.ranking import first_per_key, greatest_first
-from starmart.sources.files import is_table, read_files, table_or_folder
+from starmart.sources.files import file_content, is_table, list_files, stream_files, table_or_folder
 
 DELIVERIES_TABLE = "weather_files.parquet"
 DELIVERIES_SCHEMA = "file_name string, received_at timestamp_ntz, body string"
@@ -36,14 +36,18 @@ _STRETCH_HOURS = 24
 
 
 def read_deliveries(spark: SparkSession, location: str, stream: bool = False) -> DataFrame:
-    """The deliveries in a ``.parquet`` table, or a folder's JSON files as of their last change."""
+    """The deliveries in a ``.parquet`` table, or a folder's JSON files as of their last change.
+
+    Real files are only listed. :func:`documents` opens those that are left by then.
+    """
     if is_table(location):
         reader = spark.readStream if stream else spark.read
         return reader.schema(DELIVERIES_SCHEMA).parquet(location)
-    return read_files(spark, location, "*.json", stream).selectExpr(
+    return (stream_files if stream else list_files)(spark, location, ".json").selectExpr(
         "substring_index(file_path, '/', -1) AS file_name",
         "modified_at AS received_at",
-        "string(content) AS body",
+        "folder_uri",
+        "file_path",
     )
 
 
@@ -86,6 +90,8 @@ def _with_document(deliveries: DataFrame) -> DataFrame:
 
 def documents(deliveries: DataFrame) -> DataFrame:
     """Each delivery with its ``verdict``, position, ``hours`` and one array per measure."""
+    if "body" not in deliveries.columns:
+        deliveries = deliveries.select(*DELIVERY_KEY, file_content().cast("string").alias("body"))
     parsed = _with_document(with_origin(deliveries)).selectExpr(
         "* EXCEPT (_document)",
         "_document.latitude",

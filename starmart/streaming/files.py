@@ -7,8 +7,7 @@ from starmart.jobs.landing import write_records
 from starmart.jobs.weather import write_deliveries
 from starmart.operators.frames import spread
 from starmart.sources import weather as feed
-from starmart.sources.exports import by_size, with_pieces
-from starmart.sources.files import read_files
+from starmart.sources.files import stream_files
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.sinks import KeyedTable, into_store
 
@@ -21,16 +20,9 @@ def land_exports(exports: DataFrame, store: TableStore) -> DataStreamWriter:
 
 
 def land_folder(folder: str, store: TableStore) -> DataStreamWriter:
-    """Like :func:`land_exports` for real files, of which large ones are read in parallel pieces."""
-    small, large = by_size(read_files(store.spark, folder, "*.csv", stream=True))
-
-    def apply(load: Transaction, batch: DataFrame) -> None:
-        whole = batch.where("content IS NOT NULL").select(small.columns)
-        listed = load.pin(batch.where("content IS NULL").select(large.columns))
-        write_records(load, with_pieces(whole, listed, folder))
-
-    arrivals = small.unionByName(large, allowMissingColumns=True)
-    return into_store(arrivals, store, "land_folder", apply, compact=True)
+    """Like :func:`land_exports` for real files, which the stream only lists."""
+    arrivals = stream_files(store.spark, folder, ".csv")
+    return into_store(arrivals, store, "land_folder", write_records, compact=True)
 
 
 def ingest_weather(deliveries: DataFrame, store: TableStore) -> DataStreamWriter:

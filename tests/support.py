@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from starmart.crosscheck import complete
 from starmart.sources.staging import ALL_SOURCES, SOURCE_FILE
+from starmart.sources.store import Snapshot
 
 _TEXT, _SIZE, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
 SCHEMAS = {
@@ -152,3 +154,11 @@ def final_plan(result: DataFrame) -> str:
     """Run ``result`` and return the physical plan that adaptive execution settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def spoil_files(stored: Snapshot, table: str, sparing: str = "no file") -> set[str]:
+    """Corrupt a table's files on purpose, so that reading one fails. Returns their names."""
+    spoiled = {file for file in stored.files(table) if not re.search(sparing, file)}
+    for file in spoiled:
+        Path(stored.folder(table), file).write_text("not Parquet")
+    return spoiled

@@ -65,5 +65,5 @@ def test_increment_and_reload_follow_newly_landed_exports(spark, starmart, tmp_p
     assert starmart("increment", "--root", tmp_path, "--since", "2017-04") == 0
     assert starmart("reload", "--root", tmp_path, 201704) == 0
     store = TableStore(spark, str(tmp_path / "increments"))
-    for table in ("item_facts", "item_facts_by_month"):
-        assert rows_of(store.read(table).select("order_id")) == [("o1",), ("o2",)]
+    stored = store.read("item_facts").select("order_id", "month_key")
+    assert rows_of(stored) == [("o1", 201703), ("o2", 201704)]

@@ -1,7 +1,7 @@
 """Merges do what a rebuild would, leave the rest alone and can be repeated."""
 
 from starmart.jobs import incremental
-from tests.support import item, order, payment, rows_of
+from tests.support import item, order, payment, rows_of, spoil_files
 
 NEW = "2018-01"
 
@@ -16,7 +16,7 @@ def test_customers_keep_their_keys_while_locations_change(staged, store):
     staging = staged(raw_customers=customers, raw_orders=orders)
     incremental.start_customers(staging.before(NEW), store)
     for changes in ([(1, "updated"), (3, "inserted")], []):
-        incremental.merge_customers(staging, store)
+        incremental.merge_customers(staging, staging.since(NEW), store)
         stored = store.read("dim_customer").drop("customer_state")
         assert rows_of(stored) == [(1, "bo", "y"), (2, "cy", "x"), (3, "al", "z")]
         logged = store.read("dim_customer_changes").select("customer_key", "action")
@@ -36,7 +36,7 @@ def test_item_facts_are_inserted_updated_and_deleted(staged, store):
     incremental.start_item_facts(staging.before(NEW), store)
     for changes in (expected, {}):
         incremental.merge_item_facts(staging, staging.since(NEW), store)
-        assert rows_of(store.read("item_facts")) == rebuilt
+        assert rows_of(store.read("item_facts").drop("month_key")) == rebuilt
         logged = store.read("item_facts_changes").select("order_id", "action")
         assert dict(rows_of(logged)) == changes
 
@@ -55,8 +55,8 @@ def test_reloading_months_leaves_the_files_of_other_months(staged, store):
     orders = [order(f"o{month}", purchased=f"2017-{month}-01") for month in (10, 11, 12)]
     orders += [order("o12", purchased="2017-11-30", export=NEW)]
     items = [item("o10"), item("o11"), item("o12"), item("o10", "2", export=NEW)]
-    staging, name = staged(raw_orders=orders, raw_order_items=items), incremental.MONTHLY_ITEM_FACTS
-    incremental.start_months(staging.before(NEW), store)
+    staging, name = staged(raw_orders=orders, raw_order_items=items), incremental.ITEM_FACTS
+    incremental.start_item_facts(staging.before(NEW), store)
     started = set(store.snapshot().files(name))
     for _ in range(2):
         incremental.reload_months(staging, store, [201711, 201712])
@@ -64,3 +64,32 @@ def test_reloading_months_leaves_the_files_of_other_months(staged, store):
         assert rows_of(months) == [("o10", 201710), ("o11", 201711), ("o12", 201711)]
         (untouched,) = started.intersection(store.snapshot().files(name))
         assert "month_key=201710" in untouched
+
+
+def test_a_merge_neither_reads_nor_rewrites_the_months_of_other_orders(staged, store):
+    orders = [order(f"o{month}", purchased=f"2017-0{month}-01") for month in range(1, 7)]
+    moved = order("o1", purchased="2017-02-28", export=NEW)
+    staging = staged(raw_orders=[*orders, moved], raw_order_items=[item(row[0]) for row in orders])
+    incremental.start_item_facts(staging.before(NEW), store)
+    spoiled = spoil_files(store.snapshot(), "item_facts", sparing="month_key=20170[12]")
+    incremental.merge_item_facts(staging, staging.since(NEW), store)
+    merged = store.read("item_facts").where("month_key <= 201702").select("order_id", "month_key")
+    assert rows_of(merged) == [("o1", 201702), ("o2", 201702)]
+    assert len(spoiled) == 4 and spoiled < set(store.snapshot().files("item_facts"))
+
+
+def test_only_the_old_and_new_persons_of_an_order_are_compared(staged, store, monkeypatch):
+    classify, compared = incremental.classify_changes, []
+
+    def recording(stored, wanted, keys):
+        compared.extend(rows_of(side.select(*keys, "customer_city")) for side in (stored, wanted))
+        return classify(stored, wanted, keys)
+
+    places = [("al", "old"), ("al", "new"), ("bo", "x"), *((f"p{n}", "y") for n in range(9))]
+    customers = [(f"c{n}", *place, "ST", "customers.csv") for n, place in enumerate(places)]
+    orders = [order(f"o{n}", f"c{n}", purchased=f"2017-03-{n + 10}") for n in range(12)]
+    staging = staged(raw_customers=customers, raw_orders=[*orders, order("o1", "c2", export=NEW)])
+    incremental.start_customers(staging.before(NEW), store)
+    monkeypatch.setattr(incremental, "classify_changes", recording)
+    incremental.merge_customers(staging, staging.since(NEW), store)
+    assert compared == [[("al", "new"), ("bo", "x")], [("al", "old"), ("bo", "x")]]

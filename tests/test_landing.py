@@ -1,6 +1,7 @@
 """CSV exports reach staging and the raw zone without losing or changing a character."""
 
 import csv
+import io
 from pathlib import Path
 from random import Random
 
@@ -8,11 +9,18 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starmart.errors import CheckFailed, SettingsError, SourceError
+from starmart.jobs import queries
 from starmart.jobs.landing import column_names, land
+from starmart.quality.queries import (
+    export_header_check,
+    item_arrival_delay,
+    raw_zone_reconciliation,
+)
+from starmart.settings import DATASET_SETTING
 from starmart.sources import raw_zone
 from starmart.sources.exports import EXPORTS_SCHEMA, read_exports
-from starmart.sources.staging import PRODUCTS, SELLERS, Staging
-from tests.support import csv_text, in_order, rows_of
+from starmart.sources.staging import PRODUCTS, REVIEWS, SELLERS, Staging
+from tests.support import csv_text, in_order, item, rows_of, small_shop, write_exports
 
 BOM = "\N{BYTE ORDER MARK}"
 
@@ -47,29 +55,28 @@ def test_a_huge_row_is_written_by_several_tasks(store, table, many_partitions, m
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_a_large_file_is_read_in_blocks_that_cut_through_records(spark, store, tmp_path, quoting):
-    records, folder = awkward_records(12_000), tmp_path / "in box" / "day+1 é"
+def test_large_and_small_real_files_are_landed_alike(spark, store, tmp_path, quoting):
+    records, folder = awkward_records(60_000), tmp_path / "in box" / "day+1 é"
     folder.mkdir(parents=True)
     header = ["id", "a", "b"]
     (folder / "notes.csv").write_bytes((BOM + csv_text(header, records, quoting=quoting)).encode())
     (folder / "shop_notes.csv").write_text("b,id\nsmall,file\n")
-    summary = land(read_exports(spark, str(folder.parent), block_bytes=1000), store)
-    assert rows_of(summary) == [("shop_notes", 2, 12_001, 3, 1)]
+    summary = land(read_exports(spark, str(folder.parent)), store)
+    assert rows_of(summary) == [("shop_notes", 2, 60_001, 3, 1)]
     expected = [(*record, "day+1 é/notes.csv") for record in records]
     expected.append(("file", None, "small", "day+1 é/shop_notes.csv"))
     landed = store.read("shop_notes").select(*header, "_source_file")
     assert rows_of(landed) == in_order(expected)
 
 
-@pytest.mark.parametrize("block_bytes", [8, 9, 50])
-def test_blocks_may_be_shorter_than_a_record_or_the_header(spark, store, tmp_path, block_bytes):
+def test_a_header_may_follow_empty_lines_span_lines_or_stand_alone(spark, store, tmp_path):
     records, folder = awkward_records(40), tmp_path / "exports"
     header, row = ["id", "a long\nname", "b"], ("last", "no line", "end")
     folder.mkdir()
     text = f"{BOM}\r\n\n{csv_text(header, records)}\n\n{','.join(row)}"
     (folder / "notes.csv").write_bytes(text.encode())
     (folder / "unsent.csv").write_text("a header without a record or a line end " * 2)
-    summary = land(read_exports(spark, str(folder), block_bytes=block_bytes), store)
+    summary = land(read_exports(spark, str(folder)), store)
     assert rows_of(summary) == [("shop_notes", 1, 41, 3, 0), ("shop_unsent", 1, 0, 1, 0)]
     assert rows_of(store.read("shop_notes").drop("_source_file")) == in_order([*records, row])
 
@@ -97,13 +104,17 @@ def test_landing_replaces_the_table_unless_a_record_is_too_long(store, table):
     assert rows_of(store.read("shop_sellers")) == [("2", "a/sellers.csv")]
 
 
-def test_exports_under_another_name_are_recognised_by_their_columns(spark, store, table):
-    files = [("merchants.csv", "seller_state,seller_city,seller_id\nWT,west town,s1\n")]
-    land(table(EXPORTS_SCHEMA, [*files, ("products.csv", "product_id\np1\n")]), store)
+def test_the_dataset_setting_names_tables_and_objects(spark, store, table, configure, tmp_path):
+    configure({DATASET_SETTING: "mall"})
+    sellers = ("mall_sellers.csv", "seller_state,seller_city,seller_id\nWT,west town,s1\n")
+    exports = table(EXPORTS_SCHEMA, [sellers, ("products.csv", "product_id\np1\n")])
+    assert [row[0] for row in rows_of(land(exports, store))] == ["mall_products", "mall_sellers"]
+    raw_zone.upload(exports, str(tmp_path))
+    assert Path(tmp_path, "raw/mall/products/products.csv").exists()
     staging = Staging.open(spark, store.root)
-    assert rows_of(staging[SELLERS]) == [("s1", "west town", "WT", "merchants.csv")]
+    assert rows_of(staging[SELLERS]) == [("s1", "west town", "WT", "mall_sellers.csv")]
     assert rows_of(staging[PRODUCTS]) == [("p1", None, None, "products.csv")]
-    with pytest.raises(SourceError, match="no table shop_orders"):
+    with pytest.raises(SourceError, match="no table mall_orders"):
         Staging.open(spark, store.root, verify=True)
 
 
@@ -150,7 +161,7 @@ def test_reconciliation_finds_what_happened_to_uploaded_files(spark, tmp_path):
     exports.mkdir()
     for name in ("kept", "cut"):
         (exports / f"{name}.csv").write_text("id\n1\n")
-    raw_zone.upload_folder(spark, str(exports), str(zone))
+    raw_zone.upload(read_exports(spark, str(exports)), str(zone))
     (exports / "new.csv").write_text("id\n")
     Path(zone, "raw/shop/cut/cut.csv").write_text("id")
     Path(zone, "raw/shop/cut/old.csv").write_text("id")
@@ -161,3 +172,64 @@ def test_reconciliation_finds_what_happened_to_uploaded_files(spark, tmp_path):
         ("raw/shop/kept/kept.csv", 5, 5, "ok"),
         ("raw/shop/new/new.csv", 3, None, "missing"),
     ]
+
+
+def test_a_file_of_many_megabytes_with_stray_quotes_is_one_file_to_every_job(spark, tmp_path):
+    comments = ['a 12" pipe', *['"two\r\nlines, ""quoted"""'] * 999]
+    lines = [f"r{n},o1,5,,{comments[n % 1000]}" for n in range(100_000)]
+    content = "\n".join([",".join(REVIEWS.columns), *lines])
+    folder, zone = tmp_path / "exports", tmp_path / "zone"
+    folder.mkdir()
+    for name in ("order_reviews", "orders"):
+        Path(folder, f"{name}.csv").write_bytes(content.encode())
+
+    size, exports = len(content), str(folder)
+    assert size > 3 * 2**20
+    uploaded = queries.raw_zone_upload(spark, exports, str(zone))
+    assert rows_of(uploaded) == [("order_reviews", 1, size, 1), ("orders", 1, size, 1)]
+    assert Path(zone, "raw/shop/orders/orders.csv").read_bytes() == content.encode()
+    reconciled = raw_zone_reconciliation(spark, exports, str(zone)).drop("object_key")
+    assert rows_of(reconciled) == [(size, size, "ok")] * 2
+    assert rows_of(export_header_check(spark, exports).select("file_path")) == [("orders.csv",)]
+    _, *expected = map(tuple, csv.reader(io.StringIO(content, newline="")))
+    landed = queries.land_review_records(spark, exports).drop("source_file")
+    assert rows_of(landed) == sorted(expected)
+
+
+def test_empty_files_and_hidden_names_are_not_passed_over(spark, tmp_path):
+    files = {"orders.csv": "", "_extra.csv": "a\n1", "_late/sellers.csv": "a\n2", ".x/.y.csv": "a"}
+    for name, content in files.items():
+        Path(tmp_path, name).parent.mkdir(exist_ok=True)
+        Path(tmp_path, name).write_text(content)
+    assert rows_of(queries.land_csv_exports(spark, str(tmp_path))) == [
+        ("shop_.y", 1, 0, 1, 0),
+        ("shop__extra", 1, 1, 1, 0),
+        ("shop_orders", 1, 0, 0, 0),
+        ("shop_sellers", 1, 1, 1, 0),
+    ]
+    assert rows_of(queries.raw_zone_upload(spark, str(tmp_path))) == [
+        (".y", 1, 1, 1),
+        ("_extra", 1, 3, 1),
+        ("orders", 1, 0, 1),
+        ("sellers", 1, 3, 1),
+    ]
+    checked = export_header_check(spark, str(tmp_path)).select("file_path", "passed")
+    assert rows_of(checked) == [("_late/sellers.csv", False), ("orders.csv", False)]
+
+
+def test_a_file_that_is_not_utf_8_is_named_in_the_error(spark, tmp_path):
+    Path(tmp_path, "sellers.csv").write_bytes("city\nSão Brás".encode("latin-1"))
+    with pytest.raises(PySparkException, match="sellers.csv cannot be read"):
+        queries.land_csv_exports(spark, str(tmp_path))
+
+
+def test_landed_items_arrive_in_the_month_of_their_folder(spark, store, tmp_path):
+    def delays(folder: str, tables: dict) -> list[tuple]:
+        write_exports(tmp_path / "exports" / folder, tables)
+        queries.land_csv_exports(spark, str(tmp_path / "exports"), store.root)
+        return rows_of(item_arrival_delay(spark, store.root))
+
+    write_exports(tmp_path / "exports/2017-06-30", {"raw_order_items": [item("o2")]})
+    assert delays("2017-04-30", small_shop()) == [(0, 2, 1), (1, 1, 2)]
+    with pytest.raises(SourceError, match="resent/shop_order_items_dataset.csv is not in a folder"):
+        delays("resent", {"raw_order_items": [item("o2")]})

@@ -6,13 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.jobs.models import build_models
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import first_per_key, mark_first_per_key
 from starmart.plans.queries import fact_order_items
 from starmart.reports.queries import monthly_sales_change, weather_hourly_latest
 from starmart.streaming.sinks import into_store
-from tests.support import final_plan
+from tests.support import final_plan, item, order
 
 ROWS = 60_000
 
@@ -78,6 +79,16 @@ def test_numbering_spreads_even_equal_rows_over_blocks(spark, skewed):
     assert tuple(numbered.selectExpr("count(DISTINCT n)", "max(n)").first()) == (ROWS, ROWS)
 
 
+def test_the_product_of_a_repeated_order_is_made_by_many_tasks(spark, staged, store, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    items = [item("o2"), *(item("o1", str(number)) for number in range(20))]
+    orders = [order("o2"), *[order("o1")] * 6000]
+    build_models(staged(raw_orders=orders, raw_order_items=items), store)
+    parts = store.read("fact_order_items").inputFiles()
+    sizes = [spark.read.parquet(part).count() for part in parts]
+    assert sum(sizes) == 20 * 6000 + 1 and max(sizes) < sum(sizes) / 3
+
+
 def test_the_item_fact_needs_neither_a_broadcast_nor_a_single_task(spark, messy_tables):
     plan = final_plan(fact_order_items(spark, messy_tables))
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python", plan)

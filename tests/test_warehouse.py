@@ -5,6 +5,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from starmart.errors import CheckFailed, SettingsError, SourceError
 from starmart.jobs import models, publishing, queries, warehouse
@@ -12,6 +13,7 @@ from starmart.jobs.publishing import AUDITS
 from starmart.jobs.runs import Step, run_history, run_steps
 from starmart.plans import facts
 from starmart.plans.schema import DIMENSIONS, FACT_PAYMENTS, FACTS, MONTH_KEY
+from starmart.quality import queries as audits
 from starmart.settings import Settings
 from starmart.sources.staging import Staging
 from starmart.sources.store import TableStore
@@ -83,6 +85,48 @@ def test_validation_catches_a_lost_row_and_a_restart_repairs_it(spark, shop):
     assert [run.status for run in history] == ["succeeded", "failed", "succeeded"]
 
 
+def test_the_audits_of_stored_builds_show_a_lost_payment(spark, shop):
+    settings = shop()
+    staging, star, built = map(settings.location, ("staging", "warehouse", "models"))
+    warehouse.run_warehouse(spark, settings)
+    models.run_models(spark, settings, start_at="build")
+    assert rows_of(audits.compare_payment_builds(spark, staging, star, built)) == []
+    with TableStore(spark, star).transaction() as load:
+        remaining = load.read("fact_payments").where("order_id = 'o1'")
+        load.replace("fact_payments", remaining, MONTH_KEY)
+
+    for stores in ({"folder": star}, {"folder": built, "warehouse": star}):
+        failed = audits.fact_reconciliation(spark, **stores).where("NOT reconciled")
+        assert rows_of(failed) == [("main", "fact_payments", 2, 1, 0, 28.5, 17.5, False)]
+        lost = audits.compare_payment_builds(spark, **stores)
+        assert rows_of(lost.select("order_id", "main_count", "model_count")) == [("o2", 0, 1)]
+    changed = audits.volume_baseline_check(spark, star).where("NOT matches")
+    assert rows_of(changed) == [("fact_payments", 2, 1, -50, False)]
+    for intact in (audits.compare_fact_builds, audits.compare_dimension_builds):
+        assert rows_of(intact(spark, star, models=built)) == []
+    assert rows_of(audits.untranslated_products(spark, star)) == []
+
+
+def test_a_rebuild_can_give_the_optimiser_statistics_of_its_facts(spark, tables_named):
+    queries.warehouse_rebuild(spark, tables_named("tiny"), database="analysed")
+    price = dict(spark.sql("DESCRIBE EXTENDED analysed.fact_order_items_v2 price").collect())
+    assert (price["min"], price["max"], price["distinct_count"]) == ("5.50", "10.00", "2")
+    with pytest.raises(SettingsError, match="belongs to another store"):
+        queries.warehouse_rebuild(spark, tables_named("tiny"), database="analysed")
+
+
+def test_strict_builds_stop_at_an_unreadable_value_and_models_at_a_blank_one(spark, staged, store):
+    blank = staged(raw_orders=[order("o1", delivered="")]).folder
+    queries.warehouse_rebuild(spark, blank, store.root, strict=True)
+    published = store.latest_version()
+    with pytest.raises(PySparkException, match="unreadable value in order_delivered_customer_date"):
+        queries.model_tables_build(spark, blank, strict=True)
+    unreadable = staged(raw_order_items=[item("o1", price="12,90")]).folder
+    with pytest.raises(PySparkException, match="unreadable value in price: '12,90'"):
+        queries.warehouse_rebuild(spark, unreadable, store.root, strict=True)
+    assert store.latest_version() == published
+
+
 def test_a_load_that_fails_its_audit_leaves_the_earlier_star(staged, store, monkeypatch):
     earlier = contents(warehouse.rebuild(staged(), store))
     monkeypatch.setitem(facts.BUILDERS, FACT_PAYMENTS, lambda *a: facts.payment_fact(*a).limit(1))

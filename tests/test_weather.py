@@ -7,7 +7,7 @@ import pytest
 from starmart.errors import SourceError
 from starmart.jobs import weather
 from starmart.sources.weather import DELIVERIES_SCHEMA, deliveries_in, latest_readings
-from tests.support import rows_of, weather_body
+from tests.support import rows_of, spoil_files, weather_body
 
 MONDAY, TUESDAY = "weather_bay_20171002T060000Z.json", "weather_bay_20171003T060000Z.json"
 
@@ -66,3 +66,25 @@ def test_latest_readings_equal_the_view_on_the_loaded_table(spark, store, messy_
     deliveries = deliveries_in(spark, messy_tables)
     weather.load_all(deliveries, store)
     assert rows_of(latest_readings(deliveries)) == rows_of(weather.latest_view(store))
+
+
+def test_the_daily_job_and_a_redelivery_read_no_other_day(load, store, table):
+    history = [f"weather_bay_201709{day:02}T060000Z.json" for day in range(1, 21)]
+    load(*(delivery(name, 1, 5) for name in [*history, MONDAY]))
+    spoiled = spoil_files(store.snapshot(), weather.HOURLY, sparing="20171002")
+    for name, degrees in ((MONDAY, 11), (TUESDAY, 20)):
+        loaded = weather.load_newest(table(DELIVERIES_SCHEMA, [delivery(name, 2, degrees)]), store)
+        assert temperatures(loaded) == [(name, degrees)]
+    assert len(spoiled) == 20 and spoiled < set(store.snapshot().files(weather.HOURLY))
+
+
+def test_only_the_newest_files_are_opened_and_an_empty_one_is_set_aside(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, body in {MONDAY: delivery(MONDAY, 1, 10)[2], TUESDAY: ""}.items():
+        (inbox / name).write_text(body)
+    deliveries = deliveries_in(spark, str(inbox))
+    (inbox / MONDAY).unlink()
+    assert temperatures(weather.load_newest(deliveries, store)) == []
+    assert rows_of(store.read(weather.SET_ASIDE).select("file_name", "body")) == [(TUESDAY, "")]
+    assert rows_of(store.read(weather.STALE_SITES)) == [("bay", TUESDAY)]
