@@ -1,76 +1,96 @@
 """Alerts on orders that pass their estimated day without a delivery.
 
-An order becomes overdue when time passes, not when a row arrives, so the job keeps a clock: the
-latest purchase day that the stream has shown.
+An order becomes overdue when time passes, not when a row arrives, so the job keeps a clock. Every
+export moves it: one that is named after a day stands for that day, and one named after a month for
+the month's last day. Each undelivered order is scheduled for the first export after its estimated
+day, and is an alert once the clock gets there. So the alerts depend on the exports alone, not on
+how they were divided into batches, and no batch has to search the waiting orders.
 """
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from starmart.concurrency import side_by_side
 from starmart.functions.casts import read_date
-from starmart.functions.dates import Span
+from starmart.operators.frames import named
+from starmart.operators.ranking import first_per_key
 from starmart.plans.conformed import is_sold
 from starmart.plans.schema import CALENDAR
-from starmart.sources.staging import ORDER_TIMES, ORDERS, keyed_rows, precedence
-from starmart.sources.store import TableStore, Transaction
-from starmart.streaming.sinks import KeyedTable, into_store
+from starmart.sources.staging import ORDER_TIMES, ORDERS, SOURCE_FILE, keyed_rows, precedence
+from starmart.sources.store import Snapshot, TableStore, Transaction
+from starmart.streaming.sinks import KeyedTable
+from starmart.streaming.state import with_earlier_rows
+
+SCHEDULE = KeyedTable("overdue_schedule", ORDERS.key)
+
+_NAMED_DATE = f"regexp_extract({SOURCE_FILE}, '[0-9]{{4}}-[0-9]{{2}}(-[0-9]{{2}})?', 0)"
+
+
+def alert_overdue(orders: DataFrame, store: TableStore) -> DataStreamWriter:
+    """Keep the schedule and the clock that :func:`overdue_alerts` reads.
+
+    An export without a real date in its name counts as an initial load, from the calendar's start.
+    """
+    exported_on = _export_of(f"coalesce(try_cast({_NAMED_DATE} AS date), DATE '{CALENDAR.first}')")
 
-WATCHED_ORDERS = KeyedTable("watched_orders", ORDERS.key, precedence(ORDERS.attributes))
-ALERTS = KeyedTable("overdue_alerts", ORDERS.key)
+    def apply(load: Transaction, history: DataFrame) -> None:
+        dated = history.selectExpr("*", f"{exported_on} AS exported_on")
+        newest = dated.selectExpr("string(max(exported_on)) AS day")
+        seen, _ = side_by_side(
+            load.spark, [newest.first, lambda: SCHEDULE.upsert(load, _schedule(dated))]
+        )
+        load.notes["clock"] = max(seen.day or "", load.notes.get("clock", ""))
 
-_ALERT_SCHEMA = """order_id string, estimated_date date, raised_on date, cleared_on date,
-    state string"""
+    return with_earlier_rows(keyed_rows(orders, ORDERS), ORDERS.key, store, "alert_overdue", apply)
 
 
-def alert_overdue(orders: DataFrame, store: TableStore, span: Span = CALENDAR) -> DataStreamWriter:
-    """Keep one alert per order that was ever seen undelivered after its estimated day.
+def overdue_alerts(stored: Snapshot) -> DataFrame:
+    """One alert per order that some export found undelivered after its estimated day.
 
     An alert is ``open`` until the order is ``delivered`` or the alert is ``withdrawn``, because the
-    order was canceled or promised for a later day. Only purchases within ``span`` move the clock,
-    so that a placeholder date cannot make everything overdue.
+    order was canceled or promised for a day that is still to come.
     """
-    dates = {
-        "purchase_date": read_date(ORDER_TIMES["purchase"]),
-        "delivered_date": read_date(ORDER_TIMES["delivered"]),
-        "estimated_date": read_date(ORDER_TIMES["estimated_delivery"]),
-    }
-
-    def apply(load: Transaction, batch: DataFrame) -> None:
-        ALERTS.create(load, StructType.fromDDL(_ALERT_SCHEMA))
-        newest = batch.where(span.holds("purchase_date")).selectExpr("max(purchase_date) AS day")
-        watch = partial(WATCHED_ORDERS.upsert, load, batch)
-        seen, _ = side_by_side(load.spark, [newest.first, watch])
-        before = date.fromisoformat(load.notes.get("clock", str(span.first)))
-        today = max(before, seen.day or before)
-        load.notes["clock"] = str(today)
-
-        passed = f"estimated_date >= DATE '{before}' AND estimated_date < DATE '{today}'"
-        newly_due = load.read(WATCHED_ORDERS.name).where(f"delivered_date IS NULL AND {passed}")
-        reviewed = load.pin(batch.select("order_id").union(newly_due.select("order_id")).distinct())
-        current, earlier = (table.read(load, reviewed) for table in (WATCHED_ORDERS, ALERTS))
-        ALERTS.upsert(load, _alerts(current, earlier, today))
-
-    return into_store(keyed_rows(orders, ORDERS).withColumns(dates), store, "alert_overdue", apply)
-
-
-def _alerts(orders: DataFrame, earlier_alerts: DataFrame, today: date) -> DataFrame:
-    waiting = F.expr(f"delivered_date IS NULL AND estimated_date < DATE '{today}'")
-    return (
-        orders.withColumn("overdue", (is_sold() & waiting).eqNullSafe(True))
-        .join(earlier_alerts.select("order_id", "raised_on", "cleared_on"), "order_id", "left")
-        .where("overdue OR raised_on IS NOT NULL")
-        .selectExpr(
-            "order_id",
-            "estimated_date",
-            f"coalesce(raised_on, DATE '{today}') AS raised_on",
-            f"IF(overdue, NULL, coalesce(cleared_on, DATE '{today}')) AS cleared_on",
-            """CASE WHEN overdue THEN 'open' WHEN delivered_date IS NOT NULL THEN 'delivered'
-                    ELSE 'withdrawn' END AS state""",
+    today = f"try_cast('{stored.notes.get('clock', '')}' AS date)"
+    raised = SCHEDULE.read(stored).where(f"raised_on <= {today}")
+    return raised.selectExpr(
+        "order_id",
+        "estimated_date",
+        "raised_on",
+        f"IF(open_from <= {today}, NULL, cleared_on) AS cleared_on",
+        f"IF(open_from <= {today}, 'open', IF(delivered, 'delivered', 'withdrawn')) AS state",
+    )
+
+
+def _export_of(day: str) -> str:
+    """The day of the export that covers ``day``, if exports come as often as the row's own."""
+    return f"IF(length({_NAMED_DATE}) = 10, {day}, last_day({day}))"
+
+
+def _schedule(history: DataFrame) -> DataFrame:
+    """Per order, when it is first overdue, when that last ended, and what its current row says."""
+    standing = first_per_key(history, ["order_id", "exported_on"], precedence(ORDERS.attributes))
+    in_time = "OVER (PARTITION BY order_id ORDER BY exported_on)"
+    spells = standing.select(
+        "order_id",
+        "exported_on",
+        SOURCE_FILE,
+        *named(
+            sold=is_sold(),
+            delivered=read_date(ORDER_TIMES["delivered"]).isNotNull(),
+            estimated_date=read_date(ORDER_TIMES["estimated_delivery"]),
+            replaced_on=f"lead(exported_on) {in_time}",
+        ),
+    ).selectExpr(
+        "*",
+        f"""IF(sold AND NOT delivered AND estimated_date IS NOT NULL,
+            greatest(exported_on, {_export_of("estimated_date + 1")}), NULL) AS due_on""",
+    )
+    return spells.groupBy("order_id").agg(
+        *named(
+            estimated_date="max_by(estimated_date, exported_on)",
+            delivered="max_by(delivered, exported_on)",
+            open_from="max_by(due_on, exported_on)",
+            raised_on="min(due_on) FILTER (WHERE replaced_on IS NULL OR due_on < replaced_on)",
+            cleared_on="max(replaced_on) FILTER (WHERE due_on < replaced_on)",
         )
     )

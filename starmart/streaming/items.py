@@ -7,7 +7,7 @@ from starmart.concurrency import side_by_side
 from starmart.functions.casts import is_unreadable, read_integer, read_money
 from starmart.functions.dates import Span, month_start
 from starmart.functions.measures import AMOUNT
-from starmart.operators.frames import named
+from starmart.operators.frames import named, union_all
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import first_per_key
 from starmart.plans.mart import StagedMart
@@ -19,11 +19,12 @@ from starmart.sources.staging import (
     SELLERS,
     SOURCE_FILE,
     Staging,
-    current_rows,
+    keyed_rows,
     precedence,
 )
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.sinks import KeyedTable, accumulate, into_store
+from starmart.streaming.state import with_earlier_rows
 
 CURRENT_ITEMS = KeyedTable("items", ITEMS.key, precedence(ITEMS.attributes))
 MONTHLY_SALES = "monthly_sales"
@@ -45,40 +46,52 @@ def _with_catalogue_flags(items: DataFrame, staging: Staging) -> DataFrame:
 def track_monthly_sales(
     items: DataFrame, store: TableStore, staging: Staging, months: Span = REPORT_MONTHS
 ) -> DataStreamWriter:
-    """Keep sales per purchase month while items arrive; the rest of ``staging`` is static.
+    """Keep sales per purchase month while items arrive. The rest of ``staging`` is read now.
 
-    Each item's current row is stored with the month it counts for, if any. When a correction
-    replaces it, the totals lose what the old row gave and gain what the new one gives. An item
-    whose order is not staged when it arrives is not counted.
+    When a correction replaces an item's current row, the totals lose what the old row gave and gain
+    what the new one gives. Every item is kept, with or without its order. If the orders or the
+    catalogue have changed since the last start, the totals are first worked out anew from the kept
+    items, so an item that came before its order counts from then on.
     """
     sold = StagedMart(staging).sold().purchased_in(months).orders()
     order_months = materialize(sold.select("order_id", *named(month=month_start("purchase_date"))))
 
-    def apply(load: Transaction, batch: DataFrame) -> None:
-        dated = lookup(current_rows(batch, ITEMS), order_months, "order_id")
-        arrived = load.pin(
-            _with_catalogue_flags(dated, staging).selectExpr(
-                *batch.columns, "IF(unknown_seller OR unknown_product, NULL, month) AS month"
-            )
-        )
-        CURRENT_ITEMS.create(load, arrived.schema)
-        before = CURRENT_ITEMS.read(load, among=arrived.select(*ITEMS.key))
-        after = first_per_key(before.unionByName(arrived), ITEMS.key, CURRENT_ITEMS.order)
-        change = _sales(after, +1).union(_sales(before, -1))
+    def sales(signed: DataFrame) -> DataFrame:
+        flagged = _with_catalogue_flags(signed, staging)
+        known = flagged.where("NOT (unknown_seller OR unknown_product)")
+        amounts = named(item_count="sign", sales=(read_money("price") * signed.sign).cast(AMOUNT))
+        return lookup(known, order_months, "order_id").select("month", *amounts).fillna(0)
+
+    def current(rows: DataFrame, sign: int) -> DataFrame:
+        winners = first_per_key(rows, ITEMS.key, CURRENT_ITEMS.order)
+        return winners.selectExpr("*", f"{sign}L AS sign")
+
+    def apply(load: Transaction, history: DataFrame) -> None:
+        change = sales(current(history, +1).union(current(history.where("NOT is_new"), -1)))
         side_by_side(
             load.spark,
             [
                 lambda: accumulate(load, MONTHLY_SALES, change, "month"),
-                lambda: CURRENT_ITEMS.upsert(load, arrived),
+                lambda: CURRENT_ITEMS.upsert(load, history.where("is_new").drop("is_new")),
             ],
         )
-
-    return into_store(items, store, "track_monthly_sales", apply)
-
-
-def _sales(items: DataFrame, sign: int) -> DataFrame:
-    amounts = named(item_count=f"bigint({sign})", sales=(read_money("price") * sign).cast(AMOUNT))
-    return items.where("month IS NOT NULL").select("month", *amounts).fillna(0)
+        load.notes["basis"] = basis
+
+    basis = _fingerprint(order_months, staging.ids(PRODUCTS), staging.ids(SELLERS))
+    with store.transaction() as load:
+        if load.notes.get("basis", basis) != basis:
+            del load.tables[MONTHLY_SALES]
+            kept = CURRENT_ITEMS.read(load).selectExpr("*", "1L AS sign")
+            accumulate(load, MONTHLY_SALES, sales(kept), "month")
+            load.notes["basis"] = basis
+    keyed = keyed_rows(items, ITEMS)
+    return with_earlier_rows(keyed, ITEMS.key, store, "track_monthly_sales", apply)
+
+
+def _fingerprint(*tables: DataFrame) -> str:
+    """A figure that changes when a row of one of the tables does."""
+    hashes = (rows.selectExpr(f"xxhash64({n}, *) AS hash") for n, rows in enumerate(tables))
+    return str(union_all(hashes).selectExpr("sum(hash::decimal(20, 0))").first()[0])
 
 
 def check_items(items: DataFrame, store: TableStore, staging: Staging) -> DataStreamWriter:

@@ -1,18 +1,18 @@
 """Jobs on the stream of order rows, which come repeated, restated and months late.
 
-No row may be dropped as late, so there are no watermarks. What must be remembered per order or
-person is kept in stored tables.
+No row may be dropped as late, so there are no watermarks. No job searches its stored tables:
+a batch is either merged into them blindly, or meets its keys' earlier rows in the state store.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.concurrency import side_by_side
 from starmart.functions.casts import read_money, read_time
 from starmart.functions.dates import is_late
 from starmart.functions.measures import total
 from starmart.operators.frames import named
+from starmart.operators.ranking import first_per_key
 from starmart.plans.conformed import typed_orders, with_person
 from starmart.plans.dimensions import deliveries, latest_purchase_first
 from starmart.sources.staging import (
@@ -25,17 +25,19 @@ from starmart.sources.staging import (
 )
 from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.streaming.sinks import KeyedTable, into_store
+from starmart.streaming.state import with_earlier_rows
 
 # An order's times can only break ties between rows that have the same status.
 _UP_TO_STATUS = ("customer_id", "order_status")
 
 CURRENT_ORDERS = KeyedTable("orders", ORDERS.key, precedence(ORDERS.attributes))
-CURRENT_STATUSES = KeyedTable("order_statuses", ORDERS.key, precedence(_UP_TO_STATUS))
-CURRENT_PAYMENTS = KeyedTable("payments", PAYMENTS.key, precedence(PAYMENTS.attributes))
 LOCATIONS = KeyedTable("customer_locations", ["customer_unique_id"], latest_purchase_first())
-MATCHES = KeyedTable("order_payment_matches", ["order_id"])
+MATCHED_PARTS = KeyedTable("matched_parts", ["order_id", "part"])
 DAILY_ORDERS = "daily_orders"
 
+# An order is remembered with this many of its payments; further ones form further parts.
+PAYMENTS_PER_PART = 64
+
 
 def upsert_orders(orders: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep the current row of every order. It stays text, which decides between restatements."""
@@ -102,44 +104,42 @@ def count_daily_orders(orders: DataFrame, store: TableStore) -> DataStreamWriter
 def match_payments(orders: DataFrame, payments: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep, per order id, whether its order and its payments have both arrived, and what was paid.
 
-    A stream-stream join could not take back a corrected payment. Instead both streams update their
-    current rows in one transaction, and the orders that the batch mentions are matched again.
+    A stream-stream join could not take back a corrected payment. Instead the rows of both streams
+    are remembered together, and the orders that a batch mentions are matched again.
     """
     orders = keyed_rows(orders, ORDERS).select(*ORDERS.key, *_UP_TO_STATUS, SOURCE_FILE)
-    payments = keyed_rows(payments, PAYMENTS)
-    both = orders.withColumn("is_order", F.lit(True)).unionByName(
-        payments.withColumn("is_order", F.lit(False)), allowMissingColumns=True
+    both = orders.unionByName(keyed_rows(payments, PAYMENTS), allowMissingColumns=True).withColumn(
+        "part", F.expr(f"coalesce({PAYMENTS.sequence} DIV {PAYMENTS_PER_PART}, 0)")
+    )
+    figures = named(
+        has_order=f"any({PAYMENTS.sequence} IS NULL)",
+        order_status="max(order_status)",
+        payment_count=f"count({PAYMENTS.sequence})",
+        paid_total=total("value"),
     )
 
-    def apply(load: Transaction, batch: DataFrame) -> None:
-        new_orders = batch.where("is_order").selectExpr(*orders.columns)
-        new_payments = batch.where("NOT is_order").selectExpr(*payments.columns)
-        mentioned, *_ = side_by_side(
-            load.spark,
-            [
-                lambda: load.pin(batch.select("order_id").distinct()),
-                lambda: CURRENT_STATUSES.upsert(load, new_orders),
-                lambda: CURRENT_PAYMENTS.upsert(load, new_payments),
-            ],
-        )
-        statuses = CURRENT_STATUSES.read(load, among=mentioned)
-        MATCHES.upsert(load, _matches(statuses, CURRENT_PAYMENTS.read(load, among=mentioned)))
+    def apply(load: Transaction, history: DataFrame) -> None:
+        order = precedence([*_UP_TO_STATUS, *PAYMENTS.attributes])
+        current = first_per_key(history, PAYMENTS.key, order)
+        parts = current.withColumn("value", read_money("payment_value")).groupBy(MATCHED_PARTS.keys)
+        MATCHED_PARTS.upsert(load, parts.agg(*figures))
 
-    return into_store(both, store, "match_payments", apply)
+    return with_earlier_rows(both, MATCHED_PARTS.keys, store, "match_payments", apply)
 
 
-def _matches(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    paid = (
-        payments.withColumn("value", read_money("payment_value"))
+def payment_matches(stored: Snapshot) -> DataFrame:
+    """The orders that :func:`match_payments` keeps, each with its ``match_state``."""
+    state = """CASE WHEN sum(payment_count) = 0 THEN 'order_only'
+        WHEN any(has_order) THEN 'matched' ELSE 'payment_only' END"""
+    return (
+        MATCHED_PARTS.read(stored)
         .groupBy("order_id")
-        .agg(*named(payment_count="count(*)", paid_total=total("value")))
-    )
-    ordered = orders.selectExpr("order_id", "order_status", "true AS has_order")
-    return ordered.join(paid, "order_id", "full").selectExpr(
-        "order_id",
-        """CASE WHEN payment_count IS NULL THEN 'order_only'
-                WHEN has_order THEN 'matched' ELSE 'payment_only' END AS match_state""",
-        "order_status",
-        "coalesce(payment_count, 0) AS payment_count",
-        "coalesce(paid_total, 0) AS paid_total",
+        .agg(
+            *named(
+                match_state=state,
+                order_status="max(order_status)",
+                payment_count="sum(payment_count)",
+                paid_total=total("paid_total"),
+            )
+        )
     )

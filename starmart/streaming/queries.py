@@ -82,13 +82,13 @@ def stream_order_payment_match(
     """Orders matched with their payments whichever came first, and those still lacking a side."""
     staging, store = Staging.open(spark, folder), open_store(spark, target)
     stored = backfill(orders.match_payments, [staging[ORDERS], staging[PAYMENTS]], store)
-    return orders.MATCHES.read(stored)
+    return orders.payment_matches(stored)
 
 
 def stream_overdue_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Alerts on orders that passed their estimated day undelivered, and when they were cleared."""
     staging, store = Staging.open(spark, folder), open_store(spark, target)
-    return alerts.ALERTS.read(backfill(alerts.alert_overdue, [staging[ORDERS]], store))
+    return alerts.overdue_alerts(backfill(alerts.alert_overdue, [staging[ORDERS]], store))
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starmart.operators.joins import lookup
 from starmart.operators.ranking import first_per_key, greatest_first
 from starmart.sources.store import Snapshot, TableStore, Transaction
 
@@ -67,11 +66,9 @@ class KeyedTable:
         """Declare the empty table unless it exists."""
         load.create(self.name, StructType(list(schema)).add(_VERSION, "long"))
 
-    def read(self, stored: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The whole table, or its rows for ``among``: distinct values of some key columns."""
+    def read(self, stored: Snapshot) -> DataFrame:
+        """The row of every key."""
         rows = stored.read(self.name)
-        if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
         if len(stored.tables[self.name].paths) > 1:
             rows = self._winners(rows)
         return rows.drop(_VERSION)

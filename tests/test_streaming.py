@@ -8,13 +8,15 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.errors import SettingsError
+from starmart.errors import SettingsError, SourceError
 from starmart.jobs import weather
 from starmart.operators.ranking import greatest_first
 from starmart.settings import Settings
+from starmart.sources.staging import ORDERS
 from starmart.sources.store import TableStore
 from starmart.streaming import alerts, files, items, live, orders, queries, sinks
 from starmart.streaming.backfill import backfill
+from starmart.streaming.state import with_earlier_rows
 from tests.support import (
     assert_same_rows,
     csv_text,
@@ -23,6 +25,7 @@ from tests.support import (
     payment,
     rows_of,
     small_shop,
+    spoil_files,
     sql_result,
     weather_body,
     write_table,
@@ -84,7 +87,6 @@ def test_a_keyed_table_keeps_the_best_row_in_few_parts(store, table):
         assert len(parts) == upserts.bit_count() and len(parts - written) == 1
         written |= parts
         assert rows_of(prices.read(store.snapshot())) == sorted(best.items())
-    assert rows_of(prices.read(store.snapshot(), among=table("id int", [(3,)]))) == [(3, best[3])]
 
 
 def test_an_older_export_never_overwrites_a_newer_one(run):
@@ -133,7 +135,7 @@ def test_monthly_sales_follow_corrections_batch_by_batch(run):
 def test_payments_and_orders_match_whichever_comes_first(run):
     def matches(new_orders, new_payments) -> list[tuple]:
         stored = run("payment_matches", raw_orders=new_orders, raw_order_payments=new_payments)
-        return rows_of(orders.MATCHES.read(stored).drop("order_status"))
+        return rows_of(orders.payment_matches(stored).drop("order_status"))
 
     assert matches([order("a")], [payment("b", value="5")]) == [
         ("a", "order_only", 0, 0),
@@ -141,6 +143,8 @@ def test_payments_and_orders_match_whichever_comes_first(run):
     ]
     corrected = [payment("b", value="4", export="2017-04"), payment("a", value="unreadable")]
     assert matches([order("b")], corrected) == [("a", "matched", 1, 0), ("b", "matched", 1, 4)]
+    instalments = [payment("b", str(number), value="1") for number in range(-100, 200)]
+    assert matches([], instalments)[1] == ("b", "matched", 300, 303)
 
 
 @pytest.mark.usefixtures("static_shop")
@@ -152,20 +156,20 @@ def test_a_late_order_does_not_move_a_person_back(run):
 
 def test_alerts_are_raised_as_time_passes_and_cleared_by_news(run):
     def alerts_after(today: str, *rows) -> list[tuple]:
-        stored = run("overdue_alerts", raw_orders=[order(today, purchased=today), *rows])
-        return rows_of(alerts.ALERTS.read(stored).drop("estimated_date"))
+        stored = run("overdue_alerts", raw_orders=[order(today, export=today), *rows])
+        return rows_of(alerts.overdue_alerts(stored).drop("estimated_date"))
 
-    due, april, may = {"estimated": "2017-03-10"}, date(2017, 4, 1), date(2017, 5, 1)
+    due, april, may = {"estimated": "2017-03-31"}, date(2017, 4, 30), date(2017, 5, 31)
     waiting = [order(name, **due) for name in ("arrives", "is canceled", "is postponed", "stays")]
     harmless = [order("prompt", delivered="2017-03-09", **due), order("x", purchased="2099-01-01")]
-    assert alerts_after("2017-03-10", *waiting, *harmless) == []
-    assert alerts_after("2017-04-01") == [(row[0], april, None, "open") for row in waiting]
+    assert alerts_after("2017-03", *waiting, *harmless) == []
+    assert alerts_after("2017-04") == [(row[0], april, None, "open") for row in waiting]
     assert alerts_after(
-        "2017-05-01",
-        order("arrives", delivered="2017-04-20", export="2017-04", **due),
-        order("comes late", **due),
-        order("is canceled", status="canceled", export="2017-04", **due),
-        order("is postponed", estimated="2017-06-01", export="2017-04"),
+        "2017-05",
+        order("arrives", delivered="2017-05-20", export="2017-05", **due),
+        order("comes late", export="2017-05", **due),
+        order("is canceled", status="canceled", export="2017-05", **due),
+        order("is postponed", estimated="2017-06-01", export="2017-05"),
         order("stays", delivered="2017-03-02", export="2017-02", **due),
     ) == [
         ("arrives", april, may, "delivered"),
@@ -174,6 +178,73 @@ def test_alerts_are_raised_as_time_passes_and_cleared_by_news(run):
         ("is postponed", april, may, "withdrawn"),
         ("stays", april, None, "open"),
     ]
+    assert ("is postponed", april, None, "open") in alerts_after("2017-06")
+
+
+def test_the_alert_clock_moves_with_every_export_of_one_batch(run):
+    rows = [
+        order(name, delivered=delivered, estimated="2017-03-10", export=delivered or "2017-03-01")
+        for name, arrival in {"late": "2017-03-14", "on time": "2017-03-10"}.items()
+        for delivered in (None, arrival)
+    ]
+    raised = alerts.overdue_alerts(run("overdue_alerts", raw_orders=rows))
+    assert rows_of(raised) == [("late", *(date(2017, 3, day) for day in (10, 11, 14)), "delivered")]
+
+
+def test_a_batch_meets_the_earlier_rows_of_its_own_keys_only(spark, settings, store):
+    seen = []
+
+    def apply(_, batch) -> None:
+        seen.append(rows_of(batch.select("order_id", "order_status", "is_new")))
+
+    batches = [[order(f"o{n}") for n in range(500)], [order("o7", status="canceled")] * 9]
+    for number, rows in enumerate(batches):
+        write_table(Path(settings.inbox, "raw_orders", f"{number}.parquet"), "raw_orders", rows)
+        stream = live.Inputs(spark, settings).rows(ORDERS)
+        job = with_earlier_rows(stream, ORDERS.key, store, "test", apply)
+        job.trigger(availableNow=True).start().awaitTermination()
+    assert len(seen[0]) == 500
+    assert seen[1:] == [[("o7", "canceled", True), ("o7", "delivered", False)]]
+
+
+@pytest.mark.usefixtures("static_shop")
+@pytest.mark.parametrize(
+    ("job", "kept"),
+    [
+        ("monthly_sales", items.CURRENT_ITEMS),
+        ("payment_matches", orders.MATCHED_PARTS),
+        ("overdue_alerts", alerts.SCHEDULE),
+    ],
+)
+def test_a_batch_reads_no_stored_row(run, job, kept):
+    def catch_up(export: str):
+        rows = {"raw_orders": order, "raw_order_items": item, "raw_order_payments": payment}
+        return run(job, **{name: [row("o1", export=export)] for name, row in rows.items()})
+
+    catch_up("2017-03")
+    spoiled = spoil_files(catch_up("2017-04"), kept.name)
+    assert spoiled and spoiled < set(catch_up("2017-05").files(kept.name))
+
+
+@pytest.mark.usefixtures("static_shop")
+def test_an_item_counts_once_its_order_is_staged_and_despite_a_crash(run, settings, monkeypatch):
+    def totals(**arrivals) -> list[tuple]:
+        return rows_of(run("monthly_sales", **arrivals).read(items.MONTHLY_SALES).drop("month"))
+
+    assert totals(raw_order_items=[item("o1"), item("awaited", price="3")]) == [(1, 10)]
+    shop = small_shop(raw_orders=[order("o1"), order("awaited")])
+    write_tables(Path(settings.location("staging")), **shop)
+    assert totals() == [(2, 13)]
+    crash_once(monkeypatch, after_publishing=False)
+    with pytest.raises(StreamingQueryException, match="killed"):
+        totals(raw_order_items=[item("awaited", price="4", export="2017-04")])
+    assert totals() == [(2, 14)]
+
+
+def test_a_stream_names_the_files_that_it_cannot_read(run, settings):
+    Path(settings.exports, "_extra.csv").write_text("id\n1\n")
+    with pytest.raises(SourceError, match="rename _extra.csv"):
+        run("exports")
 
 
 def test_arriving_exports_widen_their_table_and_are_compacted(run, settings, monkeypatch):
@@ -209,6 +280,7 @@ def test_weather_files_feed_the_hourly_and_the_latest_table(run, settings):
         "stream_order_upsert",
         "stream_order_payment_match",
         "stream_monthly_sales",
+        "stream_overdue_alerts",
         "stream_weather_ingest",
         "stream_weather_latest",
     ],
