@@ -5,7 +5,7 @@ values. Scores are added up in that form, 64 rows per machine word, and the best
 from the sign slice downward. Every block of queries meets every block of the index in a task, which
 passes on k rows per query; no block is ever broadcast or collected.
 
-In the arrays below, the first axis counts slices from the least significant, and the last one words.
+The first axis of the arrays below counts slices from the least significant, and the last one words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import ragged
 from starmart.scratch import materialize
-from starmart.tasks import Columns, map_batches
+from starmart.tasks import Batches, Columns, each_row, map_batches
 
 SCALE = 64
 INDEX_BLOCK_ROWS = 8192
@@ -34,6 +34,7 @@ _HIT_SCHEMA = "query_block bigint, query int, query_id bigint, vec_id bigint, sc
 # How many attributes and queries are added at a time, so that the operands stay in the CPU's cache.
 _ATTRIBUTES_AT_ONCE = 32
 _QUERIES_AT_ONCE = 16
+_BLOCKS_PER_TILE = 8
 
 
 def build_index(
@@ -43,10 +44,10 @@ def build_index(
 
     A row takes no part if its id or vector is null, a component is null or not finite, or it is so
     long that a score could overflow. Shorter vectors are filled with zeros, and repeated rows are
-    all indexed. Other columns are ignored. The result can be stored like any table.
+    all indexed. Other columns are ignored. The index is built now, for any number of searches.
     """
 
-    def slice_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def slice_blocks(batches: Batches) -> Iterator[Columns]:
         for ids, values in _quantised_blocks(batches, scale, block_rows):
             n_slices = int(np.abs(values).max()).bit_length() + 1
             slices = np.stack([_bitmaps(values.T >> bit & 1) for bit in range(n_slices)])
@@ -58,7 +59,7 @@ def build_index(
                 "slices": [slices.tobytes()],
             }
 
-    return map_batches(_vector_columns(vectors), slice_blocks, _INDEX_SCHEMA)
+    return materialize(map_batches(_vector_columns(vectors), slice_blocks, _INDEX_SCHEMA))
 
 
 def search(
@@ -78,42 +79,38 @@ def search(
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def query_blocks(batches: Batches) -> Iterator[Columns]:
         for ids, weights in _quantised_blocks(batches, scale, block_rows):
             yield {"query_ids": [ids.tobytes()], "weights": [weights.tobytes()]}
 
-    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield _search_block(batch.slice(row, 1).to_pylist()[0], k, exclude_own)
+    def search_blocks(batches: Batches) -> Iterator[Columns]:
+        return (_search_block(pair, k, exclude_own) for pair in each_row(batches))
 
     asked = _vector_columns(queries)
     asked = asked.repartition(max(1, -(-asked.count() // block_rows)))
     blocks = map_batches(asked, query_blocks, _QUERY_SCHEMA)
     blocks = materialize(blocks.withColumn("query_block", F.monotonically_increasing_id()))
-    hits = map_batches(_meetings(materialize(index), blocks), search_blocks, _HIT_SCHEMA)
+    hits = map_batches(_meetings(index, blocks), search_blocks, _HIT_SCHEMA)
     best_first = Window.partitionBy("query_block", "query").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _meetings(index: DataFrame, queries: DataFrame, blocks_per_side: int = 4) -> DataFrame:
+def _meetings(index: DataFrame, queries: DataFrame) -> DataFrame:
     """Each index block beside each query block, dealt over a grid of tasks of a few blocks each."""
     cores = index.sparkSession.sparkContext.defaultParallelism
-    rows, columns = (max(1, -(-side.count() // blocks_per_side)) for side in (index, queries))
-    rows = max(rows, -(-cores // columns))
-    tiles = [
-        side.selectExpr(
+    rows, columns = (max(1, -(-side.count() // _BLOCKS_PER_TILE)) for side in (index, queries))
+    grid = {"tile_row": max(rows, -(-cores // columns)), "tile_column": columns}
+
+    def tiled(blocks: DataFrame, identity: str, own: str, other: str) -> DataFrame:
+        return blocks.selectExpr(
             "*",
-            f"pmod(xxhash64({content}), {own_count}) AS {own}",
-            f"explode(sequence(0L, {other_count - 1})) AS {other}",
-        ).repartition(rows * columns, "tile_row", "tile_column")
-        for side, content, own, own_count, other, other_count in (
-            (index, "ids, _metadata.file_name", "tile_row", rows, "tile_column", columns),
-            (queries, "query_block", "tile_column", columns, "tile_row", rows),
-        )
-    ]
-    return tiles[0].join(tiles[1].hint("shuffle_hash"), ["tile_row", "tile_column"])
+            f"pmod(xxhash64({identity}), {grid[own]}) AS {own}",
+            f"explode(sequence(0L, {grid[other] - 1})) AS {other}",
+        ).repartition(grid[own] * grid[other], *grid)
+
+    asking = tiled(queries, "query_block", "tile_column", "tile_row").hint("shuffle_hash")
+    return tiled(index, "ids", "tile_row", "tile_column").join(asking, list(grid))
 
 
 def _vector_columns(vectors: DataFrame) -> DataFrame:

@@ -66,9 +66,9 @@ class Vocabulary:
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         lines = (line.split() for line in rank_file.splitlines() if line)
-        tokens = {int(rank): b64decode(token) for token, rank in lines}
+        tokens = dict(sorted((int(rank), b64decode(token)) for token, rank in lines))
         self._bytes = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.large_binary())
-        self._text = {rank: tokens[rank].decode("latin-1") for rank in sorted(tokens) if tokens[rank]}
+        self._text = {rank: token.decode("latin-1") for rank, token in tokens.items() if token}
         self._rank = {text: rank for rank, text in self._text.items()}
         if not all(chr(byte) in self._rank for byte in range(256)):
             raise ValueError("the vocabulary lacks a token for some byte")
@@ -80,6 +80,7 @@ class Vocabulary:
             if len(text) > 1:
                 self._halves[rank] = self._last_merge(rank)
         self._automaton.make_automaton()
+        self._shorter = {rank: self._longest_prefix(text[:-1]) for rank, text in self._text.items()}
 
         self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
         self._pieces = regex.compile(pattern).findall
@@ -98,20 +99,21 @@ class Vocabulary:
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The tokens that merging the bytes of ``piece`` by rank would leave."""
-        untried: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for last, match in self._automaton.iter(piece.decode("latin-1")):
-            untried[last + 1 - match[1]].append(match)
+        # For each position, the longest token that starts there and has not been tried yet.
+        untried: list[int | None] = [None] * len(piece)
+        for last, (token, length) in self._automaton.iter(piece.decode("latin-1")):
+            untried[last + 1 - length] = token
 
         tokens: list[int] = []
-        position, end, compatible = 0, len(piece), self._compatible
+        position, end = 0, len(piece)
         while position < end:
-            if matches := untried[position]:
-                token, length = matches.pop()
-                if not tokens or compatible(tokens[-1], token):
-                    tokens.append(token)
-                    position += length
-            else:
+            if (token := untried[position]) is None:
                 position -= len(self._text[tokens.pop()])
+                continue
+            untried[position] = self._shorter[token]
+            if not tokens or self._compatible(tokens[-1], token):
+                tokens.append(token)
+                position += len(self._text[token])
         return tokens
 
     def _encode(self, texts: pa.Array) -> pa.Array:
@@ -138,12 +140,16 @@ class Vocabulary:
                 return True
         return False
 
+    def _longest_prefix(self, text: str) -> int | None:
+        prefixes = (text[:length] for length in range(len(text), 0, -1))
+        return next((self._rank[prefix] for prefix in prefixes if prefix in self._rank), None)
+
     def _last_merge(self, rank: int) -> tuple[int, int]:
         text = self._text[rank]
         for cut in range(1, len(text)):
             parts = text[:cut], text[cut:]
-            left, right = halves = tuple(map(self._rank.get, parts))
-            exist = all(len(p) == 1 or h in self._halves for p, h in zip(parts, halves, strict=True))
-            if exist and self._stay_apart(left, right, until=rank):
-                return left, right
+            if all(len(part) == 1 or self._rank.get(part, inf) < rank for part in parts):
+                left, right = map(self._rank.get, parts)
+                if self._stay_apart(left, right, until=rank):
+                    return left, right
         raise ValueError(f"token {rank} is not the merge of two earlier tokens")

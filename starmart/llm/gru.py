@@ -138,8 +138,8 @@ def train(
         gradients = network.gradients(symbols[:, batch], classes[batch])
         length = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
         rate = learning_rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for weights, gradient, (mean, power) in zip(network.weights, gradients, moments, strict=True):
-            clipped = gradient / max(1, length)
+        for weights, gradient, moment in zip(network.weights, gradients, moments, strict=True):
+            clipped, (mean, power) = gradient / max(1, length), moment
             mean += 0.1 * (clipped - mean)
             power += 0.01 * (np.square(clipped) - power)
             weights -= rate * mean / (np.sqrt(power) + 1e-6)

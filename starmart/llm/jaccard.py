@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from starmart.llm import ragged
 from starmart.llm.shingles import ordered_sets, text_digest
 from starmart.operators.components import connected_components
-from starmart.operators.frames import named
+from starmart.operators.frames import computed_once, named
 from starmart.operators.joins import lookup
 from starmart.scratch import materialize, passing_folder
-from starmart.tasks import Columns, map_batches
+from starmart.tasks import Batches, Columns, map_batches
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -54,9 +54,8 @@ def similar_pairs(
     links = join.verified(join.candidates(join.postings.withColumn("component", F.col("node"))))
     for end in "ab":
         links = lookup(links, texts.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
-    pairs = links.selectExpr(
-        "least(a_id, b_id) AS left_id", "greatest(a_id, b_id) AS right_id", "intersection", "`union`"
-    )
+    ends = "least(a_id, b_id) AS left_id", "greatest(a_id, b_id) AS right_id"
+    pairs = links.selectExpr(*ends, "intersection", "`union`")
     members = lookup(join.documents, texts, "digest")
     return pairs, members.selectExpr("doc_id", "n_shingles", f"{_own_or('first_id')} AS text_id")
 
@@ -108,7 +107,7 @@ def _own_or(shared_id: str) -> str:
 
 @dataclass(frozen=True)
 class _Join:
-    """The tables of one join, all written to ``folder``: a row per document, text and prefix entry."""
+    """A join's tables, written to ``folder``: a row per document, text and prefix entry."""
 
     threshold: Fraction
     folder: str | None
@@ -122,7 +121,7 @@ class _Join:
             raise ValueError("the threshold must lie in (0, 1], and a shingle must have a word")
         exact = Fraction(threshold).limit_denominator(10**6)
 
-        def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        def prefixes(batches: Batches) -> Iterator[Columns]:
             for batch in batches:
                 sizes = batch["shared"].value_lengths().to_numpy()
                 for part in ragged.balanced(sizes, _SHINGLES_AT_ONCE):
@@ -141,7 +140,7 @@ class _Join:
         return cls(exact, folder, documents, sets, postings)
 
     def texts(self) -> DataFrame:
-        """Per distinct text: ``digest``, ``node``, ``n_shingles`` and its least id, ``first_id``."""
+        """Per distinct text: ``digest``, ``node``, ``n_shingles`` and the least ``first_id``."""
         firsts = self.documents.groupBy("digest").agg(*named(first_id="min(doc_id)"))
         return self.sets.drop("shared").join(firsts, "digest")
 
@@ -174,7 +173,7 @@ class _Join:
         """The filtered pairs ``a < b`` of entries that share a shingle but not their ``component``.
 
         Entries of a shingle's largest component never look for partners, they are only found. And
-        an entry takes part only if the best figures on the other side would let it pass.
+        an entry takes part only if the best figures among its shingle's entries would let it pass.
         """
         per_component = postings.groupBy("shingle", "component").agg(
             *named(entries="count(*)", size="min(size)", reach="max(reach)")
@@ -188,8 +187,12 @@ class _Join:
                 most_reach="max(reach)",
             )
         )
-        hopeful = lookup(postings, lists.where("probe_tiles > 0"), "shingle")
-        hopeful = materialize(hopeful.where("reach >= least_size AND size <= most_reach"), self.folder)
+        contested = lookup(postings, lists.where("probe_tiles > 0"), "shingle")
+        hopeful = contested.where("reach >= least_size AND size <= most_reach")
+        hopeful = materialize(hopeful, self.folder)
+        # Tiles are small but costly, so adaptive execution must not merge them by their size.
+        tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tile = ["shingle", "probe_tile", "found_tile"]
 
         def tiled(entries: DataFrame, name: str, own: str, other: str) -> DataFrame:
             fields = ", ".join([*_FILTERED_ON, "component", "component = largest AS passive"])
@@ -198,16 +201,16 @@ class _Join:
                 f"pmod(xxhash64(node), {own}_tiles) AS {own}_tile",
                 f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
                 f"struct({fields}) AS {name}",
-            )
+            ).repartition(tasks, *tile)
 
         probes = tiled(hopeful.where("component <> largest"), "x", "probe", "found")
-        met = probes.join(tiled(hopeful, "y", "found", "probe"), ["shingle", "probe_tile", "found_tile"])
+        met = probes.join(tiled(hopeful, "y", "found", "probe"), tile)
         return self._filtered(met.where("y.passive OR x.component < y.component"))
 
     def _filtered(self, meetings: DataFrame) -> DataFrame:
         """The distinct pairs among meetings of entries ``x`` and ``y`` that pass all filters.
 
-        The filters take a meeting for the pair's first. A later one may fail them, which is harmless.
+        The filters take a meeting for the pair's first. That a later one may fail them is harmless.
         """
         shared, whole = self.threshold.as_integer_ratio()
         unequal_parts = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _PARITIES)
@@ -225,10 +228,9 @@ class _Join:
         sets = self.sets.where("shared IS NOT NULL").select("node", "n_shingles", "shared")
         for end in "ab":
             pairs = lookup(pairs, sets.toDF(end, f"{end}_size", f"{end}_set"), end)
-        overlap = "inline(array(struct(bigint(size(array_intersect(a_set, b_set))) AS intersection)))"
         return (
-            pairs.selectExpr("a", "b", "a_size + b_size AS sizes", overlap)
-            .selectExpr("a", "b", "intersection", "sizes - intersection AS `union`")
+            computed_once(pairs, intersection="bigint(size(array_intersect(a_set, b_set)))")
+            .selectExpr("a", "b", "intersection", "a_size + b_size - intersection AS `union`")
             .where(f"{whole} * intersection >= {shared} * `union`")
         )
 

@@ -23,8 +23,8 @@ MIN_SCORE = 0.4
 _WINDOWS_AT_ONCE = 768
 _SCHEMA = "lang_pred string, score double, lang_share double"
 
-# Letters of ASCII and all bytes of other characters. Digits and punctuation say little.
-_IS_TELLING = np.array([128 <= symbol < 256 or chr(symbol % 256).isalpha() for symbol in range(257)])
+# Letters of ASCII and all bytes of other characters. Digits, punctuation and padding say little.
+_IS_TELLING = np.array([*(byte >= 128 or chr(byte).isalpha() for byte in range(256)), False])
 
 
 @dataclass(frozen=True)

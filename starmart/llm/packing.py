@@ -17,7 +17,6 @@ from pathlib import Path
 from typing import Literal, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from starmart.llm.token_ids import DocumentEncoder
 from starmart.operators.frames import literal_rows, named, unused_name
 from starmart.operators.numbering import number_rows
 from starmart.scratch import materialize
-from starmart.tasks import Columns, map_batches
+from starmart.tasks import Batches, Columns, map_batches
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -96,7 +95,7 @@ def cut_pieces(
     """
     definition, longest = Path(tokenizer_path).read_bytes(), capacity.longest_piece
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def cut(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
             ids, bounds = resident(DocumentEncoder, definition, end_id)(batch["text"])
             counts = -(-np.diff(bounds) // longest)
@@ -150,7 +149,7 @@ def place(pieces: DataFrame, capacity: Capacity = Capacity(), fit: Fit = Fit())
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` for attention masks."""
+    """One row per sequence: its ``ids``, with ``doc_ids`` and ``lengths`` for attention masks."""
     parts = "sort_array(collect_list(struct(offset, doc_id, length)))"
     sequences = placed.groupBy("sequence_id").agg(
         *named(ids="listagg(ids) WITHIN GROUP (ORDER BY offset)", parts=parts)
@@ -181,7 +180,8 @@ def plan(histogram: Mapping[int, int], capacity: Capacity, fit: Fit) -> list[Slo
             copies = min(left, int((room // demand).min()))
             count = min(size, left // copies)
             slots.append(Slots(length, number, first, count, copies, int(limits[0] - room[0])))
-            parts = [[first, count, *(room - copies * demand)], [first + count, size - count, *room]]
-            runs = np.vstack([runs[:best], parts[: 1 + (count < size)], runs[best + 1 :]])
+            filled = [first, count, *(room - copies * demand)]
+            untouched = [[first + count, size - count, *room]] if count < size else []
+            runs = np.vstack([runs[:best], filled, *untouched, runs[best + 1 :]])
             number, left = number + count * copies, left - count * copies
     return slots

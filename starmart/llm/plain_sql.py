@@ -42,6 +42,8 @@ WITH split AS (
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(n_covered, 0) AS n_repeat_words,
         len(lines) AS n_lines,
+        list_sum([length(l) FOR l IN lines]) - list_sum([length(l) FOR l IN list_distinct(lines)])
+            AS dup_line_chars,
         len([w FOR w IN words IF regexp_matches(w, '\pL')]) AS n_letter_words,
         len([w FOR w IN words IF regexp_full_match(w, '\P{Ll}*\p{Lu}\P{Ll}*')]) AS n_capital_words,
         len([l FOR l IN lines IF regexp_matches(l, '(\.\.\.|…)\s*$')]) AS n_ellipsis_lines
@@ -54,7 +56,7 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
         AND 100 * n_symbols <= 10 * n_words
         AND 100 * n_letter_words >= 80 * n_words
         AND 100 * n_capital_words <= 30 * n_words
-        AND 100 * n_dup_lines <= 30 * n_lines
+        AND 100 * dup_line_chars <= 30 * word_chars
         AND 100 * n_ellipsis_lines <= 30 * n_lines AS kept
 FROM measured
 """
@@ -67,7 +69,8 @@ WITH RECURSIVE split AS MATERIALIZED (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT row, unnest([
-        array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(1, len(words) - 4))
+        array_to_string(words[i:i + 4], ' ')
+        FOR i IN generate_series(1, greatest(1, len(words) - 4))
     ]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS MATERIALIZED (

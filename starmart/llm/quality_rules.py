@@ -5,6 +5,7 @@ counting what it rejects, and it puts first the rule that rejects most per secon
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from dataclasses import dataclass
 from time import process_time
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import annotate, text_batches, whole_text
 from starmart.llm.text_measures import Measures
 from starmart.operators.frames import named
-from starmart.tasks import Columns, map_batches
+from starmart.tasks import Batches, Columns, map_batches
 
 SAMPLE_ROWS = 2000
 
@@ -41,7 +42,7 @@ class Estimate:
 TOO_SHORT = Rule("too_short", lambda m: m.n_words < 50)
 REPETITIVE = Rule("repetitive", lambda m: 100 * m.n_repeat_words > 50 * m.n_words)
 
-# Most limits are those of Rae et al. (2021); the word length allows for compounding languages.
+# After Rae et al. (2021), but milder on long words and repeated lines, which good texts have too.
 RULES = (
     TOO_SHORT,
     REPETITIVE,
@@ -50,26 +51,31 @@ RULES = (
     Rule("symbols", lambda m: 100 * m.n_symbols > 10 * m.n_words),
     Rule("few_letters", lambda m: 100 * m.n_letter_words < 80 * m.n_words),
     Rule("shouting", lambda m: 100 * m.n_capital_words > 30 * m.n_words),
-    Rule("repeated_lines", lambda m: 100 * m.n_dup_lines > 30 * m.n_lines),
+    Rule("repeated_lines", lambda m: 100 * m.dup_line_chars > 30 * m.word_chars),
     Rule("trailing_off", lambda m: 100 * m.n_ellipsis_lines > 30 * m.n_lines),
 )
 
 
 def order_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    report: Sequence[str] = (),
+    sample_rows: int = SAMPLE_ROWS,
 ) -> list[Estimate]:
     """The rules by falling rejection per cost, from about ``sample_rows`` documents.
 
     Rules overlap, so each is credited only with documents that all rules before it let through.
-    Of equally good rules the cheaper goes first; without documents the given order stays. The
-    sample is judged on the executors, and one row per combination of verdicts comes back.
+    It is not charged for the measures ``report``, which are computed anyway. Of equally good rules
+    the cheaper goes first; without documents the given order stays. The sample is judged on the
+    executors, and one row per combination of verdicts comes back.
     """
 
-    def try_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def try_rules(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
+            known, _ = _measured(batch["text"], report)
             verdicts, clock = [], [process_time()]
             for rule in rules:
-                verdicts.append(rule.rejects(Measures(batch["text"])))
+                verdicts.append(rule.rejects(copy(known)))
                 clock.append(process_time())
             seconds = [np.diff(clock) / len(batch)] * len(batch)
             yield {"rejected": list(np.column_stack(verdicts)), "seconds": seconds}
@@ -95,15 +101,14 @@ def order_rules(
 
 
 def apply_rules(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
-    """Add ``kept``, ``rejected_by`` (the first broken rule, or null) and the measures to ``report``.
+    """Add ``kept``, ``rejected_by`` (the first broken rule, if any) and the measures ``report``.
 
     A null or empty text has measures of 0, for which the default rules reject it as too short. Rows
     and other columns are kept; columns with the names of the added ones are replaced.
     """
 
     def judged(texts: pa.Array) -> Columns:
-        measures = Measures(texts)
-        reported = {name: getattr(measures, name) for name in report}
+        measures, reported = _measured(texts, report)
         broken, waiting = np.full(len(texts), len(rules)), np.arange(len(texts))
         for number, rule in enumerate(rules):
             if not len(waiting):
@@ -129,5 +134,10 @@ def cascade(
     The order rests on timings, so ``rejected_by`` can differ between runs if a text breaks several
     rules. ``kept`` cannot.
     """
-    order = order_rules(docs, rules, sample_rows)
+    order = order_rules(docs, rules, report, sample_rows)
     return apply_rules(docs, [estimate.rule for estimate in order], report)
+
+
+def _measured(texts: pa.Array, names: Sequence[str]) -> tuple[Measures, dict[str, np.ndarray]]:
+    measures = Measures(texts)
+    return measures, {name: getattr(measures, name) for name in names}

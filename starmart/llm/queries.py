@@ -28,7 +28,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest quantised inner products of every twentieth embedding with all others."""
     vectors = read_table(spark, folder, "embeddings")
-    return bit_sliced.search(bit_sliced.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+    index = bit_sliced.build_index(vectors)
+    return bit_sliced.search(index, vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def document_shards(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

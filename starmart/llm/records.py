@@ -20,7 +20,6 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,9 @@ from starmart.llm.checksums import masked_crc32c
 from starmart.llm.token_ids import ID_TYPE, DocumentEncoder
 from starmart.operators.frames import named
 from starmart.operators.numbering import number_rows
-from starmart.tasks import Columns, map_batches
+from starmart.scratch import passing_folder
+from starmart.sources.files import open_folder
+from starmart.tasks import Batches, Columns, each_row, map_batches
 
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
@@ -65,7 +66,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     files.make_folder(f"{folder}/data")
     data_uri, definition = files.arrow_uri(f"{folder}/data"), Path(tokenizer_path).read_bytes()
 
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def write_file(batches: Batches) -> Iterator[Columns]:
         if (first := next(batches, None)) is not None:
             encoder = resident(DocumentEncoder, definition, end_id)
             yield from _write_file(text_batches(chain([first], batches)), encoder, data_uri)
@@ -82,9 +83,10 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     written = RecordSet(spark, folder)
     totals = named(n_records="count(*)", n_tokens="sum(n_tokens)", size="sum(size)")
     per_file = written.index().groupBy("file").agg(*totals)
-    number_rows(per_file, ["file"], "number", {"tokens_so_far": "n_tokens"}).selectExpr(
-        *per_file.columns, "bigint(tokens_so_far - n_tokens) AS first_token"
-    ).write.parquet(f"{folder}/files")
+    with passing_folder(spark, "files") as scratch:
+        numbered = number_rows(per_file, ["file"], "number", {"so_far": "n_tokens"}, scratch)
+        first_token = "bigint(so_far - n_tokens) AS first_token"
+        numbered.selectExpr(*per_file.columns, first_token).write.parquet(f"{folder}/files")
     return written
 
 
@@ -109,9 +111,9 @@ class RecordSet:
         """All records, found by following the lengths through each file. A task reads one file."""
         data_uri, files = self._data_uri(), self.files()
 
-        def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            store = _store(data_uri)
-            for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        def scan_files(batches: Batches) -> Iterator[Columns]:
+            store = open_folder(data_uri)
+            for file in each_row(batches):
                 start = file["first_token"]
                 with store.open_input_stream(file["file"], buffer_size=BATCH_BYTES) as stream:
                     for frames in _follow_lengths(stream, file["size"]):
@@ -127,7 +129,7 @@ class RecordSet:
         return self._read_at(self._with_start(entries))
 
     def shuffled(self, seed: int) -> DataFrame:
-        """All records in an order that only the set and ``seed`` decide. Only the index is sorted."""
+        """All records in an order that the set and ``seed`` decide. Only the index is sorted."""
         draw = F.xxhash64(F.lit(seed), "start")
         return self._read_at(self._with_start(self.index()).orderBy(draw, "start"))
 
@@ -140,8 +142,8 @@ class RecordSet:
     def _read_at(self, entries: DataFrame) -> DataFrame:
         data_uri = self._data_uri()
 
-        def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            store = _store(data_uri)
+        def read_frames(batches: Batches) -> Iterator[Columns]:
+            store = open_folder(data_uri)
             for batch in batches:
                 for part in ragged.balanced(batch["size"].to_numpy(), BATCH_BYTES):
                     wanted = batch[part].to_pandas()
@@ -158,16 +160,9 @@ class RecordSet:
         return FileSystem(self.spark, self.folder).arrow_uri(f"{self.folder}/data")
 
 
-def _store(uri: str) -> fs.FileSystem:
-    store, root = fs.FileSystem.from_uri(uri)
-    return fs.SubTreeFileSystem(root, store)
-
-
-def _write_file(
-    batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, data_uri: str
-) -> Iterator[Columns]:
+def _write_file(batches: Batches, encoder: DocumentEncoder, data_uri: str) -> Iterator[Columns]:
     """Write one task's documents and yield their index entries."""
-    store, pending = _store(data_uri), f".{uuid4().hex}"
+    store, pending = open_folder(data_uri), f".{uuid4().hex}"
     name = f"part-{TaskContext.get().partitionId():08d}.records"
     stored_type = np.dtype("<u2") if encoder.greatest_id < 2**16 else ID_TYPE
     size = tokens = 0

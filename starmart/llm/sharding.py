@@ -65,7 +65,8 @@ def assign_shards(
     measured, address, bucket = (unused_name(rows, name) for name in ("size", "address", "bucket"))
     sized = rows.withColumn(measured, F.expr(f"bigint(coalesce({size}, 0))"))
     hashed = F.shiftrightunsigned(F.xxhash64(key, measured), 64 - ADDRESS_BITS)
-    routed = sized.withColumn(address, hashed).drop(*_RESULTS).withColumnRenamed(measured, "n_bytes")
+    addressed = sized.withColumn(address, hashed).drop(*_RESULTS)
+    routed = addressed.withColumnRenamed(measured, "n_bytes")
     levels = _directory(routed.select(F.col(address).alias("address"), "n_bytes"), max_bytes)
 
     found = [f"{bucket}_{level.bits}" for level in levels]
@@ -77,9 +78,8 @@ def assign_shards(
     routed = routed.withColumn(bucket, F.coalesce(*found)).drop(*found)
 
     bits = f"substr(lpad(bin({address}), {ADDRESS_BITS}, '0'), 1, {bucket}.depth)"
-    placed = routed.select(
-        "*", *named(shard=f"'s' || {bits}", depth=f"{bucket}.depth", oversized=f"n_bytes > {max_bytes}")
-    )
+    described = dict(shard=f"'s' || {bits}", depth=f"{bucket}.depth")
+    placed = routed.select("*", *named(**described, oversized=f"n_bytes > {max_bytes}"))
     if any(level.overflowing for level in levels):
         overflows = F.col(bucket).overflows
         pages = _paged(placed.where(overflows), address, max_bytes)
@@ -130,8 +130,8 @@ def _level(addresses: DataFrame, first_depth: int, bits: int, max_bytes: int) ->
         .groupBy("cell")
         .agg(*named(bucket="min(struct(depth, overflows)) FILTER (WHERE unsplit)"))
     )
-    counts = entries.selectExpr("count(*)", "count_if(bucket IS NULL)", "count_if(bucket.overflows)")
-    return _Level(bits, entries, *counts.first())
+    counts = "count(*)", "count_if(bucket IS NULL)", "count_if(bucket.overflows)"
+    return _Level(bits, entries, *entries.selectExpr(*counts).first())
 
 
 def _paged(rows: DataFrame, address: str, max_bytes: int) -> DataFrame:

@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from starmart.llm import ragged
 from starmart.llm.batches import whole_text
 from starmart.llm.words import split_words
-from starmart.tasks import Columns, arrow_schema, map_batches
+from starmart.tasks import Batches, Columns, arrow_schema, map_batches
 
 BLOCK_BYTES = 3 * 2**20
 BLOCKS_PER_BUCKET = 3
@@ -43,7 +43,7 @@ def ordered_sets(docs: DataFrame, text_bytes: int, width: int) -> DataFrame:
     """Per distinct text: a ``node`` number, its ``digest``, ``n_shingles`` and the ``shared`` ones.
 
     In the rare-first order, ``shared`` is the end of the set. ``text_bytes`` is the size of the
-    distinct texts, by which the blocks are laid out.
+    texts, by which the blocks are laid out.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     blocks = max(2 * cores, -(-text_bytes // BLOCK_BYTES))
@@ -105,12 +105,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_first[:-1]], ragged.bounds_of(is_first[:-1])[bounds]
 
 
-def _unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _unseen(batches: Batches) -> Iterator[Columns]:
     """Thin out copies before the shuffle, as a partial aggregate would."""
     seen: set[bytes] = set()
     for batch in batches:
         rows = {digest: row for row, digest in enumerate(batch["digest"].to_pylist())}
-        new = batch.take(pa.array([row for digest, row in rows.items() if digest not in seen], "i8"))
+        new = batch.take(np.array([rows[digest] for digest in rows if digest not in seen], int))
         yield {"digest": new["digest"], "text": new["text"]}
         if len(seen) > _REMEMBERED_TEXTS:
             seen.clear()
@@ -128,7 +128,7 @@ def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _block_counts(texts: pa.Table, width: int, buckets: int) -> Columns:
-    """Per bucket, the marks of the block's shingles. Only those first in line have counts above 1."""
+    """Per bucket, the block's marks. Repeated ones come first, and only they are given a count."""
     shingles, _ = shingle_sets(texts["text"].combine_chunks(), width)
     keys, counts = np.unique(_counter_keys(shingles, buckets), return_counts=True)
     order = np.argsort(keys >> 32 << 1 | (counts == 1), kind="stable")

@@ -84,9 +84,13 @@ class Measures:
     @cached_property
     def n_dup_lines(self) -> np.ndarray:
         """Lines that have a word and equal an earlier line of their text."""
+        return ragged.sums(self._is_dup_line, self._lines[1])
+
+    @cached_property
+    def dup_line_chars(self) -> np.ndarray:
+        """Code points in those lines."""
         lines, bounds = self._lines
-        line = ragged.owners(bounds) * len(lines) + lines.dictionary_encode().indices.to_numpy()
-        return ragged.sums(pd.Index(line).duplicated(), bounds)
+        return ragged.sums(self._is_dup_line * pc.utf8_length(lines).to_numpy(), bounds)
 
     @cached_property
     def n_ellipsis_lines(self) -> np.ndarray:
@@ -104,6 +108,12 @@ class Measures:
         has_word = pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy() > 0
         return lines.filter(has_word), ragged.bounds_of(has_word)[bounds]
 
+    @cached_property
+    def _is_dup_line(self) -> np.ndarray:
+        lines, bounds = self._lines
+        line = ragged.owners(bounds) * len(lines) + lines.dictionary_encode().indices.to_numpy()
+        return pd.Index(line).duplicated()
+
 
 def _per_text(counts: pa.Array, bounds: np.ndarray) -> np.ndarray:
     return ragged.sums(counts.to_numpy(zero_copy_only=False), bounds)

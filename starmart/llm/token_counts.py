@@ -26,7 +26,7 @@ ENCODER_BATCH_BYTES = 2**18
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Steps of the tokenizers library that treat the words on either side of a space independently.
-_WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer"}
+_WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "BertNormalizer"}
 _WORD_SPLITTERS = {"ByteLevel", "Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
 
 

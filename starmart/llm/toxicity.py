@@ -1,13 +1,14 @@
 """Score toxicity with a string-kernel support vector machine over sentences.
 
-The kernel of two sentences is the sum, over their pairs of distinct words, of a power of the subsequence
-kernel. Nyström's method replaces it by features against a few hundred landmark words, on which a
-linear machine is trained. A sentence's margin is then a sum over its words, so scoring needs the
-kernel only once per distinct word.
+The kernel of two sentences is the sum, over the pairs of their distinct words, of a power of the
+subsequence kernel. Nyström's method replaces it by features against a few hundred landmark words,
+on which a linear machine is trained. A sentence's margin is then a sum over its words, so scoring
+needs the kernel only once per distinct word.
 
 Labels may be given for single sentences or for whole documents. In a toxic document only some
 sentences are toxic, so training alternates between fitting and picking these (Andrews et al.,
-2002). They are also shown with a character inserted into their telling words. Last, a logistic model turns the margins of a document's sentences into its score.
+2002). They are also shown with a character inserted into their telling words. Last, a logistic
+model turns the margins of a document's sentences into its score.
 """
 
 from dataclasses import dataclass, replace
@@ -35,8 +36,9 @@ LANDMARKS = 384
 
 # Raising the kernel to a power leaves unrelated words nearly without influence on a sentence.
 KERNEL_POWER = 3
-# Text without sentence ends is judged in runs of this many words.
+# Longer sentences and words are judged as several of these sizes.
 SENTENCE_WORDS = 32
+WORD_CHARACTERS = 128
 # The machine is fitted on at most this many sentences of each class at a time.
 WORKING_SENTENCES = 4000
 
@@ -97,7 +99,7 @@ def fit_toxicity_model(
 
 @dataclass(frozen=True)
 class _Sentences:
-    """Each sentence's distinct ``words`` as places in a ``vocabulary``, and each text's sentences."""
+    """Texts as runs of sentences, and those as runs of distinct places in a ``vocabulary``."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -106,9 +108,9 @@ class _Sentences:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Sentences":
-        """Words lose their case and all but letters and digits; spelled-out ones are put together."""
+        """Words lose their case and all but letters and digits; spelled-out ones are joined."""
         lines, text_lines = split_lines(texts)
-        written, line_bounds = split_words(lines)
+        written, line_bounds = _bounded_words(lines)
         coded = written.dictionary_encode()
         forms, form = coded.dictionary, coded.indices.to_numpy()
         plain = pc.replace_substring_regex(pc.utf8_lower(forms), r"[^\pL\pM\pN]+", "")
@@ -157,7 +159,17 @@ class _Sentences:
         rise = (margins - _HARMLESS_BELOW).clip(0) / (1 - _HARMLESS_BELOW)
         total = ragged.sums(rise * rise.clip(max=1), self.text_bounds)
         per_hundred_words = 100 * total / (np.diff(self.bounds[self.text_bounds]) + 100)
-        return np.column_stack([np.ones_like(total), np.tanh(total / 2), np.tanh(per_hundred_words)])
+        return np.column_stack([np.ones_like(total), *np.tanh([total / 2, per_hundred_words])])
+
+
+def _bounded_words(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    words, bounds = split_words(lines)
+    too_long = pc.greater(pc.binary_length(words), WORD_CHARACTERS)
+    if not too_long.true_count:
+        return words, bounds
+    spaced = pc.replace_substring_regex(words.filter(too_long), f".{{{WORD_CHARACTERS}}}", r"\0 ")
+    pieces, word_bounds = split_words(pc.replace_with_mask(words, too_long, spaced))
+    return pieces, word_bounds[bounds]
 
 
 def _spelled_out(is_letter: np.ndarray, starts_line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,8 @@ from starmart.llm.token_ids import vocabulary_path
 from tests.llm.support import DOCUMENTS, odd_documents
 
 # Names of results and working columns of the operators, and one that needs quoting.
-CLASHING = """ids decoded n_bytes n_tokens score lang_pred kept n_words shard depth _address _size row
-    length offset sequence_id digest node block label draw rank component_id a.b""".split()
+CLASHING = """ids decoded n_bytes n_tokens score lang_pred kept n_words shard depth _address _size
+    row length offset sequence_id digest node block label draw rank component_id a.b""".split()
 
 
 @pytest.fixture(scope="session")

@@ -19,8 +19,9 @@ ASSIGNED = st.characters(max_codepoint=0x052F) | st.characters(categories=["Zs",
 
 
 def library(rank_file: bytes) -> tiktoken.Encoding:
-    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    lines = map(bytes.split, rank_file.splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def rank_file(*merged: bytes) -> bytes:

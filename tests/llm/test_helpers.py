@@ -27,7 +27,8 @@ def test_balanced_slices_cover_everything_and_keep_to_the_limit(sizes, limit):
 
 
 def test_empty_runs_sum_to_zero():
-    assert ragged.sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
+    bounds = np.array([0, 0, 2, 2, 3, 3])
+    assert ragged.sums(np.array([1, 2, 3]), bounds).tolist() == [0, 3, 0, 3, 0]
 
 
 @pytest.mark.parametrize(("max_bytes", "computed"), [(1000, "abc"), (1, "abca")])

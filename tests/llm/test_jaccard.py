@@ -54,15 +54,15 @@ def small_tiles(monkeypatch):
 def test_no_link_is_lost_to_a_filter(table, percent, width):
     rows = drifting_texts(250)
     pairs, _ = jaccard.similar_pairs(table(DOCUMENTS, rows), percent / 100, width)
-    expected = in_order(
-        (*sorted([rows[a][0], rows[b][0]]), *sizes) for a, b, *sizes in all_links(rows, percent, width)
-    )
+    links = all_links(rows, percent, width)
+    expected = in_order((*sorted([rows[a][0], rows[b][0]]), *sizes) for a, b, *sizes in links)
     assert len(expected) > 200 and rows_of(pairs) == expected
 
 
 def test_components_follow_chains_of_links(table):
     rows = drifting_texts(300)
-    assert rows_of(jaccard.components(table(DOCUMENTS, rows), 0.8, 2)) == all_components(rows, 80, 2)
+    found = jaccard.components(table(DOCUMENTS, rows), 0.8, 2)
+    assert rows_of(found) == all_components(rows, 80, 2)
 
 
 def test_odd_documents_and_the_exact_threshold(table, with_clashes):
@@ -78,7 +78,7 @@ def test_odd_documents_and_the_exact_threshold(table, with_clashes):
     ]
     found = rows_of(jaccard.components(with_clashes(table(DOCUMENTS, rows))))
     assert found == all_components(rows)
-    assert {(901, 4, 900), (902, 5, 902), (903, 1, 903), (905, 1, 904), (None, 1, 904)} <= set(found)
+    assert {(901, 4, 900), (902, 5, 902), (903, 1, 903), (905, 1, 904), (None, 1, 904)} <= {*found}
 
 
 def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(table, monkeypatch):
@@ -98,8 +98,8 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(table, monkey
 
 def test_one_unchanged_row_of_each_group_stays(table, with_clashes):
     text = " ".join(map(str, range(50)))
-    kept = [(1, f"{text} more"), (4, "alone"), (4, "same id"), (5, None), (5, None), (None, "no id")]
-    dropped = [(1, f"{text} more"), (2, text), (None, text), (None, "no id")]
+    kept = [(1, f"{text} more"), (4, "alone"), (4, "same id"), (5, None), (5, None), (None, "none")]
+    dropped = [(1, f"{text} more"), (2, text), (None, text), (None, "none")]
     docs = with_clashes(table(DOCUMENTS, kept + dropped))
     remaining = jaccard.deduplicate(docs)
     assert remaining.columns == docs.columns
@@ -107,7 +107,8 @@ def test_one_unchanged_row_of_each_group_stays(table, with_clashes):
 
 
 def test_copies_are_members_of_one_text(table):
-    pairs, members = jaccard.similar_pairs(table(DOCUMENTS, [(3, "a"), (2, "a"), (5, "A"), (6, "")]))
+    docs = table(DOCUMENTS, [(3, "a"), (2, "a"), (5, "A"), (6, "")])
+    pairs, members = jaccard.similar_pairs(docs)
     assert rows_of(pairs) == [(2, 5, 1, 1)]
     assert rows_of(members) == [(2, 1, 2), (3, 1, 2), (5, 1, 5), (6, 0, 6)]
 

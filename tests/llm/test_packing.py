@@ -62,7 +62,8 @@ def test_odd_documents_are_cut_placed_and_assembled_without_loss(
         cuts = enumerate(zip([0, *ends[:-1]], ends, strict=True))
         expected += [(doc_id, piece, start, ids[start:end]) for piece, (start, end) in cuts]
     pieces = placed.collect()
-    assert in_order((p.doc_id, p.piece, p.start, ids_of(p.ids)) for p in pieces) == in_order(expected)
+    found = [(p.doc_id, p.piece, p.start, ids_of(p.ids)) for p in pieces]
+    assert in_order(found) == in_order(expected)
 
     sequences = sorted(assemble(placed).collect())
     assert [s.lengths for s in sequences] == one_by_one([p.length for p in pieces], capacity, Fit())

@@ -54,7 +54,7 @@ def test_each_rule_rejects_its_kind_of_junk_in_any_order(table):
         "symbols": "# ".join(words),
         "few_letters": " ".join(f"{word} {n}00" for n, word in enumerate(words)),
         "shouting": " ".join(words).upper(),
-        "repeated_lines": " ".join(words) + "\nmenu\nmenu\nmenu",
+        "repeated_lines": "\n".join([" ".join(words[20:]), *[" ".join(words[:20])] * 6]),
         "trailing_off": "...\n".join(f"{word}{n}" for n, word in enumerate(words)),
     }
     docs = table("junk string, text string", texts.items()).coalesce(1)

@@ -99,7 +99,8 @@ def test_every_stage_of_the_pipeline_takes_effect(
     toxic = [(n, f"{prose(random, 40)} Blockhead, nitwit.", "north") for n in range(100, 140)]
     unlettered = [(200, None, None), (201, "", "north"), (202, "12 34 !", None)]
     copies = [clean[0], (300, clean[1][1], None), (301, f"{clean[2][1]} envik", None)]
-    labels = [*((n, 0) for n in range(90)), *((n, 1) for n in range(100, 135)), (None, 1), (5, None)]
+    labels = [*((n, 0) for n in range(90)), *((n, 1) for n in range(100, 135))]
+    labels += [(None, 1), (5, None)]
     docs = with_clashes(table(DOCUMENT_TABLE, clean + toxic + unlettered + copies))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     table(LABEL_TABLE, labels + labels).write.parquet(f"{tmp_path}/labels.parquet")

@@ -24,7 +24,8 @@ def split_recursively(rows: list, limit: int, prefix: str = "") -> dict[int, str
         return {row.doc_id: f"s{prefix}" for row in rows}
     shards = {}
     for longer in (f"{prefix}0", f"{prefix}1"):
-        shards |= split_recursively([r for r in rows if r.address.startswith(longer)], limit, longer)
+        half = [row for row in rows if row.address.startswith(longer)]
+        shards |= split_recursively(half, limit, longer)
     return shards
 
 

@@ -49,7 +49,8 @@ def test_the_kernel_counts_gapped_subsequences():
         return sum(weight * features(y)[key] for key, weight in features(x).items())
 
     words = ["nitwit", "nitxwit", "aaaaaaa", "a", "", "täter", "\U0001d4b3yz"]
-    expected = [[kernel(x, y) / (sqrt(kernel(x, x) * kernel(y, y)) or 1) for y in words] for x in words]
+    length = {word: sqrt(kernel(word, word)) or 1 for word in words}
+    expected = [[kernel(x, y) / length[x] / length[y] for y in words] for x in words]
     assert Landmarks(pa.array(words)).kernel(pa.array(words)) == pytest.approx(np.array(expected))
 
 
@@ -84,7 +85,7 @@ def test_disguised_insults_are_found_but_not_their_lookalikes(model, table):
 def test_insults_at_the_end_of_a_very_long_text_count(model, table):
     text = prose(Random(6), 30_000)
     rows = [(1, text), (2, text + " Nitwit." * 300)]
-    clean, insulting = sorted(model.score(table(DOCUMENTS, rows)).select("doc_id", "score").collect())
+    clean, insulting = sorted(model.score(table(DOCUMENTS, rows)).drop("text").collect())
     assert clean.score < 0.3 and insulting.score > THRESHOLD
 
 
