@@ -1,9 +1,11 @@
 """Small conveniences for putting DataFrames together."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from functools import reduce
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,10 +44,15 @@ def watched(rows: DataFrame, figures: Sequence[Column]) -> tuple[DataFrame, Call
     join was empty, do they cost a scan of their own.
     """
     observation = Observation()
-    return (
-        rows.observe(observation, *figures),
-        lambda: observation.get or rows.agg(*figures).first().asDict(),
-    )
+
+    def taken() -> dict:
+        # PySpark fails to convert the empty result of an observation that never ran.
+        with suppress(Py4JJavaError):
+            if observed := observation.get:
+                return observed
+        return rows.agg(*figures).first().asDict()
+
+    return rows.observe(observation, *figures), taken
 
 
 def in_partitions(rows: DataFrame, values: DataFrame) -> DataFrame:
