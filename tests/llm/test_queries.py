@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from starmart.llm import plain_sql, queries
+from starmart.llm.__main__ import main
 from tests.llm.support import ids_of, prose
 from tests.support import in_order, rows_of
 
@@ -80,6 +81,12 @@ def test_held_out_accuracy(spark, folder, sql, query, answer, truth, folds, fold
     assert np.mean([row[answer] == labels[row.doc_id] for row in judged]) >= accuracy
 
 
+def test_the_command_line_writes_the_result_and_the_files(spark, folder, tmp_path):
+    main(["document_shards", folder, f"{tmp_path}/result", f"{tmp_path}/shards"], spark)
+    listed, stored = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("result", "shards"))
+    assert rows_of(listed) == rows_of(stored.select(listed.columns)) != []
+
+
 def test_held_out_labels_do_not_reach_the_models(table):
     random = Random(1)
     docs = [(n, prose(random, 9), "held" if crc32(b"%d" % n) % 4 == 2 else None) for n in range(40)]
