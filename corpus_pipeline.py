@@ -4,12 +4,15 @@ Each stage takes what the one before it kept. All but the last return rows of ``
 came. ``sf_dir`` is the folder of Parquet tables that holds ``documents`` and their ``labels``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm import jaccard, packing
 from starmart.llm.queries import language_model, read_table, toxicity_model, training_pieces
 from starmart.operators.frames import spread
 from starmart.scratch import materialize, passing_folder
+from starmart.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), folder)
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("sf_dir")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.sf_dir).write.parquet(options.output)
