@@ -11,6 +11,7 @@ deleted: earlier versions stay readable. A store expects one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -164,16 +165,19 @@ class Transaction(Snapshot):
         self._point(name, [*paths[:keep], rewritten])
 
     def compact(self, name: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
-        """Rewrite the small files that many small loads leave behind. No row changes."""
+        """Join the small files that many small loads leave in a partition. No row changes."""
         if not self.tables[name].paths:
             return
         listing = self.spark.read.format("binaryFile").load(
             self._locations(name, self.tables[name].paths), recursiveFileLookup=True
         )
         small = _distinct_files(listing.where(f"length < {small_bytes}").select("path"))
-        if len(small) > 1:
-            joined = self._write(name, self._scan(name, small).hint("rebalance"))
-            self._point(name, [*self._all_but(name, small), joined])
+        by = [column] if (column := self.tables[name].partition_by) else []
+        partition = {file: file.split("/")[1] if by else "" for file in small}
+        neighbours = Counter(partition.values())
+        if joinable := {file for file in small if neighbours[partition[file]] > 1}:
+            joined = self._write(name, self._scan(name, joinable).hint("rebalance", *by))
+            self._point(name, [*self._all_but(name, joinable), joined])
 
     def _without(self, name: str, keys: DataFrame) -> Sequence[str]:
         """Paths that hold all of the table but the rows of ``keys``."""

@@ -95,6 +95,17 @@ def test_compaction_joins_small_files_and_keeps_large_ones(store, table):
     assert rows_of(store.read("prices")) == sorted(many + many[:4])
 
 
+def test_compaction_leaves_a_partition_of_one_small_file_alone(store, table):
+    with store.transaction() as load:
+        load.replace("prices", table(PRICES, [(1, 10), (2, 20)]), partition_by="id")
+        first = set(load.files("prices"))
+        load.append("prices", table(PRICES, [(2, 21)]))
+        load.compact("prices")
+    (kept,) = first.intersection(load.files("prices"))
+    assert "id=1" in kept and len(load.files("prices")) == 2
+    assert rows_of(store.read("prices")) == [(1, 10), (2, 20), (2, 21)]
+
+
 def test_working_folders_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     with scratch.passing_folder(spark, "test") as folder:
