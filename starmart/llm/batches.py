@@ -55,10 +55,10 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def keep_where(
-    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column
+    docs: DataFrame, rate: Callable[[DataFrame], DataFrame], verdict: Column
 ) -> DataFrame:
-    """The rows for which ``verdict`` holds of the columns that ``judge`` adds to their text.
+    """The rows for which ``verdict`` holds of the columns that ``rate`` adds to their text.
 
     The rows keep exactly their own columns, even those that have the names of the added ones.
     """
-    return judge(docs.select("text", F.struct("*").alias("row"))).where(verdict).select("row.*")
+    return rate(docs.select("text", F.struct("*").alias("row"))).where(verdict).select("row.*")

@@ -66,7 +66,7 @@ def order_rules(
 
     Rules overlap, so each is credited only with documents that all rules before it let through.
     It is not charged for the measures ``report``, which are computed anyway. Of equally good rules
-    the cheaper goes first; without documents the given order stays. The sample is judged on the
+    the cheaper goes first; without documents the given order stays. The sample is rated on the
     executors, and one row per combination of verdicts comes back.
     """
 
@@ -107,7 +107,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] =
     and other columns are kept; columns with the names of the added ones are replaced.
     """
 
-    def judged(texts: pa.Array) -> Columns:
+    def rated(texts: pa.Array) -> Columns:
         measures, reported = _measured(texts, report)
         broken, waiting = np.full(len(texts), len(rules)), np.arange(len(texts))
         for number, rule in enumerate(rules):
@@ -120,7 +120,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] =
         return {**reported, "kept": broken == len(rules), "rejected_by": names.take(broken)}
 
     columns = [*(f"{name} bigint" for name in report), "kept boolean", "rejected_by string"]
-    return annotate(docs, judged, ", ".join(columns))
+    return annotate(docs, rated, ", ".join(columns))
 
 
 def cascade(

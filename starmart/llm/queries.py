@@ -58,9 +58,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's basic measures, and whether it passes the cascade of quality rules."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality_rules.cascade(_documents(spark, folder), report=measures)
-    base_failed = quality_rules.TOO_SHORT.rejects(judged) | quality_rules.REPETITIVE.rejects(judged)
-    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+    rated = quality_rules.cascade(_documents(spark, folder), report=measures)
+    base_failed = quality_rules.TOO_SHORT.rejects(rated) | quality_rules.REPETITIVE.rejects(rated)
+    return rated.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

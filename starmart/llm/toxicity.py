@@ -36,7 +36,7 @@ LANDMARKS = 384
 
 # Raising the kernel to a power leaves unrelated words nearly without influence on a sentence.
 KERNEL_POWER = 3
-# Longer sentences and words are judged as several of these sizes.
+# Longer sentences and words are rated as several of these sizes.
 SENTENCE_WORDS = 32
 WORD_CHARACTERS = 128
 # The machine is fitted on at most this many sentences of each class at a time.

@@ -35,10 +35,10 @@ def test_measures_follow_their_definitions():
 
 
 def test_odd_documents_are_measured_whole(odd_docs, no_docs):
-    judged = cascade(odd_docs, report=BASE)
+    rated = cascade(odd_docs, report=BASE)
     expected = [(n, *by_definition(text or ""), "extra") for n, text in odd_documents()]
-    assert rows_of(judged.select("doc_id", *BASE, "`a.b`")) == in_order(expected)
-    assert rows_of(judged.where("n_words = 0").select("kept").distinct()) == [(False,)]
+    assert rows_of(rated.select("doc_id", *BASE, "`a.b`")) == in_order(expected)
+    assert rows_of(rated.where("n_words = 0").select("kept").distinct()) == [(False,)]
     assert rows_of(cascade(no_docs)) == []
 
 

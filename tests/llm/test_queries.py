@@ -77,8 +77,8 @@ def test_held_out_accuracy(spark, folder, sql, query, answer, truth, folds, fold
     assert sorted(row[:2] for row in rows) == [
         (n, crc32(b"%d" % n) % folds == fold) for (n,) in sql("SELECT doc_id FROM documents")
     ]
-    judged = [row for row in rows if row.held_out and row.doc_id in labels]
-    assert np.mean([row[answer] == labels[row.doc_id] for row in judged]) >= accuracy
+    rated = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row[answer] == labels[row.doc_id] for row in rated]) >= accuracy
 
 
 def test_the_command_line_writes_the_result_and_the_files(spark, folder, tmp_path):
