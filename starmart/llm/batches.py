@@ -41,9 +41,10 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], Columns], schema: s
     fields = arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
-    def described(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(dict(describe(texts[part])), fields) for part in by_bytes(texts)]
-        return pa.concat_batches(parts).to_struct_array()
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in by_bytes(texts):
+                yield pa.record_batch(dict(describe(texts[part])), schema=fields).to_struct_array()
 
     # The generator keeps the optimiser from copying the call into filters on its results.
     return docs.drop(*fields.names).select("*", F.inline(F.array(described(whole_text()))))

@@ -39,6 +39,18 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     return annotate(docs, encoded, "ids binary")
 
 
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    ranks = Path(ranks_path).read_bytes()
+
+    def there_and_back(texts: pa.Array) -> dict[str, pa.Array]:
+        vocabulary = resident(Vocabulary, ranks, pattern)
+        ids = vocabulary.encode(texts)
+        return {"ids": ids, "decoded": vocabulary.decode(ids)}
+
+    return annotate(docs, there_and_back, "ids binary, decoded binary")
+
+
 def decode(rows: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``decoded``: the bytes that ``ids`` stand for, or null if it is null or has unknown ids.
 

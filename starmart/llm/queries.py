@@ -78,7 +78,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the bytes that they decode to."""
     ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken")
-    return bpe.decode(bpe.encode(_documents(spark, folder), ranks), ranks).select(
+    return bpe.round_trip(_documents(spark, folder), ranks).select(
         "doc_id",
         *named(
             n_tokens=f"octet_length(ids) DIV {ID_TYPE.itemsize}",

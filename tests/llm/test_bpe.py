@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from starmart.llm import bpe
 from starmart.llm.token_ids import SPLIT_PATTERN, pack_ids
 from tests.llm.support import ids_of, odd_documents, scrap_texts
-from tests.support import in_order
+from tests.support import in_order, rows_of
 
 ASSIGNED = st.characters(max_codepoint=0x052F) | st.characters(categories=["Zs", "Zl", "Zp", "So"])
 
@@ -77,6 +77,8 @@ def test_odd_documents_make_the_round_trip(odd_docs, no_docs, ranks_path):
         (doc_id, theirs.encode_ordinary(text or ""), (text or "").encode(), "extra")
         for doc_id, text in odd_documents()
     )
+    at_once = bpe.round_trip(odd_docs, ranks_path).select("doc_id", "ids", "decoded")
+    assert rows_of(at_once) == in_order((row.doc_id, row.ids, row.decoded) for row in rows)
     assert bpe.decode(bpe.encode(no_docs, ranks_path), ranks_path).collect() == []
 
 
