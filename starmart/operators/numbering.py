@@ -43,7 +43,7 @@ def number_rows(
         f"_before_{total} + sum(coalesce({measure}, 0)) {so_far} AS {total}"
         for total, measure in running_totals.items()
     ]
-    return blocks.join(offsets.hint("broadcast"), "_block").selectExpr(
+    return blocks.join(offsets, "_block").selectExpr(
         f"_before_{name} + _place AS {name}",
         f"* EXCEPT (_place, {', '.join(offsets.columns)})",
         *totals,
