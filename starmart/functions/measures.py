@@ -34,4 +34,13 @@ def distinct_sketch(value: str) -> Column:
 
     Values are hashed first, because the sketch would skip empty text.
     """
-    return F.expr(f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), 14)")
+    return F.expr(_sketch(value))
+
+
+def distinct_estimate(value: str) -> str:
+    """SQL for the number of distinct non-null values that :func:`distinct_sketch` estimates."""
+    return f"hll_sketch_estimate({_sketch(value)})"
+
+
+def _sketch(value: str) -> str:
+    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), 14)"

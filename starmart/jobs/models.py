@@ -53,7 +53,9 @@ def build_models(
     failed: dict[Assertion, int] = {}
     while ready := graph.get_ready():
         with store.transaction() as load:
-            side_by_side(store.spark, [partial(_store, load, by_name[n], staging) for n in ready])
+            builds = [partial(_store, load, by_name[name], staging) for name in ready]
+            # The facts will need the crowded orders, which can be counted meanwhile.
+            side_by_side(store.spark, [*builds, lambda: staging.crowded_orders])
             load.notes[STAGING_NOTE] = staging.location()
         built += ready
         failed |= count_failures([test for test in tests if test.model in ready], load.read)

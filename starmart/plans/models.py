@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from starmart.operators.compare import COPIES
 from starmart.operators.frames import named
-from starmart.operators.joins import crowded_keys, fan_out, lookup
+from starmart.operators.joins import fan_out, lookup
 from starmart.operators.series import calendar
 from starmart.plans import facts
 from starmart.plans.conformed import typed, typed_orders, with_customer, with_person
@@ -72,7 +72,7 @@ def _dimension_model(dimension: Dimension) -> Model:
 def _fact_model(fact: Fact, *dimensions: Dimension) -> Model:
     def build(staging: Staging, tables: Tables) -> DataFrame:
         lines = typed(staging[fact.source], fact.source)
-        join = partial(fan_out, crowded=crowded_keys(staging[ORDERS], "order_id"))
+        join = partial(fan_out, crowded=staging.crowded_orders)
         return facts.BUILDERS[fact](lines, _orders(staging, fact.date_roles), tables, join)
 
     return Model(fact.name, build, tuple(dimension.name for dimension in dimensions))

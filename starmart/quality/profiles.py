@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import CheckFailed
 from starmart.functions.casts import is_rounded
-from starmart.functions.measures import distinct_sketch
+from starmart.functions.measures import distinct_estimate
 from starmart.functions.text import is_blank, is_null_token
 from starmart.operators.frames import named, per_column, union_all
 from starmart.sources.staging import ITEMS, ORDERS, PAYMENTS, PRODUCTS, Source, Staging
@@ -57,8 +57,7 @@ def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of the distinct ones."""
 
     def figures(column: str) -> Figures:
-        estimate = F.hll_sketch_estimate(distinct_sketch(column))
-        return {"filled_rows": f"count({column})", "approx_distinct": estimate}
+        return {"filled_rows": f"count({column})", "approx_distinct": distinct_estimate(column)}
 
     return per_column(rows, {column: figures(column) for column in columns})
 
@@ -66,18 +65,12 @@ def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_statistics(rows: DataFrame) -> list[Column]:
     """One aggregate per column, in the form of :data:`STATISTICS_SCHEMA`. Text has no range."""
 
-    def figures(column: str, kind: str) -> Figures:
+    def figures(column: str, kind: str) -> str:
         ranged = "int(NULL)" if kind == "string" else column
-        return {
-            "column_name": f"'{column}'",
-            "row_count": "count(*)",
-            "null_count": f"count(*) - count({column})",
-            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(column)),
-            "min_value": f"string(min({ranged}))",
-            "max_value": f"string(max({ranged}))",
-        }
+        return f"""struct('{column}', count(*), count(*) - count({column}),
+            {distinct_estimate(column)}, string(min({ranged})), string(max({ranged})))"""
 
-    return [F.struct(*named(**figures(name, kind))).alias(name) for name, kind in rows.dtypes]
+    return named(**{column: figures(column, kind) for column, kind in rows.dtypes})
 
 
 def readability(rows: DataFrame, source: Source) -> DataFrame:

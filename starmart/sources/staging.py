@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from starmart.functions.casts import (
     strict,
 )
 from starmart.functions.text import is_blank
-from starmart.operators.joins import lookup
+from starmart.operators.joins import crowded_keys, lookup
 from starmart.operators.ranking import first_per_key, greatest_first
 from starmart.settings import dataset_name
 from starmart.sources.store import TableStore
@@ -227,6 +227,11 @@ class Staging:
         ids = self[source].selectExpr(source.id)
         return ids if self._holds_ids_once(source) else ids.dropna().distinct()
 
+    @cached_property
+    def crowded_orders(self) -> DataFrame | None:
+        """The orders that are staged so often that a join with all their rows must be tiled."""
+        return crowded_keys(self[ORDERS], ORDERS.id)
+
     def before(self, month: str) -> "Staging":
         """Staging as it stood before the exports of ``month`` (YYYY-MM) arrived."""
         return self.changed(lambda source, rows: rows.where(self._older(source, month)))
