@@ -14,6 +14,7 @@ Each pair that is left is verified once, on the two sets. Copies of a text are o
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,10 @@ THRESHOLD = 0.8
 
 # The prefixes that meet on one shingle are compared in tiles of about this many on each side.
 TILE_POSTINGS = 512
+# Up to this many surplus rows are broadcast, so that removing them shuffles no document.
+BROADCAST_ROWS = 500_000
 
+_TILE_GROWTH = 8
 _PARITIES = [f"parity_{word}" for word in range(4)]
 _FILTERED_ON = ["node", "size", "position", "reach", *_PARITIES]
 _POSTING_SCHEMA = ", ".join(f"{name} bigint" for name in ["shingle", *_FILTERED_ON])
@@ -51,7 +55,8 @@ def similar_pairs(
     """
     join = _Join.prepare(docs, threshold, width, folder=None)
     texts = materialize(join.texts())
-    links = join.verified(join.candidates(join.postings.withColumn("component", F.col("node"))))
+    entries = join.contested(join.postings.withColumn("component", F.col("node")))
+    links = join.verified(join.candidates(entries))
     for end in "ab":
         links = lookup(links, texts.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
     ends = "least(a_id, b_id) AS left_id", "greatest(a_id, b_id) AS right_id"
@@ -92,10 +97,12 @@ def deduplicate(
         surplus = rows.withColumn("leads", leads).where("NOT leads OR count > 1")
         surplus = materialize(surplus.select("digest", "doc_id", "leads"))
 
+    size, has_repeated_leader = surplus.selectExpr("count(*)", "any(leads)").first()
     keyed = docs.select(text_digest(), "doc_id", F.struct("*").alias("row"))
-    marked = lookup(keyed, surplus, ["digest", "doc_id"], "left", nulls_match=True)
+    listed = F.broadcast(surplus) if size <= BROADCAST_ROWS else surplus
+    marked = lookup(keyed, listed, ["digest", "doc_id"], "left", nulls_match=True)
     kept = marked.where("leads IS NULL").select("row")
-    if not surplus.where("leads").isEmpty():
+    if has_repeated_leader:
         repeated = marked.where("leads").groupBy("digest").agg(F.first("row").alias("row"))
         kept = kept.union(repeated.select("row"))
     return kept.select("row.*")
@@ -154,26 +161,35 @@ class _Join:
         """``(node, component)`` without trying all pairs within a group of near copies.
 
         First every prefix entry is tried against one other only: the one that reaches its shingle
-        earliest, and so has fewest rare shingles of its own. That joins most of every group. Then
-        all pairs are tried that lie in different components still, so no link that matters is lost.
+        earliest, and so has fewest rare shingles of its own. That joins most of every group. In the
+        end all pairs are tried that lie in different components still, so no link that matters is
+        lost. While those are too many, growing parts of them are tried to join what they can.
         """
         entry = f"min(struct(position, {', '.join(n for n in _FILTERED_ON if n != 'position')}))"
         hubs = self.postings.groupBy("shingle").agg(*named(y=entry))
         spokes = self.postings.select("shingle", F.struct(*_FILTERED_ON).alias("x"))
         tried = materialize(self._filtered(lookup(spokes, hubs, "shingle")), self.folder)
-        first = connected_components(self.verified(tried), self.folder)
-
-        others = self.candidates(_with_component(self.postings, first))
-        links = materialize(self.verified(others.join(tried, ["a", "b"], "left_anti")), self.folder)
-        if links.isEmpty():
-            return first
-        return connected_components(first.toDF("a", "b").union(links.select("a", "b")), self.folder)
-
-    def candidates(self, postings: DataFrame) -> DataFrame:
-        """The filtered pairs ``a < b`` of entries that share a shingle but not their ``component``.
-
-        Entries of a shingle's largest component never look for partners, they are only found. And
-        an entry takes part only if the best figures among its shingle's entries would let it pass.
+        found = connected_components(self.verified(tried), self.folder)
+
+        affordable_tiles = self.postings.count()
+        for tiles in (_TILE_GROWTH**step for step in count()):
+            entries = self.contested(_with_component(self.postings, found))
+            beyond = f"coalesce(sum(greatest(found_tiles - {tiles}, 0)), 0)"
+            is_last = entries.where("NOT passive").selectExpr(beyond).first()[0] <= affordable_tiles
+            pairs = self.candidates(entries, None if is_last else tiles)
+            pairs = materialize(lookup(pairs, tried, ["a", "b"], "left_anti"), self.folder)
+            links = materialize(self.verified(pairs).select("a", "b"), self.folder)
+            if not links.isEmpty():
+                found = connected_components(found.toDF("a", "b").union(links), self.folder)
+            if is_last:
+                return found
+            tried = tried.union(pairs)
+
+    def contested(self, postings: DataFrame) -> DataFrame:
+        """The entries of shingles on which several values of ``component`` meet, with their tiling.
+
+        Those of a shingle's largest component are ``passive``: they are found but look for nobody.
+        An entry takes part only if the best figures among its shingle's entries would let it pass.
         """
         per_component = postings.groupBy("shingle", "component").agg(
             *named(entries="count(*)", size="min(size)", reach="max(reach)")
@@ -187,24 +203,36 @@ class _Join:
                 most_reach="max(reach)",
             )
         )
-        contested = lookup(postings, lists.where("probe_tiles > 0"), "shingle")
-        hopeful = contested.where("reach >= least_size AND size <= most_reach")
-        hopeful = materialize(hopeful, self.folder)
+        entries = (
+            lookup(postings, lists.where("probe_tiles > 0"), "shingle")
+            .where("reach >= least_size AND size <= most_reach")
+            .withColumn("passive", F.expr("component = largest"))
+        )
+        return materialize(entries, self.folder)
+
+    def candidates(self, entries: DataFrame, tiles: int | None = None) -> DataFrame:
+        """The filtered pairs ``a < b`` of :meth:`contested` entries from different components.
+
+        With ``tiles``, partners are sought only in that many of each shingle's tiles.
+        """
         # Tiles are small but costly, so adaptive execution must not merge them by their size.
-        tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tile = ["shingle", "probe_tile", "found_tile"]
 
-        def tiled(entries: DataFrame, name: str, own: str, other: str) -> DataFrame:
-            fields = ", ".join([*_FILTERED_ON, "component", "component = largest AS passive"])
-            return entries.selectExpr(
+        def tiled(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
+            dealt = side.selectExpr(
                 "shingle",
-                f"pmod(xxhash64(node), {own}_tiles) AS {own}_tile",
-                f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
-                f"struct({fields}) AS {name}",
-            ).repartition(tasks, *tile)
+                f"shiftright(pmod(xxhash64(node), {2**32}) * {own}_tiles, 32) AS {own}_tile",
+                f"explode(sequence(0L, {other}_searched - 1)) AS {other}_tile",
+                f"struct({', '.join(_FILTERED_ON)}, component, passive) AS {name}",
+                f"{own}_searched",
+            )
+            return dealt.where(f"{own}_tile < {own}_searched").repartition(tasks, *tile)
 
-        probes = tiled(hopeful.where("component <> largest"), "x", "probe", "found")
-        met = probes.join(tiled(hopeful, "y", "found", "probe"), tile)
+        searched = f"least(found_tiles, {tiles})" if tiles else "found_tiles"
+        entries = entries.select("*", *named(probe_searched="probe_tiles", found_searched=searched))
+        probes = tiled(entries.where("NOT passive"), "x", "probe", "found")
+        met = probes.join(tiled(entries, "y", "found", "probe"), tile)
         return self._filtered(met.where("y.passive OR x.component < y.component"))
 
     def _filtered(self, meetings: DataFrame) -> DataFrame:

@@ -81,14 +81,20 @@ def test_odd_documents_and_the_exact_threshold(table, with_clashes):
     assert {(901, 4, 900), (902, 5, 902), (903, 1, 903), (905, 1, 904), (None, 1, 904)} <= {*found}
 
 
-def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(table, monkeypatch):
-    verify, tried = jaccard._Join.verified, []
+@pytest.fixture
+def tried(monkeypatch):
+    """The pairs that were verified."""
+    verify, recorded = jaccard._Join.verified, []
 
     def recording(join, pairs):
-        tried.extend(pairs.collect())
+        recorded.extend(pairs.collect())
         return verify(join, pairs)
 
     monkeypatch.setattr(jaccard._Join, "verified", recording)
+    return recorded
+
+
+def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(table, tried):
     words = [f"w{n}" for n in range(120)]
     rows = [(n, " ".join([*words[: n % 120], f"own{n}", *words[n % 120 :]])) for n in range(600)]
     found = jaccard.components(table(DOCUMENTS, rows)).groupBy("component_id").count()
@@ -96,7 +102,19 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(table, monkey
     assert len(set(tried)) == len(tried) < 15 * 600
 
 
-def test_one_unchanged_row_of_each_group_stays(table, with_clashes):
+def test_nor_is_a_group_without_a_member_that_is_close_to_the_others(table, tried, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_POSTINGS", 40)
+    edits = [Random(n).sample(range(40), 3) for n in range(600)]
+    words = [[f"{n}.{w}" if w in edits[n] else str(w) for w in range(40)] for n in range(600)]
+    rows = list(enumerate(map(" ".join, words)))
+    found = jaccard.components(table(DOCUMENTS, rows), 0.77, width=1)
+    assert rows_of(found) == all_components(rows, 77, 1)
+    assert len(set(tried)) == len(tried) < len(all_links(rows, 77, 1)) / 4
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, jaccard.BROADCAST_ROWS])
+def test_one_unchanged_row_of_each_group_stays(table, with_clashes, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(jaccard, "BROADCAST_ROWS", broadcast_rows)
     text = " ".join(map(str, range(50)))
     kept = [(1, f"{text} more"), (4, "alone"), (4, "same id"), (5, None), (5, None), (None, "none")]
     dropped = [(1, f"{text} more"), (2, text), (None, text), (None, "none")]
