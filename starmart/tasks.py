@@ -1,11 +1,13 @@
 """Run this package's Python on the executors, on Arrow batches."""
 
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from threading import Lock
 from typing import Any
+from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -34,10 +36,13 @@ def supply_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as zipped:
             for module in sorted(package.rglob("*.py")):
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{session_folder(spark, 'code')}/{package.name}-tasks.zip"
+        path = f"{session_folder(spark, 'code')}/{package.name}-{uuid4().hex}.zip"
         files = FileSystem(spark, path)
         files.write_bytes(path, archive.getvalue())
+        # Spark would let the copy shadow the package in this process too.
+        search_path = list(sys.path)
         spark.sparkContext.addPyFile(files.qualified(path))
+        sys.path[:] = search_path
         _supplied.add(spark.sparkContext)
 
 
