@@ -88,8 +88,9 @@ def merge_customers(staging: Staging, batch: Staging, store: TableStore) -> None
     """Overwrite changed locations and append new persons. No key changes and nobody is deleted.
 
     ``batch`` is the new part of ``staging``. It affects the persons who have or had one of its
-    orders. A corrected order can stop being a person's latest, and then an older one decides again,
-    so all orders of these persons are resolved. Nobody else's rows are shuffled or compared.
+    orders or customers. A corrected order can stop being a person's latest, and then an older one
+    decides again, so all orders of these persons are resolved. Nobody else is compared, and as long
+    as their ids are few enough to broadcast, nobody else's rows are shuffled.
     """
     name, key, person = DIM_CUSTOMER.name, DIM_CUSTOMER.key, [DIM_CUSTOMER.business_id]
     with store.transaction() as load:
@@ -100,7 +101,7 @@ def merge_customers(staging: Staging, batch: Staging, store: TableStore) -> None
 
         mentioned = load.pin(batch[ORDERS].select("order_id").distinct())
         buyers = related(staging[ORDERS], mentioned, "customer_id")
-        affected = related(staging[CUSTOMERS], buyers, *person)
+        affected = related(staging[CUSTOMERS], buyers.union(batch.ids(CUSTOMERS)), *person)
         accounts = related(staging[CUSTOMERS], affected, "customer_id")
         theirs = staging.of_orders(related(staging[ORDERS], accounts, "order_id"))
         customers = staging.of_customers(accounts).current(CUSTOMERS)

@@ -238,7 +238,9 @@ class Staging:
 
     def since(self, month: str) -> "Staging":
         """What the exports of ``month`` (YYYY-MM) and later brought."""
-        return self.changed(lambda source, rows: rows.where(~self._older(source, month)))
+        return self.changed(
+            lambda source, rows: rows.where(~self._older(source, month)), ALL_SOURCES
+        )
 
     def of_orders(self, order_ids: DataFrame) -> "Staging":
         """All that was ever staged about some orders, given as a table of distinct ``order_id``."""

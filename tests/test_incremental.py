@@ -93,3 +93,11 @@ def test_only_the_old_and_new_persons_of_an_order_are_compared(staged, store, mo
     monkeypatch.setattr(incremental, "classify_changes", recording)
     incremental.merge_customers(staging, staging.since(NEW), store)
     assert compared == [[("al", "new"), ("bo", "x")], [("al", "old"), ("bo", "x")]]
+
+
+def test_a_customer_that_arrives_after_its_order_is_merged(staged, store):
+    customers = [("c1", "al", "x", "ST", "customers.csv")]
+    staging = staged(raw_customers=[*customers, ("c2", "bo", "y", "ST", f"customers_{NEW}.csv")])
+    incremental.start_customers(staged(raw_customers=customers), store)
+    incremental.merge_customers(staging, staging.since(NEW), store)
+    assert rows_of(store.read("dim_customer")) == [(1, "al", "x", "ST"), (2, "bo", "y", "ST")]
