@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 # The prefixes that meet on one shingle are compared in tiles of about this many on each side.
-TILE_POSTINGS = 512
+TILE_POSTINGS = 128
 # Up to this many surplus rows are broadcast, so that removing them shuffles no document.
 BROADCAST_ROWS = 500_000
 
