@@ -1,5 +1,7 @@
 """Work on the texts of documents in batches of bounded size, on the executors."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import lru_cache
 
@@ -19,7 +21,16 @@ BATCH_BYTES = 2 * 2**20
 @lru_cache(maxsize=1)
 def resident[T](build: Callable[..., T], *arguments: Hashable) -> T:
     """``build(*arguments)``, kept by a Python worker from task to task until another is needed."""
-    return build(*arguments)
+    built = build(*arguments)
+    release_memory()
+    return built
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Allocators keep it, and a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def whole_text() -> Column:
@@ -45,6 +56,7 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], Columns], schema: s
         for texts in batches:
             for part in by_bytes(texts):
                 yield pa.record_batch(dict(describe(texts[part])), schema=fields).to_struct_array()
+            release_memory()
 
     # The generator keeps the optimiser from copying the call into filters on its results.
     return docs.drop(*fields.names).select("*", F.inline(F.array(described(whole_text()))))
@@ -52,7 +64,9 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], Columns], schema: s
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about :data:`BATCH_BYTES` of ``text``."""
-    return (batch[part] for batch in batches for part in by_bytes(batch["text"]))
+    for batch in batches:
+        yield from (batch[part] for part in by_bytes(batch["text"]))
+        release_memory()
 
 
 def keep_where(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starmart.llm import ragged
-from starmart.llm.batches import whole_text
+from starmart.llm.batches import release_memory, whole_text
 from starmart.llm.words import split_words
 from starmart.tasks import Batches, Columns, arrow_schema, map_batches
 
@@ -51,14 +51,14 @@ def ordered_sets(docs: DataFrame, text_bytes: int, width: int) -> DataFrame:
     count_fields, set_fields = arrow_schema(_COUNT_SCHEMA), arrow_schema(_SET_SCHEMA)
 
     def count_block(texts: pa.Table) -> pa.Table:
-        return pa.table(_block_counts(texts, width, buckets), schema=count_fields)
+        return _table(_block_counts(texts, width, buckets), count_fields)
 
     def total_bucket(counts: pa.Table) -> pa.Table:
-        answers = pa.table(_bucket_totals(counts), schema=count_fields)
+        answers = _table(_bucket_totals(counts), count_fields)
         return answers.filter(pc.greater(pc.binary_length(answers["marks"]), 0))
 
     def order_block(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        return pa.table(_rare_first(texts, totals, width, buckets), schema=set_fields)
+        return _table(_rare_first(texts, totals, width, buckets), set_fields)
 
     texts = (
         map_batches(docs.select(text_digest(), whole_text()), _unseen, "digest binary, text string")
@@ -105,6 +105,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_first[:-1]], ragged.bounds_of(is_first[:-1])[bounds]
 
 
+def _table(columns: Columns, fields: pa.Schema) -> pa.Table:
+    release_memory()
+    return pa.table(columns, schema=fields)
+
+
 def _unseen(batches: Batches) -> Iterator[Columns]:
     """Thin out copies before the shuffle, as a partial aggregate would."""
     seen: set[bytes] = set()

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from starmart.llm import ragged
 from starmart.llm.batches import by_bytes
 
-MEMO_BYTES = 48 * 2**20
+MEMO_BYTES = 24 * 2**20
 
 _COMPUTED_AT_ONCE_BYTES = 2**15
 
