@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Callable, Hashable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import pyarrow as pa
@@ -33,6 +34,15 @@ def release_memory() -> None:
         trim(0)
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Call :func:`release_memory` after a block, or after the decorated function."""
+    try:
+        yield
+    finally:
+        release_memory()
+
+
 def whole_text() -> Column:
     """A document's text: empty if null, and with U+FFFD for bytes that are not UTF-8."""
     return F.expr("coalesce(make_valid_utf8(text), '') AS text")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import gru, ragged
-from starmart.llm.batches import annotate, keep_where
+from starmart.llm.batches import annotate, keep_where, releasing_memory
 from starmart.llm.sampling import labelled_sample
 from starmart.tasks import Columns
 
@@ -80,6 +80,7 @@ class LanguageModel:
         return ragged.sums(totals, bounds).swapaxes(0, 1) / letters[:, None]
 
 
+@releasing_memory()
 def fit_language_model(
     labelled: DataFrame,
     label: str = "lang",

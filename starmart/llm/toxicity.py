@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import ragged
-from starmart.llm.batches import annotate, by_bytes, keep_where, resident
+from starmart.llm.batches import (
+    annotate,
+    by_bytes,
+    keep_where,
+    release_memory,
+    releasing_memory,
+    resident,
+)
 from starmart.llm.sampling import labelled_sample
 from starmart.llm.string_kernel import Landmarks
 from starmart.llm.words import Memo, split_lines, split_words
@@ -49,6 +56,7 @@ _REFITS = 2
 _COST = 1.0
 _HARMLESS_BELOW = -0.75
 _KERNEL_BATCH_BYTES = 2**14
+_KERNEL_BATCH_WORDS = 2**12
 
 
 @dataclass(frozen=True)
@@ -79,6 +87,7 @@ class ToxicityModel:
         return {"score": _logistic(sentences.evidence(margins) @ self.calibration)}
 
 
+@releasing_memory()
 def fit_toxicity_model(
     labelled: DataFrame,
     label: str = "toxic",
@@ -94,7 +103,9 @@ def fit_toxicity_model(
     binary = labelled.select("text", F.col(label).cast("boolean").alias("toxic"))
     sample = labelled_sample(binary, "toxic", sample_texts, sample_bytes)
     toxic = sample["label"].to_numpy() == "true"
-    return _fit(_Sentences.of(sample["text"].combine_chunks()), toxic, landmarks)
+    sentences = _Sentences.of(sample["text"].combine_chunks())
+    release_memory()
+    return _fit(sentences, toxic, landmarks)
 
 
 @dataclass(frozen=True)
@@ -266,7 +277,7 @@ def _choose_landmarks(sentences: _Sentences, significance: np.ndarray, count: in
 
 def _sentence_kernel(sentences: _Sentences, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
     sizes, rows = np.diff(sentences.bounds)[chosen], []
-    for part in ragged.balanced(sizes, _KERNEL_BATCH_BYTES):
+    for part in ragged.balanced(sizes, _KERNEL_BATCH_WORDS):
         words = sentences.words[ragged.ranges(sentences.bounds[chosen[part]], sizes[part])]
         place, distinct = pd.factorize(words)
         per_word = _kernel(landmarks, sentences.vocabulary.take(distinct))[place]
