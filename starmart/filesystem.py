@@ -2,22 +2,29 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def enclosing(path: str) -> list[str]:
+    """The folders around ``path`` from the outermost in, and then the path itself."""
+    return list(accumulate(path.split("/"), lambda folder, name: f"{folder}/{name}"))
+
+
 class FileSystem:
     """The Hadoop file system (local, HDFS, object store) that holds ``location``.
 
-    The only folders that it ever removes are the working folders that it has just made.
+    It never removes anything outside the new folders that this very object has named.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._claimed: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
@@ -79,6 +86,27 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(made), True)
 
+    def claim(self, parent: str, label: str) -> str:
+        """An unused name for a folder in ``parent``, which :meth:`release` may later remove."""
+        name = f"{label}-{uuid4().hex}"
+        self._claimed.add(f"{parent}/{name}")
+        return name
+
+    def release(self, kept: set[str]) -> None:
+        """Remove the claimed folders, except for the ``kept`` files and folders in them."""
+        needed = {folder for path in kept for folder in enclosing(path)}
+
+        def prune(path: str) -> None:
+            if path not in needed:
+                self._fs.delete(self._path(path), True)
+            elif path not in kept:
+                for name in self.names(path):
+                    prune(f"{path}/{name}")
+
+        for folder in self._claimed:
+            prune(folder)
+        self._claimed &= needed
+
     def _new_folder(self, label: str) -> str:
         folder = f"{self._location}/starmart-{label}-{uuid4().hex}"
         self.make_folder(folder)

@@ -24,7 +24,7 @@ from starmart.functions.text import is_blank
 from starmart.operators.joins import crowded_keys, lookup
 from starmart.operators.ranking import first_per_key, greatest_first
 from starmart.settings import dataset_name
-from starmart.sources.store import TableStore
+from starmart.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -190,7 +190,12 @@ class Staging:
         A declared column that a table lacks reads as null. With ``verify``, the star's seven
         sources are inspected at once, and such a column is an error.
         """
-        stored = TableStore(spark, folder).snapshot()
+        return cls.of_version(TableStore(spark, folder).snapshot(), verify)
+
+    @classmethod
+    def of_version(cls, stored: Snapshot, verify: bool = False) -> "Staging":
+        """Like :meth:`open`, for a chosen version of the folder."""
+        spark, folder = stored.spark, stored.root
 
         def read(source: Source) -> DataFrame:
             path = f"{folder}/{source.table}.parquet"

@@ -6,16 +6,17 @@ files beside the old ones and then publishes one small manifest that names every
     <root>/<table>/load=<id>/part-*.parquet
     <root>/_versions/0000000007.json
 
-Readers follow the newest manifest, so they never see a half-written or rejected load. Nothing is
-deleted: earlier versions stay readable. A store expects one writer at a time.
+Readers follow the newest manifest, so they never see a half-written or rejected load. Earlier
+versions stay readable until their writer frees them. A store expects one writer at a time.
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from itertools import accumulate, dropwhile
+from itertools import dropwhile
 from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
@@ -25,11 +26,13 @@ from pyspark.sql.types import StructType
 
 from starmart.concurrency import side_by_side
 from starmart.errors import ConcurrentWrite, SourceError
-from starmart.filesystem import FileSystem
+from starmart.filesystem import FileSystem, enclosing
 from starmart.operators.frames import in_partitions, literal_rows
 from starmart.operators.joins import lookup
 from starmart.scratch import materialize, passing_folder, session_folder
 
+log = logging.getLogger(__name__)
+
 VERSIONS = "_versions"
 LOAD = "load="
 SMALL_FILE_BYTES = 8 * 2**20
@@ -56,11 +59,6 @@ def _distinct_files(uris: DataFrame) -> set[str]:
     return {_within_table(uri) for (uri,) in uris.distinct().collect()}
 
 
-def _enclosing(file: str) -> list[str]:
-    """The folders around ``file`` from the outermost in, and then the file itself."""
-    return list(accumulate(file.split("/"), lambda folder, name: f"{folder}/{name}"))
-
-
 @dataclass
 class Snapshot:
     """One version of all tables. ``notes`` are small facts published with them."""
@@ -77,6 +75,27 @@ class Snapshot:
             raise SourceError(f"{self.root} has no table {name}")
         return self._scan(name, self.tables[name].paths)
 
+    def extends(self, earlier: "Snapshot") -> bool:
+        """Whether rows were only appended since the ``earlier`` version."""
+        return all(
+            name in self.tables and set(table.paths) <= set(self.tables[name].paths)
+            for name, table in earlier.tables.items()
+        )
+
+    def added_since(self, earlier: "Snapshot") -> "Snapshot":
+        """Only what was appended to a version that this one :meth:`extends`."""
+        known = {path for table in earlier.tables.values() for path in table.paths}
+        added = {
+            name: replace(table, paths=[path for path in table.paths if path not in known])
+            for name, table in self.tables.items()
+        }
+        return replace(self, tables=added)
+
+    def retained(self, name: str) -> DataFrame:
+        """The rows of all files that the table's folder holds, of whatever version."""
+        reader = self.spark.read.schema(self.schema(name))
+        return reader.parquet(self.folder(name), recursiveFileLookup=True)
+
     def files(self, name: str) -> list[str]:
         """The table's data files, relative to its folder."""
         return [_within_table(uri) for uri in self.read(name).inputFiles()]
@@ -105,6 +124,7 @@ class Transaction(Snapshot):
     """The next version while it is being written. It reads its own changes."""
 
     scratch: str
+    file_system: FileSystem
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use until the transaction ends."""
@@ -195,15 +215,15 @@ class Transaction(Snapshot):
     def _all_but(self, name: str, dropped: set[str]) -> list[str]:
         """The table's paths without some files. A folder that loses none stays a single entry."""
         listed = set(self.tables[name].paths)
-        split = {path for file in dropped for path in _enclosing(file)}
+        split = {path for file in dropped for path in enclosing(file)}
         kept = set()
         for file in set(self.files(name)) - dropped:
-            covering = dropwhile(lambda path: path not in listed, _enclosing(file))
+            covering = dropwhile(lambda path: path not in listed, enclosing(file))
             kept.add(next(path for path in covering if path not in split))
         return sorted(kept)
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        load = f"{LOAD}v{self.version}-{uuid4().hex}"
+        load = self.file_system.claim(self.folder(name), f"{LOAD}v{self.version}")
         rows.to(self.schema(name)).write.parquet(
             f"{self.folder(name)}/{load}", partitionBy=self.tables[name].partition_by
         )
@@ -255,11 +275,29 @@ class TableStore:
         base = self.snapshot()
         with passing_folder(self.spark, "transaction") as scratch:
             tables, notes = dict(base.tables), dict(base.notes)
-            draft = Transaction(self.spark, self.root, base.version + 1, tables, notes, scratch)
+            draft = Transaction(
+                self.spark, self.root, base.version + 1, tables, notes, scratch, self._files
+            )
             yield draft
             if (draft.tables, draft.notes) != (base.tables, base.notes):
                 self._publish(draft)
 
+    def free_replaced(self) -> list[str]:
+        """Remove the files that this object wrote and the published version does not use.
+
+        Call it between transactions, once nobody reads an earlier version. What other writers left
+        is never removed: their unused loads are logged and returned, for their owner to clear.
+        """
+        now = self.snapshot()
+        used = {f"{now.folder(name)}/{p}" for name in now.tables for p in now.tables[name].paths}
+        self._files.release(used)
+        folders = map(now.folder, now.tables)
+        loads = {f"{folder}/{load}" for folder in folders for load in self._files.names(folder)}
+        unused = sorted(loads.difference(*map(enclosing, used)))
+        for load in unused:
+            log.warning("%s is no longer used, but stays because another run wrote it", load)
+        return unused
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/{VERSIONS}/{version:010d}.json"
 

@@ -7,6 +7,7 @@ import pytest
 
 from starmart import scratch
 from starmart.errors import ConcurrentWrite, SettingsError, SourceError
+from starmart.sources.store import TableStore
 from tests.support import rows_of
 
 PRICES = "id int, price int"
@@ -119,3 +120,21 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_writer_frees_only_what_it_wrote_and_replaced(spark, store, table):
+    def months(*values):
+        return table("id int, month int", [(value, value) for value in values])
+
+    with store.transaction() as load:
+        load.replace("t", months(9), "month")
+    writer = TableStore(spark, store.root)
+    with writer.transaction() as load:
+        load.replace("t", months(1, 2), "month")
+    with writer.transaction() as load:
+        load.replace_partitions("t", months(2), [2])
+    first = store.snapshot(1)
+    assert writer.free_replaced() == [f"{first.folder('t')}/{first.tables['t'].paths[0]}"]
+    assert rows_of(first.read("t")) == [(9, 9)]
+    assert rows_of(writer.read("t")) == [(1, 1), (2, 2)]
+    assert rows_of(writer.snapshot().retained("t").select("id")) == [(1,), (2,), (9,)]
