@@ -1,32 +1,105 @@
 """Expose published tables to SQL users through the session's catalog."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Sequence
+from functools import partial
+from zlib import crc32
 
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.concurrency import side_by_side
 from starmart.errors import SettingsError, SourceError
+from starmart.filesystem import FileSystem
 from starmart.functions.text import quoted
+from starmart.operators.frames import literal_rows
 from starmart.sources.store import Snapshot
 
+_STATISTICS_SCHEMA = """column_name string, row_count bigint, null_count bigint,
+    approx_distinct bigint, min_value string, max_value string"""
+
 
-def register(snapshot: Snapshot, database: str, names: Iterable[str]) -> None:
-    """Point the views ``<database>.<name>`` at this version of fully replaced tables.
+def register(snapshot: Snapshot, database: str, names: Sequence[str]) -> dict[str, str]:
+    """Point the views ``<database>.<name>`` at this version, and return what each one reads.
 
-    Each version gets its own external table, so a running query keeps the files it started with.
-    The tables are analysed, which gives the cost-based optimiser their column statistics.
+    Each version gets its own external table, so a view switches in one step. The tables are
+    analysed, which gives the cost-based optimiser their column statistics, and the entries of
+    earlier versions leave the catalog. No file is touched. An unpartitioned table that merges have
+    spread over several folders cannot be a catalog table; its view reads the files by their paths.
     """
-    spark = snapshot.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    for name in names:
-        table = snapshot.tables[name]
-        if len(table.paths) != 1:
-            raise SourceError(f"{name} does not lie in one folder, as a catalog table must")
-        view = f"{quoted(database)}.{quoted(name)}"
-        external = f"{quoted(database)}.{quoted(f'{name}_v{snapshot.version}')}"
-        location = f"{snapshot.folder(name)}/{table.paths[0]}"
-        if not spark.catalog.tableExists(external):
-            spark.catalog.createTable(external, location, "parquet", description=table.paths[0])
-        elif spark.catalog.getTable(external).description != table.paths[0]:
-            raise SettingsError(f"{external} belongs to another store; choose another database")
-        if any(column.isPartition for column in spark.catalog.listColumns(external)):
-            spark.catalog.recoverPartitions(external)
-        spark.sql(f"ANALYZE TABLE {external} COMPUTE STATISTICS FOR ALL COLUMNS")
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {external}")
+    spark, database = snapshot.spark, quoted(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    entries = [row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect()]
+
+    def expose(name: str) -> str:
+        table, current = snapshot.tables[name], f"{name}_v{snapshot.version}"
+        folder = FileSystem(spark, snapshot.root).qualified(snapshot.folder(name))
+        if table.partition_by or len(table.paths) <= 1:
+            source = f"{database}.{quoted(current)}"
+            _declare(snapshot, name, source, folder)
+            spark.sql(f"ANALYZE TABLE {source} COMPUTE STATISTICS FOR ALL COLUMNS")
+        else:
+            source = "parquet." + quoted(f"{folder}/{{{','.join(table.paths)}}}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{quoted(name)} AS SELECT * FROM {source}")
+        for entry in entries:
+            if entry != current and re.fullmatch(rf"{re.escape(name)}_v\d+", entry):
+                _forget(spark, f"{database}.{quoted(entry)}", folder)
+        return source
+
+    sources = side_by_side(spark, [partial(expose, name) for name in names])
+    return dict(zip(names, sources, strict=True))
+
+
+def recorded_statistics(spark: SparkSession, table: str) -> DataFrame:
+    """What the catalog knows about each column of an analysed table. No row is read."""
+
+    def described(subject: str) -> dict[str, str]:
+        lines = spark.sql(f"DESCRIBE EXTENDED {subject}").collect()
+        return {line[0]: line[1] for line in lines if line[1] != "NULL"}
+
+    rows = int(re.search(r"(\d+) rows", described(table)["Statistics"])[1])
+    figures = []
+    for column in spark.table(table).columns:
+        known = described(f"{table} {quoted(column)}")
+        counts = int(known["num_nulls"]), int(known["distinct_count"])
+        figures.append((column, rows, *counts, known.get("min"), known.get("max")))
+    return literal_rows(spark, figures, _STATISTICS_SCHEMA)
+
+
+def _declare(snapshot: Snapshot, name: str, external: str, folder: str) -> None:
+    """Create the external table. Its comment says for which files it stands."""
+    spark, table = snapshot.spark, snapshot.tables[name]
+    comment = f"{folder} {crc32(' '.join(table.paths).encode()):08x}"
+    if not spark.catalog.tableExists(external):
+        layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        location = folder if layout else f"{folder}/{next(iter(table.paths), 'empty')}"
+        FileSystem(spark, folder).make_folder(location)
+        spark.sql(f"""CREATE TABLE {external} ({snapshot.schema(name).toDDL()}) USING parquet
+            {layout} LOCATION {_literal(location)} COMMENT {_literal(comment)}""")
+    elif spark.catalog.getTable(external).description != comment:
+        raise SettingsError(f"{external} belongs to another store; choose another database")
+    if table.partition_by and (folders := _partition_folders(snapshot, name)):
+        partitions = (
+            f"PARTITION ({partition}) LOCATION {_literal(f'{folder}/{path}')}"
+            for partition, path in folders.items()
+        )
+        spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+
+def _partition_folders(snapshot: Snapshot, name: str) -> dict[str, str]:
+    """The one folder of each partition, by its ``column=value``."""
+    paths = {file.rpartition("/")[0] for file in snapshot.files(name)}
+    folders = {path.partition("/")[2]: path for path in paths}
+    if len(folders) < len(paths) or any(p.count("/") > 1 for p in snapshot.tables[name].paths):
+        raise SourceError(f"a partition of {name} is not one whole folder, as the catalog needs")
+    return folders
+
+
+def _forget(spark: SparkSession, external: str, folder: str) -> None:
+    """Drop a catalog entry if it is one that :func:`_declare` made for the table in ``folder``."""
+    entry = spark.catalog.getTable(external)
+    if entry.tableType == "EXTERNAL" and (entry.description or "").rpartition(" ")[0] == folder:
+        spark.sql(f"DROP TABLE {external}")
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
