@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import CheckFailed, SettingsError, SourceError
 from starmart.jobs.incremental import run_increment, run_reload
+from starmart.jobs.intake import Intake
 from starmart.jobs.landing import run_upload
 from starmart.jobs.models import run_models
 from starmart.jobs.publishing import AUDITS
 from starmart.jobs.runs import Run, run_history
+from starmart.jobs.update import WarehouseUpdate
+from starmart.jobs.upkeep import run_audit, run_statistics
 from starmart.jobs.warehouse import run_warehouse
 from starmart.jobs.weather import run_weather
 from starmart.session import build_session
@@ -62,6 +65,13 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = job("warehouse", "land the exports, then create, load and validate the star")
     warehouse.add_argument("--start-at", choices=["land", "schema", "load", "validate"])
     warehouse.add_argument("--audit", nargs="+", choices=AUDITS, default=[])
+    update = job("update", "land only new exports, merge them into the star and validate it")
+    update.add_argument("--before", metavar="PATH", help="take only exports that sort before it")
+    update.add_argument("--start-at", choices=["land", "merge", "free", "validate"])
+    intake = job("intake", "archive the exports, check their headers and land the copies")
+    intake.add_argument("--strict", action="store_true", help="land nothing if a header fails")
+    job("audit", "compare the stored star with its staging, row by row")
+    job("statistics", "refresh the planner's statistics of both stored facts")
     models = job("models", "land the exports, then build and test the models")
     models.add_argument("--start-at", choices=["land", "build"])
     weather = job("weather", "load each site's newest weather file")
@@ -98,6 +108,10 @@ def _run_batch_job(spark: SparkSession, settings: Settings, args: argparse.Names
         "warehouse": lambda: run_warehouse(
             spark, settings, args.start_at, [AUDITS[name] for name in args.audit]
         ),
+        "update": lambda: WarehouseUpdate(spark, settings).run(args.before, args.start_at),
+        "intake": lambda: Intake(spark, settings).run(args.strict),
+        "audit": lambda: run_audit(spark, settings),
+        "statistics": lambda: run_statistics(spark, settings),
         "models": lambda: run_models(spark, settings, args.start_at),
         "weather": lambda: run_weather(spark, settings, newest_only=not args.all),
         "upload": lambda: run_upload(spark, settings),

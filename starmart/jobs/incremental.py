@@ -19,7 +19,7 @@ from starmart.plans import dimensions
 from starmart.plans.conformed import current_lines, current_orders, typed_orders, with_person
 from starmart.plans.facts import by_month, clustered, with_date_keys
 from starmart.plans.mart import StagedMart
-from starmart.plans.schema import DATE_ROLES, DIM_CUSTOMER, MONTH_KEY
+from starmart.plans.schema import DATE_ROLES, DIM_CUSTOMER, MONTH_KEY, Dimension
 from starmart.settings import Settings
 from starmart.sources.staging import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SOURCE_FILE, Staging
 from starmart.sources.store import Snapshot, TableStore, Transaction
@@ -85,37 +85,56 @@ def start_customers(staging: Staging, store: TableStore) -> None:
 
 
 def merge_customers(staging: Staging, batch: Staging, store: TableStore) -> None:
-    """Overwrite changed locations and append new persons. No key changes and nobody is deleted.
+    """Overwrite changed locations and append new persons. No key changes and nobody is deleted."""
+    with store.transaction() as load:
+        changes = member_changes(load, DIM_CUSTOMER, *affected_persons(load, staging, batch))
+        _apply(load, DIM_CUSTOMER.name, changes, [DIM_CUSTOMER.business_id])
+
+
+def affected_persons(
+    load: Transaction, staging: Staging, batch: Staging
+) -> tuple[DataFrame, DataFrame]:
+    """The dimension rows that ``batch``, the new part of ``staging``, may change, and their ids.
 
-    ``batch`` is the new part of ``staging``. It affects the persons who have or had one of its
-    orders or customers. A corrected order can stop being a person's latest, and then an older one
-    decides again, so all orders of these persons are resolved. Nobody else is compared, and as long
-    as their ids are few enough to broadcast, nobody else's rows are shuffled.
+    A batch affects the persons who have or had one of its orders or customers. A corrected order
+    can stop being a person's latest, and then an older one decides again, so all orders of these
+    persons are resolved. As long as their ids are few enough to broadcast, nobody else's rows are
+    shuffled.
     """
-    name, key, person = DIM_CUSTOMER.name, DIM_CUSTOMER.key, [DIM_CUSTOMER.business_id]
-    with store.transaction() as load:
 
-        def related(rows: DataFrame, known: DataFrame, wanted: str) -> DataFrame:
-            found = lookup(rows, known, known.columns, "left_semi")
-            return load.pin(found.select(wanted).distinct())
-
-        mentioned = load.pin(batch[ORDERS].select("order_id").distinct())
-        buyers = related(staging[ORDERS], mentioned, "customer_id")
-        affected = related(staging[CUSTOMERS], buyers.union(batch.ids(CUSTOMERS)), *person)
-        accounts = related(staging[CUSTOMERS], affected, "customer_id")
-        theirs = staging.of_orders(related(staging[ORDERS], accounts, "order_id"))
-        customers = staging.of_customers(accounts).current(CUSTOMERS)
-        placed = with_person(current_orders(theirs, ["purchase"]), customers)
-        located = dimensions.located_persons(lookup(placed, affected, person, "left_semi"))
-
-        stored = load.read(name)
-        compared = classify_changes(lookup(stored, affected, person, "left_semi"), located, person)
-        changed = load.pin(compared.where("action IN ('inserted', 'updated')"))
-        unkeyed = changed.where("action = 'inserted'").drop(key)
-        newcomers = dimensions.keyed(unkeyed, DIM_CUSTOMER, load.scratch)
-        last_key = stored.selectExpr(f"coalesce(max({key}), 0)").scalar()
-        inserts = newcomers.withColumn(key, F.col(key) + last_key)
-        _apply(load, name, inserts.unionByName(changed.where("action = 'updated'")), person)
+    def related(rows: DataFrame, known: DataFrame, wanted: str) -> DataFrame:
+        found = lookup(rows, known, known.columns, "left_semi")
+        return load.pin(found.select(wanted).distinct())
+
+    person = DIM_CUSTOMER.business_id
+    mentioned = load.pin(batch[ORDERS].select("order_id").distinct())
+    buyers = related(staging[ORDERS], mentioned, "customer_id")
+    affected = related(staging[CUSTOMERS], buyers.union(batch.ids(CUSTOMERS)), person)
+    accounts = related(staging[CUSTOMERS], affected, "customer_id")
+    theirs = staging.of_orders(related(staging[ORDERS], accounts, "order_id"))
+    customers = staging.of_customers(accounts).current(CUSTOMERS)
+    placed = with_person(current_orders(theirs, ["purchase"]), customers)
+    return dimensions.located_persons(lookup(placed, affected, person, "left_semi")), affected
+
+
+def member_changes(
+    load: Transaction, dimension: Dimension, members: DataFrame, ids: DataFrame | None = None
+) -> DataFrame:
+    """The ``members`` that are new or differ from the stored ones, with a key and an ``action``.
+
+    Stored members keep their key, and new ones continue the numbering by ascending business id.
+    Given the ``ids`` of all ``members``, no other stored row is compared.
+    """
+    key, business_id = dimension.key, [dimension.business_id]
+    stored = load.read(dimension.name)
+    concerned = stored if ids is None else lookup(stored, ids, business_id, "left_semi")
+    compared = classify_changes(concerned, members, business_id)
+    changed = load.pin(compared.where("action IN ('inserted', 'updated')"))
+    unkeyed = changed.where("action = 'inserted'").drop(key)
+    newcomers = dimensions.keyed(unkeyed, dimension, load.scratch)
+    last_key = stored.selectExpr(f"coalesce(max({key}), 0)").scalar()
+    inserts = newcomers.withColumn(key, F.col(key) + last_key)
+    return inserts.unionByName(changed.where("action = 'updated'"))
 
 
 def item_facts_by_business_id(staging: Staging) -> DataFrame:
@@ -130,7 +149,7 @@ def _laid_out(rows: DataFrame) -> DataFrame:
     return clustered(by_month(rows), ["purchase_date_key"])
 
 
-def _purchase_months(staging: Staging) -> DataFrame:
+def purchase_months(staging: Staging) -> DataFrame:
     """Every ``order_id`` with each month in which one of its staged rows places it."""
     dated = with_date_keys(typed_orders(staging[ORDERS], ["purchase"]))
     return dated.select("order_id", month_key("purchase_date_key").alias(MONTH_KEY))
@@ -154,7 +173,7 @@ def merge_item_facts(staging: Staging, batch: Staging, store: TableStore) -> Non
         mentioned = batch[ORDERS].select("order_id").union(batch[ITEMS].select("order_id"))
         touched = load.pin(mentioned.distinct())
         theirs = staging.of_orders(touched)
-        months = in_partitions(load.read(ITEM_FACTS), _purchase_months(theirs).drop("order_id"))
+        months = in_partitions(load.read(ITEM_FACTS), purchase_months(theirs).drop("order_id"))
         stored = lookup(months, touched, "order_id", "left_semi")
         compared = classify_changes(stored, item_facts_by_business_id(theirs), ITEMS.key)
         changes = compared.where("action <> 'unchanged'")
@@ -186,7 +205,7 @@ def reload_months(staging: Staging, store: TableStore, months: Sequence[int]) ->
 
     Only orders that some staged row places in these months are resolved and joined.
     """
-    candidates = _purchase_months(staging).where(F.col(MONTH_KEY).isin(*months)).drop(MONTH_KEY)
+    candidates = purchase_months(staging).where(F.col(MONTH_KEY).isin(*months)).drop(MONTH_KEY)
     with store.transaction() as load:
         rebuilt = item_facts_by_business_id(staging.of_orders(load.pin(candidates.distinct())))
         load.replace_partitions(ITEM_FACTS, _laid_out(rebuilt), months)

@@ -8,21 +8,26 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.concurrency import side_by_side
 from starmart.errors import SourceError
 from starmart.functions.text import quoted
 from starmart.jobs.runs import RETRIES, Run, Step, run_steps
-from starmart.operators.frames import named, union_all
-from starmart.settings import Settings
+from starmart.operators.frames import literal_rows, named, union_all
+from starmart.settings import Settings, dataset_name
 from starmart.sources import raw_zone
 from starmart.sources.exports import csv_files, headers, read_exports, records
-from starmart.sources.staging import SOURCE_FILE
+from starmart.sources.staging import SOURCE_FILE, STAR_SOURCES
 from starmart.sources.store import TableStore, Transaction
 
 # The records of a file that comes as one row of more bytes than this are shared out among tasks.
 HUGE_ROW_BYTES = 8 * 2**20
 
+# The table of all landed paths, and the note of the version up to which it is complete. Unlike the
+# name of a staging table, it has no underscore.
+LANDED_FILES = "landed-files"
+
 
 @dataclass
 class _Layout:
@@ -39,7 +44,7 @@ def run_upload(spark: SparkSession, settings: Settings) -> Run:
     def upload() -> DataFrame:
         target = settings.location("raw_zone")
         exports = read_exports(spark, settings.location("exports"))
-        return raw_zone.summarise(raw_zone.upload(exports, target))
+        return raw_zone.summarise(raw_zone.upload(exports, target, settings.raw_prefix))
 
     return run_steps(spark, settings, "upload", [Step("upload", upload, RETRIES)])
 
@@ -63,6 +68,39 @@ def land(exports: DataFrame, store: TableStore) -> DataFrame:
     return union_all(_describe(name, load.read(name), n) for name, n in file_counts.items())
 
 
+def land_new(exports: DataFrame, store: TableStore) -> None:
+    """Append the records of the files that were not landed before; no other file is opened.
+
+    A file is known by its path, which is published together with its records. Sources of the star
+    that have no file yet get empty tables.
+    """
+    dataset = dataset_name(store.spark)
+    with store.transaction() as load:
+        up_to_date = load.notes.get(LANDED_FILES) == load.version - 1
+        if not up_to_date:
+            load.replace(LANDED_FILES, _lineage(load))
+        paths = csv_files(exports).select("file_path")
+        new = load.pin(paths.join(load.read(LANDED_FILES), "file_path", "left_anti"))
+        first, last = new.selectExpr("min(file_path)", "max(file_path)").first()
+        if up_to_date and first is None:
+            return
+        for source in STAR_SOURCES:
+            load.widen(f"{dataset}_{source.name}", StructType.fromDDL(source.schema))
+        if first is not None:
+            # The range lets the scan of a table of files skip the row groups of earlier exports.
+            recent = exports.where(F.col("file_path").between(first, last))
+            write_records(load, recent.join(new, "file_path", "left_semi"))
+            load.append(LANDED_FILES, new)
+        load.notes[LANDED_FILES] = load.version
+
+
+def _lineage(load: Transaction) -> DataFrame:
+    """The ``file_path`` of every file with a staged row, whichever job landed it."""
+    staged = [name for name in load.tables if SOURCE_FILE in load.schema(name).names]
+    paths = [load.read(name).selectExpr(f"{SOURCE_FILE} AS file_path") for name in staged]
+    return union_all([literal_rows(load.spark, [], "file_path string"), *paths]).distinct()
+
+
 def write_records(load: Transaction, exports: DataFrame, replace: bool = False) -> dict[str, int]:
     """Add each file's records to its staging table and return the number of files per table.
 

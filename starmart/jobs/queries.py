@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import total
-from starmart.jobs import incremental, landing, models, warehouse, weather
+from starmart.jobs import incremental, landing, models, upkeep, warehouse, weather
 from starmart.jobs.runs import Step, run_steps
-from starmart.operators.frames import named
+from starmart.jobs.update import WarehouseUpdate
+from starmart.operators.frames import named, union_all
 from starmart.plans.mart import open_mart
-from starmart.plans.schema import DIM_CUSTOMER, MONTH_KEY
+from starmart.plans.schema import DIM_CUSTOMER, FACT_ITEMS, MONTH_KEY
 from starmart.quality.assertions import enforce, evaluate
 from starmart.quality.suites import MODEL_TESTS, WAREHOUSE_CONSTRAINTS
 from starmart.scratch import session_folder
@@ -53,6 +54,39 @@ def warehouse_full_run(spark: SparkSession, folder: str, target: str | None = No
     return warehouse.run_warehouse(spark, settings).report
 
 
+def warehouse_incremental_run(
+    spark: SparkSession,
+    folder: str,
+    cutoffs: Sequence[str] = ("2018-01", "2018-05"),
+    target: str | None = None,
+) -> DataFrame:
+    """Update a warehouse in several runs; per run and table, its changes, rows, keys and money.
+
+    Each run takes in the new exports whose path sorts before the next of the ``cutoffs``, and a
+    last one takes in the rest. A failed check is recorded and stops no later run.
+    """
+    source = table_or_folder(spark, folder, EXPORTS_TABLE)
+    job = WarehouseUpdate(spark, Settings.attended(spark, target, exports=source))
+    return union_all(
+        job.run(before).reports["merge"].selectExpr(f"{number} AS run_number", "*")
+        for number, before in enumerate([*cutoffs, None], 1)
+    )
+
+
+def fact_statistics_refresh(
+    spark: SparkSession, folder: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Analyse both stored facts; per column, the statistics that the planner then has.
+
+    ``folder`` is a loaded warehouse, or staging from which one is built first.
+    """
+    star = TableStore(spark, folder).snapshot()
+    if FACT_ITEMS.name not in star.tables:
+        star = warehouse.rebuild(Staging.open(spark, folder), open_store(spark, target))
+    database = Settings.from_session(spark, catalog_database=database).catalog_database
+    return upkeep.refresh_statistics(star, database)
+
+
 def warehouse_rebuild(
     spark: SparkSession,
     folder: str,

@@ -34,11 +34,12 @@ class Step:
 
 @dataclass
 class Run:
-    """The outcome of a job: every attempt of every step, and the last step's report."""
+    """The outcome of a job: all attempts, each finished step's report, and the last report."""
 
     job: str
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     attempts: list[dict] = field(default_factory=list)
+    reports: dict[str, DataFrame | None] = field(default_factory=dict)
     report: DataFrame | None = None
     failure: str | None = None
 
@@ -65,7 +66,7 @@ def run_steps(
     run, records = Run(job), settings.location("runs")
     try:
         for step in steps[names.index(start_at) if start_at else 0 :]:
-            run.report = _attempt(step, run, settings.retry_seconds)
+            run.report = run.reports[step.name] = _attempt(step, run, settings.retry_seconds)
     except CheckFailed as failed:
         run.report, run.failure = failed.results, str(failed)
         log.error("%s failed its checks: %s", job, failed)

@@ -192,7 +192,10 @@ def _reports(
 def validate(staging: Staging, mart: Mart) -> DataFrame:
     """Run the hard checks now. Returns their figures, or raises with them if one fails."""
     checks = gate(staging, mart)
-    return enforce(literal_rows(staging.spark, checks.collect(), checks.schema))
+    figures = checks.collect()
+    for check in figures:
+        log.info("%s: expected %s, observed %s, passed: %s", *check)
+    return enforce(literal_rows(staging.spark, figures, checks.schema))
 
 
 def describe(star: Snapshot) -> DataFrame:

@@ -78,7 +78,7 @@ def one_row(*figures: DataFrame) -> DataFrame:
 def per_column(rows: DataFrame, figures: Mapping[str, Mapping[str, Column | str]]) -> DataFrame:
     """One row per ``column_name`` with its aggregates, all from a single pass over ``rows``."""
     lines = [
-        F.struct(*named(column_name=f"'{column}'", **aggregates))
+        F.struct(*named(column_name=F.lit(column), **aggregates))
         for column, aggregates in figures.items()
     ]
     return rows.select(F.inline(F.array(*lines)))

@@ -16,6 +16,7 @@ from starmart.quality import builds, profiles, reconciliation, rejects, sources
 from starmart.quality.builds import Builds
 from starmart.quality.profiles import by_table
 from starmart.quality.suites import UNTRANSLATED
+from starmart.settings import Settings
 from starmart.sources import raw_zone, weather
 from starmart.sources.exports import exports_in
 from starmart.sources.staging import (
@@ -109,7 +110,8 @@ def raw_zone_reconciliation(spark: SparkSession, folder: str, zone: str | None =
     The listing is the folder's ``stored_objects`` table, or is taken from the raw ``zone`` itself.
     """
     listing = raw_zone.list_objects(spark, zone or f"{folder}/stored_objects.parquet")
-    return raw_zone.reconcile(exports_in(spark, folder), listing)
+    prefix = Settings.from_session(spark).raw_prefix
+    return raw_zone.reconcile(exports_in(spark, folder), listing, prefix)
 
 
 def weather_file_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,9 +28,9 @@ class Settings:
     """Locations and options of the jobs.
 
     Input lies in ``exports`` (CSV), ``deliveries`` (weather JSON) and ``inbox`` (Parquet rows for
-    the streams); ``raw_zone`` takes copies of the exports. The locations from ``staging`` to
-    ``runs`` default to folders of those names below ``root``. ``catalog_database`` is where a
-    loaded star is registered for SQL users, if set.
+    the streams); ``raw_zone`` takes copies of the exports, below ``raw_prefix`` or else
+    ``raw/<dataset>``. The locations from ``staging`` to ``runs`` default to folders of those names
+    below ``root``. ``catalog_database`` is where a loaded star is registered for SQL users.
     """
 
     root: str | None = None
@@ -46,6 +46,7 @@ class Settings:
     streams: str | None = None
     runs: str | None = None
     catalog_database: str | None = None
+    raw_prefix: str | None = None
     retry_seconds: float = 60.0
 
     _BELOW_ROOT = ("staging", "warehouse", "models", "weather", "increments", "streams", "runs")

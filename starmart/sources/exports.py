@@ -15,6 +15,7 @@ reader, a file whose fields may hold line breaks is not split between tasks.
 import csv
 import io
 from collections.abc import Iterator, Mapping
+from itertools import islice, tee
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,18 @@ def headers(files: DataFrame, *kept: str) -> DataFrame:
     return map_batches(_openable(files, *kept), read_headers, schema)
 
 
+def record_bytes(files: DataFrame, *kept: str) -> DataFrame:
+    """Per file, its columns ``kept`` and the ``record_bytes`` that follow its header."""
+
+    def measure_headers(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            sizes = [file["size_bytes"] - _header_bytes(file) for file in each_row(iter([batch]))]
+            yield {name: batch[name] for name in kept} | {"record_bytes": sizes}
+
+    schema = files.selectExpr(*kept, "size_bytes AS record_bytes").schema.toNullable()
+    return map_batches(_openable(files, "size_bytes", *kept), measure_headers, schema)
+
+
 def records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One all-text row per record of ``files``, each read by its own header, with its lineage.
 
@@ -101,14 +114,27 @@ def _openable(files: DataFrame, *kept: str) -> DataFrame:
     return files.select(*dict.fromkeys(["file_path", place, *kept]))
 
 
-def _read(file: dict) -> Iterator[list[str]]:
-    """The header and the records of a file. Empty lines are neither."""
+def _open(file: dict, encoding: str) -> io.TextIOWrapper:
     csv.field_size_limit(2**31 - 1)
     if "content" in file:
         stream = io.BytesIO((file["content"] or "").encode())
     else:
         stream = open_folder(file["folder_uri"]).open_input_stream(file["file_path"], None, 2**16)
-    with io.TextIOWrapper(stream, "utf-8-sig", newline="") as text:
+    return io.TextIOWrapper(stream, encoding, newline="")
+
+
+def _header_bytes(file: dict) -> int:
+    """The bytes up to the end of the header, with a byte order mark and empty lines before it."""
+    with _open(file, "utf-8") as text:
+        parsed, counted = tee(text)
+        reader = csv.reader(line.removeprefix("\ufeff") for line in parsed)
+        next(filter(None, reader), None)
+        return sum(len(line.encode()) for line in islice(counted, reader.line_num))
+
+
+def _read(file: dict) -> Iterator[list[str]]:
+    """The header and the records of a file. Empty lines are neither."""
+    with _open(file, "utf-8-sig") as text:
         try:
             yield from filter(None, csv.reader(text))
         except (UnicodeError, csv.Error) as error:

@@ -71,9 +71,14 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     below = [(entry.path, True) for entry in top if entry.type == fs.FileType.Directory]
     starts = literal_rows(spark, [("", False), *below], "base_dir string, recursive boolean")
     listing = materialize(map_batches(starts, list_subfolders, _LISTING_SCHEMA))
+    return dealt_by_size(listing).withColumn("folder_uri", F.lit(uri))
+
+
+def dealt_by_size(listing: DataFrame) -> DataFrame:
+    """Share listed files among as many tasks as their total ``size_bytes`` calls for."""
     total_bytes = listing.selectExpr("coalesce(sum(size_bytes), 0)").first()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    return listing.repartition(tasks).withColumn("folder_uri", F.lit(uri))
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(cores, total_bytes // BYTES_PER_TASK))
 
 
 def file_content() -> Column:

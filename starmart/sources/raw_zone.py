@@ -12,7 +12,7 @@ from starmart.operators.frames import named, spread
 from starmart.scratch import materialize
 from starmart.settings import dataset_name
 from starmart.sources.exports import csv_files
-from starmart.sources.files import is_table, list_files, open_folder
+from starmart.sources.files import dealt_by_size, is_table, list_files, open_folder
 from starmart.tasks import Batches, Columns, each_row, map_batches
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint"
@@ -21,14 +21,18 @@ _RECEIPT_SCHEMA = "table_name string, object_key string, local_bytes bigint, sto
 _COPY_BUFFER_BYTES = 4 * 2**20
 
 
-def _objects(exports: DataFrame) -> DataFrame:
+def _key_prefix(spark: SparkSession, prefix: str | None) -> str:
+    return (prefix or "").strip("/") or f"raw/{dataset_name(spark)}"
+
+
+def _objects(exports: DataFrame, prefix: str | None) -> DataFrame:
     """Add where each CSV file belongs and how many bytes it has."""
-    key = f"concat_ws('/', 'raw', '{dataset_name(exports.sparkSession)}', stem, file_path)"
-    routed = csv_files(exports).withColumn("object_key", F.expr(key))
+    key = F.concat_ws("/", F.lit(_key_prefix(exports.sparkSession, prefix)), "stem", "file_path")
+    routed = csv_files(exports).withColumn("object_key", key)
     return routed.withColumnsRenamed({"stem": "table_name", "size_bytes": "local_bytes"})
 
 
-def upload(exports: DataFrame, target: str | None) -> DataFrame:
+def upload(exports: DataFrame, target: str | None, prefix: str | None = None) -> DataFrame:
     """Store every CSV file below ``target``, from the executors; a verified receipt each.
 
     A real file is streamed, so it may have any size, and its copy must have the size that the
@@ -44,10 +48,26 @@ def upload(exports: DataFrame, target: str | None) -> DataFrame:
             sizes = [_store(file, target_uri) for file in each_row(iter([batch]))]
             yield dict(zip(batch.column_names, batch.columns, strict=True), stored_bytes=sizes)
 
-    receipts = map_batches(spread(_objects(exports)), store_objects, _RECEIPT_SCHEMA)
+    receipts = map_batches(spread(_objects(exports, prefix)), store_objects, _RECEIPT_SCHEMA)
     return verified(materialize(receipts))
 
 
+def copies(receipts: DataFrame, target: str, prefix: str | None = None) -> DataFrame:
+    """The objects of an :func:`upload` as exports again, each under its original ``file_path``."""
+    spark = receipts.sparkSession
+    prefix = _key_prefix(spark, prefix)
+    tables_uri = FileSystem(spark, target).arrow_uri(f"{target}/{prefix}")
+    table_folder = F.expr("replace(url_encode(table_name), '+', '%20')")
+    listing = receipts.select(
+        *named(
+            file_path=f"substr(object_key, {len(prefix)} + length('/' || table_name || '/') + 1)",
+            size_bytes="stored_bytes",
+            folder_uri=F.concat_ws("/", F.lit(tables_uri), table_folder),
+        )
+    )
+    return dealt_by_size(listing)
+
+
 def _store(file: dict, target_uri: str) -> int:
     zone, key = open_folder(target_uri), file["object_key"]
     if ".." in key.split("/"):
@@ -98,11 +118,11 @@ def list_objects(spark: SparkSession, location: str) -> DataFrame:
     return list_files(spark, location).selectExpr("file_path AS object_key", "size_bytes")
 
 
-def reconcile(exports: DataFrame, listing: DataFrame) -> DataFrame:
+def reconcile(exports: DataFrame, listing: DataFrame, prefix: str | None = None) -> DataFrame:
     """One row per object that should be or is in the raw zone, with both sizes and a ``status``."""
     stored = listing.selectExpr("object_key", "size_bytes AS stored_bytes")
     status = """CASE WHEN stored_bytes IS NULL THEN 'missing'
         WHEN local_bytes IS NULL THEN 'unexpected'
         WHEN local_bytes = stored_bytes THEN 'ok' ELSE 'size_mismatch' END"""
-    expected = _objects(exports).select("object_key", "local_bytes")
+    expected = _objects(exports, prefix).select("object_key", "local_bytes")
     return expected.join(stored, "object_key", "full").withColumn("status", F.expr(status))
