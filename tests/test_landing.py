@@ -191,7 +191,8 @@ def test_a_file_of_many_megabytes_with_stray_quotes_is_one_file_to_every_job(spa
     reconciled = raw_zone_reconciliation(spark, exports, str(zone)).drop("object_key")
     assert rows_of(reconciled) == [(size, size, "ok")] * 2
     assert rows_of(export_header_check(spark, exports).select("file_path")) == [("orders.csv",)]
-    _, *expected = map(tuple, csv.reader(io.StringIO(content, newline="")))
+    _, *parsed = csv.reader(io.StringIO(content, newline=""))
+    expected = [tuple(field or None for field in record) for record in parsed]
     landed = queries.land_review_records(spark, exports).drop("source_file")
     assert rows_of(landed) == sorted(expected)
 
