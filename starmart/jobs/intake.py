@@ -52,7 +52,7 @@ class Intake:
             Step("archive", self._archive, RETRIES),
             Step("headers", partial(self._check_headers, strict), RETRIES),
             Step("land", self._land, RETRIES),
-            Step("measure", lambda: profile(self.staging.snapshot(), self._tables, self._copies)),
+            Step("measure", self._measure, RETRIES),
         ]
         return run_steps(self.spark, self.settings, "intake", steps)
 
@@ -83,6 +83,10 @@ class Intake:
             load.replace(HEADER_VERDICTS, self._verdicts)
         self.staging.free_replaced()
 
+    def _measure(self) -> DataFrame:
+        """The figures are taken now, because the next run frees the files that they describe."""
+        return materialize(profile(self.staging.snapshot(), self._tables, self._copies))
+
 
 def profile(staged: Snapshot, tables: list[str], copies: DataFrame) -> DataFrame:
     """One row per landed table and column, measured on the stored ``copies`` and tables.

@@ -43,8 +43,8 @@ def land_review_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_zone_upload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Copy all CSV exports to the raw zone; per table, its verified objects and their bytes."""
-    receipts = raw_zone.upload(exports_in(spark, folder), target or session_folder(spark, "raw"))
-    return raw_zone.summarise(receipts)
+    zone, prefix = target or session_folder(spark, "raw"), Settings.from_session(spark).raw_prefix
+    return raw_zone.summarise(raw_zone.upload(exports_in(spark, folder), zone, prefix))
 
 
 def warehouse_full_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

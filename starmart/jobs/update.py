@@ -17,7 +17,7 @@ from starmart.functions.measures import AMOUNT, total
 from starmart.jobs.incremental import affected_persons, member_changes, purchase_months
 from starmart.jobs.landing import land_new
 from starmart.jobs.runs import RETRIES, Run, Step, run_steps
-from starmart.jobs.warehouse import create_schema, validate
+from starmart.jobs.warehouse import LOAD_REPORT, STATISTICS, create_schema, validate
 from starmart.operators.compare import classify_changes
 from starmart.operators.frames import in_partitions, literal_rows, named, union_all
 from starmart.operators.joins import lookup
@@ -124,6 +124,8 @@ def merge(landed: TableStore, store: TableStore) -> dict[str, Counter]:
         appended = merged.version > 0 and latest.extends(merged)
         batch = Staging.of_version(latest.added_since(merged)) if appended else None
         changes = _Merge(load, staging, batch).apply()
+        for outdated in (LOAD_REPORT, STATISTICS):
+            load.tables.pop(outdated, None)
         held = Counter(load.notes.get(ROWS_NOTE))
         load.notes |= {
             ROWS_NOTE: {t: held[t] + n["inserted"] - n["deleted"] for t, n in changes.items()},

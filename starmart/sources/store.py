@@ -291,8 +291,12 @@ class TableStore:
         now = self.snapshot()
         used = {f"{now.folder(name)}/{p}" for name in now.tables for p in now.tables[name].paths}
         self._files.release(used)
-        folders = map(now.folder, now.tables)
-        loads = {f"{folder}/{load}" for folder in folders for load in self._files.names(folder)}
+        loads = {
+            f"{folder}/{entry}"
+            for folder in map(now.folder, now.tables)
+            for entry in self._files.names(folder)
+            if entry.startswith(LOAD)
+        }
         unused = sorted(loads.difference(*map(enclosing, used)))
         for load in unused:
             log.warning("%s is no longer used, but stays because another run wrote it", load)

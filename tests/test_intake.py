@@ -29,9 +29,8 @@ def settings(tmp_path, configure):
 
 def test_every_file_is_archived_judged_and_landed_and_the_old_copy_freed(spark, settings):
     intake = Intake(spark, settings)
-    intake.run()
-    run, size = intake.run(), len(SELLER_RECORDS.encode())
-    assert run.succeeded
+    first, run, size = intake.run(), intake.run(), len(SELLER_RECORDS.encode())
+    assert run.succeeded and rows_of(first.report) == rows_of(run.report)
     assert rows_of(run.report) == [
         ("bazaar_odd notes+", "it's\nhere", 3, 1, 1, 0, 1, 2),
         ("bazaar_sellers", "seller_city", size, 3, 3, 1, 2, 17),

@@ -140,6 +140,7 @@ def test_an_update_takes_over_from_a_full_run(spark, settings):
     job = WarehouseUpdate(spark, settings)
     before, run = state(job.warehouse), job.run()
     assert run.succeeded and job.staging.read("shop_order_items").count() == 4
+    assert job.warehouse.snapshot().tables.keys() == MATCHED_BY.keys()
     assert rows_of(run.reports["merge"]) == report_between(before, state(job.warehouse))
 
 
