@@ -3,8 +3,10 @@
 from dataclasses import replace
 from pathlib import Path
 
+import duckdb
 import pytest
 
+from starmart.crosscheck import sql
 from starmart.jobs import landing, queries, warehouse
 from starmart.jobs.update import WarehouseUpdate, merge
 from starmart.plans import facts
@@ -12,7 +14,7 @@ from starmart.plans.schema import DIMENSIONS, FACT_PAYMENTS, FACTS, MEMBER_DIMEN
 from starmart.quality.audit import audit_star
 from starmart.settings import Settings
 from starmart.sources.exports import exports_in
-from starmart.sources.staging import Staging
+from starmart.sources.staging import ALL_SOURCES, PRODUCTS, SELLERS, Staging
 from starmart.sources.store import TableStore
 from tests.support import item, order, payment, rows_of, small_shop, spoil_files, write_exports
 
@@ -32,7 +34,7 @@ def export(settings, day, **tables):
 def state(store):
     star = store.snapshot()
     return {
-        name: {tuple(row[c] for c in key): row for row in star.read(name).collect()}
+        name: {tuple(row[c] for c in key): row.asDict() for row in star.read(name).collect()}
         for name, key in MATCHED_BY.items()
     }
 
@@ -42,7 +44,7 @@ def report_between(before, after):
     measures = {fact.name: fact.measure for fact in FACTS}
     lines = []
     for name, new in sorted(after.items()):
-        old, rows = before.get(name, {}), [row.asDict() for row in new.values()]
+        old, rows = before.get(name, {}), new.values()
         updated = sum(new[key] != old[key] for key in new.keys() & old.keys())
         keys = sum(row.get(d.key, 0) for row in rows for d in MEMBER_DIMENSIONS)
         money = sum(row[measures[name]] or 0 for row in rows) if name in measures else None
@@ -51,6 +53,35 @@ def report_between(before, after):
     return lines
 
 
+def state_by_sql(folder, cutoff, before):
+    """The star of the exports before ``cutoff`` on DuckDB, keeping the keys of ``before``."""
+    db = duckdb.connect()
+    seen = f"FROM '{folder}/export_files.parquet' WHERE file_path < '{cutoff}'"
+    db.sql(f"CREATE VIEW export_files AS {seen}")
+    for source in ALL_SOURCES:
+        rows = f"FROM ({sql(source.table)})"
+        if source in (PRODUCTS, SELLERS):
+            latest = ", ".join(f"{c} DESC" for c in ("_source_file", *source.attributes))
+            rows += f""" WHERE {source.id} IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY {source.id} ORDER BY {latest}) = 1"""
+        db.sql(f"CREATE TABLE {source.table} AS {rows}")
+
+    after = {}
+    for name, key in MATCHED_BY.items():
+        built = db.sql(sql(name)) if name != "dim_date" else db.sql("FROM range(1461) t(full_date)")
+        rows = [dict(zip(built.columns, row, strict=True)) for row in built.fetchall()]
+        after[name] = {tuple(row[c] for c in key): row for row in rows}
+    for dimension in MEMBER_DIMENSIONS:
+        key, members, stable = dimension.key, dict(before.get(dimension.name, {})), {}
+        for member, row in sorted(after[dimension.name].items()):
+            stable[row[key]] = members[member][key] if member in members else len(members) + 1
+            members[member] = row | {key: stable[row[key]]}
+        after[dimension.name] = members
+        for row in (row for fact in FACTS for row in after[fact.name].values() if key in row):
+            row[key] = stable[row[key]]
+    return after
+
+
 def test_late_and_corrected_rows_are_merged_under_stable_keys(spark, settings):
     settings = replace(settings, catalog_database="kept_current")
     shop = small_shop()
@@ -144,13 +175,19 @@ def test_an_update_takes_over_from_a_full_run(spark, settings):
     assert rows_of(run.reports["merge"]) == report_between(before, state(job.warehouse))
 
 
-def test_three_runs_on_generated_exports_end_like_one_load(spark, tables_named, store, tmp_path):
-    folder = tables_named("sf0.001")
+@pytest.mark.parametrize("dataset", ["messy", "sf0.01"])
+def test_three_runs_match_sql_and_end_like_one_load(spark, tables_named, store, tmp_path, dataset):
+    folder = tables_named(dataset)
     runs = queries.warehouse_incremental_run(spark, folder, target=str(tmp_path)).collect()
     star = TableStore(spark, str(tmp_path / "warehouse")).snapshot()
     landing.land(exports_in(spark, folder), store)
     findings, _ = audit_star(star, Staging.open(spark, store.root))
     assert findings.where("table_name <> 'dim_customer' OR finding <> 'surplus'").isEmpty()
+    expected = {}
+    for number, cutoff in enumerate(["2018-01", "2018-05", "~"], 1):
+        before, expected = expected, state_by_sql(folder, cutoff, expected)
+        reported = sorted(line[1:] for line in runs if line.run_number == number)
+        assert reported == report_between(before, expected)
     for name in MATCHED_BY:
         lines = [line for line in runs if line.table_name == name]
         assert [line.run_number for line in lines] == [1, 2, 3]
