@@ -39,6 +39,7 @@ from starmart.plans.schema import (
     Fact,
 )
 from starmart.quality.profiles import by_table
+from starmart.session import broadcasts_up_to
 from starmart.settings import Settings
 from starmart.sources.catalog import register
 from starmart.sources.exports import read_exports
@@ -57,6 +58,10 @@ from starmart.sources.store import Snapshot, TableStore, Transaction
 # Published with the star: the version of staging that it has taken in.
 MERGED_NOTE = "merged_staging_version"
 
+# A run has dozens of joins, many at a time, and each collects its broadcast table anew in the
+# submitting process. That pays for the ids of a small batch; larger tables are shuffled.
+BROADCAST_BYTES = 512 * 2**10
+
 _TABLES = (*DIMENSIONS, *FACTS)
 _ACTIONS = ("inserted", "updated", "deleted")
 _KEY_TOTAL = "decimal(38, 0)"
@@ -86,7 +91,8 @@ class WarehouseUpdate:
             Step("free", self._free, RETRIES),
             Step("validate", self._validate),
         ]
-        return run_steps(self.spark, self.settings, "update", steps, start_at)
+        with broadcasts_up_to(self.spark, BROADCAST_BYTES):
+            return run_steps(self.spark, self.settings, "update", steps, start_at)
 
     def _land(self, before: str | None) -> None:
         exports = read_exports(self.spark, self.settings.location("exports"))

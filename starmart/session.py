@@ -1,5 +1,9 @@
 """A Spark session with the settings that suit these jobs. The library works in any session."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -14,6 +18,11 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BROADCAST_SETTINGS = (
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold",
+)
+
 
 def build_session(name: str = "starmart", conf: SparkConf | None = None) -> SparkSession:
     """Get or create a session. Whatever the cluster or ``conf`` sets wins over the defaults."""
@@ -24,3 +33,29 @@ def build_session(name: str = "starmart", conf: SparkConf | None = None) -> Spar
         if not configured.contains(setting):
             spark.conf.set(setting, value)
     return spark
+
+
+@contextmanager
+def broadcasts_up_to(spark: SparkSession, size_bytes: int) -> Iterator[None]:
+    """For a ``with`` block, the session chooses to broadcast no larger table.
+
+    A lower limit of the session stays in force, and its settings are restored afterwards.
+    """
+    own = {setting: spark.conf.get(setting, None) for setting in _BROADCAST_SETTINGS}
+    general = spark.conf.get(_BROADCAST_SETTINGS[0])
+    lowered = [setting for setting in own if _in_bytes(own[setting] or general) > size_bytes]
+    try:
+        for setting in lowered:
+            spark.conf.set(setting, size_bytes)
+        yield
+    finally:
+        for setting in lowered:
+            if own[setting] is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, own[setting])
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

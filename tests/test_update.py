@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from starmart.crosscheck import sql
+from starmart.errors import CheckFailed
 from starmart.jobs import landing, queries, warehouse
 from starmart.jobs.update import WarehouseUpdate, merge
 from starmart.plans import facts
@@ -192,3 +193,24 @@ def test_three_runs_match_sql_and_end_like_one_load(spark, tables_named, store,
         lines = [line for line in runs if line.table_name == name]
         assert [line.run_number for line in lines] == [1, 2, 3]
         assert sum(line.inserted - line.deleted for line in lines) == star.read(name).count()
+
+
+@pytest.mark.parametrize("limit, broadcast", [("10MB", [True, False]), ("-1", [False, False])])
+def test_an_update_broadcasts_only_small_tables(
+    spark, settings, configure, monkeypatch, limit, broadcast
+):
+    def is_broadcast(ids: int) -> bool:
+        joined = spark.range(10**9).join(spark.range(ids), "id")
+        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+    def probe(*_):
+        seen.extend(map(is_broadcast, (1_000, 500_000)))
+        raise CheckFailed("the joins have been seen")
+
+    seen = []
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    monkeypatch.setattr("starmart.jobs.update.merge", probe)
+    WarehouseUpdate(spark, settings).run(start_at="merge")
+    assert seen == broadcast
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+    assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
