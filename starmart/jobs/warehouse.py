@@ -109,9 +109,10 @@ def rebuild(
 ) -> Snapshot:
     """Replace the six tables together, with a load report and fresh statistics of the facts.
 
-    Orders, items and payments are read once: their figures are taken while they are loaded. Readers
-    keep the earlier version until all tables are written and have passed the ``audits``. The tables
-    are then registered in the catalog's ``database``, if given, and analysed for the optimiser.
+    A first scan of orders, items and payments takes their figures and finds their repeated keys, so
+    that no other row is shuffled to pick the current ones. Readers keep the earlier version until
+    all tables are written and have passed the ``audits``. The tables are then registered in the
+    catalog's ``database``, if given, and analysed for the optimiser.
     """
     spark, staged = staging.spark, {}
 
@@ -119,13 +120,13 @@ def rebuild(
         rows, staged[source] = watched(rows, _staged_figures(source))
         return rows
 
-    read_once = staging.changed(watch)
     masters = union_all(staging[source].agg(*_staged_figures(source)) for source in MASTER_SOURCES)
     create_schema(store)
     with store.transaction() as load:
+        screened = staging.knowing(staging.changed(watch).find_repeats(load.pin))
 
         def load_customers() -> DataFrame:
-            orders = load.pin(placed_orders(read_once))
+            orders = load.pin(placed_orders(screened))
             _load_dimension(load, DIM_CUSTOMER, dimensions.located_persons(orders))
             return orders
 
@@ -140,7 +141,8 @@ def rebuild(
             ],
         )
         counts = row_counts({ORDERS.name: orders} | {d.name: load.read(d.name) for d in DIMENSIONS})
-        fact_loads = [partial(_load_fact, load, fact, read_once, orders) for fact in FACTS]
+        keyed = load.pin(facts.keyed_orders(orders, load.read))
+        fact_loads = [partial(_load_fact, load, fact, screened, keyed) for fact in FACTS]
         sizes, *statistics = side_by_side(spark, [counts.collect, *fact_loads])
         figures = [*master_figures, *(tuple(taken().values()) for taken in staged.values())]
         closing = _reports(load, figures, dict(sizes), sum(statistics, []))

@@ -1,8 +1,16 @@
 """Pick the leading rows of each group."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.scratch import Pin
+
+# The hashes of up to this many repeated keys, 8 bytes each, are sent to every executor.
+MAX_BROADCAST_REPEATS = 3_000_000
 
 
 def greatest_first(*columns: str) -> list[str]:
@@ -23,6 +31,38 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return ranked.where("_rank = 1").drop("_rank")
 
 
+@dataclass(frozen=True)
+class Repeats:
+    """The hashes of the keys that a table holds more than once. They hold for any part of it too.
+
+    Keys that merely share a hash are taken for repeats, which changes no result.
+    """
+
+    keys: Sequence[str]
+    hashes: DataFrame
+    count: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], pin: Pin) -> Self:
+        """Scan ``rows`` now, shuffling nothing but a hash per key."""
+        counts = rows.groupBy(F.xxhash64(*keys).alias("_repeated")).count()
+        hashes = pin(counts.where("count > 1").drop("count"))
+        return cls(keys, hashes, hashes.count())
+
+    def first_per_key(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Like :func:`first_per_key`, but of a scan only the rows with a rival are shuffled.
+
+        If the repeated keys are too many to broadcast, all rows are.
+        """
+        if not self.count:
+            return rows
+        if self.count > MAX_BROADCAST_REPEATS:
+            return first_per_key(rows, self.keys, order)
+        hashes, repeated = F.broadcast(self.hashes), F.xxhash64(*self.keys) == F.col("_repeated")
+        winners = first_per_key(rows.join(hashes, repeated, "left_semi"), self.keys, order)
+        return rows.join(hashes, repeated, "left_anti").unionByName(winners)
+
+
 def mark_first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str
 ) -> DataFrame:

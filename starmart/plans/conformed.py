@@ -1,15 +1,26 @@
 """Typed orders, items and payments: the layer between staged text and the star."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.concurrency import side_by_side
 from starmart.functions.casts import read_time
 from starmart.operators.frames import computed_once
 from starmart.operators.joins import lookup
 from starmart.plans.schema import DATE_ROLES
-from starmart.sources.staging import CUSTOMERS, ORDER_TIMES, ORDERS, Source, Staging
+from starmart.scratch import Pin
+from starmart.sources.staging import (
+    CUSTOMERS,
+    ORDER_TIMES,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+    Source,
+    Staging,
+)
 
 # Orders in these statuses stay in the facts but are no sales.
 UNSOLD_STATUSES = ("canceled", "unavailable")
@@ -33,6 +44,25 @@ def current_lines(
     return typed(staging.current(source, needed), source)
 
 
+def catalogued_lines(staging: Staging, source: Source, pin: Pin) -> DataFrame:
+    """The current lines whose product and seller are staged, if their source names any.
+
+    The ids that lead nowhere are found first. As long as these are few enough to broadcast, no line
+    is shuffled for the test, however large the catalogue is.
+    """
+    masters = [master for master in (PRODUCTS, SELLERS) if master.id in source.attributes]
+
+    def unknown_ids(master: Source) -> DataFrame:
+        used = staging[source].select(master.id).dropna().distinct()
+        return pin(used.join(staging.ids(master), master.id, "left_anti"))
+
+    lines = current_lines(staging, source)
+    unknown = side_by_side(staging.spark, [partial(unknown_ids, master) for master in masters])
+    for master, ids in zip(masters, unknown, strict=True):
+        lines = lookup(lines.where(f"{master.id} IS NOT NULL"), ids, master.id, "left_anti")
+    return lines
+
+
 def typed_orders(rows: DataFrame, roles: Sequence[str] = DATE_ROLES) -> DataFrame:
     """Order rows with a ``<role>_date`` per role, and the purchase also as ``purchased_at``."""
     if roles:

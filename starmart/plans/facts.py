@@ -41,14 +41,20 @@ def with_date_keys(rows: DataFrame) -> DataFrame:
     return rows.select(*(date_key(c).alias(f"{c}_key") if c in dates else c for c in rows.columns))
 
 
+def keyed_orders(orders: DataFrame, tables: Tables, roles: Sequence[str] = DATE_ROLES) -> DataFrame:
+    """What facts take from their orders. Several facts can be given this in place of the orders."""
+    if DIM_CUSTOMER.key not in orders.columns:
+        orders = with_key(with_date_keys(orders), DIM_CUSTOMER, tables)
+    return orders.selectExpr(
+        "order_id", "customer_key", "order_status", *(f"{role}_date_key" for role in roles)
+    )
+
+
 def _with_order(
     lines: DataFrame, orders: DataFrame, tables: Tables, roles: Sequence[str], join: Join = lookup
 ) -> DataFrame:
     """Keys are resolved once per order, before the join multiplies it by its lines."""
-    context = with_key(with_date_keys(orders), DIM_CUSTOMER, tables).selectExpr(
-        "order_id", "customer_key", "order_status", *(f"{role}_date_key" for role in roles)
-    )
-    return join(lines, context, "order_id")
+    return join(lines, keyed_orders(orders, tables, roles), "order_id")
 
 
 def _declared_columns(rows: DataFrame, fact: Fact) -> DataFrame:

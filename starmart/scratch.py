@@ -6,7 +6,7 @@ loss of an executor, and the planner sees their true size when it picks a join s
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
@@ -17,8 +17,14 @@ from starmart.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For tables that consist mostly of ids, which Spark's default codec hardly shrinks.
+DENSE_CODEC = "zstd"
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
+# Computes rows once and gives a scan of them, as ``materialize`` does.
+Pin = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -43,7 +49,10 @@ def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[st
 
 
 def materialize(
-    rows: DataFrame, folder: str | None = None, reader: SparkSession | None = None
+    rows: DataFrame,
+    folder: str | None = None,
+    reader: SparkSession | None = None,
+    codec: str | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, which has no lineage.
 
@@ -51,7 +60,7 @@ def materialize(
     """
     spark = reader or rows.sparkSession
     path = f"{folder or session_folder(spark, 'rows')}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -22,7 +22,8 @@ from starmart.functions.casts import (
 )
 from starmart.functions.text import is_blank
 from starmart.operators.joins import crowded_keys, lookup
-from starmart.operators.ranking import first_per_key, greatest_first
+from starmart.operators.ranking import Repeats, first_per_key, greatest_first
+from starmart.scratch import Pin
 from starmart.settings import dataset_name
 from starmart.sources.store import Snapshot, TableStore
 
@@ -142,18 +143,26 @@ def precedence(attributes: Sequence[str]) -> list[str]:
     return greatest_first(SOURCE_FILE, *attributes)
 
 
-def current_rows(rows: DataFrame, source: Source, needed: Sequence[str] | None = None) -> DataFrame:
+def current_rows(
+    rows: DataFrame,
+    source: Source,
+    needed: Sequence[str] | None = None,
+    repeats: Repeats | None = None,
+) -> DataFrame:
     """The one row that counts for each key, however often the key was sent or corrected.
 
     Attributes after the last ``needed`` one can only break ties between rows that agree on
-    everything needed, so they are neither read nor shuffled.
+    everything needed, so they are neither read nor shuffled. Given the source's ``repeats``, a row
+    whose key was sent only once is not shuffled at all.
     """
     attributes = source.attributes
     if needed is not None:
         places = (place for place, name in enumerate(attributes, 1) if name in needed)
         attributes = attributes[: max(places, default=0)]
-    narrow = rows.selectExpr(*source.key, *attributes, SOURCE_FILE)
-    return first_per_key(keyed_rows(narrow, source), source.key, precedence(attributes))
+    narrow = keyed_rows(rows.selectExpr(*source.key, *attributes, SOURCE_FILE), source)
+    if repeats is not None:
+        return repeats.first_per_key(narrow, precedence(attributes))
+    return first_per_key(narrow, source.key, precedence(attributes))
 
 
 def _as_declared(rows: DataFrame, source: Source, verify: bool) -> DataFrame:
@@ -175,12 +184,18 @@ class Staging:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, read: Callable[[Source], DataFrame], landed: bool
+        self,
+        spark: SparkSession,
+        folder: str,
+        read: Callable[[Source], DataFrame],
+        landed: bool,
+        repeats: Mapping[Source, Repeats] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.landed = landed
         self._read = read
+        self._repeats = repeats or {}
         self._opened: dict[Source, DataFrame] = {}
 
     @classmethod
@@ -225,7 +240,22 @@ class Staging:
         """One row per key; see :func:`current_rows`."""
         if self._holds_ids_once(source):
             return self[source]
-        return current_rows(self[source], source, needed)
+        return current_rows(self[source], source, needed, self._repeats.get(source))
+
+    def find_repeats(
+        self, pin: Pin, sources: Sequence[Source] = MONTHLY_SOURCES
+    ) -> dict[Source, Repeats]:
+        """Scan ``sources`` now for the keys that were sent more than once."""
+
+        def find(source: Source) -> Repeats:
+            return Repeats.find(keyed_rows(self[source], source), source.key, pin)
+
+        found = side_by_side(self.spark, [partial(find, source) for source in sources])
+        return dict(zip(sources, found, strict=True))
+
+    def knowing(self, repeats: Mapping[Source, Repeats]) -> "Staging":
+        """The same rows, of which :meth:`current` shuffles only those of :meth:`find_repeats`."""
+        return Staging(self.spark, self.folder, self.__getitem__, self.landed, repeats)
 
     def ids(self, source: Source) -> DataFrame:
         """The distinct non-null ids of a source."""

@@ -29,7 +29,7 @@ from starmart.errors import ConcurrentWrite, SourceError
 from starmart.filesystem import FileSystem, enclosing
 from starmart.operators.frames import in_partitions, literal_rows
 from starmart.operators.joins import lookup
-from starmart.scratch import materialize, passing_folder, session_folder
+from starmart.scratch import DENSE_CODEC, materialize, passing_folder, session_folder
 
 log = logging.getLogger(__name__)
 
@@ -128,7 +128,7 @@ class Transaction(Snapshot):
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use until the transaction ends."""
-        return materialize(rows, self.scratch, self.spark)
+        return materialize(rows, self.scratch, self.spark, DENSE_CODEC)
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Declare an empty table unless it exists."""
@@ -225,7 +225,9 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame) -> str:
         load = self.file_system.claim(self.folder(name), f"{LOAD}v{self.version}")
         rows.to(self.schema(name)).write.parquet(
-            f"{self.folder(name)}/{load}", partitionBy=self.tables[name].partition_by
+            f"{self.folder(name)}/{load}",
+            partitionBy=self.tables[name].partition_by,
+            compression=DENSE_CODEC,
         )
         return load
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from starmart.jobs.models import build_models
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_rows
-from starmart.operators.ranking import first_per_key, mark_first_per_key
+from starmart.operators.ranking import Repeats, first_per_key, mark_first_per_key
 from starmart.plans.queries import fact_order_items
 from starmart.reports.queries import monthly_sales_change, weather_hourly_latest
+from starmart.scratch import materialize
 from starmart.streaming.sinks import into_store
-from tests.support import final_plan, item, order
+from tests.support import final_plan, item, order, rows_of
 
 ROWS = 60_000
 
@@ -68,6 +69,18 @@ def test_copies_of_a_hot_key_are_thinned_out_before_the_shuffle(skewed):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_only_rows_with_a_rival_are_shuffled_to_pick_the_first(spark, monkeypatch):
+    rows = spark.range(0, 100, numPartitions=2).selectExpr("nullif(id % 98, 0) AS key", "id")
+    repeats = Repeats.find(rows, ["key"], materialize)
+    expected = rows_of(first_per_key(rows, ["key"], ["id DESC"]))
+    picked = repeats.first_per_key(rows, ["id DESC"])
+    assert rows_of(picked) == expected and largest_partition(picked) == 48
+
+    monkeypatch.setattr("starmart.operators.ranking.MAX_BROADCAST_REPEATS", 1)
+    picked = repeats.first_per_key(rows, ["id DESC"])
+    assert rows_of(picked) == expected and "Broadcast" not in final_plan(picked)
+
+
 def test_flagging_keeps_the_rows_of_a_hot_key_apart(skewed):
     flagged = mark_first_per_key(skewed, ["key"], ["value"], "first")
     assert largest_partition(flagged.where("NOT first")) < ROWS / 4

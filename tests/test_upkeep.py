@@ -10,6 +10,7 @@ from starmart.jobs import queries
 from starmart.jobs.upkeep import refresh_statistics, run_audit
 from starmart.jobs.warehouse import rebuild
 from starmart.plans.schema import FACTS, MONTH_KEY
+from starmart.quality.audit import audit_star
 from starmart.settings import Settings
 from tests.support import item, rows_of, sql_result
 
@@ -41,6 +42,27 @@ def test_an_audit_passes_an_intact_star_and_names_each_damaged_row(spark, staged
     assert cli.main(["audit", "--root", str(tmp_path), "--warehouse", store.root], spark) == 1
 
 
+def test_an_audit_follows_far_lines_and_keys_that_are_right_for_some_rows(staged, store):
+    items = [item("o1", str(number)) for number in (-700, 1, 2, 3, 900)]
+    items += [item("o2", product="p2"), item("o2", "2", product="p9"), item("o9")]
+    staging = staged(raw_order_items=[*items, item("o2", "3", seller=None)])
+    rebuild(staging, store)
+    # Damage made up for the test: one row has another product's key, and one has no customer.
+    altered = {
+        "product_key": F.expr("IF(order_item_id = 900, 2, product_key)"),
+        "customer_key": F.expr("IF(order_item_id = 3, NULL, customer_key)"),
+    }
+    with store.transaction() as damage:
+        damaged = damage.read("fact_order_items").withColumns(altered)
+        damage.replace("fact_order_items", damaged, MONTH_KEY)
+    findings, summaries = audit_star(store.snapshot(), staging)
+    assert rows_of(findings) == [
+        ("fact_order_items", "o1", 3, "changed", "customer_unique_id"),
+        ("fact_order_items", "o1", 900, "changed", "product_id"),
+    ]
+    assert ("fact_order_items", 2, 6, 6, 60, 60) in summaries
+
+
 @pytest.mark.parametrize("command", ["audit", "statistics"])
 def test_a_missing_warehouse_is_absent_input(spark, tmp_path, command):
     assert cli.main([command, "--root", str(tmp_path)], spark) == 2
