@@ -95,17 +95,8 @@ def profile(staged: Snapshot, tables: list[str], copies: DataFrame) -> DataFrame
     still take up space, so it exceeds ``row_count`` as long as a replaced copy is not freed.
     """
 
-    def figures(column: str) -> Figures:
-        return {
-            "row_count": "count(*)",
-            "null_count": f"count(*) - count({column})",
-            "distinct_count": f"count(DISTINCT {column})",
-            "total_length": total(f"length({column})", "bigint"),
-        }
-
     def of_table(table: str) -> DataFrame:
-        rows = staged.read(table)
-        columns = per_column(rows, {column: figures(quoted(column)) for column in rows.columns})
+        columns = _column_figures(staged.read(table))
         retained = staged.retained(table).selectExpr("count(*)").scalar()
         return columns.select("*", *named(table_name=F.lit(table), retained_rows=retained))
 
@@ -125,3 +116,25 @@ def profile(staged: Snapshot, tables: list[str], copies: DataFrame) -> DataFrame
         "distinct_count",
         "total_length",
     )
+
+
+def _column_figures(rows: DataFrame) -> DataFrame:
+    """Per ``column_name`` of an all-text table, its rows, nulls, distinct values and characters.
+
+    Distinct values are counted apart, as pairs of a column's place and a value. In one aggregation
+    with the rest, every value would carry a slot for each column and each other figure.
+    """
+
+    def figures(place: int, column: str) -> Figures:
+        return {
+            "place": str(place),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({column})",
+            "total_length": total(f"length({column})", "bigint"),
+        }
+
+    counts = per_column(rows, {c: figures(n, quoted(c)) for n, c in enumerate(rows.columns)})
+    texts = ", ".join(map(quoted, rows.columns))
+    cells = rows.selectExpr(f"posexplode(array({texts})) AS (place, value)").distinct()
+    distinct = cells.groupBy("place").agg(*named(distinct_count="count(value)"))
+    return counts.join(distinct, "place", "left").fillna({"distinct_count": 0}).drop("place")

@@ -34,6 +34,9 @@ EXPORTS_SCHEMA = "file_path string, content string"
 # Records leave a task in batches of about this many characters.
 BATCH_CHARACTERS = 2**20
 
+# Some records, column by column, and their number of characters.
+_Chunk = tuple[list[list[str]], int]
+
 _STEM = r"regexp_replace(substring_index(file_path, '/', -1), r'(_dataset)?\.csv\z', '')"
 
 
@@ -100,9 +103,9 @@ def records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     texts = [f"_text{place}" for place in range(len(names))]
 
     def read_records(batches: Batches) -> Iterator[Columns]:
-        rows = (row for file in each_row(batches) for row in _picked(file, names))
-        for batch in _in_batches(rows):
-            yield dict(zip([*texts, SOURCE_FILE], zip(*batch, strict=True), strict=True))
+        chunks = (chunk for file in each_row(batches) for chunk in _chunks(file, names))
+        for batch in _in_batches(chunks):
+            yield dict(zip([*texts, SOURCE_FILE], batch, strict=True))
 
     schema = StructType([StructField(name, StringType()) for name in (*texts, SOURCE_FILE)])
     values = (null_if_token(texts[n]).alias(column) for n, column in enumerate(columns.values()))
@@ -141,26 +144,45 @@ def _read(file: dict) -> Iterator[list[str]]:
             raise SourceError(f"{file['file_path']} cannot be read: {error}") from error
 
 
-def _picked(file: dict, names: list[str]) -> Iterator[list[str]]:
-    """Per record, the fields of ``names`` and the file's path. Absent fields are empty."""
+def _chunks(file: dict, names: list[str]) -> Iterator[_Chunk]:
+    """The columns ``names`` of a file, followed by its path. Absent fields are empty.
+
+    The fields of many records are put in one list, of which every column is a slice.
+    """
     lines, path = _read(file), file["file_path"]
     header = next(lines, [])
-    width = len(header)
-    places = [*(header.index(name) if name in header else width for name in names), width + 1]
-    filler = [*[""] * (width + 1), path]
-    for fields in lines:
-        if len(fields) > width:
-            figures = f"{len(fields)} fields, its header {width}"
-            raise SourceError(f"a record of {path} has {figures}: {','.join(fields)[:1000]}")
-        fields += filler[len(fields) :]
-        yield [fields[place] for place in places]
-
-
-def _in_batches(rows: Iterator[list[str]]) -> Iterator[list[list[str]]]:
+    width, per_record = len(header), len(path) + len(header)
+    places = [header.index(name) if name in header else None for name in names]
+    while True:
+        cells, characters = [], 0
+        for fields in lines:
+            if len(fields) != width:
+                if len(fields) > width:
+                    figures = f"{len(fields)} fields, its header {width}"
+                    start = ",".join(fields)[:1000]
+                    raise SourceError(f"a record of {path} has {figures}: {start}")
+                fields += [""] * (width - len(fields))
+            cells += fields
+            characters += len("".join(fields)) + per_record
+            if characters >= BATCH_CHARACTERS:
+                break
+        if not cells:
+            return
+        count = len(cells) // width
+        columns = [[""] * count if place is None else cells[place::width] for place in places]
+        yield [*columns, [path] * count], characters
+
+
+def _in_batches(chunks: Iterator[_Chunk]) -> Iterator[list[list[str]]]:
+    """Join the chunks of small files."""
     batch, characters = [], 0
-    for row in rows:
-        batch.append(row)
-        characters += sum(map(len, row))
+    for columns, size in chunks:
+        if batch:
+            for column, more in zip(batch, columns, strict=True):
+                column.extend(more)
+        else:
+            batch = columns
+        characters += size
         if characters >= BATCH_CHARACTERS:
             yield batch
             batch, characters = [], 0
