@@ -5,6 +5,7 @@ updated or deleted, so consumers downstream need not compare versions.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,21 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_key
 from starmart.jobs.runs import RETRIES, Run, Step, run_steps
 from starmart.operators.compare import classify_changes
-from starmart.operators.frames import in_partitions
+from starmart.operators.frames import in_partitions, named, union_all
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions
-from starmart.plans.conformed import current_lines, current_orders, typed_orders, with_person
+from starmart.plans.conformed import (
+    catalogued_lines,
+    current_lines,
+    current_orders,
+    placed_orders,
+    typed_orders,
+    with_person,
+)
 from starmart.plans.facts import by_month, clustered, with_date_keys
 from starmart.plans.mart import StagedMart
 from starmart.plans.schema import DATE_ROLES, DIM_CUSTOMER, MONTH_KEY, Dimension
+from starmart.scratch import DENSE_CODEC, Pin, materialize
 from starmart.settings import Settings
 from starmart.sources.staging import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SOURCE_FILE, Staging
 from starmart.sources.store import Snapshot, TableStore, Transaction
@@ -137,12 +146,20 @@ def member_changes(
     return inserts.unionByName(changed.where("action = 'updated'"))
 
 
-def item_facts_by_business_id(staging: Staging) -> DataFrame:
-    """The item fact with business ids in place of gapless keys, which a later load would shift."""
+def item_facts_by_business_id(staging: Staging, pin: Pin | None = None) -> DataFrame:
+    """The item fact with business ids in place of gapless keys, which a later load would shift.
+
+    With ``pin``, repeated keys and unknown ids are found first. That takes more scans of
+    ``staging``, but most items are then shuffled only once.
+    """
     ids = [*ITEMS.key, "customer_unique_id", "product_id", "seller_id"]
     dates = [f"{role}_date" for role in DATE_ROLES]
     rest = ["order_status", "price", "freight_value"]
-    return with_date_keys(StagedMart(staging).items(*ids, *dates, *rest))
+    if pin is None:
+        return with_date_keys(StagedMart(staging).items(*ids, *dates, *rest))
+    staging = staging.knowing(staging.find_repeats(pin, [ORDERS, ITEMS]))
+    items = lookup(catalogued_lines(staging, ITEMS, pin), placed_orders(staging), "order_id")
+    return with_date_keys(items.select(*ids, *dates, *rest))
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:
@@ -158,7 +175,8 @@ def purchase_months(staging: Staging) -> DataFrame:
 def start_item_facts(staging: Staging, store: TableStore) -> None:
     """Write the item fact anew, divided by purchase month."""
     with store.transaction() as load:
-        load.replace(ITEM_FACTS, _laid_out(item_facts_by_business_id(staging)), MONTH_KEY)
+        rows = item_facts_by_business_id(staging, load.pin)
+        load.replace(ITEM_FACTS, _laid_out(rows), MONTH_KEY)
 
 
 def merge_item_facts(staging: Staging, batch: Staging, store: TableStore) -> None:
@@ -170,16 +188,34 @@ def merge_item_facts(staging: Staging, batch: Staging, store: TableStore) -> Non
     files with a changed row are written again. A change is logged with the month that it left.
     """
     with store.transaction() as load:
-        mentioned = batch[ORDERS].select("order_id").union(batch[ITEMS].select("order_id"))
-        touched = load.pin(mentioned.distinct())
-        theirs = staging.of_orders(touched)
+        touched = load.pin(_mentioned_orders(staging, batch))
+        revisited = staging.of_orders(load.pin(touched.where("is_revisited").select("order_id")))
+        # The batch's rows of revisited orders are in both parts, and copies count once.
+        rows = {s: batch[s].unionByName(load.pin(revisited[s])) for s in (ORDERS, ITEMS)}
+        theirs = staging.changed(lambda source, _: rows[source], list(rows))
         months = in_partitions(load.read(ITEM_FACTS), purchase_months(theirs).drop("order_id"))
-        stored = lookup(months, touched, "order_id", "left_semi")
-        compared = classify_changes(stored, item_facts_by_business_id(theirs), ITEMS.key)
+        held = lookup(months[["order_id"]], touched[["order_id"]], "order_id", "left_semi")
+        stored = lookup(months, load.pin(held.distinct()), "order_id", "left_semi")
+        compared = classify_changes(stored, item_facts_by_business_id(theirs, load.pin), ITEMS.key)
         changes = compared.where("action <> 'unchanged'")
         _apply(load, ITEM_FACTS, changes, [*ITEMS.key, MONTH_KEY], _laid_out)
 
 
+def _mentioned_orders(staging: Staging, batch: Staging) -> DataFrame:
+    """Each ``order_id`` of the batch, and whether it ``is_revisited``: has earlier rows as well.
+
+    Only revisited orders need be sought in all of staging, and these can often be broadcast where
+    the whole batch cannot.
+    """
+    mentions = union_all(
+        part[source].selectExpr("order_id", f"{weight} AS weight")
+        for part, weight in ((staging, 1), (batch, -1))
+        for source in (ORDERS, ITEMS)
+    )
+    figures = named(in_batch="min(weight) < 0", is_revisited="sum(weight) > 0")
+    return mentions.groupBy("order_id").agg(*figures).where("in_batch").drop("in_batch")
+
+
 def _apply(
     load: Transaction,
     table: str,
@@ -188,16 +224,31 @@ def _apply(
     arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     logged = load.replace(f"{table}_changes", changes)
-    outdated = logged.where("action <> 'inserted'").select(*stored_at)
+    outdated = load.pin(logged.where("action <> 'inserted'").select(*stored_at))
     load.replace_keys(table, outdated, arrange(logged.where("action <> 'deleted'")))
+    load.notes[f"{table}_merged"] = load.version
 
 
 def with_last_action(stored: Snapshot, table: str, keys: Sequence[str]) -> DataFrame:
-    """A merged table with what the last merge did to each row: inserted, updated or unchanged."""
+    """A merged table with what the last merge did to each row: inserted, updated or unchanged.
+
+    In the version that the merge published, the table's last load holds exactly the inserted and
+    updated rows, so only the updated keys are joined, and only to that load.
+    """
     rows, actions = stored.read(table), stored.read(f"{table}_changes").select(*keys, "action")
-    return rows.join(actions, list(keys), "left").selectExpr(
-        *rows.columns, "coalesce(action, 'unchanged') AS action"
-    )
+
+    def labelled(part: DataFrame, known: DataFrame, otherwise: str) -> DataFrame:
+        return part.join(known, list(keys), "left").selectExpr(
+            *rows.columns, f"coalesce(action, '{otherwise}') AS action"
+        )
+
+    if stored.notes.get(f"{table}_merged") != stored.version:
+        return labelled(rows, actions, "unchanged")
+    entry = stored.tables[table]
+    kept = replace(stored, tables={table: replace(entry, paths=entry.paths[:-1])})
+    updates = materialize(actions.where("action = 'updated'"), codec=DENSE_CODEC)
+    changed = labelled(stored.added_since(kept).read(table), updates, "inserted")
+    return changed.unionByName(kept.read(table).selectExpr("*", "'unchanged' AS action"))
 
 
 def reload_months(staging: Staging, store: TableStore, months: Sequence[int]) -> None:
@@ -207,5 +258,6 @@ def reload_months(staging: Staging, store: TableStore, months: Sequence[int]) ->
     """
     candidates = purchase_months(staging).where(F.col(MONTH_KEY).isin(*months)).drop(MONTH_KEY)
     with store.transaction() as load:
-        rebuilt = item_facts_by_business_id(staging.of_orders(load.pin(candidates.distinct())))
+        theirs = staging.of_orders(load.pin(candidates.distinct()))
+        rebuilt = item_facts_by_business_id(theirs)
         load.replace_partitions(ITEM_FACTS, _laid_out(rebuilt), months)

@@ -1,7 +1,7 @@
 """Merges do what a rebuild would, leave the rest alone and can be repeated."""
 
 from starmart.jobs import incremental
-from tests.support import item, order, payment, rows_of, spoil_files
+from tests.support import final_plan, item, order, payment, rows_of, spoil_files
 
 NEW = "2018-01"
 
@@ -41,6 +41,26 @@ def test_item_facts_are_inserted_updated_and_deleted(staged, store):
         assert dict(rows_of(logged)) == changes
 
 
+def test_merged_facts_are_labelled_without_shuffling_them(staged, store, configure):
+    orders = [order("kept"), order("repriced"), order("new", export=NEW)]
+    items = [item("kept"), item("repriced"), item("repriced", price="9.00", export=NEW)]
+    items += [item("new", str(n**3 % 999_999_937), export=NEW) for n in range(10_000)]
+    staging, key = staged(raw_orders=orders, raw_order_items=items), ["order_id", "order_item_id"]
+    incremental.start_item_facts(staging.before(NEW), store)
+    incremental.merge_item_facts(staging, staging.since(NEW), store)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    labelled = incremental.with_last_action(store.snapshot(), "item_facts", key)
+    assert "Exchange hashpartitioning" not in final_plan(labelled)
+    actions = {"kept": "unchanged", "repriced": "updated", "new": "inserted"}
+    expected = sorted({(name, int(number), actions[name]) for name, number, *_ in items})
+    assert rows_of(labelled.select(*key, "action")) == expected
+
+    with store.transaction() as load:
+        load.compact("item_facts")
+    compacted = incremental.with_last_action(store.snapshot(), "item_facts", key)
+    assert rows_of(compacted) == rows_of(labelled)
+
+
 def test_a_corrected_payment_does_not_overwrite_the_stored_one(staged, store):
     later = [payment("o1", value="99", export=NEW), payment("o1", "02", value="5", export=NEW)]
     staging = staged(raw_order_payments=[payment("o1", value="7"), *later])
